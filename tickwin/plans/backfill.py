@@ -166,6 +166,22 @@ def restate_windows(
     return changes
 
 
+def apply_replay(history: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """Bring ``bars`` and ``published_windows`` up to date with replay files; list what changed.
+
+    The windows are corrected before the bars, so that a run that stops between the two still finds
+    the same differences when it is started again.
+    """
+    spark = history.sparkSession
+    bars = store_bars(history, folder)
+    published = publish_windows(bars.read(spark), folder)
+    with temporary_folder(spark, "replay") as scratch:
+        replayed = materialize(replayed_bars(lines), "bars", scratch)
+        changes = restate_windows(published, bars.read(spark), replayed)
+        merge_bars(bars, replayed)
+    return changes
+
+
 def export_records(ticks: DataFrame, folder: str) -> DataFrame:
     """Encode each stored tick once as a keyed record, whatever it holds.
 

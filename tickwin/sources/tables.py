@@ -39,6 +39,12 @@ def read_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "tick_history").select("*", "price_data.*")
 
 
+def stream_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ticks as a stream, where the table is a folder to which a recorder adds files."""
+    files = spark.readStream.schema(SCHEMAS["tick_history"])
+    return files.parquet(f"{data_dir}/tick_history.parquet").select("*", "price_data.*")
+
+
 def read_topic_records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """The broker's kept log, of one topic or of all."""
     records = _read(spark, data_dir, "topic_records")
