@@ -1,7 +1,7 @@
 """Runs the jobs of the library from the command line."""
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from functools import partial
 from urllib.parse import quote
@@ -15,15 +15,18 @@ from tickwin.plans import backfill
 from tickwin.session import build_session
 from tickwin.sources.broker import read_broker, with_heartbeat
 from tickwin.sources.lines import read_lines
-from tickwin.sources.tables import read_tick_history, stream_tick_history
+from tickwin.sources.tables import LIVE_TOPIC, read_tick_history, stream_tick_history
 from tickwin.streaming import alerts, heavy_symbols, intake, reports, tick_time, upserts
 from tickwin.streaming.job import BATCH_INTERVAL, StreamJob
 from tickwin.streaming.loader import load_folder
+from tickwin.streaming.replay import history_log, replay, topic_log
 from tickwin.workspace import shared_root
 
+_print_line = partial(print, flush=True)
+
 TOPIC_JOBS = {
     "decode": intake.decode_job,
-    "preview": partial(reports.preview_job, show=print),
+    "preview": partial(reports.preview_job, show=_print_line),
     "moving-average": tick_time.moving_average_job,
     "top-profit": tick_time.top_profit_job,
     "top-volume": tick_time.top_volume_job,
@@ -36,10 +39,21 @@ HISTORY_JOBS = {
     "price-deviation": alerts.deviation_job,
     "heavy-symbols": heavy_symbols.heavy_symbols_job,
 }
+REPLAY_JOBS = {"report": partial(reports.report_job, show=_print_line)} | TOPIC_JOBS | HISTORY_JOBS
 
 # How far the brokers' clocks may trail the job's own when windows go by broker time.
 _BROKER_CLOCK_GRACE_SECONDS = 30
 
+_ARGUMENT_HELP = {
+    "servers": "broker addresses, comma-separated",
+    "topic": "topic to consume",
+    "group": "consumer group",
+    "data_dir": "folder of the stored tables",
+    "input": "folder of JSON-lines files",
+    "output": "folder for the job's tables and checkpoints",
+}
+_BROKER = ("servers", "topic", "group")
+
 
 def _subscribe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     records = read_broker(spark, args.servers, args.topic, args.group, args.starting_offsets)
@@ -69,7 +83,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         analyses=args.analyses,
         windows=Windows(args.window_minutes, args.slide_minutes),
         strict=args.strict,
-        show=None if args.quiet else partial(print, flush=True),
+        show=None if args.quiet else _print_line,
     )
     _run(job, args)
 
@@ -90,6 +104,13 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     _run(HISTORY_JOBS[args.job](stream_tick_history(spark, args.data_dir), args.output), args)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job over the stored log or history, without a broker."""
+    log = history_log() if args.job in HISTORY_JOBS else topic_log(args.topic)
+    build = REPLAY_JOBS[args.job]
+    replay(spark, args.data_dir, log, build, args.output, batch_minutes=args.batch_minutes)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the new JSON-lines files of a folder into a table split by date."""
     load_folder(spark, args.input, args.output).show(truncate=False)
@@ -100,6 +121,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill.backfill_folder(spark, args.input, args.output).groupBy("analysis").count().show()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the tick history without repeats and superseded revisions."""
+    backfill.compact(read_tick_history(spark, args.data_dir), args.output)
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Correct the stored bars and their published windows from a folder of JSON-lines files."""
     history = read_tick_history(spark, args.data_dir)
@@ -113,7 +139,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on the stored tables; show its first rows or write them all."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    result = QUERIES[args.job](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -126,53 +152,56 @@ def _filled(text: str) -> str:
     return text
 
 
+def _minutes(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError("must be a whole number above zero")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickwin", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="Name the ready-made queries.")
-    positionals = {
-        "servers": "broker addresses, comma-separated",
-        "topic": "topic to consume",
-        "group": "consumer group",
-        "data_dir": "folder of the stored tables",
-        "input": "folder of JSON-lines files",
-        "output": "folder for the job's tables and checkpoints",
-    }
-
-    def command(run: Callable, *names: str, **choices: dict) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+
+    def command(
+        name: str, run: Callable, *arguments: str, jobs: Collection[str] = ()
+    ) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        for name, options in choices.items():
-            sub.add_argument(name, choices=options, metavar=name, help=", ".join(options))
-        for name in names:
-            sub.add_argument(name, type=_filled, help=positionals[name])
+        if jobs:
+            sub.add_argument("job", choices=jobs, metavar="job", help=", ".join(jobs))
+        for argument in arguments:
+            sub.add_argument(argument, type=_filled, help=_ARGUMENT_HELP[argument])
         return sub
 
-    broker = ("servers", "topic", "group")
-    report = command(_report, *broker)
+    report = command("report", _report, *_BROKER)
     report.add_argument("--output", help="default: a folder under spark.checkpoint.dir")
     report.add_argument("--clock", choices=("fetch", "broker"), default="fetch")
     report.add_argument("--analyses", nargs="+", choices=ANALYSES, default=ANALYSES)
-    report.add_argument("--window-minutes", type=int, default=SLIDING.size_minutes)
-    report.add_argument("--slide-minutes", type=int, default=SLIDING.slide_minutes)
+    report.add_argument("--window-minutes", type=_minutes, default=SLIDING.size_minutes)
+    report.add_argument("--slide-minutes", type=_minutes, default=SLIDING.slide_minutes)
     report.add_argument("--strict", action="store_true", help="fail at the first bad record")
     report.add_argument("--quiet", action="store_true", help="store the lines without printing")
-    consumers = [
-        report,
-        command(_stream, *broker, "output", job=TOPIC_JOBS),
-        command(_handover, *broker, "data_dir", "output"),
-    ]
-    for sub in consumers:
+    stream = command("stream", _stream, *_BROKER, "output", jobs=TOPIC_JOBS)
+    handover = command("handover", _handover, *_BROKER, "data_dir", "output")
+    watch = command("watch", _watch, "data_dir", "output", jobs=HISTORY_JOBS)
+    for sub in (report, stream, handover):
         sub.add_argument("--starting-offsets", default="latest", help="latest, earliest or JSON")
-    for sub in [*consumers, command(_watch, "data_dir", "output", job=HISTORY_JOBS)]:
+    for sub in (report, stream, handover, watch):
         sub.add_argument("--interval", default=BATCH_INTERVAL, help="time between batches")
         sub.add_argument("--once", action="store_true", help="catch up, then exit")
 
-    command(_load, "input", "output")
-    command(_backfill, "input", "output")
-    command(_merge, "data_dir", "input", "output")
-    command(_export, "data_dir", "output")
-    command(_query, "data_dir", name=QUERIES).add_argument("--output", help="new Parquet folder")
+    stored = command("replay", _replay, "data_dir", "output", jobs=REPLAY_JOBS)
+    stored.add_argument("--topic", default=LIVE_TOPIC, help="topic to take from the stored log")
+    stored.add_argument("--batch-minutes", type=_minutes, help="default: as much as fits")
+
+    command("load", _load, "input", "output")
+    command("backfill", _backfill, "input", "output")
+    command("compact", _compact, "data_dir", "output")
+    command("merge", _merge, "data_dir", "input", "output")
+    command("export", _export, "data_dir", "output")
+    query = command("query", _query, "data_dir", jobs=QUERIES)
+    query.add_argument("--output", help="new Parquet folder")
+    commands.add_parser("list", help="Name the ready-made queries.")
     return parser
 
 

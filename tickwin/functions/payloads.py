@@ -15,7 +15,9 @@ BAR_FIELDS = ("close", "high", "open", "low", "volume")
 # Spark's parser accepts single quotes and a bare NaN by default; neither is JSON.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_AMOUNT = r"\A(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity)\z"
+JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+_AMOUNT = rf"\A(?:{JSON_NUMBER}|NaN|-?Infinity)\z"
 _TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 

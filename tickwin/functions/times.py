@@ -1,6 +1,6 @@
 """Time arithmetic on the epoch scale, so that no result depends on the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -40,3 +40,13 @@ def minute_start(number: Column) -> Column:
 def utc_date(time: str | Column) -> Column:
     """Calendar date of ``time`` in UTC."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
+
+
+def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """Find the least and the greatest time now, and give them as literals; null without rows.
+
+    Unlike a join with the aggregate, literals reach the scan of whatever is filtered by them.
+    """
+    micros = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    first, last = (F.timestamp_micros(F.lit(value).cast("long")) for value in micros)
+    return first, last

@@ -1,5 +1,6 @@
 """The three market analyses, as steps on the totals of finished windows."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -41,12 +42,17 @@ def analyse(
     }
 
 
-def with_lines(results: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Add to each analysis's rows their text line, as ``message``."""
-    return {
-        name: rows.withColumn("message", messages.report_line(LINES[name], "metric"))
-        for name, rows in results.items()
-    }
+def report_lines(
+    totals: DataFrame, windows: Windows = SLIDING, analyses: Sequence[str] = ANALYSES
+) -> DataFrame:
+    """The published report: the rows of the chosen analyses, each with its line as ``message``."""
+    results = analyse(totals, windows, lone_signed=True)
+    return as_one_report(
+        {
+            name: results[name].withColumn("message", messages.report_line(LINES[name], "metric"))
+            for name in analyses
+        }
+    )
 
 
 def as_one_report(results: dict[str, DataFrame]) -> DataFrame:

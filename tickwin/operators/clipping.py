@@ -1,15 +1,18 @@
-"""Sigma clipping: a group's mean after outliers are dropped, again and again, until none is left."""
+"""Sigma clipping: a group's mean after dropping outliers, again and again, until none is left."""
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwin.workspace import materialize
+from tickwin.operators.joins import join_lookup
+from tickwin.workspace import materialize, new_folder
 
 # Groups up to this size are clipped as one array; larger ones stay spread over the cluster.
-ARRAY_LIMIT = 50_000
+ARRAY_LIMIT = 250_000
 
 # Slack relative to the mean, so that rounding noise among equal values makes no outliers.
 _RELATIVE_SLACK = 1e-9
@@ -32,62 +35,47 @@ def clipped_means(
         raise ValueError("a limit below one deviation could drop every value")
     keys = list(keys)
     values = rows.select(*keys, F.col(value).alias("value"))
-    large = values.groupBy(*keys).count().where(F.col("count") > array_limit).select(*keys)
-    large = materialize(large, "large-groups")
+    sizes = values.groupBy(*keys).count()
+    large = materialize(sizes.where(F.col("count") > array_limit).select(*keys), "large-groups")
     if large.isEmpty():
         return _clip_as_arrays(values, keys, sigmas)
-    return _clip_as_arrays(values.join(large, keys, "left_anti"), keys, sigmas).unionByName(
-        _clip_by_scans(values.join(large, keys, "left_semi"), keys, sigmas)
-    )
-
-
-def _reach(mean: Column, deviation: Column, sigmas: float) -> Column:
-    return sigmas * deviation + _RELATIVE_SLACK * F.abs(mean)
-
-
-def _mean(items: Column) -> Column:
-    return F.aggregate(items, F.lit(0.0), lambda total, x: total + x) / F.size(items)
+    bounded = _clip_as_arrays(join_lookup(values, large, keys, "left_anti"), keys, sigmas)
+    spread = _clip_by_scans(join_lookup(values, large, keys, "left_semi"), keys, sigmas)
+    return bounded.unionByName(spread)
 
 
 def _clip_as_arrays(values: DataFrame, keys: list[str], sigmas: float) -> DataFrame:
-    """All passes of each bounded group inside one expression, after a single shuffle."""
-
-    def state(kept: Column, passes: Column, settled: Column) -> Column:
-        fields = {"kept": kept, "mean": _mean(kept), "passes": passes, "settled": settled}
-        return F.struct(*[column.alias(name) for name, column in fields.items()])
+    """All passes after a single shuffle, vectorised over a batch of bounded groups at a time."""
+
+    @F.arrow_udf("kept_count bigint, clipped_mean double, passes int")
+    def clip(groups: pa.Array) -> pa.Array:
+        size = len(groups)
+        kept = groups.flatten().to_numpy()
+        group = np.repeat(np.arange(size), groups.value_lengths().to_numpy())
+        counts, means, passes = np.zeros(size, np.int64), np.zeros(size), np.zeros(size, np.int32)
+        while len(kept):
+            left = np.bincount(group, minlength=size)
+            counts = np.where(left > 0, left, counts)
+            means = np.where(left > 0, np.bincount(group, kept, size) / counts, means)
+            distance = np.abs(kept - means[group])
+            deviation = np.sqrt(np.bincount(group, distance**2, size) / np.maximum(counts - 1, 1))
+            outlier = distance > (sigmas * deviation + _RELATIVE_SLACK * np.abs(means))[group]
+            unsettled = np.bincount(group[outlier], minlength=size) > 0
+            passes += unsettled
+            goes_on = unsettled[group] & ~outlier
+            kept, group = kept[goes_on], group[goes_on]
+        names = ["kept_count", "clipped_mean", "passes"]
+        return pa.StructArray.from_arrays([counts, means, passes], names)
 
-    def one_pass(old: Column, _: Column) -> Column:
-        kept, mean, count = old["kept"], old["mean"], F.size(old["kept"])
-
-        def inliers(squares: Column) -> Column:
-            reach = _reach(mean, F.sqrt(squares / (count - 1)), sigmas)
-            return F.filter(kept, lambda x: F.abs(x - mean) <= reach)
-
-        def next_state(left: Column) -> Column:
-            dropped = F.size(left) < count
-            return state(left, old["passes"] + dropped.cast("int"), ~dropped)
-
-        left = F.aggregate(kept, F.lit(0.0), lambda s, x: s + (x - mean) * (x - mean), inliers)
-        # Passing through a lambda evaluates the array once for its several uses.
-        return F.when(old["settled"] | (count < 2), old).otherwise(
-            F.transform(F.array(left), next_state)[0]
-        )
-
-    # Every pass but the last drops a value, so one step per value is always enough.
-    items = F.col("items")
-    final = F.aggregate(items, state(items, F.lit(0), F.lit(False)), one_pass)
     return (
         values.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("value")).alias("items"), F.avg("value").alias("raw_mean"))
-        .withColumn("final", final)
-        .select(
-            *keys,
-            F.size(items).cast("long").alias("raw_count"),
-            "raw_mean",
-            F.size("final.kept").cast("long").alias("kept_count"),
-            F.col("final.mean").alias("clipped_mean"),
-            "final.passes",
+        .agg(
+            F.count("*").alias("raw_count"),
+            F.avg("value").alias("raw_mean"),
+            F.collect_list("value").alias("values"),
         )
+        .withColumn("clipped", clip("values"))
+        .select(*keys, "raw_count", "raw_mean", "clipped.*")
     )
 
 
@@ -98,29 +86,28 @@ def _clip_by_scans(values: DataFrame, keys: list[str], sigmas: float) -> DataFra
     once its least and greatest kept values are both within reach of its mean.
     """
     values = materialize(values, "large-group-values")
-    mean = F.avg("value")
-    reach = _reach(mean, F.coalesce(F.stddev_samp("value"), F.lit(0.0)), sigmas)
-    least, greatest = F.min("value"), F.max("value")
+    mean, least, greatest = F.avg("value"), F.min("value"), F.max("value")
+    reach = sigmas * F.coalesce(F.stddev_samp("value"), F.lit(0.0)) + _RELATIVE_SLACK * F.abs(mean)
+    within_reach = (least >= mean - reach) & (greatest <= mean + reach)
     statistics = [
         F.count("*").alias("kept_count"),
         mean.alias("clipped_mean"),
         F.greatest(least, mean - reach).alias("lower"),
         F.least(greatest, mean + reach).alias("upper"),
-        (F.isnan(mean - reach) | ((least >= mean - reach) & (greatest <= mean + reach))).alias(
-            "settled"
-        ),
+        (F.isnan(mean - reach) | within_reach).alias("settled"),
     ]
     raw = [F.count("*").alias("raw_count"), mean.alias("raw_mean")]
     fixed = [*keys, "raw_count", "raw_mean"]
 
-    results = []
+    folder = new_folder(values.sparkSession, "clipping")
     groups = values.groupBy(*keys).agg(*raw, *statistics)
-    while True:
-        groups = materialize(groups, "clipping-pass")
-        passes = F.lit(len(results)).alias("passes")
-        results.append(groups.where("settled").select(*fixed, "kept_count", "clipped_mean", passes))
+    for passes in count():
+        groups = materialize(groups.withColumn("passes", F.lit(passes)), "pass", folder)
         unsettled = groups.where(~F.col("settled"))
         if unsettled.isEmpty():
-            return reduce(DataFrame.unionByName, results)
-        kept = values.join(unsettled, keys).where("value BETWEEN lower AND upper")
+            break
+        kept = join_lookup(values, unsettled, keys).where("value BETWEEN lower AND upper")
         groups = kept.groupBy(*fixed).agg(*statistics)
+
+    all_passes = values.sparkSession.read.schema(groups.schema).parquet(f"{folder}/*")
+    return all_passes.where("settled").select(*fixed, "kept_count", "clipped_mean", "passes")

@@ -1,14 +1,17 @@
 """Finds every strongly correlated pair among many series with gaps, without listing all pairs.
 
-Each pair is compared over just the periods it shares, so no index or hash can rule pairs out
-without missing some. Instead Spark deals the series into tiles of bounded size and sends each pair
-of tiles to a task, where a few matrix products compare them. Only the matches become rows.
+Each pair is compared over just the periods it shares, so a hash or an index of the values would
+miss matches. Lengths do rule pairs out: matching series differ by at most a factor of two. So Spark
+deals the series into tiles of bounded size and like length, and sends each pair of tiles that could
+hold a match to a task, where a few matrix products compare them. Only the matches become rows. The
+arithmetic still grows with the square of the number of series of like length.
 """
 
 import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +36,15 @@ _WELL_CONDITIONED = 1e-5
 
 @dataclass(frozen=True)
 class PairRule:
-    """A match shares ``min_shared`` periods and half of each one's own, and correlates this well."""
+    """Matching series share ``min_shared`` periods and half their own, and correlate this well."""
 
     min_correlation: float = 0.7
     min_shared: int = 12
 
 
-def correlated_pairs(points: DataFrame, rule: PairRule, tile_series: int = TILE_SERIES) -> DataFrame:
+def correlated_pairs(
+    points: DataFrame, rule: PairRule, tile_series: int = TILE_SERIES
+) -> DataFrame:
     """All matches ``a < b``, with their ``shared`` periods and Pearson ``correlation``.
 
     ``points`` has a string ``series``, an integer ``period`` and a ``value``, one row for each
@@ -60,7 +65,9 @@ def correlated_pairs(points: DataFrame, rule: PairRule, tile_series: int = TILE_
     return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
 
-def correlation_links(points: DataFrame, rule: PairRule, tile_series: int = TILE_SERIES) -> DataFrame:
+def correlation_links(
+    points: DataFrame, rule: PairRule, tile_series: int = TILE_SERIES
+) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same series as all the matches would.
 
     A task emits at most one edge per series, so a large group of like series does not turn into a
@@ -71,32 +78,44 @@ def correlation_links(points: DataFrame, rule: PairRule, tile_series: int = TILE
         left, right, _, _ = _matches(key, tiles, rule)
         roots = _roots(len(tiles), left, right)
         linked = np.flatnonzero(roots != np.arange(len(tiles)))
-        return pa.table({"a": tiles["series"].take(linked), "b": tiles["series"].take(roots[linked])})
+        names = tiles["series"]
+        return pa.table({"a": names.take(linked), "b": names.take(roots[linked])})
 
     return _tile_pairs(points, rule, tile_series).applyInArrow(link, "a string, b string")
 
 
-def _tile_pairs(points: DataFrame, rule: PairRule, tile_series: int) -> GroupedData:
-    """One row per series and tile that it meets, grouped by pair of tiles."""
-    series = materialize(
+def _packed_series(points: DataFrame, rule: PairRule) -> DataFrame:
+    """One row per series that is long and varied enough to match; the calendar bounds its arrays.
+
+    ``band`` is the number of binary digits in its length, so a match is at most one band away.
+    """
+    return (
         points.groupBy("series")
         .agg(F.collect_list(F.struct("period", "value")).alias("points"))
-        .where(F.size("points") >= rule.min_shared)
-        .select("series", F.col("points.period").alias("periods"), F.col("points.value").alias("values"))
-        .where(F.array_min("values") < F.array_max("values")),
-        "series",
+        .selectExpr("series", "points.period AS periods", "points.value AS values")
+        .where(F.size("values") >= rule.min_shared)
+        .where(F.array_min("values") < F.array_max("values"))
+        .withColumn("band", F.length(F.bin(F.size("values"))))
     )
-    count, periods = (
-        series.select(F.posexplode("periods").alias("position", "period"))
-        .agg(F.count_if(F.col("position") == 0), F.approx_count_distinct("period"))
-        .first()
-    )
-    per_tile = max(1, min(tile_series, TILE_CELLS // max(periods, 1)))
+
+
+def _tile_pairs(points: DataFrame, rule: PairRule, tile_series: int) -> GroupedData:
+    """One row per series and tile that it meets, grouped by pair of tiles."""
+    series = materialize(_packed_series(points, rule), "series")
+    band_sizes = dict(series.groupBy("band").count().collect())
+    (periods,) = series.select(F.explode("periods")).agg(F.approx_count_distinct("col")).first()
     cores = points.sparkSession.sparkContext.defaultParallelism
-    tiles = max(math.ceil(count / per_tile), math.ceil(math.sqrt(2 * cores)))
+    fills_cores = math.ceil(sum(band_sizes.values()) / math.sqrt(2 * cores))
+    per_tile = max(1, min(tile_series, TILE_CELLS // max(periods, 1), fills_cores))
+
+    # Tiles are numbered band after band.
+    bands = range(max(band_sizes, default=0) + 2)
+    tile_counts = [math.ceil(band_sizes.get(number, 0) / per_tile) for number in bands]
+    first_tile, band = F.lit(list(accumulate(tile_counts, initial=0))), F.col("band")
+    own = first_tile[band] + F.pmod(F.xxhash64("series"), first_tile[band + 1] - first_tile[band])
     return (
-        series.withColumn("tile", F.pmod(F.xxhash64("series"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        series.withColumn("tile", own)
+        .withColumn("other", F.explode(F.sequence(first_tile[band - 1], first_tile[band + 2] - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         .groupBy("low", "high")
     )

@@ -13,19 +13,34 @@ from tickwin.functions.payloads import (
 )
 from tickwin.functions.times import shift_time
 from tickwin.operators.fence import fence
-from tickwin.operators.ticks import AMOUNTS
+from tickwin.operators.ticks import AMOUNTS, all_present
 
 DECODED_COLUMNS = ("symbol", "time_text", "ts", *AMOUNTS)
 
 # How far a tick's own time may lie from its arrival, either way, in jobs that go by tick time.
 TOLERANCE_MINUTES = 10
 
-# Amounts are parsed as strings because producers also send them quoted.
-_BAR = ", ".join(f"{name}:string" for name in AMOUNTS)
-_PAYLOAD = f"symbol string, timestamp string, {BAR_FIELD} struct<{_BAR}>, _failed string"
-_ANY_OBJECT = f"{BAR_FIELD} string, _failed string"
+# A payload goes through up to three parsers. Each is more lenient than the one before and takes
+# only what that could not read: `_plain` wants amounts as numbers, `_quoted` reads them as text,
+# and `_loose` leaves the whole bar as text, which tells broken JSON from a bar that is no object.
+_PLAIN_BAR = f"struct<{', '.join(f'{name}:double' for name in AMOUNTS)}>"
+_QUOTED_BAR = f"struct<{', '.join(f'{name}:string' for name in AMOUNTS)}>"
 _OPTIONS = {**STANDARD_JSON, "columnNameOfCorruptRecord": "_failed"}
 
+_AMOUNT_LOST = " OR ".join(f"{n} IS NULL AND _quoted.{BAR_FIELD}.{n} != ''" for n in AMOUNTS)
+_FLAW = f"""CASE
+    WHEN _plain IS NOT NULL THEN NULL
+    WHEN _quoted IS NULL OR _loose._failed IS NOT NULL THEN 'not_json_object'
+    WHEN NOT startswith(_loose.{BAR_FIELD}, '{{') THEN 'no_price_data'
+    WHEN _loose.{BAR_FIELD} IS NOT NULL AND _quoted.{BAR_FIELD} IS NULL THEN 'no_price_data'
+    WHEN {_AMOUNT_LOST} THEN 'bad_number'
+END"""
+_REASON = f"""CASE
+    WHEN _flaw IS NOT NULL THEN _flaw
+    WHEN _plain.{BAR_FIELD} IS NULL AND _quoted.{BAR_FIELD} IS NULL THEN 'no_price_data'
+    WHEN open IS NULL OR close IS NULL OR volume IS NULL THEN 'missing_amount'
+END"""
+
 
 def decode_payloads(records: DataFrame, payload: str = "record_value") -> DataFrame:
     """Add the payload's fields, ``well_formed`` and ``reason`` to every record. Nothing fails.
@@ -38,48 +53,43 @@ def decode_payloads(records: DataFrame, payload: str = "record_value") -> DataFr
     ``not_json_object``, ``no_price_data``, ``bad_number`` and ``missing_amount`` (no open, close or
     volume). A missing symbol, high or low, or an unreadable time, rejects nothing.
     """
-    text = payload_text(F.col(payload))
-    parsed = records.withColumn("_json", F.from_json(text, _PAYLOAD, _OPTIONS))
-
-    # The parser fails alike on broken JSON and on a bar that is no object. Only those few payloads
-    # are parsed again, with the bar left as text, to tell the two apart.
-    failed = F.col("_json._failed").isNotNull()
-    bar = F.col("_json")[BAR_FIELD]
-    read = parsed.withColumns(
-        {
-            "_retry": F.when(failed, F.from_json(text, _ANY_OBJECT, _OPTIONS)),
-            **{name: read_amount(bar[name]) for name in AMOUNTS},
-        }
-    )
-    not_object = F.col("_json").isNull() | F.col("_retry._failed").isNotNull()
-    bar_not_object = ~F.col("_retry")[BAR_FIELD].startswith("{") | (
-        F.col("_retry")[BAR_FIELD].isNotNull() & bar.isNull()
-    )
-    unreadable = F.lit(False)
+    fields = {
+        "symbol": F.coalesce("_plain.symbol", "_quoted.symbol"),
+        "time_text": F.coalesce("_plain.timestamp", "_quoted.timestamp"),
+    }
     for name in AMOUNTS:
-        unreadable |= F.col(name).isNull() & (bar[name] != "")
-    incomplete = F.col("open").isNull() | F.col("close").isNull() | F.col("volume").isNull()
-    judged = read.withColumns(
-        {
-            "well_formed": ~(not_object | bar_not_object | unreadable).eqNullSafe(True),
-            "reason": F.when(F.col(payload).isNull(), "no_value")
-            .when(not_object, "not_json_object")
-            .when(bar_not_object | bar.isNull(), "no_price_data")
-            .when(unreadable, "bad_number")
-            .when(incomplete, "missing_amount"),
-        }
+        quoted = read_amount(F.col(f"_quoted.{BAR_FIELD}.{name}"))
+        fields[name] = F.coalesce(f"_plain.{BAR_FIELD}.{name}", quoted)
+    decoded = (
+        _parse(records.withColumn("_text", payload_text(F.col(payload))))
+        .withColumns(fields)
+        .withColumns({"ts": read_time(F.col("time_text")), "_flaw": F.expr(_FLAW)})
+        .selectExpr(
+            *[f"`{name}`" for name in records.columns],
+            *[f"IF(_flaw IS NULL, {name}, NULL) AS {name}" for name in DECODED_COLUMNS],
+            "_flaw IS NULL AS well_formed",
+            f"IF(`{payload}` IS NULL, 'no_value', {_REASON}) AS reason",
+        )
     )
-
-    time_text = F.col("_json.timestamp")
-    values = [F.col("_json.symbol"), time_text, read_time(time_text), *map(F.col, AMOUNTS)]
-    fields = [
-        F.when(F.col("well_formed"), value).alias(name)
-        for name, value in zip(DECODED_COLUMNS, values)
-    ]
-    decoded = judged.select(*records.columns, *fields, "well_formed", "reason")
     return fence(decoded, *DECODED_COLUMNS, "well_formed", "reason")
 
 
+def _parse(texts: DataFrame) -> DataFrame:
+    """Add what each parser makes of ``_text``; null where it had no need to run."""
+
+    def parse_if(condition: str, bar_type: str) -> Column:
+        schema = f"symbol string, timestamp string, {BAR_FIELD} {bar_type}, _failed string"
+        return F.when(F.expr(condition), F.from_json("_text", schema, _OPTIONS))
+
+    return (
+        # Failing is slow, so a payload whose bar seems to end in a quote skips the first parser.
+        texts.withColumn("_plain", parse_if("""NOT contains(_text, '"}')""", _PLAIN_BAR))
+        .withColumn("_plain", F.expr("IF(_plain._failed IS NULL, _plain, NULL)"))
+        .withColumn("_quoted", parse_if("_plain IS NULL", _QUOTED_BAR))
+        .withColumn("_loose", parse_if("_quoted._failed IS NOT NULL", "string"))
+    )
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The decoded records that nothing rejected."""
     return decoded.where(F.col("reason").isNull())
@@ -107,7 +117,11 @@ def reject_untimely(decoded: DataFrame, tolerance_minutes: int = TOLERANCE_MINUT
 
 def reject_unknown_fields(decoded: DataFrame, payload: str = "record_value") -> DataFrame:
     """Also reject payloads that have a field outside the wire form, as ``unknown_field``."""
-    unknown = has_unknown_field(F.col(payload).cast("string"))
+    text, known = F.col(payload).cast("string"), ("symbol", "time_text", *AMOUNTS)
+    # A payload with every known field and no comma to spare has no other, and is not parsed again.
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    has_room = ~all_present(*known) | (commas >= len(known))
+    unknown = F.when(has_room, has_unknown_field(text))
     return fence(_reject(decoded, F.when(unknown, "unknown_field")), "reason")
 
 

@@ -1,0 +1,49 @@
+"""Joins in which one key may hold much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickwin.workspace import materialize
+
+# Lookups have a handful of columns, so this many rows come to some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+# A key with more rows than this is split over several tasks.
+ROWS_PER_TASK = 2_000_000
+
+# The most keys to split. Any further key is smaller than all of these, so holds a tiny share.
+_HOT_KEYS = 100_000
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join (semi and anti too) to a table with few rows per key.
+
+    The lookup is counted, so it should be stored or cached. A small one is broadcast, and ``rows``
+    stay where they are. Otherwise the rows of hot keys are salted, and only those keys' entries are
+    copied to every salt. A salt is a hash of the row, so a task that is run again picks the same.
+    """
+    keys = list(keys)
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    hot = F.broadcast(materialize(_salts_of_hot_keys(rows, keys), "hot-keys"))
+    salts = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", own_salt)
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(_HOT_KEYS)
+    )

@@ -1,7 +1,8 @@
 """Which ticks an analysis uses.
 
 A tick frame has the columns ``symbol``, ``ts``, ``open``, ``high``, ``low``, ``close`` and
-``volume``. Stored ticks also have ``tick_id`` and ``received_at``.
+``volume``. Recorded ticks also have the columns of ``RECEIPT_ORDER``, and ticks from a topic those
+of ``ARRIVAL_ORDER``.
 """
 
 from collections.abc import Sequence
@@ -17,27 +18,29 @@ AMOUNTS = ("open", "high", "low", "close", "volume")
 # A bar is identified by its symbol and time; a later tick with the same key revises it.
 BAR_KEY = ("symbol", "ts")
 RECEIPT_ORDER = ("received_at", "tick_id")
+ARRIVAL_ORDER = ("arrived_at", "partition_id", "record_offset")
 TIME_ORDER = ("ts", *RECEIPT_ORDER)
 
 
 def complete_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks with a time, open, close and volume, whatever their values; null is a symbol too."""
-    return ticks.where(_present("ts", "open", "close", "volume"))
+    return ticks.where(all_present("ts", "open", "close", "volume"))
 
 
 def finite_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks with a symbol, a time, and a finite open, close and volume."""
     finite = is_finite("open") & is_finite("close") & is_finite("volume")
-    return ticks.where(_present(*BAR_KEY) & finite)
+    return ticks.where(all_present(*BAR_KEY) & finite)
 
 
 def sound_ticks(ticks: DataFrame) -> DataFrame:
     """Finite ticks whose open and close are above zero, so that ratios and logarithms exist."""
     sound = is_price("open") & is_price("close") & is_finite("volume")
-    return ticks.where(_present(*BAR_KEY) & sound)
+    return ticks.where(all_present(*BAR_KEY) & sound)
 
 
-def _present(*names: str) -> Column:
+def all_present(*names: str) -> Column:
+    """True if none of these columns is null."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 

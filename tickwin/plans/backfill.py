@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import rounded
 from tickwin.functions.payloads import encode_payload
-from tickwin.functions.times import period_number, utc_date
+from tickwin.functions.times import HOUR, period_number
 from tickwin.operators.analyses import analyse, as_one_report
 from tickwin.operators.decode import accepted, decode_payloads, reject_undated
+from tickwin.operators.joins import join_lookup
 from tickwin.operators.ticks import (
     AMOUNTS,
     BAR_KEY,
@@ -27,7 +28,7 @@ from tickwin.operators.ticks import (
 from tickwin.operators.windows import SLIDING, Windows, aggregate_windows, window_totals
 from tickwin.sinks.versioned import VersionedTable, replace_table
 from tickwin.sources.lines import read_lines
-from tickwin.sources.tables import read_replay_lines, read_tick_history, spread_if_small
+from tickwin.sources.tables import read_replay_lines, read_tick_history
 from tickwin.workspace import materialize, new_folder, temporary_folder
 
 # A file that is issued again sorts after its first issue, so its lines win.
@@ -78,15 +79,15 @@ def backfill_folder(spark: SparkSession, input_folder: str, output_folder: str)
 
 
 def store_bars(history: DataFrame, folder: str) -> VersionedTable:
-    """The table ``bars``, split by date. If it is new, it is filled with history's finite bars."""
+    """The table ``bars``, split by hour. If it is new, it is filled with history's finite bars."""
     bars = current_bars(finite_ticks(history)).withColumn("outcome", F.lit("kept"))
-    table = VersionedTable(f"{folder}/bars", bars.schema, part=utc_date("ts"))
+    table = VersionedTable(f"{folder}/bars", bars.schema, part=period_number("ts", HOUR))
     table.write(bars, version=0)
     return table
 
 
 def merge_bars(table: VersionedTable, replayed: DataFrame) -> None:
-    """Upsert replayed bars into the table of ``store_bars``, rewriting only the dates they touch.
+    """Upsert replayed bars into the table of ``store_bars``, rewriting only the hours they touch.
 
     ``outcome`` tells what the last merge that had a bar did: ``inserted``, ``updated`` or
     ``unchanged``. It stays ``kept`` for bars that no replay had.
@@ -120,9 +121,10 @@ def _figures(windows: Windows, prefix: str = "") -> list[Column]:
 
 
 def publish_windows(bars: DataFrame, folder: str, windows: Windows = SLIDING) -> VersionedTable:
-    """The table ``published_windows``, split by date. If it is new, it is computed from ``bars``."""
+    """The table ``published_windows``, split by hour; computed from ``bars`` if it is new."""
     results = aggregate_windows(bars, windows, *_figures(windows))
-    table = VersionedTable(f"{folder}/published_windows", results.schema, utc_date("window_start"))
+    hour = period_number("window_start", HOUR)
+    table = VersionedTable(f"{folder}/published_windows", results.schema, part=hour)
     table.write(results, version=0)
     return table
 
@@ -132,20 +134,17 @@ def restate_windows(
 ) -> DataFrame:
     """Correct the figures published from ``bars`` for a replay, and list the changes.
 
-    Only bars that can share a window with a replayed one are aggregated again. Old figures come from
+    Only the stretches of time that the replay touches are aggregated again. Old figures come from
     the bars, not from the table, so running this twice lists the same changes.
     """
     replayed = materialize(replayed.select(*BAR_KEY, "open", "close"), "replayed")
     slide = period_number("ts", windows.slide_minutes)
     reach = windows.size_minutes // windows.slide_minutes - 1
-    slides_near = replayed.select(
-        "symbol", F.explode(F.sequence(slide - reach, slide + reach)).alias("slide")
-    ).distinct()
-    old = (
-        bars.withColumn("slide", slide)
-        .join(slides_near, ["symbol", "slide"], "left_semi")
-        .select(*BAR_KEY, F.col("open").alias("old_open"), F.col("close").alias("old_close"))
-    )
+    near = F.explode(F.sequence(F.col("slide") - reach, F.col("slide") + reach)).alias("slide")
+    touched = replayed.select(slide.alias("slide")).distinct().select(near).distinct()
+    old = join_lookup(
+        bars.withColumn("slide", slide), materialize(touched, "slides"), ("slide",), "left_semi"
+    ).selectExpr(*BAR_KEY, "open AS old_open", "close AS old_close")
     overlaid = old.join(replayed, list(BAR_KEY), "full").withColumns(
         {f"new_{name}": F.coalesce(name, f"old_{name}") for name in ("open", "close")}
     )
@@ -198,10 +197,6 @@ def export_records(ticks: DataFrame, folder: str) -> DataFrame:
     return records
 
 
-def _stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_small(read_replay_lines(spark, data_dir), *REPLAY_ORDER)
-
-
 def compact_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded ticks without repeats and superseded revisions."""
     return compact(read_tick_history(spark, data_dir), new_folder(spark, "compact"))
@@ -209,13 +204,13 @@ def compact_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three analyses over the replay files, with reissued ticks replacing earlier ones."""
-    return backfill(_stored_lines(spark, data_dir), new_folder(spark, "backfill"))
+    return backfill(read_replay_lines(spark, data_dir), new_folder(spark, "backfill"))
 
 
 def merge_replay_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History with its outage filled and its bars corrected from the replay files."""
     table = store_bars(read_tick_history(spark, data_dir), new_folder(spark, "merge"))
-    merge_bars(table, replayed_bars(_stored_lines(spark, data_dir)))
+    merge_bars(table, replayed_bars(read_replay_lines(spark, data_dir)))
     return table.read(spark)
 
 
@@ -225,7 +220,7 @@ def restate_windows_after_replay(spark: SparkSession, data_dir: str) -> DataFram
         bars = current_bars(finite_ticks(read_tick_history(spark, data_dir)))
         bars = materialize(bars.select(*BAR_KEY, "open", "close"), "bars", scratch)
         table = publish_windows(bars, new_folder(spark, "restate"))
-        return restate_windows(table, bars, replayed_bars(_stored_lines(spark, data_dir)))
+        return restate_windows(table, bars, replayed_bars(read_replay_lines(spark, data_dir)))
 
 
 def export_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,6 @@ only at earlier windows, and the models are fitted on examples that precede all
 model serves all symbols, so thin symbols learn from busy ones. The transforms take ``sound_ticks``.
 """
 
-from collections.abc import Callable
-
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -52,14 +50,14 @@ def _is_held_out(examples: DataFrame) -> Column:
     return F.col("minute") > F.lit(examples.select("minute").distinct().agg(last_fitted).first()[0])
 
 
-def _held_out_scores(examples: DataFrame, estimator: Callable[[], Estimator]) -> DataFrame:
+def _held_out_scores(examples: DataFrame, estimator: Estimator) -> DataFrame:
     """Fit a linear model on the earlier examples, and add its ``score`` to the held-out ones."""
     is_held_out = _is_held_out(examples)
     held_out = examples.where(is_held_out)
     if held_out.isEmpty():
         return held_out.withColumn("score", F.lit(0.0))
-    training = examples.where(~is_held_out).select("label", array_to_vector("inputs").alias("features"))
-    model = estimator().fit(training)
+    features = array_to_vector("inputs").alias("features")
+    model = estimator.fit(examples.where(~is_held_out).select("label", features))
     terms = [float(weight) * F.col("inputs")[i] for i, weight in enumerate(model.coefficients)]
     return held_out.withColumn("score", sum(terms, F.lit(model.intercept)))
 
@@ -81,13 +79,13 @@ def forecast_volume(ticks: DataFrame) -> DataFrame:
     ]
     scored = _held_out_scores(
         _examples(totals, F.col("level"), features),
-        lambda: LinearRegression(regParam=0.002, solver="normal"),
+        LinearRegression(regParam=0.002, solver="normal"),
     )
     return scored.selectExpr("window_start", "symbol", "label AS actual", "score AS predicted")
 
 
 def forecast_direction(ticks: DataFrame) -> DataFrame:
-    """Whether each held-out window made a profit (``went_up``), and the ``probability`` given to it.
+    """Whether each held-out window made a profit (``went_up``), and its ``probability``.
 
     A logistic regression on the symbol's momentum and on how often it stands still. All features
     are bounded, so a bad print cannot sway the fit.
@@ -118,7 +116,7 @@ def forecast_direction(ticks: DataFrame) -> DataFrame:
     ]
     scored = _held_out_scores(
         _examples(totals, F.col("direction") > 0, features),
-        lambda: LogisticRegression(regParam=0.01, family="binomial", tol=1e-5),
+        LogisticRegression(regParam=0.01, family="binomial", tol=1e-5),
     )
     return scored.select(
         "window_start",

@@ -6,14 +6,14 @@ The transforms take ``sound_ticks``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwin.functions.metrics import leader, profit, rounded
+from tickwin.functions.metrics import gain, leader, profit, rounded
 from tickwin.functions.times import DAY, floor_time, period_number, shift_time, utc_date
-from tickwin.operators.fence import fence
 from tickwin.operators.series import neighbours
 from tickwin.operators.ticks import sound_ticks
 from tickwin.operators.windows import SLIDING, Windows, window_totals
 from tickwin.plans.history import top_profit
 from tickwin.sources.tables import read_tick_history
+from tickwin.workspace import materialize
 
 
 def tally_wins(ticks: DataFrame, windows: Windows = SLIDING) -> DataFrame:
@@ -77,23 +77,20 @@ def leader_streaks(ticks: DataFrame, windows: Windows = SLIDING) -> DataFrame:
 
 def leader_follow_through(ticks: DataFrame, windows: Windows = SLIDING) -> DataFrame:
     """Each profit leader's gain in the window that starts when its own ends, and the market's."""
-    gains = fence(
-        window_totals(ticks, windows)
-        .withColumn("profit", profit())
-        .withColumn("gain", F.col("profit") / F.col("sum_open"))
-        .select("window_start", "symbol", "profit", "gain")
-    )
-    market = fence(
-        gains.groupBy("window_start").agg(
-            leader("profit").alias("best"), F.avg("gain").alias("market_gain")
-        )
+    key = ["window_start", "symbol"]
+    figures = [profit().alias("profit"), gain().alias("gain")]
+    gains = materialize(window_totals(ticks, windows).select(*key, *figures), "gains")
+    market = gains.groupBy("window_start").agg(
+        leader("profit").alias("best"), F.avg("gain").alias("market_gain")
     )
+    market = materialize(market, "market")
+    leaders = market.select("window_start", "best.symbol", "best.profit")
     window_before = shift_time("window_start", -windows.size_minutes).alias("window_start")
-    own_next = gains.select(window_before, "symbol", F.col("gain").alias("next_gain"))
+    next_gains = gains.select(window_before, "symbol", F.col("gain").alias("next_gain"))
     return (
-        market.select("window_start", "best.symbol", "best.profit")
-        .join(market.select(window_before, "market_gain"), "window_start", "left")
-        .join(own_next, ["window_start", "symbol"], "left")
+        leaders.join(market.select(window_before, "market_gain"), "window_start", "left")
+        # An outer join cannot broadcast the leaders, so they first pick out their own gains.
+        .join(next_gains.join(leaders, key, "left_semi"), key, "left")
         .select("window_start", "symbol", "profit", "next_gain", "market_gain")
     )
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import RATIO_DECIMALS, is_finite, leader, profit, rounded
 from tickwin.functions.times import DAY, HOUR, floor_time
-from tickwin.operators.fence import fence
+from tickwin.operators.joins import join_lookup
 from tickwin.operators.ticks import TIME_ORDER, sound_ticks
-from tickwin.operators.windows import SLIDING, TUMBLING, Windows, window_totals
+from tickwin.operators.windows import SLIDING, TUMBLING, Windows, aggregate_windows, window_totals
 from tickwin.sources.tables import read_tick_history
+from tickwin.workspace import materialize
 
 
 def summarise_market(ticks: DataFrame, windows: Windows = TUMBLING) -> DataFrame:
@@ -101,15 +102,17 @@ def candles(ticks: DataFrame, lengths: Sequence[int] = (10, HOUR, DAY)) -> DataF
 def turnover(ticks: DataFrame, windows: Windows = SLIDING) -> DataFrame:
     """Traded value, volume-weighted close and share of the market, per window and symbol.
 
-    The market's turnover is aggregated and joined back, because a window function would hold all
-    symbols of a window in one task.
+    The market's turnover comes from a scan of its own, which shuffles next to nothing. A window
+    function would shuffle the result again and hold all symbols of a window in one task.
     """
-    traded = F.sum(F.col("close") * F.abs("volume")).alias("turnover")
-    columns = ("window_start", "symbol", "abs_volume", "turnover")
-    per_symbol = fence(window_totals(ticks, windows, traded).select(*columns))
-    market = per_symbol.groupBy("window_start").agg(F.sum("turnover").alias("market_turnover"))
-    return per_symbol.join(market, "window_start", "left").select(
-        *columns,
+    traded = F.sum(F.col("close") * F.abs("volume"))
+    per_symbol = window_totals(ticks, windows, traded.alias("turnover"))
+    market = aggregate_windows(ticks, windows, traded.alias("market_turnover"), keys=())
+    return join_lookup(per_symbol, materialize(market, "turnover"), ("window_start",)).select(
+        "window_start",
+        "symbol",
+        "abs_volume",
+        "turnover",
         F.try_divide("turnover", "abs_volume").alias("weighted_close"),
         F.try_divide("turnover", "market_turnover").alias("turnover_share"),
     )

@@ -1,21 +1,27 @@
 """Checks of what producers really send against the wire form of a tick."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwin.functions.payloads import (
     BAR_FIELD,
     BAR_FIELDS,
+    JSON_NUMBER,
     ROOT_FIELDS,
     STANDARD_JSON,
     payload_text,
 )
 from tickwin.operators.decode import decode_payloads, reject_unknown_fields
 from tickwin.operators.fence import fence
-from tickwin.sources.tables import LIVE_TOPIC, read_topic_records, spread_if_small
+from tickwin.operators.joins import join_lookup
+from tickwin.sources.tables import LIVE_TOPIC, read_topic_payloads, read_topic_records
 from tickwin.workspace import materialize
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A string of printable ASCII without escapes.
+_PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
 
 # The parser returns "1" and 1 as the same text, so strings get this first letter beforehand.
 _STRING_MARK = "s"
@@ -43,8 +49,9 @@ def strict_stops(records: DataFrame) -> DataFrame:
         ),
     )
     stop = F.col("first_fatal_offset")
+    offsets = records.select("partition_id", "record_offset")
     return (
-        records.join(materialize(stops, "strict-stops"), "partition_id")
+        join_lookup(offsets, materialize(stops, "strict-stops"), ("partition_id",))
         .groupBy(*stops.columns)
         .agg(F.count_if(stop.isNull() | (F.col("record_offset") < stop)).alias("records_before"))
     )
@@ -56,45 +63,59 @@ def field_profile(records: DataFrame) -> DataFrame:
     Nearly all payloads share a few shapes (names and types in order). Records are counted per shape
     first, and only the shapes are taken apart into fields.
     """
-    marked = F.regexp_replace(
-        payload_text(F.col("record_value")), _JSON_STRING, f'"{_STRING_MARK}$1"'
-    )
-    objects = fence(records.select("topic", "arrived_at", _members(marked).alias("root")), "root")
-    names, values = F.reverse(F.map_keys("root")), F.reverse(F.map_values("root"))
-    last_bar = F.get(values, (F.array_position(names, _STRING_MARK + BAR_FIELD) - 1).cast("int"))
-    shapes = (
-        objects.where(F.col("root").isNotNull())
-        .withColumn("bar", _members(last_bar))
-        .groupBy("topic", _shape("root").alias("root"), _shape("bar").alias(BAR_FIELD))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
-        )
+    sightings = records.select(
+        "topic",
+        _stand_in(payload_text(F.col("record_value"))).alias("text"),
+        F.lit(1).alias("record_count"),
+        F.col("arrived_at").alias("first_seen"),
+        F.col("arrived_at").alias("last_seen"),
     )
+    shapes = _tally(_with_shapes(_tally(sightings, "text")), "root", BAR_FIELD)
 
     counts = ["topic", "record_count", "first_seen", "last_seen"]
     name = F.col("field_name")
     types = F.create_map(*[F.lit(item) for pair in _TYPE_BY_FIRST_LETTER.items() for item in pair])
     letter = F.col("shape.letters")[F.col("position")]
-    return (
+    is_root = F.col("parent") == "root"
+    in_schema = F.when(is_root, name.isin(*ROOT_FIELDS)).otherwise(name.isin(*BAR_FIELDS))
+    fields = (
         shapes.unpivot(counts, ["root", BAR_FIELD], "parent", "shape")
         .select("*", F.posexplode("shape.names").alias("position", "name"))
         .where(F.array_position("shape.names", F.col("name")) == F.col("position") + 1)
         .withColumn("field_name", F.substr("name", F.lit(len(_STRING_MARK) + 1)))
         .withColumn("json_type", F.coalesce(F.try_element_at(types, letter), F.lit("number")))
-        .withColumn(
-            "in_schema",
-            F.when(F.col("parent") == "root", name.isin(*ROOT_FIELDS)).otherwise(
-                name.isin(*BAR_FIELDS)
-            ),
-        )
-        .groupBy("topic", "parent", "field_name", "json_type", "in_schema")
-        .agg(
-            F.sum("record_count").alias("record_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .withColumn("in_schema", in_schema)
+    )
+    return _tally(fields, "parent", "field_name", "json_type", "in_schema")
+
+
+def _tally(sightings: DataFrame, *keys: str) -> DataFrame:
+    return sightings.groupBy("topic", *keys).agg(
+        F.sum("record_count").alias("record_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+def _stand_in(text: Column) -> Column:
+    """One example for all payloads laid out as most are, which spares parsing each of them."""
+    amounts = ", ?+".join(f'"{name}": ?+{JSON_NUMBER}' for name in BAR_FIELDS)
+    values = (_PLAIN_STRING, _PLAIN_STRING, rf"\{{{amounts}\}}")
+    members = ", ?+".join(f'"{name}": ?+{value}' for name, value in zip(ROOT_FIELDS, values))
+    example = dict(zip(ROOT_FIELDS, ("", "", dict.fromkeys(BAR_FIELDS, 0))))
+    return F.when(text.rlike(rf"\A\{{{members}\}}"), json.dumps(example)).otherwise(text)
+
+
+def _with_shapes(texts: DataFrame) -> DataFrame:
+    """The rows whose ``text`` is a JSON object, with its shape and its bar's as columns."""
+    marked = F.regexp_replace("text", _JSON_STRING, f'"{_STRING_MARK}$1"')
+    names, values = F.reverse(F.map_keys("root")), F.reverse(F.map_values("root"))
+    last_bar = F.get(values, (F.array_position(names, _STRING_MARK + BAR_FIELD) - 1).cast("int"))
+    return (
+        fence(texts.withColumn("root", _members(marked)), "root")
+        .where(F.col("root").isNotNull())
+        .withColumn("bar", _members(last_bar))
+        .withColumns({"root": _shape("root"), BAR_FIELD: _shape("bar")})
     )
 
 
@@ -115,11 +136,9 @@ def _shape(members: str) -> Column:
 
 def strict_decode_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a job that fails on any bad record would get in each partition."""
-    records = read_topic_records(spark, data_dir, LIVE_TOPIC)
-    return strict_stops(spread_if_small(records, "partition_id", "record_offset"))
+    return strict_stops(read_topic_payloads(spark, data_dir, LIVE_TOPIC))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and JSON types that producers send, and whether the schema knows them."""
-    records = read_topic_records(spark, data_dir)
-    return field_profile(spread_if_small(records, "partition_id", "record_offset"))
+    return field_profile(read_topic_records(spark, data_dir))

@@ -12,7 +12,7 @@ from tickwin.functions.times import DAY, floor_time, shift_time, utc_date
 from tickwin.operators.decode import TOLERANCE_MINUTES
 from tickwin.operators.fence import fence
 from tickwin.operators.series import with_running_max
-from tickwin.operators.ticks import AMOUNTS, BAR_KEY, RECEIPT_ORDER, sound_ticks
+from tickwin.operators.ticks import AMOUNTS, BAR_KEY, RECEIPT_ORDER, all_present, sound_ticks
 from tickwin.operators.windows import SLIDING, TUMBLING, Windows, aggregate_windows, window_totals
 from tickwin.sources.tables import read_tick_history
 
@@ -24,7 +24,7 @@ def count_defects(ticks: DataFrame) -> DataFrame:
     outside_range = (F.col("high") < F.greatest(*_PRICES)) | (F.col("low") > F.least(*_PRICES))
     defects = {
         "no_time": F.col("ts").isNull(),
-        "incomplete": reduce(or_, [F.col(name).isNull() for name in ("open", "close", "volume")]),
+        "incomplete": ~all_present("open", "close", "volume"),
         "not_finite": reduce(or_, [~is_finite(name) for name in AMOUNTS]),
         "non_positive": reduce(or_, [is_finite(name) & (F.col(name) <= 0) for name in _PRICES]),
         "broken_range": reduce(and_, map(is_finite, _PRICES)) & outside_range,

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import average_close
 from tickwin.functions.times import period_number, shift_time
+from tickwin.operators.analyses import report_lines
 from tickwin.operators.decode import accepted, decode_payloads
+from tickwin.operators.joins import join_lookup
 from tickwin.operators.ticks import latest
 from tickwin.operators.windows import SLIDING, Windows, window_totals
 from tickwin.plans.topic import COMMIT_ORDER, PARTITION
 from tickwin.sources.tables import (
+    LIVE_TOPIC,
     read_app_runs,
     read_offset_commits,
+    read_topic_payloads,
     read_topic_records,
-    spread_if_small,
 )
 from tickwin.workspace import materialize
 
@@ -32,16 +35,18 @@ def start_positions(runs: DataFrame, commits: DataFrame, records: DataFrame) ->
     reaches back that far, it starts behind what had arrived by then (``latest``).
     """
     committed = latest(
-        commits.join(runs, ["group_name", "topic"]).where("committed_at <= started_at"),
+        join_lookup(commits, runs, ("group_name", "topic")).where("committed_at <= started_at"),
         _RUN_PARTITION,
         COMMIT_ORDER,
         ("next_offset",),
     )
     earlier_offset = F.when(F.col("arrived_at") < F.col("started_at"), F.col("record_offset"))
     log = (
-        records.join(runs, "topic")
+        join_lookup(records, runs, ("topic",))
         .groupBy(*_RUN_PARTITION)
-        .agg(F.min("record_offset").alias("log_start"), (F.max(earlier_offset) + 1).alias("log_end"))
+        .agg(
+            F.min("record_offset").alias("log_start"), (F.max(earlier_offset) + 1).alias("log_end")
+        )
     )
     resumes = F.col("next_offset") >= F.col("log_start")
     offset = F.coalesce(F.when(resumes, F.col("next_offset")), "log_end", "log_start")
@@ -58,7 +63,7 @@ def records_read(positions: DataFrame, records: DataFrame) -> DataFrame:
     running = F.col("stopped_at").isNull() | (F.col("arrived_at") < F.col("stopped_at"))
     read = (F.col("record_offset") >= F.col("start_offset")) & running
     return (
-        records.join(positions, list(PARTITION))
+        join_lookup(records, positions, PARTITION)
         .groupBy(*_RUN_PARTITION, "start_from", "start_offset")
         .agg(
             F.count_if(read).alias("records_read"),
@@ -81,21 +86,30 @@ def reported_averages(
     ).otherwise(F.col("arrived_at") >= F.col("started_at"))
     never_stopped = F.col("stopped_at").isNull()
     fetched = (
-        accepted(decode_payloads(records))
-        .join(positions, list(PARTITION))
+        join_lookup(accepted(decode_payloads(records)), positions, PARTITION)
         .where(read & (never_stopped | (F.col("arrived_at") < F.col("stopped_at"))))
         .withColumn("run_time", shift_time(F.greatest("arrived_at", "started_at"), -started_minute))
     )
     keys = ("run_id", "started_at", "stopped_at", "symbol")
+    window_end = shift_time("window_start", started_minute + windows.size_minutes)
     average = average_close(windows.size_minutes).alias("avg_close")
     return (
         window_totals(fetched, windows, time="run_time", keys=keys)
-        .withColumn("reported_at", shift_time("window_start", started_minute + windows.size_minutes))
+        .withColumn("reported_at", window_end)
         .where(never_stopped | (F.col("reported_at") <= F.col("stopped_at")))
         .select("run_id", "reported_at", "symbol", "tick_count", average)
     )
 
 
+def unbroken_report(records: DataFrame, windows: Windows = SLIDING) -> DataFrame:
+    """The lines that a run without any stop would have published for the records of one topic.
+
+    One batch job without state: the way to check published lines or to fill in for a pause.
+    """
+    totals = window_totals(accepted(decode_payloads(records)), windows, time="arrived_at")
+    return report_lines(materialize(totals, "totals"), windows)
+
+
 def _stored_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_positions(
         read_app_runs(spark, data_dir),
@@ -111,5 +125,10 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFra
 
 def restarted_runs_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving averages that each run published between its start and its stop."""
-    records = spread_if_small(read_topic_records(spark, data_dir), "partition_id", "record_offset")
+    records = read_topic_payloads(spark, data_dir)
     return reported_averages(_stored_positions(spark, data_dir), records)
+
+
+def recomputed_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live topic's report lines, recomputed from the kept log in one batch job."""
+    return unbroken_report(read_topic_payloads(spark, data_dir, LIVE_TOPIC))

@@ -61,7 +61,7 @@ def hourly_summaries(ticks: DataFrame) -> DataFrame:
 
 
 def distinct_counts(summaries: DataFrame) -> DataFrame:
-    """Distinct symbols and bars per ``hour``, ``day`` and in ``all``, from hourly summaries alone."""
+    """Distinct symbols and bars per ``hour``, ``day`` and in ``all``, from the summaries alone."""
     hour, day = F.col("hour_start"), F.col("day_start")
     grain = F.when(hour.isNotNull(), "hour").when(day.isNotNull(), "day").otherwise("all")
     return (

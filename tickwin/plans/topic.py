@@ -1,13 +1,13 @@
-"""Health of the broker's log: load per batch, holes in the offsets, and consumers falling behind."""
+"""Health of the broker's log: load per batch, holes in the offsets, and lagging consumers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwin.functions.times import DAY, floor_time, minute_start, period_number
-from tickwin.operators.fence import fence
 from tickwin.operators.series import neighbours, with_running_max
 from tickwin.operators.ticks import latest
 from tickwin.sources.tables import read_offset_commits, read_topic_records
+from tickwin.workspace import materialize
 
 PARTITION = ("topic", "partition_id")
 COMMIT_ORDER = ("committed_at", "next_offset")
@@ -36,7 +36,8 @@ def profile_batches(records: DataFrame) -> DataFrame:
         "top_partition_records": F.max(F.when(of_partition, F.col("records"))),
         "top_key_records": F.max(F.when(F.col("record_key").isNotNull(), F.col("records"))),
     }
-    busy = fence(shares.groupBy(*batch).agg(*[m.alias(name) for name, m in measures.items()]))
+    busy = shares.groupBy(*batch).agg(*[value.alias(name) for name, value in measures.items()])
+    busy = materialize(busy, "busy-minutes")
     return (
         _all_minutes(busy)
         .join(busy, batch, "left")

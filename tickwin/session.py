@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. Library functions work with any session."""
+"""Spark sessions. Library functions work with any session and never change its settings."""
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +15,23 @@ DEFAULTS = {
 
 
 def build_session(name: str) -> SparkSession:
-    """Get or create the session. The master is always left to ``spark-submit``."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    """Get or create the command line's session. The master is always left to ``spark-submit``.
+
+    The web UI stays off, so a job opens no port of its own; the event log serves for monitoring.
+    """
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
     chosen = spark.conf.getAll
     for key, value in DEFAULTS.items():
         if key not in chosen:
             spark.conf.set(key, value)
     return spark
+
+
+def derived_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session with the caller's settings and these on top, leaving the caller's as they are."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | settings).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

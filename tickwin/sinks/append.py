@@ -4,18 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickwin.workspace import SharedPath, temporary_folder
+from tickwin.workspace import SharedPath, read_folders, write_atomically
 
 
 @dataclass(frozen=True)
 class AppendTable:
     """Plain Parquet, partitioned by ``batch_id`` and then by the columns ``partition_by``.
 
-    A batch is written aside and renamed into place, so it appears whole or not at all. Spark
-    delivers a batch again after a failure; if its folder is there by then, it is left as it is.
+    A batch appears whole or not at all. Spark delivers a batch again after a failure; if its folder
+    is there by then, it is left as it is.
     """
 
     path: str
@@ -23,23 +22,17 @@ class AppendTable:
     partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
-        """Store the rows of one batch. Tells whether that added any."""
-        spark = rows.sparkSession
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        with temporary_folder(spark, "writing", inside=self.path) as aside:
-            # Even a batch that is already stored is run, or the stream's state would not advance.
-            labelled = rows.withColumn("batch_id", F.lit(batch_id))
-            labelled.write.partitionBy("batch_id", *self.partition_by).parquet(f"{aside}/rows")
-            written = SharedPath(spark, f"{aside}/rows/batch_id={batch_id}")
-            target = SharedPath(spark, f"{self.path}/batch_id={batch_id}")
-            if target.exists() or not written.exists():
-                return False
-            written.move_to(target)
-            return True
+        """Store the rows of one batch. False, with nothing computed, if it was stored before."""
+        if SharedPath(rows.sparkSession, self._folder(batch_id)).exists():
+            return False
+        write_atomically(rows, self._folder(batch_id), self.partition_by)
+        return True
 
     def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
         """All rows so far, or those of one batch."""
-        path = self.path if batch_id is None else f"{self.path}/batch_id={batch_id}"
+        path = self.path if batch_id is None else self._folder(batch_id)
         paths = [path] if SharedPath(spark, path).exists() else []
-        return spark.read.schema(self.schema).parquet(*paths).drop("batch_id")
+        return read_folders(spark, paths, self.schema).drop("batch_id")
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"

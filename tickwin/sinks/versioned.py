@@ -2,12 +2,12 @@
 
 import re
 from collections import deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickwin.workspace import SharedPath, cached, temporary_folder
+from tickwin.workspace import SharedPath, cached, read_folders, write_atomically
 
 # A superseded folder outlives this many further writes, so that readers can finish with it.
 GRACE_WRITES = 10
@@ -18,8 +18,9 @@ _WHOLE_TABLE = ""
 class VersionedTable:
     """Every write adds a folder ``v0``, ``v1``, ...; the newest one is the table.
 
-    ``part`` is an integer or date expression, never null, that splits the table. A version then
-    holds only the parts it changed, and the table is the newest version of each part.
+    ``part`` splits the table by time: an integer or date expression, never null, such as an hour's
+    number. A version then holds only the parts it changed, and the table is the newest version of
+    each part.
 
     A version is written aside and renamed into place, so a job that stops halfway leaves the table
     as it was. A caller that numbers its writes may repeat them: only the first counts. There is one
@@ -38,7 +39,7 @@ class VersionedTable:
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a recent version."""
-        return self._load(spark, self._current(spark, before).items())
+        return self._load(spark, self._current(spark, before))
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the parts into which ``rows`` fall; all of a table that is not split."""
@@ -46,13 +47,10 @@ class VersionedTable:
         version = self._unwritten(spark, version)
         if version is None:
             return
-        writer = rows.write
-        if self._part is not None:
-            split = rows.withColumn("part", self._part).hint("rebalance", "part")
-            writer = split.write.partitionBy("part")
-        with temporary_folder(spark, "writing", inside=self.path) as aside:
-            writer.parquet(f"{aside}/rows")
-            SharedPath(spark, f"{aside}/rows").move_to(self._folder(spark, version))
+        if self._part is None:
+            write_atomically(rows, self._folder(version))
+        else:
+            write_atomically(rows.withColumn("part", self._part), self._folder(version), ("part",))
         self._written.add(version)
         self._clear_superseded(spark)
 
@@ -69,15 +67,15 @@ class VersionedTable:
             return
         current = self._current(spark)
         if self._part is None or not current:
-            self.write(combine(self._load(spark, current.items()), changes), version)
+            self.write(combine(self._load(spark, current), changes), version)
             return
         with cached(changes):
-            touched = [f"part={row[0]}" for row in changes.select(self._part).distinct().collect()]
-            stored = self._load(spark, [(name, current[name]) for name in touched if name in current])
+            touched = {f"part={row[0]}" for row in changes.select(self._part).distinct().collect()}
+            stored = self._load(spark, {name: current[name] for name in touched & current.keys()})
             self.write(combine(stored, changes), version)
 
-    def _folder(self, spark: SparkSession, version: int) -> SharedPath:
-        return SharedPath(spark, f"{self.path}/v{version}")
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/v{version}"
 
     def _versions(self, spark: SparkSession) -> list[int]:
         names = SharedPath(spark, self.path).names()
@@ -97,20 +95,20 @@ class VersionedTable:
             if before is not None and version >= before:
                 break
             if version not in self._parts_of:
-                names = self._folder(spark, version).names()
+                names = SharedPath(spark, self._folder(version)).names()
                 whole = [_WHOLE_TABLE] if any(name.endswith(".parquet") for name in names) else []
                 self._parts_of[version] = whole or [n for n in names if n.startswith("part=")]
             current.update(dict.fromkeys(self._parts_of[version], version))
         return current
 
-    def _load(self, spark: SparkSession, parts: Collection[tuple[str, int]]) -> DataFrame:
-        reader = spark.read if self.schema is None else spark.read.schema(self.schema)
-        return reader.parquet(*[f"{self.path}/v{version}/{name}" for name, version in parts])
+    def _load(self, spark: SparkSession, parts: dict[str, int]) -> DataFrame:
+        folders = [f"{self._folder(version)}/{name}" for name, version in parts.items()]
+        return read_folders(spark, folders, self.schema)
 
     def _clear_superseded(self, spark: SparkSession) -> None:
         self._in_use.append(set(self._current(spark).values()))
         for version in self._written.difference(*self._in_use):
-            self._folder(spark, version).remove()
+            SharedPath(spark, self._folder(version)).remove()
             self._written.remove(version)
             del self._parts_of[version]
 

@@ -8,11 +8,14 @@ sees, so without pulses the last windows before a silence would stay unpublished
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What a job reads of a record.
+RECORD_COLUMNS = ("partition_id", "record_offset", "arrived_at", "record_value")
+
 
 def broker_options(
     servers: str, topic: str, group: str, starting_offsets: str = "latest"
 ) -> dict[str, str]:
-    """Options of the Kafka source. ``starting_offsets`` applies only until there is a checkpoint."""
+    """Options of the Kafka source. ``starting_offsets`` applies until there is a checkpoint."""
     required = {"servers": servers, "topic": topic, "group": group}
     missing = [name for name, value in required.items() if not (value and value.strip())]
     if missing:
@@ -52,11 +55,11 @@ def is_pulse() -> Column:
     return F.col("record_offset").isNull()
 
 
-def with_heartbeat(records: DataFrame) -> DataFrame:
-    """Add a pulse with the wall-clock time to every micro-batch of a live stream."""
+def with_heartbeat(records: DataFrame, time: Column | None = None) -> DataFrame:
+    """Add a pulse to every micro-batch of a stream, with the wall-clock time or with ``time``."""
     beats = records.sparkSession.readStream.format("rate-micro-batch")
     beats = beats.options(rowsPerBatch=1, numPartitions=1).load()
-    pulses = beats.select(F.current_timestamp().alias("arrived_at"))
+    pulses = beats.select((F.current_timestamp() if time is None else time).alias("arrived_at"))
     return records.unionByName(pulses, allowMissingColumns=True)
 
 

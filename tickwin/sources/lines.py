@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwin.operators.joins import join_lookup
 from tickwin.workspace import materialize
 
 
 def _file_name() -> Column:
     """Spark reports the name as part of a URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 256 << 30) -> DataFrame:
@@ -41,6 +43,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("length"))
         .select(*split, (lines_before + 1 - F.col("first_id")).alias("shift"))
     )
-    return lines.join(materialize(shifts, "line-shifts"), split).select(
+    return join_lookup(lines, materialize(shifts, "line-shifts"), split).select(
         "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
     )

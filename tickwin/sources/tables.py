@@ -27,56 +27,79 @@ SCHEMAS = {
     ),
 }
 
-_SMALL_BYTES_PER_CORE = 32 << 20
+_SMALL_BYTES_PER_CORE = 2 << 20
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table by its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table as a stream: what it holds now, then the files that are added to it."""
+    path = _path(data_dir, name)
+    if not SharedPath(spark, path).is_folder():
+        # A file stream refuses the plain path of one file, but takes a pattern that matches it.
+        path = f"{data_dir}/{{{name}}}.parquet"
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+
+
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a stored table's files."""
+    return SharedPath(spark, _path(data_dir, name)).size()
+
+
+def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal the rows of a small table out to all cores ahead of costly work, such as parsing JSON.
+
+    A few megabytes hold too few row groups to keep the cores busy. A larger table is left as the
+    scan splits it, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = table_bytes(rows.sparkSession, data_dir, name) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
+
+
+def with_amounts(history: DataFrame) -> DataFrame:
+    """Rows of ``tick_history`` with the bar's amounts also as columns of their own."""
+    return history.select("*", "price_data.*")
 
 
 def read_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks as the recorder stored them, unchecked, with the bar's amounts also as columns."""
-    return _read(spark, data_dir, "tick_history").select("*", "price_data.*")
+    """Ticks as the recorder stored them, unchecked."""
+    return with_amounts(read_table(spark, data_dir, "tick_history"))
 
 
 def stream_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ticks as a stream, where the table is a folder to which a recorder adds files."""
-    files = spark.readStream.schema(SCHEMAS["tick_history"])
-    return files.parquet(f"{data_dir}/tick_history.parquet").select("*", "price_data.*")
+    """The same ticks as a stream, for a table to which the recorder keeps adding files."""
+    return with_amounts(stream_table(spark, data_dir, "tick_history"))
 
 
 def read_topic_records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """The broker's kept log, of one topic or of all."""
-    records = _read(spark, data_dir, "topic_records")
+    records = read_table(spark, data_dir, "topic_records")
     return records if topic is None else records.where(F.col("topic") == topic)
 
 
+def read_topic_payloads(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """The same records, for a job that goes on to decode them."""
+    return spread_if_small(read_topic_records(spark, data_dir, topic), data_dir, "topic_records")
+
+
 def read_replay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered lines of the files that the feed supplied for backfills."""
-    return _read(spark, data_dir, "replay_lines")
+    """The numbered lines of the files that the feed supplied for backfills, ready to decode."""
+    return spread_if_small(read_table(spark, data_dir, "replay_lines"), data_dir, "replay_lines")
 
 
 def read_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The read positions that consumer groups saved."""
-    return _read(spark, data_dir, "offset_commits")
+    return read_table(spark, data_dir, "offset_commits")
 
 
 def read_app_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starts and stops of the reporting application."""
-    return _read(spark, data_dir, "app_runs")
-
-
-def spread_if_small(table: DataFrame, *row_key: str) -> DataFrame:
-    """Deal a small table out to all cores ahead of costly work per row, such as parsing JSON.
-
-    A few compact files hold too few row groups to keep the cores busy. A larger table is left as
-    the scan splits it, and is not shuffled.
-    """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = table.inputFiles()
-    if len(files) >= cores:
-        return table
-    if sum(SharedPath(spark, file).size() for file in files) >= cores * _SMALL_BYTES_PER_CORE:
-        return table
-    return table.repartition(cores, *row_key)
+    return read_table(spark, data_dir, "app_runs")

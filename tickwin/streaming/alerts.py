@@ -4,33 +4,27 @@ State keyed by symbol would send all ticks of a hot symbol to one task. These jo
 batch first, and carry a few rows per symbol to the next batch in a table versioned by batch number.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import RATIO_DECIMALS, is_price
-from tickwin.functions.times import DAY, floor_time, shift_time
-from tickwin.operators.series import neighbours
-from tickwin.operators.windows import SLIDING, Windows, aggregate_windows
+from tickwin.functions.times import DAY, floor_time, period_number, shift_time, time_span
+from tickwin.operators.joins import join_lookup
+from tickwin.operators.series import in_own_block, neighbours, overlapping_blocks
+from tickwin.operators.windows import SLIDING, Windows
 from tickwin.sinks.append import AppendTable
 from tickwin.sinks.versioned import VersionedTable
-from tickwin.sources.tables import read_tick_history
 from tickwin.streaming.job import StreamJob, checkpointed
-from tickwin.streaming.replay import replay
+from tickwin.streaming.replay import history_log, replay
 from tickwin.workspace import cached
 
 
-def _newest(rows: DataFrame, time: str) -> Column:
-    """The greatest time in ``rows`` as a literal, exact to the microsecond; null if there is none."""
-    micros = rows.agg(F.unix_micros(F.max(time))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("long"))
-
-
 def silence_job(ticks: DataFrame, folder: str, quiet_minutes: int = 10) -> StreamJob:
     """Alert when a symbol has sent nothing for more than ``quiet_minutes``.
 
-    The table ``silence_events`` gets a row with a null ``resumed_at`` as soon as the rest of the feed
-    has moved that far past the symbol's last tick, and a complete row when the symbol is back. The
-    job's result is the latest state of each silence.
+    The table ``silence_events`` gets a row with a null ``resumed_at`` as soon as the rest of the
+    feed has moved that far past the symbol's last tick, and a complete row when the symbol is back.
+    The job's result is the latest state of each silence.
     """
     last_seen = VersionedTable(
         f"{folder}/last_seen", "symbol string, last_at timestamp, alerted boolean"
@@ -49,7 +43,8 @@ def silence_job(ticks: DataFrame, folder: str, quiet_minutes: int = 10) -> Strea
             active.select("symbol", "first_at", "last_at", F.lit(False).alias("alerted"))
         )
         with cached(spans):
-            overdue = shift_time("last_at", quiet_minutes) < _newest(spans, "last_at")
+            _, now = time_span(spans, "last_at")
+            overdue = shift_time("last_at", quiet_minutes) < now
             named = spans.where(F.col("symbol").isNotNull())
             current = named.groupBy("symbol").agg(
                 F.max("last_at").alias("last_at"), F.bool_and("alerted").alias("alerted")
@@ -77,19 +72,22 @@ def silence_job(ticks: DataFrame, folder: str, quiet_minutes: int = 10) -> Strea
 
 
 def deviation_job(
-    ticks: DataFrame,
-    folder: str,
-    threshold: float = 0.01,
-    windows: Windows = SLIDING,
-    salts: int = 8,
+    ticks: DataFrame, folder: str, threshold: float = 0.01, windows: Windows = SLIDING
 ) -> StreamJob:
     """Alert on each tick whose close is more than ``threshold`` off its symbol's recent mean.
 
     The baseline is the mean close in the last window of receipt that had ended when the tick came.
-    Alerts go to the table ``price_alerts`` in the batch that brings the tick. The ticks of a symbol
-    meet their baseline in ``salts`` tasks rather than one.
+    Alerts go to the table ``price_alerts`` in the batch that brings the tick. Only the slides whose
+    lowest or highest close is that far off are looked up, which is few in a calm market.
     """
-    size, slide = windows.size_minutes, windows.slide_minutes
+    # Copies of a stored tick share its time of receipt, so ids need be remembered only briefly.
+    distinct = (
+        ticks.where(F.col("symbol").isNotNull() & is_price("close"))
+        .select("tick_id", "symbol", "received_at", "close")
+        .withWatermark("received_at", "1 minute")
+        .dropDuplicates(["tick_id", "received_at"])
+        .withColumn("slide", floor_time("received_at", windows.slide_minutes))
+    )
     recent = VersionedTable(
         f"{folder}/recent_closes", "symbol string, slide timestamp, total double, ticks bigint"
     )
@@ -99,51 +97,64 @@ def deviation_job(
         "baseline double, deviation double",
     )
 
+    def deviation(close: str) -> Column:
+        return F.col(close) / F.col("baseline") - 1
+
+    def is_far(close: str) -> Column:
+        return F.round(F.abs(deviation(close)), RATIO_DECIMALS) > threshold
+
     def check(batch: DataFrame, batch_id: int) -> None:
-        closes = batch.select("symbol", "slide", F.col("close").alias("total"), F.lit(1).alias("ticks"))
-        slides = (
-            recent.read(batch.sparkSession, before=batch_id)
-            .unionByName(closes)
-            .groupBy("symbol", "slide")
-            .agg(F.sum("total").alias("total"), F.sum("ticks").alias("ticks"))
-        )
-        mean = (F.sum("total") / F.sum("ticks")).alias("baseline")
-        with cached(batch), cached(slides):
-            still_needed = F.col("slide") >= shift_time(_newest(slides, "slide"), -size)
-            baselines = aggregate_windows(slides, windows, mean, time="slide").select(
-                "symbol",
-                shift_time("window_start", size).alias("slide"),
-                F.explode(F.lit(list(range(salts)))).alias("salt"),
-                "baseline",
-            )
+        slides = _slide_totals(recent.read(batch.sparkSession, before=batch_id), batch)
+        suspects = _with_baseline(slides, windows).where(is_far("lowest") | is_far("highest"))
+        suspects = suspects.select("symbol", "slide", "baseline")
+        with cached(batch), cached(slides), cached(suspects):
+            _, newest = time_span(slides, "slide")
             outliers = (
-                batch.withColumn("salt", F.pmod(F.hash("tick_id"), salts))
-                .join(baselines, ["symbol", "slide", "salt"])
-                .withColumn("deviation", F.col("close") / F.col("baseline") - 1)
-                .where(F.round(F.abs("deviation"), RATIO_DECIMALS) > threshold)
-                .select("tick_id", "symbol", "received_at", "close", "baseline", "deviation")
+                join_lookup(batch, suspects, ("symbol", "slide"))
+                .where(is_far("close"))
+                .select("tick_id", "symbol", "received_at", "close", "baseline")
+                .withColumn("deviation", deviation("close"))
             )
             alerts.append(outliers, batch_id)
-            recent.write(slides.where(still_needed), batch_id)
+            still_needed = slides.where(F.col("slide") >= shift_time(newest, -windows.size_minutes))
+            recent.write(still_needed.drop("lowest", "highest"), batch_id)
+
+    writer = checkpointed(distinct, folder, "price_alerts").foreachBatch(check)
+    return StreamJob(writer, alerts.read)
+
+
+def _slide_totals(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """Sum and number of closes per symbol and slide so far, and the range of the batch's own."""
+    closes = batch.selectExpr("symbol", "slide", "close", "close AS total", "1 AS ticks")
+    return (
+        earlier.unionByName(closes, allowMissingColumns=True)
+        .groupBy("symbol", "slide")
+        .agg(
+            F.sum("total").alias("total"),
+            F.sum("ticks").alias("ticks"),
+            F.min("close").alias("lowest"),
+            F.max("close").alias("highest"),
+        )
+    )
 
-    # Copies of a stored tick share its time of receipt, so ids need be remembered only briefly.
-    distinct = (
-        ticks.where(F.col("symbol").isNotNull() & is_price("close"))
-        .select("tick_id", "symbol", "received_at", "close")
-        .withWatermark("received_at", "1 minute")
-        .dropDuplicates(["tick_id", "received_at"])
-        .withColumn("slide", floor_time("received_at", slide))
+
+def _with_baseline(slides: DataFrame, windows: Windows) -> DataFrame:
+    """Add the mean close of the window that ends where the slide starts; null if that is empty."""
+    size = windows.size_minutes
+    before = Window.partitionBy("symbol", "block").orderBy("minute").rangeBetween(-size, -1)
+    return (
+        overlapping_blocks(slides, "slide", size)
+        .withColumn("minute", period_number("slide"))
+        .withColumn("baseline", F.sum("total").over(before) / F.sum("ticks").over(before))
+        .where(in_own_block("slide"))
     )
-    return StreamJob(checkpointed(distinct, folder, "price_alerts").foreachBatch(check), alerts.read)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of over ten minutes in which a symbol sent nothing, ended or not."""
-    log = read_tick_history(spark, data_dir).select("symbol", "received_at")
-    return replay(log, "received_at", silence_job)
+    return replay(spark, data_dir, history_log("symbol"), silence_job)
 
 
 def stream_price_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded ticks that came in over one percent away from their symbol's recent mean."""
-    log = read_tick_history(spark, data_dir).select("tick_id", "symbol", "received_at", "close")
-    return replay(log, "received_at", deviation_job)
+    return replay(spark, data_dir, history_log("tick_id", "symbol", "close"), deviation_job)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from tickwin.functions.metrics import is_finite
 from tickwin.functions.times import utc_date
 from tickwin.sinks.versioned import VersionedTable
-from tickwin.sources.tables import read_tick_history
 from tickwin.streaming.job import StreamJob, checkpointed
-from tickwin.streaming.replay import replay
+from tickwin.streaming.replay import history_log, replay
 
 
 def heavy_symbols_job(
@@ -77,5 +76,4 @@ def heavy_symbols_job(
 
 def approx_heavy_volume_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols with at least two percent of each day's volume, found in bounded space."""
-    log = read_tick_history(spark, data_dir).select("symbol", "received_at", "volume")
-    return replay(log, "received_at", heavy_symbols_job)
+    return replay(spark, data_dir, history_log("symbol", "volume"), heavy_symbols_job)

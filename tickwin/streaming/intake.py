@@ -15,9 +15,9 @@ from tickwin.operators.decode import (
     reject_unknown_fields,
     reject_untimely,
 )
-from tickwin.sources.broker import is_pulse
+from tickwin.sources.broker import RECORD_COLUMNS, is_pulse
 from tickwin.streaming.job import StreamJob, checkpointed
-from tickwin.streaming.replay import RECORD_COLUMNS, replay_live_topic
+from tickwin.streaming.replay import JobBuilder, replay, topic_log
 from tickwin.workspace import SharedPath
 
 POSITION = ("partition_id", "record_offset", "arrived_at")
@@ -48,11 +48,12 @@ class Intake:
             decoded = fail_on_rejects(decoded)
 
         rejected = F.col("reason").isNotNull()
+        route = F.when(is_pulse(), "pulses").when(rejected, "quarantine").otherwise("ticks")
         routed = decoded.withColumns(
             {
                 "ts": F.when(is_pulse(), F.col("arrived_at")).otherwise(F.col("ts")),
                 "record_value": F.when(rejected, F.col("record_value")),
-                "route": F.when(is_pulse(), "pulses").when(rejected, "quarantine").otherwise("ticks"),
+                "route": route,
             }
         )
         self._spark = records.sparkSession
@@ -113,11 +114,16 @@ def quarantine_job(records: DataFrame, folder: str) -> StreamJob:
     return StreamJob(intake.writer, intake.read_quarantine)
 
 
+def _take_in(spark: SparkSession, data_dir: str, build: JobBuilder) -> DataFrame:
+    """The intake keeps no state, so a stored log of any size can go through it uncut."""
+    return replay(spark, data_dir, topic_log(), build, batches=1)
+
+
 def decode_topic_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's usable records as a typed tick table."""
-    return replay_live_topic(spark, data_dir, decode_job)
+    return _take_in(spark, data_dir, decode_job)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's unusable records, each with its reason and its original bytes."""
-    return replay_live_topic(spark, data_dir, quarantine_job)
+    return _take_in(spark, data_dir, quarantine_job)

@@ -1,116 +1,182 @@
 """Runs a streaming job over a stored log, to rebuild its tables or to try it on a past day.
 
-The log is cut at whole minutes of arrival and handed to the job one slice after another, which
-bounds the job's state however long the log is. Between slices the job stops and restarts from its
-checkpoint. No job's result depends on the cuts, so slices are as large as the cluster can take
-rather than one minute long.
+The log is cut at whole minutes of arrival and handed to the job one batch after another, which
+bounds the job's state however long the log is. No job's result depends on the cuts, so by default
+batches are as large as the cluster can take; ``batch_minutes=1`` gives the pace of a live run.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwin.functions.times import period_number
-from tickwin.sources.tables import LIVE_TOPIC, read_topic_records, spread_if_small
+from tickwin.session import derived_session
+from tickwin.sources.broker import RECORD_COLUMNS, with_heartbeat
+from tickwin.sources.tables import (
+    LIVE_TOPIC,
+    read_table,
+    spread_if_small,
+    stream_table,
+    table_bytes,
+    with_amounts,
+)
 from tickwin.streaming.job import StreamJob
-from tickwin.workspace import SharedPath, new_folder, temporary_folder
+from tickwin.workspace import SharedPath, new_folder, write_atomically
 
 JobBuilder = Callable[[DataFrame, str], StreamJob]
 
-RECORD_COLUMNS = ("partition_id", "record_offset", "arrived_at", "record_value")
+# About half a million ticks in Parquet.
+BATCH_BYTES_PER_CORE = 16 << 20
 
-MIN_SLICES = 2
-SLICE_ROWS_PER_CORE = 500_000
+# Every partition of state costs a file per batch, so a small log gets fewer than one per core.
+_LEAST_PARTITION_BYTES = 1 << 20
 
-# The time of the pulse that says that nothing more will arrive.
-_END_OF_LOG = "9999-01-01T00:00:00Z"
+# Pulses carry the first time until the log is used up; the second then closes all open windows.
+_NOT_ENDED, _ENDED = "1970-01-01T00:00:00Z", "9999-01-01T00:00:00Z"
 
 # On a local disk Hadoop's default way to rename starts a process per checkpoint file.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+@dataclass(frozen=True)
+class StoredLog:
+    """A stored table seen as a log: what to send from it, and the column of its arrival times."""
+
+    table: str
+    select: Callable[[DataFrame], DataFrame]
+    arrival: str
+    is_topic: bool = False
+
+
+def topic_log(topic: str = LIVE_TOPIC) -> StoredLog:
+    """The kept records of one topic, as the broker would send them."""
+
+    def select(records: DataFrame) -> DataFrame:
+        return records.where(F.col("topic") == topic).select(*RECORD_COLUMNS)
+
+    return StoredLog("topic_records", select, "arrived_at", is_topic=True)
+
+
+def history_log(*columns: str) -> StoredLog:
+    """The recorded ticks in order of receipt; all their columns unless some are named."""
+
+    def select(history: DataFrame) -> DataFrame:
+        ticks = with_amounts(history)
+        return ticks.select("received_at", *columns) if columns else ticks
+
+    return StoredLog("tick_history", select, "received_at")
 
 
 def replay(
-    log: DataFrame,
-    arrival: str,
+    spark: SparkSession,
+    data_dir: str,
+    log: StoredLog,
     build: JobBuilder,
     folder: str | None = None,
-    slices: int | None = None,
-    ending: DataFrame | None = None,
+    batches: int | None = None,
+    batch_minutes: int | None = None,
 ) -> DataFrame:
-    """Stream ``log`` in order of ``arrival`` through ``build(stream, folder)``; return its table.
+    """Stream a log in order of arrival through ``build(stream, folder)``; return the job's table.
 
-    ``folder`` must be new, and defaults to one in the shared folder. ``ending`` holds rows to send
-    with the last slice.
+    The log is cut every ``batch_minutes``, or else into ``batches`` of about equal size. ``folder``
+    defaults to a new one in the shared folder. A replay that stopped goes on where it was when it
+    is called again with the same arguments.
     """
-    spark = log.sparkSession
     folder = folder or new_folder(spark, "stream")
-    if SharedPath(spark, folder).names():
-        raise ValueError(f"a replay would add its rows to the tables already in {folder}")
-    slice_of_row, last = _cut(log, arrival, slices)
-    sliced = log.withColumn("slice", slice_of_row)
-    if ending is not None:
-        sliced = sliced.unionByName(ending.withColumn("slice", F.lit(last)), True)
-
-    with temporary_folder(spark, "replay") as staging:
-        sliced.write.partitionBy("slice").parquet(f"{staging}/waiting")
-        SharedPath(spark, f"{staging}/sent").make_folder()
-        session = _replay_session(spark, folder)
-        source = session.readStream.schema(log.schema).option("recursiveFileLookup", True)
-        job = build(source.parquet(f"{staging}/sent"), folder)
-        for number in range(last + 1):
-            waiting = SharedPath(spark, f"{staging}/waiting/slice={number}")
-            if waiting.exists():
-                waiting.move_to(SharedPath(spark, f"{staging}/sent/{number}"))
-                # Windows that one slice closes go out with the next; only the last needs a flush.
-                session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", number == last)
-                job.catch_up()
+    size = table_bytes(spark, data_dir, log.table)
+    cores = spark.sparkContext.defaultParallelism
+    batches = batches or math.ceil(size / (cores * BATCH_BYTES_PER_CORE))
+    session = _replay_session(spark, folder, min(cores, 1 + size // _LEAST_PARTITION_BYTES))
+
+    def job_on(stream: DataFrame, pulse_time: str) -> StreamJob:
+        if log.is_topic:
+            stream = with_heartbeat(stream, F.lit(pulse_time).cast("timestamp"))
+        return build(stream, folder)
+
+    queue = _BatchQueue(session, f"{folder}/replay")
+    if batches > 1 or batch_minutes or queue.is_filled():
+        rows = log.select(read_table(spark, data_dir, log.table))
+        if not queue.is_filled():
+            queue.fill(_with_batch(rows, log.arrival, batches, batch_minutes))
+        stream = queue.stream(rows)
+        queue.feed(job_on(stream, _NOT_ENDED))
+    else:
+        stream = log.select(stream_table(session, data_dir, log.table))
+        if log.is_topic:
+            stream = spread_if_small(stream, data_dir, log.table)
+
+    # Windows that a batch closes go out with the next, so only the last needs an empty one after.
+    session.conf.set(_EMPTY_BATCHES_SETTING, log.is_topic)
+    job = job_on(stream, _ENDED)
+    job.catch_up()
     return job.result(spark)
 
 
-def replay_records(
-    records: DataFrame, build: JobBuilder, folder: str | None = None, slices: int | None = None
+def _with_batch(
+    rows: DataFrame, arrival: str, batches: int, batch_minutes: int | None
 ) -> DataFrame:
-    """Replay the records of one topic, ending with a pulse that closes all open windows."""
-    end = F.lit(_END_OF_LOG).cast("timestamp").alias("arrived_at")
-    pulse = records.sparkSession.range(0, 1, 1, numPartitions=1).select(end)
-    return replay(records.select(*RECORD_COLUMNS), "arrived_at", build, folder, slices, pulse)
-
-
-def replay_live_topic(spark: SparkSession, data_dir: str, build: JobBuilder) -> DataFrame:
-    """Replay the stored log of the live topic."""
-    records = read_topic_records(spark, data_dir, LIVE_TOPIC)
-    return replay_records(spread_if_small(records, "partition_id", "record_offset"), build)
-
-
-def _cut(log: DataFrame, arrival: str, slices: int | None) -> tuple[Column, int]:
-    """Each row's slice, for slices of equal duration, and the number of the last."""
-    minute = period_number(arrival)
-    rows, first, last = log.agg(F.count("*"), F.min(minute), F.max(minute)).first()
-    if not rows:
-        return F.lit(0), 0
-    slice_rows = SLICE_ROWS_PER_CORE * log.sparkSession.sparkContext.defaultParallelism
-    slices = slices or max(MIN_SLICES, math.ceil(rows / slice_rows))
-    length = math.ceil((last - first + 1) / slices)
-    return F.floor((minute - first) / length), (last - first) // length
-
-
-def _replay_session(spark: SparkSession, folder: str) -> SparkSession:
-    """A session with the caller's settings, which a replay can tune without affecting the caller."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in spark.conf.getAll.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
-    # Slices are sized per core, so one state partition per core fits.
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    """Add ``batch``, which rises with the minute of arrival."""
+    if batch_minutes:
+        return rows.withColumn("batch", period_number(arrival, batch_minutes))
+    timed = rows.withColumn("minute", period_number(arrival))
+    cuts = QuantileDiscretizer(
+        numBuckets=batches, inputCol="minute", outputCol="batch", relativeError=0.05 / batches
+    )
+    return cuts.fit(timed).transform(timed).select(*rows.columns, F.col("batch").cast("long"))
+
+
+class _BatchQueue:
+    """A copy of a log with a folder per batch, moved one by one to where the job's source looks."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._waiting, self._sent = f"{folder}/waiting", f"{folder}/sent"
+        self._filled_in_this_run = False
+
+    def is_filled(self) -> bool:
+        return SharedPath(self._spark, self._waiting).exists()
+
+    def fill(self, rows: DataFrame) -> None:
+        write_atomically(rows, self._waiting, ("batch",))
+        self._filled_in_this_run = True
+
+    def stream(self, like: DataFrame) -> DataFrame:
+        SharedPath(self._spark, self._sent).make_folder()
+        files = self._spark.readStream.schema(like.schema).option("recursiveFileLookup", True)
+        # The batches were written side by side, so the age of a file says nothing about its turn.
+        return files.option("maxFileAge", "36500d").parquet(self._sent)
+
+    def feed(self, job: StreamJob) -> None:
+        """Send the waiting batches; the job restarts from its checkpoint for each."""
+        names = SharedPath(self._spark, self._waiting).names()
+        numbers = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        for number in sorted(numbers):
+            sent = SharedPath(self._spark, f"{self._sent}/{number}")
+            SharedPath(self._spark, f"{self._waiting}/batch={number}").move_to(sent)
+            job.catch_up()
+            if self._filled_in_this_run:
+                sent.remove()
+
+
+def _replay_session(spark: SparkSession, folder: str, partitions: int) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # With a class loader of its own, every start of a query would compile its code afresh.
+        "spark.sql.artifact.isolation.enabled": "false",
+        _EMPTY_BATCHES_SETTING: "false",
+    }
     if SharedPath(spark, folder).is_local():
-        for name, value in _LOCAL_DISK_SETTINGS.items():
-            session.conf.set(name, value)
-    return session
+        settings |= _LOCAL_DISK_SETTINGS
+    return derived_session(spark, settings)

@@ -1,58 +1,18 @@
 """The reporting application: the three market analyses as text lines, by time of arrival."""
 
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tickwin.operators.analyses import ANALYSES, analyse, as_one_report, preview, with_lines
+from tickwin.operators.analyses import ANALYSES, preview, report_lines
 from tickwin.operators.decode import decode_payloads
-from tickwin.operators.windows import SLIDING, TUMBLING, Windows, window_totals
-from tickwin.sinks.append import AppendTable
+from tickwin.operators.windows import SLIDING, TUMBLING, Windows
 from tickwin.sources.broker import at_fetch_time
 from tickwin.streaming.intake import Intake
-from tickwin.streaming.job import StreamJob, checkpointed
-from tickwin.streaming.replay import replay_live_topic
-from tickwin.workspace import cached
-
-Show = Callable[[str], None]
-
-
-def closed_totals(ticks: DataFrame, windows: Windows, time: str) -> DataFrame:
-    """Totals of a watermarked stream. A window's rows come once, together, when it has closed.
-
-    Spark drops a window's state as it emits it. Windows that held only pulses are left out.
-    """
-    return window_totals(ticks, windows, time=time).where(F.col("tick_count") > 0)
-
-
-def publisher(
-    stream: DataFrame,
-    finish: Callable[[DataFrame], DataFrame],
-    folder: str,
-    name: str,
-    show: Show | None = None,
-    reused: bool = False,
-) -> tuple[DataStreamWriter, AppendTable]:
-    """A query that appends ``finish(batch)`` to the table ``name``, and that table.
-
-    ``show`` is called with each new row's ``message`` once it is stored. ``reused`` says that
-    ``finish`` reads its input more than once.
-    """
-    table = AppendTable(f"{folder}/{name}", finish(stream).schema)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) if reused else nullcontext():
-            added = table.append(finish(batch), batch_id)
-        if show and added:
-            rows = table.read(batch.sparkSession, batch_id)
-            for row in rows.orderBy(*rows.columns).select("message").toLocalIterator():
-                show(row.message)
-
-    return checkpointed(stream, folder, name).foreachBatch(publish), table
+from tickwin.streaming.job import StreamJob
+from tickwin.streaming.publish import Show, batch_publisher, window_publisher
+from tickwin.streaming.replay import replay, topic_log
 
 
 def report_job(
@@ -72,17 +32,14 @@ def report_job(
     open for sources whose arrival times are not quite in order. The first ticks of each minute go
     to the table ``preview``.
     """
-
-    def lines(totals: DataFrame) -> DataFrame:
-        results = analyse(totals, windows, lone_signed=True)
-        return as_one_report(with_lines({name: results[name] for name in analyses}))
-
     intake = Intake(records, folder, strict=strict)
-    totals = closed_totals(intake.ticks_by_arrival(grace_seconds), windows, "arrived_at")
-    writer, table = publisher(totals, lines, folder, "report", show, reused=len(analyses) > 1)
+    ticks = intake.ticks_by_arrival(grace_seconds)
+    lines = partial(report_lines, windows=windows, analyses=analyses)
+    writer, table = window_publisher(ticks, windows, "arrived_at", lines, folder, "report", show)
     followers = [writer]
     if with_preview:
-        followers.append(publisher(intake.follow(), preview, folder, "preview", show)[0])
+        preview_writer, _ = batch_publisher(intake.follow(), preview, folder, "preview", show)
+        followers.append(preview_writer)
     return StreamJob(intake.writer, table.read, followers)
 
 
@@ -93,7 +50,7 @@ def wall_clock_report_job(records: DataFrame, folder: str, **options) -> StreamJ
 
 def preview_job(records: DataFrame, folder: str, show: Show | None = None) -> StreamJob:
     """Only look at a topic: publish the first ticks of each minute to the table ``preview``."""
-    writer, table = publisher(decode_payloads(records), preview, folder, "preview", show)
+    writer, table = batch_publisher(decode_payloads(records), preview, folder, "preview", show)
     return StreamJob(writer, table.read)
 
 
@@ -101,13 +58,13 @@ def _one_analysis(
     spark: SparkSession, data_dir: str, analysis: str, windows: Windows, metric_name: str
 ) -> DataFrame:
     job = partial(report_job, analyses=[analysis], windows=windows, with_preview=False)
-    report = replay_live_topic(spark, data_dir, job)
+    report = replay(spark, data_dir, topic_log(), job)
     return report.drop("analysis").withColumnRenamed("metric", metric_name)
 
 
 def live_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the reporting application publishes for the live topic."""
-    return replay_live_topic(spark, data_dir, report_job)
+    return replay(spark, data_dir, topic_log(), report_job)
 
 
 def live_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +84,9 @@ def live_top_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_tick_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten payloads of each one-minute batch of the live topic, as text."""
-    return replay_live_topic(spark, data_dir, preview_job)
+    return replay(spark, data_dir, topic_log(), preview_job)
 
 
 def broker_wall_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a consumer that fetches the live topic now; its windows lie in the present."""
-    return replay_live_topic(spark, data_dir, wall_clock_report_job)
+    return replay(spark, data_dir, topic_log(), wall_clock_report_job)

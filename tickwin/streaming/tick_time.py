@@ -4,32 +4,31 @@ Ticks dated too far from their arrival are quarantined by the intake. All others
 order and batches they come.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import average_close, profit, rounded
 from tickwin.operators.decode import TOLERANCE_MINUTES
+from tickwin.operators.ticks import ARRIVAL_ORDER
 from tickwin.operators.windows import SLIDING, TUMBLING, Windows, window_leaders
 from tickwin.sources.broker import is_pulse
 from tickwin.streaming.intake import POSITION, Intake
 from tickwin.streaming.job import StreamJob, checkpointed
-from tickwin.streaming.replay import replay_live_topic
-from tickwin.streaming.reports import closed_totals, publisher
+from tickwin.streaming.publish import Finish, window_publisher
+from tickwin.streaming.replay import replay, topic_log
 
 
 def _window_job(
     records: DataFrame,
     folder: str,
     name: str,
-    finish: Callable[[DataFrame], DataFrame],
+    finish: Finish,
     windows: Windows,
     tolerance_minutes: int,
 ) -> StreamJob:
     intake = Intake(records, folder, tolerance_minutes)
-    totals = closed_totals(intake.ticks_by_own_time(), windows, "ts")
-    writer, table = publisher(totals, finish, folder, name)
+    ticks = intake.ticks_by_own_time()
+    writer, table = window_publisher(ticks, windows, "ts", finish, folder, name)
     return StreamJob(intake.writer, table.read, [writer])
 
 
@@ -87,7 +86,7 @@ def dedup_job(
     """
     intake = Intake(records, folder, tolerance_minutes)
     amounts = ("open", "close", "volume")
-    earliest = F.min(F.struct("arrived_at", "partition_id", "record_offset", *amounts))
+    earliest = F.min(F.struct(*ARRIVAL_ORDER, *amounts))
     distinct = (
         intake.ticks_by_own_time()
         .groupBy("symbol", "ts", *amounts)
@@ -105,19 +104,19 @@ def dedup_job(
 
 def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's moving averages by tick time, allowing ten minutes of lateness."""
-    return replay_live_topic(spark, data_dir, moving_average_job)
+    return replay(spark, data_dir, topic_log(), moving_average_job)
 
 
 def stream_top_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's profit leaders by tick time, allowing ten minutes of lateness."""
-    return replay_live_topic(spark, data_dir, top_profit_job)
+    return replay(spark, data_dir, topic_log(), top_profit_job)
 
 
 def stream_top_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's volume leaders by tick time, allowing ten minutes of lateness."""
-    return replay_live_topic(spark, data_dir, top_volume_job)
+    return replay(spark, data_dir, topic_log(), top_volume_job)
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's ticks without those that producers sent again."""
-    return replay_live_topic(spark, data_dir, dedup_job)
+    return replay(spark, data_dir, topic_log(), dedup_job)

@@ -11,18 +11,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import average_close, profit
-from tickwin.functions.times import DAY, HOUR, period_number, shift_time
+from tickwin.functions.times import HOUR, period_number, shift_time, time_span
 from tickwin.operators.decode import TOLERANCE_MINUTES, accepted, decode_payloads, reject_untimely
-from tickwin.operators.ticks import AMOUNTS, BAR_KEY, finite_ticks, latest, sound_ticks
+from tickwin.operators.ticks import (
+    AMOUNTS,
+    ARRIVAL_ORDER,
+    BAR_KEY,
+    finite_ticks,
+    latest,
+    sound_ticks,
+)
 from tickwin.operators.windows import SLIDING, Windows, aggregate_windows, window_totals
 from tickwin.sinks.versioned import VersionedTable
 from tickwin.sources.tables import read_tick_history
 from tickwin.streaming.job import StreamJob, checkpointed
-from tickwin.streaming.replay import replay, replay_live_topic
+from tickwin.streaming.replay import history_log, replay, topic_log
 from tickwin.workspace import cached
 
 _WINDOW_KEY = ("window_start", "symbol")
-_QUOTE_ORDER = ("ts", "arrived_at", "partition_id", "record_offset")
+_QUOTE_ORDER = ("ts", *ARRIVAL_ORDER)
 
 
 def _sums(*names: str) -> list[Column]:
@@ -34,8 +41,8 @@ def window_upsert_job(
 ) -> StreamJob:
     """Keep each symbol's results per window of tick time in the table ``window_results``.
 
-    ``ticks`` is a stream of recorded ticks. The table keeps the sums beside the figures derived from
-    them, and is split into parts of ``part_minutes``; a late tick rewrites only its own.
+    ``ticks`` is a stream of recorded ticks. The table keeps the sums beside the figures derived
+    from them, and is split into parts of ``part_minutes``; a late tick rewrites only its own.
     """
 
     def totals(batch: DataFrame) -> DataFrame:
@@ -69,8 +76,8 @@ def latest_quotes_job(
     """Keep each symbol's newest bar and its number of ticks in the table ``latest_quotes``.
 
     A revision replaces the bar it revises and a late tick never rolls a quote back. Ticks dated too
-    far ahead are left out, or one broken clock would freeze a symbol's quote for hours. The table is
-    not split, since nearly every symbol trades in every batch.
+    far ahead are left out, or one broken clock would freeze a symbol's quote for hours. The table
+    is not split, since nearly every symbol trades in every batch.
     """
     ticks = (
         finite_ticks(accepted(decode_payloads(records)))
@@ -118,7 +125,9 @@ def handover_job(
         merged = stored.unionByName(changes).groupBy(*_WINDOW_KEY).agg(*_sums(*measures))
         return merged.withColumn("avg_close", average)
 
-    recorded = totals(history.withColumns(dict(zip(measures, (F.lit(1), F.lit(0), F.col("close"))))))
+    recorded = totals(
+        history.selectExpr(*BAR_KEY, "1 AS history_ticks", "0 AS live_ticks", "close AS sum_close")
+    )
     part = period_number("window_start", part_minutes)
     table = VersionedTable(f"{folder}/moving_average", recorded.schema, part)
     table.write(recorded, version=0)
@@ -130,10 +139,7 @@ def handover_job(
             F.sum("close").alias("sum_close"),
         )
         with cached(bars):
-            span = bars.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-            if span[0] is None:
-                return
-            overlap = history.where(F.col("ts").between(*[F.timestamp_micros(F.lit(t)) for t in span]))
+            overlap = history.where(F.col("ts").between(*time_span(bars, "ts")))
             unseen = bars.join(overlap.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_anti")
             table.upsert(totals(unseen), add_up, batch_id + 1)
 
@@ -147,17 +153,16 @@ def handover_job(
 
 def stream_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol window results, corrected by every recorded tick however late it came."""
-    columns = ("symbol", "ts", "received_at", "open", "close", "volume")
-    log = read_tick_history(spark, data_dir).select(*columns)
-    return replay(log, "received_at", partial(window_upsert_job, part_minutes=DAY))
+    log = history_log("symbol", "ts", "open", "close", "volume")
+    return replay(spark, data_dir, log, window_upsert_job)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest bar of every symbol on the live topic."""
-    return replay_live_topic(spark, data_dir, latest_quotes_job)
+    return replay(spark, data_dir, topic_log(), latest_quotes_job)
 
 
 def history_to_live_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages from stored history on into the live topic, the overlap counted once."""
-    job = partial(handover_job, history=read_tick_history(spark, data_dir), part_minutes=DAY)
-    return replay_live_topic(spark, data_dir, job)
+    job = partial(handover_job, history=read_tick_history(spark, data_dir))
+    return replay(spark, data_dir, topic_log(), job)

@@ -5,10 +5,11 @@ Intermediate results live under ``spark.checkpoint.dir``, so losing an executor
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,8 +27,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
     def size(self) -> int:
-        return self._files.getFileStatus(self._path).getLen()
+        """Bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """Names directly inside this folder; none if it does not exist."""
@@ -91,6 +96,32 @@ def materialize(frame: DataFrame, label: str, folder: str | None = None) -> Data
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def write_atomically(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder aside and rename it into place, so it is whole or absent.
+
+    Rows are first gathered by ``partition_by``, with large partitions split over several tasks, so
+    that files come out at a useful size.
+    """
+    spark = rows.sparkSession
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    with temporary_folder(spark, "writing", inside=path.rpartition("/")[0]) as aside:
+        rows.write.partitionBy(list(partition_by)).parquet(f"{aside}/rows")
+        SharedPath(spark, f"{aside}/rows").move_to(SharedPath(spark, path))
+
+
+def read_folders(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str | None
+) -> DataFrame:
+    """The Parquet files in these folders. With a schema there need not be any."""
+    if schema is None:
+        return spark.read.parquet(*paths)
+    if not paths:
+        # The limit tells the optimizer that there are no rows, so unions and joins fall away.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame that the block uses more than once."""
