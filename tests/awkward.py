@@ -25,7 +25,7 @@ BROKEN_VALUES = [
     '{"symbol": "A", "priceData": [1]}',
     '{"symbol": "A", "priceData": {"close": "1d", "open": 1, "volume": 1}}',
     '{"symbol": "A", "priceData": {"close": "", "open": 1, "volume": 1}}',
-    '{"Symbol": "A", "priceData": {"close": "2e-5", "open": 1, "volume": 12500000, "n": false}} end',
+    '{"Symbol": "A", "priceData": {"close": "2e-5", "open": 1, "volume": 12500000, "n": false}} .',
     '{"symbol": "A", "priceData": {"close": "NaN", "open": 1, "volume": "-Infinity"}}',
 ]
 
@@ -47,7 +47,8 @@ def _market(rng: random.Random, first: int, last: int) -> list[dict]:
         rows.append(dict(symbol="PEG", minute=minute, close=0.1, volume=0.0))
         for _ in range(3):
             close = round(prices["HOT"] * rng.choice([1] * 30 + [0.1, 1.2, 10]) + rng.random(), 2)
-            rows.append(dict(symbol="HOT", minute=minute + rng.choice([0, 0.5, 1 - MICRO]), close=close))
+            moment = minute + rng.choice([0, 0.5, 1 - MICRO])
+            rows.append(dict(symbol="HOT", minute=moment, close=close))
     return [row for row in rows if not 70 <= row["minute"] < 90]
 
 
@@ -68,7 +69,8 @@ def _with_dirt(rng: random.Random, clean: list[dict]) -> list[tuple[dict, float]
         *[{"symbol": symbol, "open": 50.0} for symbol in ODD_SYMBOLS],
     ]
     rows = [(row, row["minute"] + rng.choice(delays)) for row in clean]
-    return rows + [(row | rng.choice(changes), time) for row, time in rng.sample(rows, len(rows) // 7)]
+    repeated = rng.sample(rows, len(rows) // 7)
+    return rows + [(row | rng.choice(changes), time) for row, time in repeated]
 
 
 def _history(rng: random.Random, market: list[dict]) -> list[dict]:
@@ -128,7 +130,13 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
 
     texts = [payload(**row) for row, _ in _with_dirt(rng, stretch(-40, 20))]
     records = _records(rng, stretch(0, 150))
-    runs = [("desk", -300, 20), ("desk", 30, 30.2), ("desk", 33.5, 98), ("Desk", 100, None), ("new", 10, 45)]
+    runs = [
+        ("desk", -300, 20),
+        ("desk", 30, 30.2),
+        ("desk", 33.5, 98),
+        ("Desk", 100, None),
+        ("new", 10, 45),
+    ]
     return {
         "tick_history": _history(rng, stretch(-150, -30) + stretch(-10, 110)),
         "topic_records": records,

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwin.sources.tables import SCHEMAS
+from tickwin.sources.tables import SCHEMAS, with_amounts
 
 MIDNIGHT = datetime(2025, 3, 9)
 
@@ -17,7 +17,9 @@ _TIME = pa.timestamp("us", "UTC")
 _TEXT, _NUMBER = pa.string(), pa.int64()
 _BAR = pa.struct([(name, pa.float64()) for name in ("close", "high", "open", "low", "volume")])
 COLUMNS = {
-    "tick_history": dict(tick_id=_NUMBER, symbol=_TEXT, ts=_TIME, price_data=_BAR, received_at=_TIME),
+    "tick_history": dict(
+        tick_id=_NUMBER, symbol=_TEXT, ts=_TIME, price_data=_BAR, received_at=_TIME
+    ),
     "topic_records": dict(
         topic=_TEXT,
         partition_id=_NUMBER,
@@ -91,7 +93,7 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows of a stored table, in the shape that its reader gives them."""
     table = spark.createDataFrame(arrow_table(name, rows))
-    return table.select("*", "price_data.*") if name == "tick_history" else table
+    return with_amounts(table) if name == "tick_history" else table
 
 
 def ticks_frame(spark: SparkSession, *rows: dict) -> DataFrame:
@@ -120,7 +122,7 @@ class Feed:
     def job(self):
         stream = self.spark.readStream.schema(SCHEMAS[self.table]).parquet(str(self.inbox))
         if self.table == "tick_history":
-            stream = stream.select("*", "price_data.*")
+            stream = with_amounts(stream)
         return self.build(stream, str(self.folder))
 
     def put(self, *rows: dict) -> None:
@@ -136,9 +138,10 @@ class Feed:
         job.catch_up()
         return job.result(self.spark)
 
-    def crash_before_commit(self) -> None:
-        """Leave every query as if it had died after writing its last batch but before noting so."""
-        for commits in self.folder.glob("checkpoints/*/commits"):
-            last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-            (commits / str(last)).unlink()
-            (commits / f".{last}.crc").unlink(missing_ok=True)
+
+def crash_before_commit(job_folder: Path) -> None:
+    """Leave every query as if it had died after writing its last batch but before noting so."""
+    for commits in job_folder.glob("checkpoints/*/commits"):
+        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+        for file in [commits / str(last), *commits.glob(f"{last}.*"), *commits.glob(f".{last}.*")]:
+            file.unlink()

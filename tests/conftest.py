@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_rows
 from tests.build import write_tables
+from tickwin.catalog import QUERIES
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -41,6 +44,11 @@ def medium_tables(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
@@ -49,3 +57,27 @@ def awkward_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def query_result(request, spark):
+    """A function that gives a ready-made query's result on the tables in a folder.
+
+    A query on small tables leaves most cores idle. So the first call for a folder starts the
+    queries of all selected tests of the module, by their parameter ``name``, side by side.
+    """
+    cases = [item for item in request.session.items if item.path == request.path]
+    names = [case.callspec.params.get("name") for case in cases if hasattr(case, "callspec")]
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    def result(name: str, data_dir: str):
+        for job in [(each, data_dir) for each in [name, *names] if each in QUERIES]:
+            if job not in started:
+                started[job] = pool.submit(run, *job)
+        return started[name, data_dir].result()
+
+    yield result
+    pool.shutdown(cancel_futures=True)

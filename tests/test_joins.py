@@ -1,0 +1,36 @@
+import pytest
+from pyspark.sql import functions as F
+
+from tests.compare import assert_same
+from tickwin.operators import joins
+from tickwin.session import derived_session
+
+
+@pytest.fixture
+def never_broadcast(monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+
+
+def skewed_rows(spark):
+    """Key 0 holds half of the rows and key 1, which has no entry, a quarter. Some keys are null."""
+    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN 1 WHEN id > 20 THEN id % 97 END"
+    return spark.range(4000).selectExpr(f"{key} AS key", "id")
+
+
+def lookup(spark):
+    return spark.range(90).selectExpr("id % 80 AS key", "id AS entry").where("key != 1")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, never_broadcast, how):
+    rows, entries = skewed_rows(spark), lookup(spark)
+    assert_same(joins.join_lookup(rows, entries, ["key"], how), rows.join(entries, "key", how))
+
+
+def test_a_hot_key_is_spread_over_the_tasks(spark, never_broadcast):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session = derived_session(spark, settings)
+    joined = joins.join_lookup(skewed_rows(session), lookup(session), ["key"], "left_semi")
+    rows_per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(rows_per_task) < sum(rows_per_task) / 4

@@ -18,15 +18,22 @@ from tickwin.sources.tables import (
 from tickwin.workspace import materialize
 
 
-def find_outages(history: DataFrame, replayed: DataFrame, min_minutes: int = 5) -> DataFrame:
-    """Runs of at least ``min_minutes`` whole minutes in which the recorder received nothing at all.
+def find_outages(
+    history: DataFrame, replayed: DataFrame, min_minutes: int = 5, min_share: float = 0.25
+) -> DataFrame:
+    """Runs of at least ``min_minutes`` in which the recorder received nothing or next to nothing.
 
-    ``replay_bars`` counts the ``replayed`` bars dated inside an outage, and ``covered_minutes`` the
-    minutes that have one. An outage that is not fully covered needs more files from the feed.
+    Late ticks trickle in even then, so a minute is missed if it has less than ``min_share`` of the
+    usual number. ``replay_bars`` counts the ``replayed`` bars dated inside an outage, and
+    ``covered_minutes`` the minutes that have one; the others need more files from the feed.
     """
+    received = history.groupBy(period_number("received_at").alias("minute")).count()
+    received = materialize(received, "received")
+    (usual,) = received.agg(F.avg("count")).first()
+    active = received.where(F.col("count") >= min_share * F.lit(usual)).select("minute")
+
     minute, start = F.col("minute"), F.col("previous.minute") + 1
     day = minute - F.pmod(minute, DAY)
-    active = history.select(period_number("received_at").alias("minute")).distinct()
     gaps = neighbours(active, (), ("minute",), day, minute - start >= min_minutes).select(
         F.struct(start.alias("start"), minute.alias("end")).alias("gap"), start.alias("minute")
     )

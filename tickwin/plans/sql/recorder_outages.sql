@@ -1,8 +1,14 @@
 -- uses: merged_bars
-WITH outages AS (
+WITH active_minutes AS (
+    SELECT date_trunc('minute', received_at) AS active
+    FROM recorded_ticks
+    GROUP BY active
+    QUALIFY count(*) >= 0.25 * avg(count(*)) OVER ()
+),
+outages AS (
     SELECT active + INTERVAL 1 MINUTE AS outage_start,
            lead(active) OVER (ORDER BY active) AS outage_end
-    FROM (SELECT DISTINCT date_trunc('minute', received_at) AS active FROM recorded_ticks)
+    FROM active_minutes
     QUALIFY outage_end >= outage_start + INTERVAL 5 MINUTE
 )
 SELECT outage_start, outage_end, date_diff('minute', outage_start, outage_end) AS minutes,

@@ -80,14 +80,13 @@ def deviation_job(
     Alerts go to the table ``price_alerts`` in the batch that brings the tick. Only the slides whose
     lowest or highest close is that far off are looked up, which is few in a calm market.
     """
-    # Copies of a stored tick share its time of receipt, so ids need be remembered only briefly.
-    distinct = (
+    closes = (
         ticks.where(F.col("symbol").isNotNull() & is_price("close"))
         .select("tick_id", "symbol", "received_at", "close")
-        .withWatermark("received_at", "1 minute")
-        .dropDuplicates(["tick_id", "received_at"])
         .withColumn("slide", floor_time("received_at", windows.slide_minutes))
     )
+    # Copies of a tick share its time of receipt, so only a batch's newest ticks can come again.
+    newest_ids = VersionedTable(f"{folder}/newest_ids", "tick_id bigint, received_at timestamp")
     recent = VersionedTable(
         f"{folder}/recent_closes", "symbol string, slide timestamp, total double, ticks bigint"
     )
@@ -104,23 +103,28 @@ def deviation_job(
         return F.round(F.abs(deviation(close)), RATIO_DECIMALS) > threshold
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        slides = _slide_totals(recent.read(batch.sparkSession, before=batch_id), batch)
+        seen = newest_ids.read(batch.sparkSession, before=batch_id)
+        fresh = batch.distinct().join(seen, seen.columns, "left_anti")
+        slides = _slide_totals(recent.read(batch.sparkSession, before=batch_id), fresh)
         suspects = _with_baseline(slides, windows).where(is_far("lowest") | is_far("highest"))
         suspects = suspects.select("symbol", "slide", "baseline")
-        with cached(batch), cached(slides), cached(suspects):
-            _, newest = time_span(slides, "slide")
+        with cached(fresh), cached(slides), cached(suspects):
             outliers = (
-                join_lookup(batch, suspects, ("symbol", "slide"))
+                join_lookup(fresh, suspects, ("symbol", "slide"))
                 .where(is_far("close"))
                 .select("tick_id", "symbol", "received_at", "close", "baseline")
                 .withColumn("deviation", deviation("close"))
             )
             alerts.append(outliers, batch_id)
-            still_needed = slides.where(F.col("slide") >= shift_time(newest, -windows.size_minutes))
-            recent.write(still_needed.drop("lowest", "highest"), batch_id)
 
-    writer = checkpointed(distinct, folder, "price_alerts").foreachBatch(check)
-    return StreamJob(writer, alerts.read)
+            ids = seen.unionByName(fresh.select(*seen.columns))
+            _, now = time_span(ids, "received_at")
+            needed_from = shift_time(floor_time(now, windows.slide_minutes), -windows.size_minutes)
+            still_needed = slides.where(F.col("slide") >= needed_from).drop("lowest", "highest")
+            newest_ids.write(ids.where(F.col("received_at") == now), batch_id)
+            recent.write(still_needed, batch_id)
+
+    return StreamJob(checkpointed(closes, folder, "price_alerts").foreachBatch(check), alerts.read)
 
 
 def _slide_totals(earlier: DataFrame, batch: DataFrame) -> DataFrame:
