@@ -60,9 +60,10 @@ def test_a_crowd_of_like_series_is_linked_without_listing_its_pairs(spark):
     assert groups_of(connected_components(links)) == {frozenset(crowd)}
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("task_edges", [1000, 20, 0])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, task_edges):
     chain = [(n, n + 1) for n in range(100)]
     star = [(1000, n) for n in range(1001, 1040)] * 2
     edges = spark.createDataFrame([*chain, *star, (500, 500)], "a int, b int")
     expected = {frozenset(range(101)), frozenset(range(1000, 1040))}
-    assert groups_of(connected_components(edges)) == expected
+    assert groups_of(connected_components(edges, task_edges)) == expected

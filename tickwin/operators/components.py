@@ -3,16 +3,27 @@
 By randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis",
 ICDE 2020): in each pass every node joins the least node among itself and its neighbours, in an
 order shuffled anew. A pass removes a constant share of the nodes on average, also on a long chain,
-and never adds edges.
+and never adds edges. Once few edges are left, one task finishes the work.
 """
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwin.operators.joins import join_lookup
 from tickwin.workspace import materialize
 
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+EDGES_PER_TASK = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, task_edges: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for every node on an edge (``a``, ``b``) to another node.
 
     A component is named after one of its nodes. Every pass is stored, so a lost executor costs at
@@ -20,22 +31,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_undirected(edges), "edges")
     passes = []
-    while not edges.isEmpty():
+    while edges.count() > task_edges:
         joined = materialize(_representatives(edges, seed=len(passes)), "representatives")
         passes.append(joined)
         for end in ("a", "b"):
             edges = _relabel(edges, end, joined)
         edges = materialize(_undirected(edges), "edges")
 
-    if not passes:
-        return edges.toDF("node", "component")
+    components = materialize(_finish_in_one_task(edges), "components")
     # Backwards, since the later passes are the smaller ones.
-    components = passes.pop()
     for earlier in reversed(passes):
-        components = _relabel(earlier, "component", components)
+        components = materialize(_relabel(earlier, "component", components), "components")
     return components
 
 
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` numbered nodes, the least node that these edges connect it to."""
+    roots = np.arange(size)
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _finish_in_one_task(edges: DataFrame) -> DataFrame:
+    def label(few: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays([*few["a"].chunks, *few["b"].chunks]).dictionary_encode()
+        nodes = ends.dictionary
+        roots = least_connected(len(nodes), *np.split(ends.indices.to_numpy(), 2))
+        return pa.table({"node": nodes, "component": nodes.take(roots)})
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    return edges.groupBy().applyInArrow(label, f"node {node_type}, component {node_type}")
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
@@ -55,8 +86,9 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components; those not mapped stay."""
+    lookup = mapping.select("node", "component").toDF(column, "_to")
     return (
-        rows.join(mapping.select("node", "component").toDF(column, "_to"), column, "left")
+        join_lookup(rows, lookup, (column,), "left")
         .withColumn(column, F.coalesce("_to", column))
         .select(*rows.columns)
     )

@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tickwin.operators.components import least_connected
 from tickwin.workspace import materialize
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
@@ -76,7 +77,7 @@ def correlation_links(
 
     def link(key: tuple, tiles: pa.Table) -> pa.Table:
         left, right, _, _ = _matches(key, tiles, rule)
-        roots = _roots(len(tiles), left, right)
+        roots = least_connected(len(tiles), left, right)
         linked = np.flatnonzero(roots != np.arange(len(tiles)))
         names = tiles["series"]
         return pa.table({"a": names.take(linked), "b": names.take(roots[linked])})
@@ -177,14 +178,3 @@ def _correlations(
             a, b = x[i, both], y[both, j]
             correlation[i, j] = np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else np.nan
         yield rows, shared, np.where(compared, np.clip(correlation, -1, 1), np.nan)
-
-
-def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the least node that these edges connect it to."""
-    roots = np.arange(size)
-    while (roots[left] != roots[right]).any():
-        ends = roots[left], roots[right]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

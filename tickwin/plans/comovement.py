@@ -10,9 +10,11 @@ from tickwin.functions.metrics import gain
 from tickwin.functions.times import period_number
 from tickwin.operators.components import connected_components
 from tickwin.operators.correlation import PairRule, correlated_pairs, correlation_links
+from tickwin.operators.joins import join_lookup
 from tickwin.operators.ticks import sound_ticks
 from tickwin.operators.windows import TUMBLING, Windows, window_totals
 from tickwin.sources.tables import read_tick_history
+from tickwin.workspace import materialize
 
 
 def _gain_series(ticks: DataFrame, windows: Windows) -> DataFrame:
@@ -40,10 +42,11 @@ def symbol_groups(
     groups = members.groupBy("component").agg(
         F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size")
     )
+    linked = join_lookup(members, materialize(groups, "groups"), ("component",))
     return (
         ticks.select("symbol")
         .distinct()
-        .join(members.join(groups, "component"), "symbol", "left")
+        .join(linked, "symbol", "left")
         .select(
             "symbol",
             F.coalesce("group_symbol", "symbol").alias("group_symbol"),

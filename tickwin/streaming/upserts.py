@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import average_close, profit
-from tickwin.functions.times import HOUR, period_number, shift_time, time_span
+from tickwin.functions.times import HOUR, period_number, shift_time
 from tickwin.operators.decode import TOLERANCE_MINUTES, accepted, decode_payloads, reject_untimely
 from tickwin.operators.ticks import (
     AMOUNTS,
@@ -21,7 +21,7 @@ from tickwin.operators.ticks import (
     latest,
     sound_ticks,
 )
-from tickwin.operators.windows import SLIDING, Windows, aggregate_windows, window_totals
+from tickwin.operators.windows import SLIDING, Windows, aggregate_windows, time_span, window_totals
 from tickwin.sinks.versioned import VersionedTable
 from tickwin.sources.tables import read_tick_history
 from tickwin.streaming.job import StreamJob, checkpointed
