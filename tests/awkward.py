@@ -25,13 +25,14 @@ BROKEN_VALUES = [
     '{"symbol": "A", "priceData": [1]}',
     '{"symbol": "A", "priceData": {"close": "1d", "open": 1, "volume": 1}}',
     '{"symbol": "A", "priceData": {"close": "", "open": 1, "volume": 1}}',
-    '{"Symbol": "A", "priceData": {"close": "2e-5", "open": 1, "volume": 12500000, "n": false}} .',
+    '{"Symbol": "A", "priceData": {"close": "2e-5", "open": 1, "volume": 12500000, "n": false}}'
+    " end",
     '{"symbol": "A", "priceData": {"close": "NaN", "open": 1, "volume": "-Infinity"}}',
 ]
 
 
 def _market(rng: random.Random, first: int, last: int) -> list[dict]:
-    """Arguments for ticks: twins that tie, a chain of followers, a hot, a thin and a pegged coin."""
+    """Arguments for ticks: tying twins, a chain of followers, a hot, a thin and a pegged coin."""
     prices = dict.fromkeys(("TWIN", "LEAD", "MID", "TAIL", "HOT", "THIN"), 100.0)
     rows = []
     for minute in range(first, last, 2):

@@ -80,6 +80,8 @@ def test_watching_the_history(run, spark, tmp_path):
 def test_exported_history_can_be_loaded(run, spark, tmp_path):
     data_dir = write_tables(tmp_path, tick_history=[tick("A", 1, 10.0), tick("é", 2, 1e-7)])
     run("export", data_dir, tmp_path / "export")
+    with pytest.raises(FileExistsError):
+        run("export", data_dir, tmp_path / "export")
     run("load", tmp_path / "export" / "payloads", tmp_path / "out")
     loaded = spark.read.parquet(str(tmp_path / "out" / "ticks")).select("symbol", "ts", "close")
     assert rows_of(loaded) == [("A", at(1), 10.0), ("é", at(2), 1e-7)]

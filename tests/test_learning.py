@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.build import at, tick, ticks_frame, write_tables
 from tests.compare import assert_same, rows_of, run_sql
-from tickwin.operators.ticks import sound_ticks
+from tickwin.operators.ticks import complete_ticks, sound_ticks
 from tickwin.plans import bad_prints, forecasts, segments
+from tickwin.plans.history import top_profit
 from tickwin.sources.tables import read_tick_history
 from tickwin.sql import compose_sql
 
@@ -148,11 +149,14 @@ def test_planted_bad_prints_and_no_others_are_suspect(spark, planted):
 
 
 def test_a_bad_print_that_is_held_back_no_longer_wins(spark, planted):
-    leaders = bad_prints.screened_top_profit(spark, planted[0])
-    rows = rows_of(leaders.select("window_start", "held_back", "raw_symbol", "screened_symbol"))
-    assert all(raw == screened for _, held_back, raw, screened in rows if not held_back)
-    profits = dict(rows_of(leaders.selectExpr("window_start", "raw_profit - screened_profit")))
-    assert [start for start, excess in profits.items() if excess > 9000] == [at(115), at(120)]
+    data_dir, causes = planted
+    everything = complete_ticks(read_tick_history(spark, data_dir))
+    clean = everything.where(~F.col("tick_id").isin(list(causes)))
+    leaders = bad_prints.screened_top_profit(spark, data_dir).toArrow()
+    for kind, ticks in {"raw": everything, "screened": clean}.items():
+        columns = ["window_start", f"{kind}_symbol", f"{kind}_profit"]
+        assert rows_of(leaders.select(columns)) == rows_of(top_profit(ticks))
+    assert (at(120), 1, "CHEAP") in [row[:3] for row in rows_of(leaders)]
 
 
 def test_few_ticks_of_a_real_looking_feed_are_suspect(spark, medium_tables):

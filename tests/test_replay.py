@@ -50,3 +50,9 @@ def test_batches_are_cut_by_size_however_far_apart_the_arrivals_lie(spark, tmp_p
     assert sum(job.batches, []) == list(map(at, minutes))
     assert list(map(len, job.batches)) == pytest.approx([30, 30, 30], abs=3)
     assert list(tmp_path.glob("job/**/*.parquet")) == []
+
+
+def test_a_topic_without_records_gives_no_batches(spark, small_tables):
+    job = Recorder("arrived_at")
+    replay(spark, small_tables, topic_log("no.such.topic"), job, batches=3)
+    assert job.batches == []

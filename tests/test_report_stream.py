@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.build import Feed, at, crash_before_commit, record, sent
+from tests.build import Feed, at, crash_before_commit, record, sent, write_tables
 from tests.compare import rows_of
 from tickwin.sources.broker import with_heartbeat
 from tickwin.streaming import publish
@@ -60,13 +60,23 @@ def test_a_running_job_closes_windows_although_the_topic_falls_silent(spark, tmp
     assert spark.streams.active == []
 
 
-def test_by_the_wall_clock_a_whole_backlog_counts_now(spark, small_tables):
+def test_by_the_wall_clock_a_whole_backlog_counts_now(spark, tmp_path):
+    backlog = [
+        sent("A", 0, 10.0, open=12.0, volume=-2.0),
+        sent("A", 5000, 20.0, volume=3.0),
+        sent(None, None, 40.0, arrived=70, open=39.0, volume=-9.0),
+        record(NOISE, 80),
+    ]
     before = datetime.now(UTC).replace(tzinfo=None)
-    report = figures(broker_wall_clock_report(spark, small_tables))
+    report = figures(broker_wall_clock_report(spark, write_tables(tmp_path, topic_records=backlog)))
     after = datetime.now(UTC).replace(tzinfo=None)
-    analyses = [row[0] for row in report]
-    assert (analyses.count("top_profit"), analyses.count("top_volume")) == (2, 1)
-    assert all(before - timedelta(minutes=10) < row[1] <= after for row in report)
+
+    assert all(before - timedelta(minutes=10) < start <= after for _, start, _, _ in report)
+    assert [(analysis, symbol, metric) for analysis, _, symbol, metric in report] == [
+        *[("moving_average", None, 4.0), ("moving_average", "A", 3.0)] * 2,
+        *[("top_profit", None, 1.0)] * 2,
+        ("top_volume", "A", 5.0),
+    ]
 
 
 def test_each_record_is_stored_or_quarantined_exactly_once(spark, tmp_path):

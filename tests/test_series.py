@@ -6,6 +6,7 @@ from tests.build import tick, write_tables
 from tests.compare import assert_same, run_sql
 from tickwin.operators.ticks import sound_ticks
 from tickwin.plans import indicators
+from tickwin.plans.swings import best_gain_and_drawdown
 from tickwin.plans.topic import offset_gaps
 from tickwin.sources.tables import read_tick_history, read_topic_records
 from tickwin.sql import load_sql
@@ -16,7 +17,6 @@ TRANSFORMS = {
     "moving_average_bands": indicators.volatility_bands,
     "exponential_moving_average": indicators.exponential_average,
     "volume_spikes": indicators.unusual_volumes,
-    "daily_best_gain_and_drawdown": indicators.best_gain_and_drawdown,
 }
 
 
@@ -26,6 +26,13 @@ def test_blocks_shorter_than_the_lookback(spark, awkward_tables, query):
     assert_same(TRANSFORMS[query](ticks, block_minutes=7), run_sql(load_sql(query), awkward_tables))
 
 
+@pytest.mark.parametrize("sort_limit", [0, 100])
+def test_swings_of_crowded_days(spark, awkward_tables, sort_limit):
+    ticks = sound_ticks(read_tick_history(spark, awkward_tables))
+    expected = run_sql(load_sql("daily_best_gain_and_drawdown"), awkward_tables)
+    assert_same(best_gain_and_drawdown(ticks, sort_limit), expected)
+
+
 def test_gaps_are_found_across_ranges_of_offsets(spark, awkward_tables):
     gaps = offset_gaps(read_topic_records(spark, awkward_tables), block_offsets=2)
     assert_same(gaps, run_sql(load_sql("offset_gap_audit"), awkward_tables))

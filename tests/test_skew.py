@@ -2,14 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tickwin.operators import joins
+from tickwin.operators import skew
 from tickwin.session import derived_session
 
 
 @pytest.fixture
 def never_broadcast(monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
 
 
 def skewed_rows(spark):
@@ -25,12 +25,12 @@ def lookup(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, never_broadcast, how):
     rows, entries = skewed_rows(spark), lookup(spark)
-    assert_same(joins.join_lookup(rows, entries, ["key"], how), rows.join(entries, "key", how))
+    assert_same(skew.join_lookup(rows, entries, ["key"], how), rows.join(entries, "key", how))
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, never_broadcast):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     session = derived_session(spark, settings)
-    joined = joins.join_lookup(skewed_rows(session), lookup(session), ["key"], "left_semi")
+    joined = skew.join_lookup(skewed_rows(session), lookup(session), ["key"], "left_semi")
     rows_per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(rows_per_task) < sum(rows_per_task) / 4

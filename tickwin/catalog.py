@@ -19,6 +19,7 @@ from tickwin.plans import (
     runs,
     segments,
     sketches,
+    swings,
     topic,
 )
 from tickwin.streaming import alerts, heavy_symbols, intake, reports, tick_time, upserts
@@ -63,9 +64,9 @@ QUERIES: dict[str, Query] = {
         indicators.gap_filled_moving_average,
         indicators.moving_average_bands,
         indicators.volume_spikes,
-        indicators.daily_best_gain_and_drawdown,
         indicators.exponential_moving_average,
         indicators.clipped_average_close,
+        swings.daily_best_gain_and_drawdown,
         comovement.correlated_symbol_pairs,
         comovement.comoving_symbol_groups,
         quality.bar_quality_audit,

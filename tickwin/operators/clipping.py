@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwin.operators.joins import join_lookup
+from tickwin.operators.skew import by_group_size, join_lookup
 from tickwin.workspace import materialize, new_folder
 
 # Groups up to this size are clipped as one array; larger ones stay spread over the cluster.
@@ -34,14 +34,13 @@ def clipped_means(
     if sigmas < 1:
         raise ValueError("a limit below one deviation could drop every value")
     keys = list(keys)
-    values = rows.select(*keys, F.col(value).alias("value"))
-    sizes = values.groupBy(*keys).count()
-    large = materialize(sizes.where(F.col("count") > array_limit).select(*keys), "large-groups")
-    if large.isEmpty():
-        return _clip_as_arrays(values, keys, sigmas)
-    bounded = _clip_as_arrays(join_lookup(values, large, keys, "left_anti"), keys, sigmas)
-    spread = _clip_by_scans(join_lookup(values, large, keys, "left_semi"), keys, sigmas)
-    return bounded.unionByName(spread)
+    return by_group_size(
+        rows.select(*keys, F.col(value).alias("value")),
+        keys,
+        array_limit,
+        bounded=lambda values: _clip_as_arrays(values, keys, sigmas),
+        oversized=lambda values: _clip_by_scans(values, keys, sigmas),
+    )
 
 
 def _clip_as_arrays(values: DataFrame, keys: list[str], sigmas: float) -> DataFrame:

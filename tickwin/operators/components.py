@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwin.operators.joins import join_lookup
+from tickwin.operators.skew import join_lookup
 from tickwin.workspace import materialize
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.

@@ -32,7 +32,6 @@ _FLAW = f"""CASE
     WHEN _plain IS NOT NULL THEN NULL
     WHEN _quoted IS NULL OR _loose._failed IS NOT NULL THEN 'not_json_object'
     WHEN NOT startswith(_loose.{BAR_FIELD}, '{{') THEN 'no_price_data'
-    WHEN _loose.{BAR_FIELD} IS NOT NULL AND _quoted.{BAR_FIELD} IS NULL THEN 'no_price_data'
     WHEN {_AMOUNT_LOST} THEN 'bad_number'
 END"""
 _REASON = f"""CASE
@@ -77,16 +76,18 @@ def decode_payloads(records: DataFrame, payload: str = "record_value") -> DataFr
 def _parse(texts: DataFrame) -> DataFrame:
     """Add what each parser makes of ``_text``; null where it had no need to run."""
 
-    def parse_if(condition: str, bar_type: str) -> Column:
+    def parse_if(condition: str, bar_type: str, text: str | Column = "_text") -> Column:
         schema = f"symbol string, timestamp string, {BAR_FIELD} {bar_type}, _failed string"
-        return F.when(F.expr(condition), F.from_json("_text", schema, _OPTIONS))
+        return F.when(F.expr(condition), F.from_json(text, schema, _OPTIONS))
 
+    # Left as text, a string that starts with a brace would pass for an object.
+    braces_set_back = F.regexp_replace("_text", r'"(?=\{|\\u007[bB])', '" ')
     return (
         # Failing is slow, so a payload whose bar seems to end in a quote skips the first parser.
         texts.withColumn("_plain", parse_if("""NOT contains(_text, '"}')""", _PLAIN_BAR))
         .withColumn("_plain", F.expr("IF(_plain._failed IS NULL, _plain, NULL)"))
         .withColumn("_quoted", parse_if("_plain IS NULL", _QUOTED_BAR))
-        .withColumn("_loose", parse_if("_quoted._failed IS NOT NULL", "string"))
+        .withColumn("_loose", parse_if("_quoted._failed IS NOT NULL", "string", braces_set_back))
     )
 
 

@@ -1,12 +1,14 @@
-"""Joins in which one key may hold much of the data."""
+"""Joins and groups in which one key may hold much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwin.workspace import materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
 # Lookups have a handful of columns, so this many rows come to some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
@@ -39,6 +41,22 @@ def join_lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], limit: int, bounded: Step, oversized: Step
+) -> DataFrame:
+    """Apply ``bounded`` to the groups of up to ``limit`` rows and ``oversized`` to all others.
+
+    The first may hold a group in one task. The second must give the same result without doing so,
+    and is run only if there is such a group. Keys must not be null.
+    """
+    sizes = rows.groupBy(*keys).count()
+    large = materialize(sizes.where(F.col("count") > limit).select(*keys), "large-groups")
+    if large.isEmpty():
+        return bounded(rows)
+    within, beyond = (join_lookup(rows, large, keys, how) for how in ("left_anti", "left_semi"))
+    return bounded(within).unionByName(oversized(beyond))
+
+
 def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return (
         rows.groupBy(*keys)

@@ -15,7 +15,7 @@ from tickwin.functions.payloads import encode_payload
 from tickwin.functions.times import HOUR, period_number
 from tickwin.operators.analyses import analyse, as_one_report
 from tickwin.operators.decode import accepted, decode_payloads, reject_undated
-from tickwin.operators.joins import join_lookup
+from tickwin.operators.skew import join_lookup
 from tickwin.operators.ticks import (
     AMOUNTS,
     BAR_KEY,
@@ -29,7 +29,7 @@ from tickwin.operators.windows import SLIDING, Windows, aggregate_windows, windo
 from tickwin.sinks.versioned import VersionedTable, replace_table
 from tickwin.sources.lines import read_lines
 from tickwin.sources.tables import read_replay_lines, read_tick_history
-from tickwin.workspace import materialize, new_folder, temporary_folder
+from tickwin.workspace import SharedPath, materialize, new_folder, temporary_folder
 
 # A file that is issued again sorts after its first issue, so its lines win.
 REPLAY_ORDER = ("file_name", "line_no")
@@ -187,14 +187,21 @@ def export_records(ticks: DataFrame, folder: str) -> DataFrame:
     Writes the keyed records to ``records`` and the payloads alone, as JSON-lines files that the
     loader and the backfill can read, to ``payloads``. Neither may exist yet.
     """
+    spark = ticks.sparkSession
+    targets = {name: SharedPath(spark, f"{folder}/{name}") for name in ("records", "payloads")}
+    if any(target.exists() for target in targets.values()):
+        raise FileExistsError(f"{folder} already holds an export")
     payload = encode_payload(F.col("symbol"), F.col("ts"), F.col("price_data"))
     records = ticks.dropDuplicates(["tick_id"]).select(
         "tick_id", "received_at", F.col("symbol").alias("record_key"), payload.alias("record_value")
     )
-    records.write.parquet(f"{folder}/records")
-    records = ticks.sparkSession.read.schema(records.schema).parquet(f"{folder}/records")
-    records.select("record_value").write.text(f"{folder}/payloads")
-    return records
+    reader = spark.read.schema(records.schema)
+    with temporary_folder(spark, "export", inside=folder) as aside:
+        records.write.parquet(f"{aside}/records")
+        reader.parquet(f"{aside}/records").select("record_value").write.text(f"{aside}/payloads")
+        for name, target in targets.items():
+            SharedPath(spark, f"{aside}/{name}").move_to(target)
+    return reader.parquet(f"{folder}/records")
 
 
 def compact_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tickwin.functions.metrics import gain
 from tickwin.functions.times import period_number
 from tickwin.operators.components import connected_components
 from tickwin.operators.correlation import PairRule, correlated_pairs, correlation_links
-from tickwin.operators.joins import join_lookup
+from tickwin.operators.skew import join_lookup
 from tickwin.operators.ticks import sound_ticks
 from tickwin.operators.windows import TUMBLING, Windows, window_totals
 from tickwin.sources.tables import read_tick_history

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickwin.functions.times import DAY, HOUR, floor_time, minute_start, period_number
 from tickwin.operators.decode import accepted, decode_payloads
-from tickwin.operators.joins import join_lookup
 from tickwin.operators.series import neighbours, with_running_max
+from tickwin.operators.skew import join_lookup
 from tickwin.operators.ticks import ARRIVAL_ORDER, BAR_KEY, RECEIPT_ORDER, finite_ticks
 from tickwin.plans.backfill import replayed_bars
 from tickwin.sources.tables import (
@@ -57,8 +57,8 @@ def find_outages(
 def reconcile(history: DataFrame, records: DataFrame) -> DataFrame:
     """Per hour of tick time that a topic covers, how its bars compare with the recorded ones.
 
-    Each side's last finite revision of a bar counts. Bars match if open, close and volume are equal.
-    History of other hours is dropped before the shuffle.
+    Each side's last finite revision of a bar counts. Bars match if open, close and volume are
+    equal. History of other hours is dropped before the shuffle.
     """
 
     def revisions(ticks: DataFrame, order: tuple[str, ...], name: str) -> DataFrame:

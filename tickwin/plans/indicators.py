@@ -9,15 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import BARS_PER_WINDOW, RATIO_DECIMALS
-from tickwin.functions.times import (
-    DAY,
-    HOUR,
-    floor_time,
-    minute_start,
-    period_number,
-    shift_time,
-    utc_date,
-)
+from tickwin.functions.times import DAY, HOUR, floor_time, minute_start, period_number, shift_time
 from tickwin.operators.clipping import ARRAY_LIMIT, clipped_means
 from tickwin.operators.series import (
     blocks_with_lead_in,
@@ -26,7 +18,7 @@ from tickwin.operators.series import (
     overlapping_blocks,
     with_exponential_average,
 )
-from tickwin.operators.ticks import TIME_ORDER, minute_closes, sound_ticks
+from tickwin.operators.ticks import minute_closes, sound_ticks
 from tickwin.operators.windows import SLIDING, TUMBLING, Windows, window_totals
 from tickwin.sources.tables import read_tick_history
 
@@ -185,53 +177,6 @@ def unusual_volumes(
     )
 
 
-def best_gain_and_drawdown(ticks: DataFrame, block_minutes: int = 10) -> DataFrame:
-    """Per symbol and UTC date, the greatest rise from one close to a later one and the worst fall.
-
-    The fall is relative to the peak it started from. Both depend on the order of all ticks, so a
-    day is merged from stretches: first single ticks, with copies counted together, then blocks.
-    """
-    day = ("trade_date", "symbol")
-    single_ticks = (
-        ticks.groupBy("symbol", *TIME_ORDER, "close")
-        .agg(F.count("*").alias("tick_count"))
-        .withColumns(
-            {
-                "trade_date": utc_date("ts"),
-                "block": floor_time("ts", block_minutes),
-                "lowest": F.col("close"),
-                "highest": F.col("close"),
-                "best_gain": F.lit(0.0),
-                "max_drawdown": F.lit(0.0),
-            }
-        )
-    )
-    blocks = _merge_stretches(single_ticks, (*day, "block"), TIME_ORDER)
-    return _merge_stretches(blocks, day, ("block",)).drop("lowest", "highest")
-
-
-def _merge_stretches(
-    stretches: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]
-) -> DataFrame:
-    """The best move lies within one stretch, or runs from an earlier extreme to a later one."""
-    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    trough, peak = F.col("trough"), F.col("peak")
-    return (
-        stretches.withColumns(
-            {"trough": F.min("lowest").over(before), "peak": F.max("highest").over(before)}
-        )
-        .withColumns({"rise": F.col("highest") - trough, "fall": (peak - F.col("lowest")) / peak})
-        .groupBy(*keys)
-        .agg(
-            F.sum("tick_count").alias("tick_count"),
-            F.min("lowest").alias("lowest"),
-            F.max("highest").alias("highest"),
-            F.max(F.greatest("best_gain", "rise")).alias("best_gain"),
-            F.max(F.greatest("max_drawdown", "fall")).alias("max_drawdown"),
-        )
-    )
-
-
 def clipped_hourly_close(
     ticks: DataFrame, sigmas: float = 3.0, array_limit: int = ARRAY_LIMIT
 ) -> DataFrame:
@@ -266,11 +211,6 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual_volumes(sound_ticks(read_tick_history(spark, data_dir)))
 
 
-def daily_best_gain_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's best possible single trade and deepest fall from a peak, per day."""
-    return best_gain_and_drawdown(sound_ticks(read_tick_history(spark, data_dir)))
-
-
 def clipped_average_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's hourly mean close, with outliers dropped until none is left."""
     return clipped_hourly_close(sound_ticks(read_tick_history(spark, data_dir)))

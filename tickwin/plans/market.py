@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import RATIO_DECIMALS, is_finite, leader, profit, rounded
 from tickwin.functions.times import DAY, HOUR, floor_time
-from tickwin.operators.joins import join_lookup
+from tickwin.operators.skew import join_lookup
 from tickwin.operators.ticks import TIME_ORDER, sound_ticks
 from tickwin.operators.windows import SLIDING, TUMBLING, Windows, aggregate_windows, window_totals
 from tickwin.sources.tables import read_tick_history

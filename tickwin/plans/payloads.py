@@ -15,7 +15,7 @@ from tickwin.functions.payloads import (
 )
 from tickwin.operators.decode import decode_payloads, reject_unknown_fields
 from tickwin.operators.fence import fence
-from tickwin.operators.joins import join_lookup
+from tickwin.operators.skew import join_lookup
 from tickwin.sources.tables import LIVE_TOPIC, read_topic_payloads, read_topic_records
 from tickwin.workspace import materialize
 

@@ -12,7 +12,7 @@ from tickwin.functions.metrics import average_close
 from tickwin.functions.times import period_number, shift_time
 from tickwin.operators.analyses import report_lines
 from tickwin.operators.decode import accepted, decode_payloads
-from tickwin.operators.joins import join_lookup
+from tickwin.operators.skew import join_lookup
 from tickwin.operators.ticks import latest
 from tickwin.operators.windows import SLIDING, Windows, window_totals
 from tickwin.plans.topic import COMMIT_ORDER, PARTITION

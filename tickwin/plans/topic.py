@@ -1,10 +1,11 @@
 """Health of the broker's log: load per batch, holes in the offsets, and lagging consumers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwin.functions.times import DAY, floor_time, minute_start, period_number
-from tickwin.operators.series import neighbours, with_running_max
+from tickwin.functions.times import DAY, floor_time, minute_start, period_number, shift_time
+from tickwin.operators.series import neighbours
+from tickwin.operators.skew import join_lookup
 from tickwin.operators.ticks import latest
 from tickwin.sources.tables import read_offset_commits, read_topic_records
 from tickwin.workspace import materialize
@@ -84,7 +85,7 @@ def group_lag(commits: DataFrame, records: DataFrame, window_minutes: int = 10)
     """Per group, topic and window, how many offsets its last commits trailed the log's end.
 
     Commits and arrivals go on one timeline per partition, where the end of the log is a running
-    maximum. That avoids pairing each commit with all the records before it.
+    maximum. However busy a partition is, its timeline has only a few rows per group and window.
     """
     report = ("group_name", "topic", "window_start")
     last_commits = latest(
@@ -93,14 +94,13 @@ def group_lag(commits: DataFrame, records: DataFrame, window_minutes: int = 10)
         COMMIT_ORDER,
         COMMIT_ORDER,
     )
-    arrivals = records.select(*PARTITION, F.col("arrived_at").alias("at"), "record_offset")
-    timeline = last_commits.withColumnRenamed("committed_at", "at").unionByName(
-        arrivals, allowMissingColumns=True
-    )
-    block = floor_time("at", window_minutes)
+    last_commits = materialize(last_commits.withColumnRenamed("committed_at", "at"), "commits")
+    growth = _log_growth(records, last_commits, window_minutes)
+    so_far = Window.partitionBy(*PARTITION).orderBy("at")
     lag = F.greatest(F.col("newest") + 1 - F.col("next_offset"), F.lit(0))
     return (
-        with_running_max(timeline, PARTITION, "at", block, "record_offset", "newest")
+        last_commits.unionByName(growth, allowMissingColumns=True)
+        .withColumn("newest", F.max("record_offset").over(so_far))
         .where(F.col("group_name").isNotNull() & F.col("newest").isNotNull())
         .groupBy(*report)
         .agg(
@@ -111,6 +111,24 @@ def group_lag(commits: DataFrame, records: DataFrame, window_minutes: int = 10)
     )
 
 
+def _log_growth(records: DataFrame, commits: DataFrame, window_minutes: int) -> DataFrame:
+    """The log shrunk to its greatest new offset ``at`` each commit and at each window's end.
+
+    A window has at most one commit per group, which bounds the list that a record is matched with.
+    """
+    stretch = (*PARTITION, "window_start")
+    times = commits.groupBy(*stretch).agg(F.collect_set("at").alias("times"))
+    window_start = floor_time("arrived_at", window_minutes).alias("window_start")
+    arrivals = records.select(*PARTITION, window_start, "arrived_at", "record_offset")
+    next_commit = F.array_min(F.filter("times", lambda time: time >= F.col("arrived_at")))
+    counted_at = F.coalesce(next_commit, shift_time("window_start", window_minutes))
+    return (
+        join_lookup(arrivals, times, stretch, "left")
+        .groupBy(*PARTITION, counted_at.alias("at"))
+        .agg(F.max("record_offset").alias("record_offset"))
+    )
+
+
 def batch_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, bytes and skew over partitions and keys in each one-minute batch."""
     return profile_batches(read_topic_records(spark, data_dir))

@@ -2,6 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+# Settings that must be in place before Spark starts.
+STARTUP = {
+    # A job opens no port of its own; the event log serves for monitoring.
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where neither the cluster nor the caller has a setting of its own.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,11 +23,8 @@ DEFAULTS = {
 
 
 def build_session(name: str) -> SparkSession:
-    """Get or create the command line's session. The master is always left to ``spark-submit``.
-
-    The web UI stays off, so a job opens no port of its own; the event log serves for monitoring.
-    """
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    """Get or create the command line's session. The master is always left to ``spark-submit``."""
+    spark = SparkSession.builder.appName(name).config(map=STARTUP).getOrCreate()
     chosen = spark.conf.getAll
     for key, value in DEFAULTS.items():
         if key not in chosen:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwin.operators.joins import join_lookup
+from tickwin.operators.skew import join_lookup
 from tickwin.workspace import materialize
 
 

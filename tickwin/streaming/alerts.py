@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import RATIO_DECIMALS, is_price
 from tickwin.functions.times import DAY, floor_time, period_number, shift_time
-from tickwin.operators.joins import join_lookup
 from tickwin.operators.series import in_own_block, neighbours, overlapping_blocks
+from tickwin.operators.skew import join_lookup
 from tickwin.operators.windows import SLIDING, Windows, time_span
 from tickwin.sinks.append import AppendTable
 from tickwin.sinks.versioned import VersionedTable

@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,10 +130,11 @@ def _with_batch(
     if batch_minutes:
         return rows.withColumn("batch", period_number(arrival, batch_minutes))
     timed = rows.withColumn("minute", period_number(arrival))
-    cuts = QuantileDiscretizer(
-        numBuckets=batches, inputCol="minute", outputCol="batch", relativeError=0.05 / batches
-    )
-    return cuts.fit(timed).transform(timed).select(*rows.columns, F.col("batch").cast("long"))
+    shares = [number / batches for number in range(1, batches)]
+    cuts = timed.approxQuantile("minute", shares, relativeError=0.05 / batches) or [0]
+    splits = sorted({-math.inf, *cuts, math.inf})
+    batched = Bucketizer(splits=splits, inputCol="minute", outputCol="batch").transform(timed)
+    return batched.select(*rows.columns, F.col("batch").cast("long"))
 
 
 class _BatchQueue:
