@@ -48,6 +48,17 @@ def test_who_leads_by_profit(spark):
     ]
 
 
+def test_the_profit_of_a_very_busy_symbol_keeps_all_its_decimals(spark):
+    ticks = spark.range(1_000_000).selectExpr(
+        "'HOT' AS symbol",
+        "timestamp_millis(id % 1000) AS ts",
+        "4321.12345D + id % 1000 / 7 AS open",
+        "4321.12345D + (id + 1) % 1000 / 7 AS close",
+        "1.0D AS volume",
+    )
+    assert top_profit(ticks, TUMBLING).first().profit == 0.0
+
+
 def test_a_lone_sale_wins_only_when_taken_as_absolute(spark):
     volumes = [("A", -5.0), ("B", 3.0), ("B", -1.0)]
     ticks = ticks_frame(spark, *[tick(symbol, 0, volume=volume) for symbol, volume in volumes])

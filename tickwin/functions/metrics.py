@@ -35,8 +35,11 @@ def average_close(bars: int = BARS_PER_WINDOW) -> Column:
 
 
 def profit() -> Column:
-    """What buying one unit at every open and selling it at every close would have made."""
-    return rounded(F.col("sum_close") - F.col("sum_open"))
+    """Summed close minus summed open: buying one unit at every open and selling at every close.
+
+    It is added up bar by bar, as the difference of a busy symbol's two sums would lose digits.
+    """
+    return rounded("sum_change")
 
 
 def gain() -> Column:

@@ -80,6 +80,7 @@ def window_totals(
         F.count("close").alias("tick_count"),
         F.sum("open").alias("sum_open"),
         F.sum("close").alias("sum_close"),
+        F.sum(F.col("close") - F.col("open")).alias("sum_change"),
         F.sum(F.abs("volume")).alias("abs_volume"),
         F.sum("volume").alias("net_volume"),
         *aggregates,

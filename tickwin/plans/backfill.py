@@ -113,10 +113,10 @@ def merge_bars(table: VersionedTable, replayed: DataFrame) -> None:
 
 def _figures(windows: Windows, prefix: str = "") -> list[Column]:
     """Aggregates for the published figures, from the opens and closes with this prefix."""
-    sum_open, sum_close = F.sum(f"{prefix}open"), F.sum(f"{prefix}close")
+    opens, closes = F.col(f"{prefix}open"), F.col(f"{prefix}close")
     return [
-        rounded(sum_close / windows.size_minutes).alias(f"{prefix}avg_close"),
-        rounded(sum_close - sum_open).alias(f"{prefix}profit"),
+        rounded(F.sum(closes) / windows.size_minutes).alias(f"{prefix}avg_close"),
+        rounded(F.sum(closes - opens)).alias(f"{prefix}profit"),
     ]
 
 

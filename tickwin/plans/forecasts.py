@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwin.functions.metrics import profit
+from tickwin.functions.metrics import gain
 from tickwin.functions.times import HOUR, floor_time, period_number
 from tickwin.operators.series import in_own_block, overlapping_blocks
 from tickwin.operators.ticks import sound_ticks
@@ -99,7 +99,7 @@ def forecast_direction(ticks: DataFrame) -> DataFrame:
             F.avg(move).alias("tick_moves"),
             F.coalesce(F.avg(F.when(in_second_half, move)), F.lit(0.0)).alias("late_moves"),
         )
-        .withColumn("gain", profit() / F.col("sum_open"))
+        .withColumn("gain", gain())
         .withColumn("direction", F.signum("gain"))
     )
 

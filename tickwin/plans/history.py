@@ -72,7 +72,7 @@ def top_profit_by_size(ticks: DataFrame, settings: Sequence[Windows] = SWEEP) ->
     time that fit every slide, those into each setting's slides, and only these sums are copied
     into windows. A symbol's day stays in one task meanwhile, where the copies are merged again.
     """
-    sums = [F.sum(name).alias(name) for name in ("tick_count", "sum_open", "sum_close")]
+    sums = [F.sum(name).alias(name) for name in ("tick_count", "sum_change")]
     setting = ("size_minutes", "slide_minutes")
     size, slide = map(F.col, setting)
     each_setting = F.array(

@@ -29,8 +29,8 @@ from tickwin.workspace import SharedPath, new_folder, write_atomically
 
 JobBuilder = Callable[[DataFrame, str], StreamJob]
 
-# About half a million ticks in Parquet.
-BATCH_BYTES_PER_CORE = 16 << 20
+# About two million ticks in Parquet, and enough for a batch to have a few files for every core.
+BATCH_BYTES_PER_CORE = 64 << 20
 
 # Every partition of state costs a file per batch, so a small log gets fewer than one per core.
 _LEAST_PARTITION_BYTES = 1 << 20
@@ -120,6 +120,7 @@ def replay(
     session.conf.set(_EMPTY_BATCHES_SETTING, log.is_topic)
     job = job_on(stream, _ENDED)
     job.catch_up()
+    queue.clear()
     return job.result(spark)
 
 
@@ -166,8 +167,11 @@ class _BatchQueue:
             sent = SharedPath(self._spark, f"{self._sent}/{number}")
             SharedPath(self._spark, f"{self._waiting}/batch={number}").move_to(sent)
             job.catch_up()
-            if self._filled_in_this_run:
-                sent.remove()
+
+    def clear(self) -> None:
+        """Remove the copy if this run made it. The empty queue stays, to show that all was sent."""
+        if self._filled_in_this_run:
+            SharedPath(self._spark, self._sent).remove()
 
 
 def _replay_session(spark: SparkSession, folder: str, partitions: int) -> SparkSession:

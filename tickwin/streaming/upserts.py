@@ -50,7 +50,7 @@ def window_upsert_job(
         return window_totals(sound_ticks(batch), windows, newest)
 
     def add_up(rows: DataFrame) -> DataFrame:
-        sums = _sums("tick_count", "sum_open", "sum_close", "abs_volume")
+        sums = _sums("tick_count", "sum_close", "sum_change", "abs_volume")
         return (
             rows.groupBy(*_WINDOW_KEY)
             .agg(*sums, F.max("last_received_at").alias("last_received_at"))
