@@ -91,6 +91,26 @@ def test_a_forecast_sees_nothing_of_its_own_window_or_later(spark, awkward_table
     assert_same(first_forecasts(altered), first_forecasts(honest))
 
 
+def test_the_outlook_covers_the_active_symbols_and_tells_them_apart(spark, tmp_path):
+    steady = [("UP", 2.0, 1000.0), ("DOWN", 0.5, -10.0), ("", 1.0, 0.0), (None, 2.0, 1.0)]
+    history = [
+        *[tick(s, m, close, open=1.0, volume=v) for s, close, v in steady for m in range(200)],
+        tick("ENDED", 189),
+        tick("BROKEN", 199, math.nan),
+        tick("FAST CLOCK", 530, received=200),
+        tick("DOWN", 201, 99.0, open=1.0, volume=1e9),
+    ]
+    data_dir = write_tables(tmp_path, tick_history=history)
+    pegged, down, up = rows = rows_of(forecasts.next_window_outlook(spark, data_dir))
+    assert [row[:2] for row in rows] == [(at(200), ""), (at(200), "DOWN"), (at(200), "UP")]
+    assert [row[2] for row in rows] == pytest.approx([0, 100, 10_000], rel=0.05, abs=0.05)
+    assert max(pegged[3], down[3]) < 0.1 and up[3] > 0.9
+
+
+def test_there_is_no_outlook_without_examples_to_learn_from(spark):
+    assert forecasts.outlook(ticks_frame(spark, tick("A", 5), tick("A", 10))).isEmpty()
+
+
 def test_forecasts_of_a_market_that_never_moves(spark):
     ticks = ticks_frame(spark, *[tick("PEG", minute) for minute in range(0, 110, 10)])
     assert [row[-1] for row in rows_of(forecasts.forecast_direction(ticks))] == [0.0, 0.0]
@@ -148,6 +168,14 @@ def test_planted_bad_prints_and_no_others_are_suspect(spark, planted):
     assert all(0 <= row.score <= 1 and row.suspect == (row.score > 0.5) for row in scored)
 
 
+def test_a_model_judges_ticks_that_came_after_it_was_learned(spark, planted):
+    normal = bad_prints.learn_normal_bars(read_tick_history(spark, planted[0]))
+    later = [tick("DEAR", 200, close, volume=50.0) for close in (500.0, 5000.0)]
+    scored = bad_prints.score_ticks(ticks_frame(spark, *later, tick("UNSEEN", 200, 7.0)), normal)
+    causes = {7.0: None, 500.0: "price_level", 5000.0: None}
+    assert dict(rows_of(scored.select("close", "cause"))) == causes
+
+
 def test_a_bad_print_that_is_held_back_no_longer_wins(spark, planted):
     data_dir, causes = planted
     everything = complete_ticks(read_tick_history(spark, data_dir))

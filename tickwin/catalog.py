@@ -93,6 +93,7 @@ QUERIES: dict[str, Query] = {
         sketches.approx_close_quantiles,
         forecasts.learn_next_window_volume,
         forecasts.learn_profit_direction,
+        forecasts.next_window_outlook,
         segments.learn_symbol_segments,
         bad_prints.learn_bad_print_scores,
         bad_prints.screened_top_profit,

@@ -2,7 +2,8 @@
 
 An example is a window in which a symbol has ticks, following another such window. Its features look
 only at earlier windows, and the models are fitted on examples that precede all held-out ones. One
-model serves all symbols, so thin symbols learn from busy ones. The transforms take ``sound_ticks``.
+model serves all symbols, so thin symbols learn from busy ones. The transforms take ``sound_ticks``,
+and optionally the time ``since`` which windows are held out instead.
 """
 
 from pyspark.ml import Estimator
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import gain
-from tickwin.functions.times import HOUR, floor_time, period_number
+from tickwin.functions.times import HOUR, floor_time, period_number, shift_time
 from tickwin.operators.series import in_own_block, overlapping_blocks
 from tickwin.operators.ticks import sound_ticks
-from tickwin.operators.windows import TUMBLING, window_totals
+from tickwin.operators.windows import TUMBLING, time_span, window_totals
 from tickwin.sources.tables import read_tick_history
 from tickwin.workspace import materialize
 
@@ -50,19 +51,18 @@ def _is_held_out(examples: DataFrame) -> Column:
     return F.col("minute") > F.lit(examples.select("minute").distinct().agg(last_fitted).first()[0])
 
 
-def _held_out_scores(examples: DataFrame, estimator: Estimator) -> DataFrame:
+def _held_out_scores(examples: DataFrame, estimator: Estimator, since: Column | None) -> DataFrame:
     """Fit a linear model on the earlier examples, and add its ``score`` to the held-out ones."""
-    is_held_out = _is_held_out(examples)
-    held_out = examples.where(is_held_out)
-    if held_out.isEmpty():
-        return held_out.withColumn("score", F.lit(0.0))
-    features = array_to_vector("inputs").alias("features")
-    model = estimator.fit(examples.where(~is_held_out).select("label", features))
+    is_held_out = _is_held_out(examples) if since is None else F.col("window_start") >= since
+    held_out, training = examples.where(is_held_out), examples.where(~is_held_out)
+    if held_out.isEmpty() or training.isEmpty():
+        return held_out.limit(0).withColumn("score", F.lit(0.0))
+    model = estimator.fit(training.select("label", array_to_vector("inputs").alias("features")))
     terms = [float(weight) * F.col("inputs")[i] for i, weight in enumerate(model.coefficients)]
     return held_out.withColumn("score", sum(terms, F.lit(model.intercept)))
 
 
-def forecast_volume(ticks: DataFrame) -> DataFrame:
+def forecast_volume(ticks: DataFrame, since: Column | None = None) -> DataFrame:
     """``actual`` and ``predicted`` ln(1 + absolute volume) of the held-out windows.
 
     A ridge regression on the symbol's recent volumes, tick counts and typical tick sizes. The last
@@ -80,11 +80,12 @@ def forecast_volume(ticks: DataFrame) -> DataFrame:
     scored = _held_out_scores(
         _examples(totals, F.col("level"), features),
         LinearRegression(regParam=0.002, solver="normal"),
+        since,
     )
     return scored.selectExpr("window_start", "symbol", "label AS actual", "score AS predicted")
 
 
-def forecast_direction(ticks: DataFrame) -> DataFrame:
+def forecast_direction(ticks: DataFrame, since: Column | None = None) -> DataFrame:
     """Whether each held-out window made a profit (``went_up``), and its ``probability``.
 
     A logistic regression on the symbol's momentum and on how often it stands still. All features
@@ -117,6 +118,7 @@ def forecast_direction(ticks: DataFrame) -> DataFrame:
     scored = _held_out_scores(
         _examples(totals, F.col("direction") > 0, features),
         LogisticRegression(regParam=0.01, family="binomial", tol=1e-5),
+        since,
     )
     return scored.select(
         "window_start",
@@ -126,6 +128,29 @@ def forecast_direction(ticks: DataFrame) -> DataFrame:
     )
 
 
+def outlook(ticks: DataFrame) -> DataFrame:
+    """Both forecasts for the window under way at the last receipt, from all windows before it.
+
+    There is a row for every symbol that has ticks in the window before.
+    """
+    _, now = time_span(ticks, "received_at")
+    start = floor_time(now, _STEP)
+    known = ticks.where(F.col("ts") < start)
+    active = known.where(F.col("ts") >= shift_time(start, -_STEP)).select("symbol").distinct()
+    # A tick without amounts makes the window an example whose outcome is still unknown.
+    padded = known.unionByName(active.withColumn("ts", start), allowMissingColumns=True)
+    return (
+        forecast_volume(padded, since=start)
+        .join(forecast_direction(padded, since=start), ["window_start", "symbol"])
+        .select(
+            "window_start",
+            "symbol",
+            F.greatest(F.expm1("predicted"), F.lit(0.0)).alias("likely_volume"),
+            F.col("probability").alias("profit_probability"),
+        )
+    )
+
+
 def learn_next_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual volume of each symbol in the latest fifth of the ten-minute windows."""
     return forecast_volume(sound_ticks(read_tick_history(spark, data_dir)))
@@ -134,3 +159,8 @@ def learn_next_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_profit_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast chance and fact of a profit in the latest fifth of the ten-minute windows."""
     return forecast_direction(sound_ticks(read_tick_history(spark, data_dir)))
+
+
+def next_window_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active symbol's likely volume and chance of a profit in the window now under way."""
+    return outlook(sound_ticks(read_tick_history(spark, data_dir)))

@@ -3,6 +3,7 @@
 The log is cut at whole minutes of arrival and handed to the job one batch after another, which
 bounds the job's state however long the log is. No job's result depends on the cuts, so by default
 batches are as large as the cluster can take; ``batch_minutes=1`` gives the pace of a live run.
+A log that fits one batch is streamed where it lies; any other is first copied in batches.
 """
 
 import math
@@ -51,7 +52,10 @@ _EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 @dataclass(frozen=True)
 class StoredLog:
-    """A stored table seen as a log: what to send from it, and the column of its arrival times."""
+    """A stored table seen as a log: what to send from it, and the column of its arrival times.
+
+    The records of a topic come with pulses (see ``sources.broker``) and have yet to be decoded.
+    """
 
     table: str
     select: Callable[[DataFrame], DataFrame]
@@ -91,7 +95,8 @@ def replay(
 
     The log is cut every ``batch_minutes``, or else into ``batches`` of about equal size. ``folder``
     defaults to a new one in the shared folder. A replay that stopped goes on where it was when it
-    is called again with the same arguments.
+    is called again with the same arguments. One that ended has closed all windows for good, so a
+    live job needs a folder of its own.
     """
     folder = folder or new_folder(spark, "stream")
     size = table_bytes(spark, data_dir, log.table)
@@ -177,6 +182,9 @@ class _BatchQueue:
 def _replay_session(spark: SparkSession, folder: str, partitions: int) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": str(partitions),
+        # Decoding is slow per byte, so a few splits for each core even out the load.
+        "spark.sql.files.minPartitionNum": str(4 * partitions),
+        "spark.sql.files.openCostInBytes": str(_LEAST_PARTITION_BYTES),
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # With a class loader of its own, every start of a query would compile its code afresh.
         "spark.sql.artifact.isolation.enabled": "false",
