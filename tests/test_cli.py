@@ -24,6 +24,26 @@ def run(spark, monkeypatch):
     return lambda *arguments: cli.main(list(map(str, arguments)))
 
 
+@pytest.fixture
+def broker(spark, tmp_path, monkeypatch):
+    """Servers, topic and group of a stand-in broker that holds one tick."""
+    value = payload("A", 1, 55.0, open=53.0).encode()
+    fetched = [(None, value, "ticks", 0, 7, at(1).replace(tzinfo=UTC))]
+    spark.createDataFrame(fetched, KAFKA_COLUMNS).write.parquet(str(tmp_path / "broker"))
+
+    def read_broker(session, *subscription):
+        assert subscription == ("host:9092", "ticks", "desk", "latest")
+        files = session.readStream.schema(KAFKA_COLUMNS)
+        return as_records(files.parquet(str(tmp_path / "broker")))
+
+    monkeypatch.setattr(cli, "read_broker", read_broker)
+    return "host:9092", "ticks", "desk"
+
+
+def stored(spark, path, *columns) -> list[tuple]:
+    return rows_of(VersionedTable(str(path)).read(spark).select(*columns))
+
+
 @pytest.mark.parametrize(
     "arguments",
     [[], ["host:9092"], ["host:9092", "ticks"], ["host:9092", " ", "desk"], ["", "ticks", "desk"]],
@@ -45,24 +65,23 @@ def test_a_new_consumer_starts_at_the_latest_offsets():
         broker_options("", "ticks", None)
 
 
-def test_report_from_a_broker(run, spark, tmp_path, monkeypatch, capsys):
-    value = payload("A", 1, 55.0, open=53.0).encode()
-    fetched = [(None, value, "ticks", 0, 7, at(1).replace(tzinfo=UTC))]
-    spark.createDataFrame(fetched, KAFKA_COLUMNS).write.parquet(str(tmp_path / "broker"))
-
-    def read_broker(session, *subscription):
-        assert subscription == ("host:9092", "ticks", "desk", "latest")
-        files = session.readStream.schema(KAFKA_COLUMNS)
-        return as_records(files.parquet(str(tmp_path / "broker")))
-
-    monkeypatch.setattr(cli, "read_broker", read_broker)
+def test_report_from_a_broker(run, broker, capsys):
     options = ["--once", "--clock", "broker", "--slide-minutes", 10, "--analyses", "top_profit"]
-    run("report", "host:9092", "ticks", "desk", *options)
+    run("report", *broker, *options)
     lines = sorted(capsys.readouterr().out.splitlines())
     assert lines[0] == "Stock with highest profit in last interval is A with a profit of 2.0"
     assert len(lines) == 2 and lines[1].startswith("StockInfo{symbol='A'")
 
 
+def test_other_jobs_from_a_broker(run, spark, broker, tmp_path):
+    run("stream", "latest-quotes", *broker, tmp_path / "quotes", "--once")
+    assert stored(spark, tmp_path / "quotes/latest_quotes", "symbol", "close") == [("A", 55.0)]
+
+    data_dir = write_tables(tmp_path, tick_history=[tick("A", 0, 5.0)])
+    run("handover", *broker, data_dir, tmp_path / "averages", "--once")
+    assert stored(spark, tmp_path / "averages/moving_average", "avg_close") == [(6.0,), (6.0,)]
+
+
 def test_replay_of_the_stored_log(run, spark, tmp_path):
     data_dir = write_tables(tmp_path, topic_records=[sent("A", 1, volume=-3.0), sent("B", 2)])
     run("replay", "top-volume", data_dir, tmp_path / "out")
@@ -73,8 +92,22 @@ def test_replay_of_the_stored_log(run, spark, tmp_path):
 def test_watching_the_history(run, spark, tmp_path):
     data_dir = write_tables(tmp_path, tick_history=[tick("A", 1, 10.0)])
     run("watch", "window-results", data_dir, tmp_path / "out", "--once")
-    results = VersionedTable(str(tmp_path / "out" / "window_results")).read(spark)
-    assert rows_of(results.select("window_start", "avg_close")) == [(at(-5), 1.0), (at(0), 1.0)]
+    results = stored(spark, tmp_path / "out/window_results", "window_start", "avg_close")
+    assert results == [(at(-5), 1.0), (at(0), 1.0)]
+
+
+def test_upkeep_of_the_history(run, spark, tmp_path):
+    data_dir = write_tables(tmp_path, tick_history=[tick("A", 1, 10.0), tick("A", 1, 20.0)])
+    files, output = tmp_path / "files", tmp_path / "out"
+    files.mkdir()
+    (files / "fix.jsonl").write_text(payload("A", 1, 30.0, volume=-2.0))
+
+    run("compact", data_dir, output)
+    assert stored(spark, output / "compacted", "close", "versions") == [(20.0, 2)]
+    run("backfill", files, output)
+    assert stored(spark, output / "top_volume", "metric") == [(2.0,)]
+    run("merge", data_dir, files, output)
+    assert stored(spark, output / "bars", "close", "outcome") == [(30.0, "updated")]
 
 
 def test_exported_history_can_be_loaded(run, spark, tmp_path):

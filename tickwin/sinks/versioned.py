@@ -50,7 +50,9 @@ class VersionedTable:
         if self._part is None:
             write_atomically(rows, self._folder(version))
         else:
-            write_atomically(rows.withColumn("part", self._part), self._folder(version), ("part",))
+            # Gathers small parts and splits large ones, so that files come out at a useful size.
+            by_part = rows.withColumn("part", self._part).hint("rebalance", "part")
+            write_atomically(by_part, self._folder(version), ("part",))
         self._written.add(version)
         self._clear_superseded(spark)
 

@@ -155,7 +155,7 @@ class _BatchQueue:
         return SharedPath(self._spark, self._waiting).exists()
 
     def fill(self, rows: DataFrame) -> None:
-        write_atomically(rows, self._waiting, ("batch",))
+        write_atomically(rows.hint("rebalance", "batch"), self._waiting, ("batch",))
         self._filled_in_this_run = True
 
     def stream(self, like: DataFrame) -> DataFrame:

@@ -97,14 +97,8 @@ def materialize(frame: DataFrame, label: str, folder: str | None = None) -> Data
 
 
 def write_atomically(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet folder aside and rename it into place, so it is whole or absent.
-
-    Rows are first gathered by ``partition_by``, with large partitions split over several tasks, so
-    that files come out at a useful size.
-    """
+    """Write a new Parquet folder aside and rename it into place, so it is whole or absent."""
     spark = rows.sparkSession
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
     with temporary_folder(spark, "writing", inside=path.rpartition("/")[0]) as aside:
         rows.write.partitionBy(list(partition_by)).parquet(f"{aside}/rows")
         SharedPath(spark, f"{aside}/rows").move_to(SharedPath(spark, path))
