@@ -41,12 +41,11 @@ def strict_stops(records: DataFrame) -> DataFrame:
     Payloads are decoded once. The count of records ahead of the stop reads offsets alone.
     """
     judged = reject_unknown_fields(decode_payloads(records))
+    fatal_offset = F.when(F.col("reason").isNotNull(), F.col("record_offset"))
     stops = judged.groupBy("partition_id").agg(
         F.count("*").alias("record_count"),
-        F.count("reason").alias("fatal_count"),
-        F.min(F.when(F.col("reason").isNotNull(), F.col("record_offset"))).alias(
-            "first_fatal_offset"
-        ),
+        F.count(fatal_offset).alias("fatal_count"),
+        F.min(fatal_offset).alias("first_fatal_offset"),
     )
     stop = F.col("first_fatal_offset")
     offsets = records.select("partition_id", "record_offset")
@@ -60,8 +59,8 @@ def strict_stops(records: DataFrame) -> DataFrame:
 def field_profile(records: DataFrame) -> DataFrame:
     """Per topic, each field name and JSON type seen in a payload or its bar: how often and when.
 
-    Nearly all payloads share a few shapes (names and types in order). Records are counted per shape
-    first, and only the shapes are taken apart into fields.
+    Nearly all payloads have one of two usual layouts. Those are recognised by pattern and counted
+    under one example each, so that only the others have to be taken apart.
     """
     sightings = records.select(
         "topic",
@@ -70,22 +69,9 @@ def field_profile(records: DataFrame) -> DataFrame:
         F.col("arrived_at").alias("first_seen"),
         F.col("arrived_at").alias("last_seen"),
     )
-    shapes = _tally(_with_shapes(_tally(sightings, "text")), "root", BAR_FIELD)
-
-    counts = ["topic", "record_count", "first_seen", "last_seen"]
-    name = F.col("field_name")
-    types = F.create_map(*[F.lit(item) for pair in _TYPE_BY_FIRST_LETTER.items() for item in pair])
-    letter = F.col("shape.letters")[F.col("position")]
-    is_root = F.col("parent") == "root"
+    name, is_root = F.col("field_name"), F.col("parent") == "root"
     in_schema = F.when(is_root, name.isin(*ROOT_FIELDS)).otherwise(name.isin(*BAR_FIELDS))
-    fields = (
-        shapes.unpivot(counts, ["root", BAR_FIELD], "parent", "shape")
-        .select("*", F.posexplode("shape.names").alias("position", "name"))
-        .where(F.array_position("shape.names", F.col("name")) == F.col("position") + 1)
-        .withColumn("field_name", F.substr("name", F.lit(len(_STRING_MARK) + 1)))
-        .withColumn("json_type", F.coalesce(F.try_element_at(types, letter), F.lit("number")))
-        .withColumn("in_schema", in_schema)
-    )
+    fields = _with_fields(_tally(sightings, "text")).withColumn("in_schema", in_schema)
     return _tally(fields, "parent", "field_name", "json_type", "in_schema")
 
 
@@ -98,24 +84,31 @@ def _tally(sightings: DataFrame, *keys: str) -> DataFrame:
 
 
 def _stand_in(text: Column) -> Column:
-    """One example for all payloads laid out as most are, which spares parsing each of them."""
-    amounts = ", ?+".join(f'"{name}": ?+{JSON_NUMBER}' for name in BAR_FIELDS)
-    values = (_PLAIN_STRING, _PLAIN_STRING, rf"\{{{amounts}\}}")
-    members = ", ?+".join(f'"{name}": ?+{value}' for name, value in zip(ROOT_FIELDS, values))
-    example = dict(zip(ROOT_FIELDS, ("", "", dict.fromkeys(BAR_FIELDS, 0))))
-    return F.when(text.rlike(rf"\A\{{{members}\}}"), json.dumps(example)).otherwise(text)
-
-
-def _with_shapes(texts: DataFrame) -> DataFrame:
-    """The rows whose ``text`` is a JSON object, with its shape and its bar's as columns."""
+    """An example in place of a payload in wire order whose amounts are all plain or all quoted."""
+    examples = []
+    for amount_pattern, amount in [(JSON_NUMBER, 0), (_PLAIN_STRING, "")]:
+        bar = ", ?+".join(f'"{name}": ?+{amount_pattern}' for name in BAR_FIELDS)
+        values = (_PLAIN_STRING, _PLAIN_STRING, rf"\{{{bar}\}}")
+        root = ", ?+".join(f'"{name}": ?+{value}' for name, value in zip(ROOT_FIELDS, values))
+        example = dict(zip(ROOT_FIELDS, ("", "", dict.fromkeys(BAR_FIELDS, amount))))
+        examples.append(F.when(text.rlike(rf"\A\{{{root}\}}"), json.dumps(example)))
+    return F.coalesce(*examples, text)
+
+
+def _with_fields(texts: DataFrame) -> DataFrame:
+    """A row with ``parent``, ``field_name`` and ``json_type`` per field of an object or its bar."""
     marked = F.regexp_replace("text", _JSON_STRING, f'"{_STRING_MARK}$1"')
-    names, values = F.reverse(F.map_keys("root")), F.reverse(F.map_values("root"))
-    last_bar = F.get(values, (F.array_position(names, _STRING_MARK + BAR_FIELD) - 1).cast("int"))
+    bar = F.get(F.map_values("root"), _last_position("root", F.lit(_STRING_MARK + BAR_FIELD)))
+    types = F.create_map(*[F.lit(item) for pair in _TYPE_BY_FIRST_LETTER.items() for item in pair])
+    first_letter = F.substring(F.coalesce("value", F.lit("null")), 1, 1)
     return (
         fence(texts.withColumn("root", _members(marked)), "root")
-        .where(F.col("root").isNotNull())
-        .withColumn("bar", _members(last_bar))
-        .withColumns({"root": _shape("root"), BAR_FIELD: _shape("bar")})
+        .withColumn(BAR_FIELD, _members(bar))
+        .unpivot(texts.drop("text").columns, ["root", BAR_FIELD], "parent", "members")
+        .select("*", F.posexplode("members").alias("position", "name", "value"))
+        .where(F.col("position") == _last_position("members", F.col("name")))
+        .withColumn("field_name", F.substr("name", F.lit(len(_STRING_MARK) + 1)))
+        .withColumn("json_type", F.coalesce(F.try_element_at(types, first_letter), F.lit("number")))
     )
 
 
@@ -124,14 +117,10 @@ def _members(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", STANDARD_JSON)
 
 
-def _shape(members: str) -> Column:
-    """Names and the first letters of their values, last member first, as that one counts."""
-    letters = F.transform(
-        F.map_values(members), lambda value: F.substring(F.coalesce(value, F.lit("null")), 1, 1)
-    )
-    return F.struct(
-        F.reverse(F.map_keys(members)).alias("names"), F.reverse(letters).alias("letters")
-    )
+def _last_position(members: str, name: Column) -> Column:
+    """Where a name last occurs, as that occurrence counts; past the end if it does not occur."""
+    from_end = F.array_position(F.reverse(F.map_keys(members)), name)
+    return (F.size(members) - from_end).cast("int")
 
 
 def strict_decode_gate(spark: SparkSession, data_dir: str) -> DataFrame:

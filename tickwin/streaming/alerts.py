@@ -34,33 +34,19 @@ def silence_job(ticks: DataFrame, folder: str, quiet_minutes: int = 10) -> Strea
     )
 
     def watch(batch: DataFrame, batch_id: int) -> None:
-        # No silence fits inside a period of this length, so its first and last tick say it all.
-        active = batch.groupBy("symbol", floor_time("received_at", quiet_minutes)).agg(
-            F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
-        )
         before = last_seen.read(batch.sparkSession, before=batch_id)
-        spans = before.withColumn("first_at", F.col("last_at")).unionByName(
-            active.select("symbol", "first_at", "last_at", F.lit(False).alias("alerted"))
-        )
-        with cached(spans):
+        with cached(_active_spans(before, batch, quiet_minutes)) as spans:
+            # A tick without a symbol still moves the clock.
             _, now = time_span(spans, "last_at")
-            overdue = shift_time("last_at", quiet_minutes) < now
             named = spans.where(F.col("symbol").isNotNull())
             current = named.groupBy("symbol").agg(
                 F.max("last_at").alias("last_at"), F.bool_and("alerted").alias("alerted")
             )
-            raised = current.where(overdue & ~F.col("alerted")).select(
-                "symbol", F.col("last_at").alias("silent_from")
-            )
-            resumed = F.col("first_at") > shift_time("previous.last_at", quiet_minutes)
-            closed = neighbours(
-                named, ("symbol",), ("first_at", "last_at"), floor_time("first_at", DAY), resumed
-            ).select(
-                "symbol",
-                F.col("previous.last_at").alias("silent_from"),
-                F.col("first_at").alias("resumed_at"),
+            overdue = shift_time("last_at", quiet_minutes) < now
+            raised = current.where(overdue & ~F.col("alerted")).selectExpr(
+                "symbol", "last_at AS silent_from", "NULL AS resumed_at"
             )
-            events.append(closed.unionByName(raised, allowMissingColumns=True), batch_id)
+            events.append(_ended_silences(named, quiet_minutes).unionByName(raised), batch_id)
             last_seen.write(current.withColumn("alerted", F.col("alerted") | overdue), batch_id)
 
     def silences(spark: SparkSession) -> DataFrame:
@@ -71,6 +57,24 @@ def silence_job(ticks: DataFrame, folder: str, quiet_minutes: int = 10) -> Strea
     return StreamJob(checkpointed(signs_of_life, folder, "silence").foreachBatch(watch), silences)
 
 
+def _active_spans(last_seen: DataFrame, batch: DataFrame, quiet_minutes: int) -> DataFrame:
+    """Each symbol's last earlier tick, and the batch's ticks as spans that hold no silence."""
+    # No silence fits inside a period of this length, so its first and last tick say it all.
+    periods = batch.groupBy("symbol", floor_time("received_at", quiet_minutes)).agg(
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
+    )
+    fresh = periods.selectExpr("symbol", "first_at", "last_at", "false AS alerted")
+    return last_seen.withColumn("first_at", F.col("last_at")).unionByName(fresh)
+
+
+def _ended_silences(spans: DataFrame, quiet_minutes: int) -> DataFrame:
+    resumed = F.col("first_at") > shift_time("previous.last_at", quiet_minutes)
+    day = floor_time("first_at", DAY)
+    return neighbours(spans, ("symbol",), ("first_at", "last_at"), day, resumed).selectExpr(
+        "symbol", "previous.last_at AS silent_from", "first_at AS resumed_at"
+    )
+
+
 def deviation_job(
     ticks: DataFrame, folder: str, threshold: float = 0.01, windows: Windows = SLIDING
 ) -> StreamJob:

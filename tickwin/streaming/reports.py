@@ -49,7 +49,10 @@ def wall_clock_report_job(records: DataFrame, folder: str, **options) -> StreamJ
 
 
 def preview_job(records: DataFrame, folder: str, show: Show | None = None) -> StreamJob:
-    """Only look at a topic: publish the first ticks of each minute to the table ``preview``."""
+    """Only look at a topic: publish the first ticks of each minute to the table ``preview``.
+
+    Each batch is previewed on its own, so a minute that a live source splits is shown twice.
+    """
     writer, table = batch_publisher(decode_payloads(records), preview, folder, "preview", show)
     return StreamJob(writer, table.read)
 
