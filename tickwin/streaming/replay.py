@@ -149,14 +149,14 @@ class _BatchQueue:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._waiting, self._sent = f"{folder}/waiting", f"{folder}/sent"
-        self._filled_in_this_run = False
+        self._written_in_this_run: list[int] = []
 
     def is_filled(self) -> bool:
         return SharedPath(self._spark, self._waiting).exists()
 
     def fill(self, rows: DataFrame) -> None:
         write_atomically(rows.hint("rebalance", "batch"), self._waiting, ("batch",))
-        self._filled_in_this_run = True
+        self._written_in_this_run = self._waiting_batches()
 
     def stream(self, like: DataFrame) -> DataFrame:
         SharedPath(self._spark, self._sent).make_folder()
@@ -166,17 +166,22 @@ class _BatchQueue:
 
     def feed(self, job: StreamJob) -> None:
         """Send the waiting batches; the job restarts from its checkpoint for each."""
-        names = SharedPath(self._spark, self._waiting).names()
-        numbers = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
-        for number in sorted(numbers):
-            sent = SharedPath(self._spark, f"{self._sent}/{number}")
-            SharedPath(self._spark, f"{self._waiting}/batch={number}").move_to(sent)
+        for number in self._waiting_batches():
+            waiting = SharedPath(self._spark, f"{self._waiting}/batch={number}")
+            waiting.move_to(self._sent_as(number))
             job.catch_up()
 
     def clear(self) -> None:
-        """Remove the copy if this run made it. The empty queue stays, to show that all was sent."""
-        if self._filled_in_this_run:
-            SharedPath(self._spark, self._sent).remove()
+        """Remove the batches that this run wrote. The empty queue stays to show all were sent."""
+        for number in self._written_in_this_run:
+            self._sent_as(number).remove()
+
+    def _waiting_batches(self) -> list[int]:
+        names = SharedPath(self._spark, self._waiting).names()
+        return sorted(int(name.split("=")[1]) for name in names if name.startswith("batch="))
+
+    def _sent_as(self, number: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self._sent}/{number}")
 
 
 def _replay_session(spark: SparkSession, folder: str, partitions: int) -> SparkSession:
