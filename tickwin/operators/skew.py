@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tickwin.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Lookups have a handful of columns, so this many rows come to some tens of megabytes.
+# A lookup is broadcast only if it is within both limits.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
 
 # A key with more rows than this is split over several tasks.
 ROWS_PER_TASK = 2_000_000
@@ -24,21 +26,40 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join (semi and anti too) to a table with few rows per key.
 
-    The lookup is counted, so it should be stored or cached. A small one is broadcast, and ``rows``
+    The lookup is measured, so it should be stored or cached. A small one is broadcast, and ``rows``
     stay where they are. Otherwise the rows of hot keys are salted, and only those keys' entries are
-    copied to every salt. A salt is a hash of the row, so a task that is run again picks the same.
+    copied to every salt. Rows with a null key match nothing, so they are spread over all tasks. A
+    salt is a hash of the row, so a task that is run again picks the same.
     """
     keys = list(keys)
-    if lookup.count() <= BROADCAST_ROWS:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hot = F.broadcast(materialize(_salts_of_hot_keys(rows, keys), "hot-keys"))
-    salts = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", own_salt)
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt", "_salts")
+    salt, salts = (unused_name(name, rows, lookup) for name in ("salt", "salts"))
+    hot = F.broadcast(materialize(_salts_of_hot_keys(rows, keys, salts), "hot-keys"))
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    row_hash, salt_count = F.xxhash64(*hashable), F.coalesce(salts, F.lit(1))
+    has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    own_salt = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, salt_count))
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+    salted = rows.join(hot, keys, "left").withColumn(salt, own_salt)
+    copied = lookup.join(hot, keys, "left").withColumn(salt, every_salt)
+    return salted.join(copied, [*keys, salt], how).drop(salt, salts)
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame has few enough rows and bytes to be sent to every executor. Runs a job."""
+    row_bytes = _bytes_of(F.struct("*"), frame.schema)
+    count, size = frame.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that clashes with no column of these frames."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def by_group_size(
@@ -57,11 +78,28 @@ def by_group_size(
     return bounded(within).unionByName(oversized(beyond))
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _salts_of_hot_keys(rows: DataFrame, keys: list[str], salts: str) -> DataFrame:
     return (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias(salts))
+        .where(F.col(salts) > 1)
+        .orderBy(F.desc(salts))
         .limit(_HOT_KEYS)
     )
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the memory that a value takes in a row: a slot of eight bytes, and its content."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, slot, lambda size, x: size + _bytes_of(x, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return slot
+    return slot + F.coalesce(content, F.lit(0))
