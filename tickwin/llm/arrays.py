@@ -1,7 +1,6 @@
 """NumPy and Arrow steps that the operators' tasks share."""
 
-from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,20 @@ def text_chunks(
             yield batch[rows]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by an integer ``key``, in batches that never divide a key."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_group = np.searchsorted(keys, keys[-1])
+        if last_group or (held and held[-1][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True at the first row, and at each that differs from the one before in any column."""
     starts = np.zeros(len(columns[0]), bool)
@@ -83,65 +96,3 @@ def values_and_lengths(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, n
     """The numbers in Arrow lists laid end to end, and each list's length; null is empty."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
     return pc.list_flatten(lists).to_numpy(), lengths
-
-
-class Words(NamedTuple):
-    """The words of some texts. Text ``i`` is ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
-
-    distinct: pa.Array
-    codes: np.ndarray
-    offsets: np.ndarray
-
-    def spell_out(self, lists: pa.ListArray) -> pa.ListArray:
-        """Given a list for each distinct word, each text's lists joined together."""
-        spelled = lists.take(self.codes)
-        return lists_from(spelled.values, spelled.offsets.to_numpy()[self.offsets])
-
-
-def split_at_spaces(texts: pa.Array) -> Words:
-    """The runs of characters between ASCII white space."""
-    lists = pc.ascii_split_whitespace(texts)
-    encoded = lists.values.dictionary_encode()
-    is_word = pc.binary_length(lists.values).to_numpy() > 0
-    offsets = offsets_of(is_word)[lists.offsets.to_numpy()]
-    return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets)
-
-
-def split_between(texts: pa.Array, is_cut: np.ndarray) -> Words:
-    """Cut texts between every two bytes ``a``, ``b`` with ``is_cut[a, b]``. No byte is lost."""
-    data, offsets = bytes_and_offsets(texts)
-    starts = np.ones(len(data) + 1, bool)
-    starts[1:-1] = is_cut.ravel()[(data[:-1].astype(np.uint16) << 8) | data[1:]]
-    starts[offsets] = True
-    bounds = np.flatnonzero(starts)
-    encoded = strings_from(data, bounds, pa.string()).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(bounds, offsets))
-
-
-def places_in(table: pa.Array, distinct: pa.Array) -> np.ndarray:
-    """Where each of some distinct values lies in a larger table, or -1. Hashes only the few."""
-    found = pc.index_in(table, value_set=distinct).fill_null(-1).to_numpy()
-    rows = np.flatnonzero(found >= 0)
-    places = np.full(len(distinct), -1)
-    places[found[rows]] = rows
-    return places
-
-
-class WordCache:
-    """Remembers a costly function of words for the first ``capacity`` words that it meets."""
-
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 1_000_000):
-        self._compute = compute
-        self._capacity = capacity
-        self._words = pa.array([], pa.string())
-        self._results = compute(self._words)
-
-    def __call__(self, distinct: pa.Array) -> pa.Array:
-        distinct = distinct.cast(pa.string())
-        places = places_in(self._words, distinct)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        results = pa.concat_arrays([self._results, self._compute(new)])
-        if len(self._words) < self._capacity:
-            self._words, self._results = pa.concat_arrays([self._words, new]), results
-        return results.take(places)

@@ -1,6 +1,7 @@
 """The corpus tables, and the conventions that all operators on them share."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,3 +40,19 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     ids = materialize(unwanted.select("doc_id"), "unwanted")
     names = [f"`{name}`" for name in docs.columns]
     return join_lookup(docs, ids, ["doc_id"], "left_anti").select(*names)
+
+
+def once_per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:
+    """A function for tasks that gives ``build(*arguments)``, built once in each Python worker.
+
+    The arguments are broadcast, so they must be plain data of bounded size.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built():
+        state = shared.value
+        if "built" not in state:
+            state["built"] = build(*state["arguments"])
+        return state["built"]
+
+    return built

@@ -23,6 +23,7 @@ from tickwin.llm.classes import label_classes
 from tickwin.llm.corpus import id_and_text, read_corpus_table, without_documents
 from tickwin.llm.repeats import repeated_fingerprints
 from tickwin.llm.voronoi import JoinSettings, join_regions
+from tickwin.llm.words import split_at_spaces
 from tickwin.operators.components import connected_components
 from tickwin.operators.skew import join_lookup
 from tickwin.workspace import materialize
@@ -80,7 +81,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of each text laid end to end, and the row of each."""
-    words = arrays.split_at_spaces(pc.ascii_lower(texts))
+    words = split_at_spaces(pc.ascii_lower(texts))
     spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     lengths = np.diff(words.offsets)
