@@ -135,7 +135,7 @@ def _profiles(docs: DataFrame, width: int, settings: JoinSettings) -> DataFrame:
     shared = (
         repeated_fingerprints(docs, fingerprint, total_bytes // _BYTES_PER_WORD)
         .groupBy("doc_id")
-        .agg(F.sum(F.size("tags")).alias("n_shared"))
+        .agg(F.count("*").alias("n_shared"))
     )
     return join_lookup(docs, materialize(shared, "shared-counts"), ["doc_id"], "left").mapInArrow(
         profile, "doc_id long, n_shingles long, digest binary, elements array<long>"

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickwin.llm.arrays import lists_from, mix, run_starts, text_chunks
+from tickwin.llm.arrays import mix, run_starts, text_chunks
 
 # Gives, for a chunk of texts: unsigned 64-bit fingerprints, the row of each and a tag for each.
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -25,7 +25,7 @@ _ENTRY = np.dtype([("check", "<u4"), ("doc_id", "<i8"), ("tag", "<i4"), ("repeat
 
 
 def repeated_fingerprints(docs: DataFrame, fingerprint: Fingerprinter, expected: int) -> DataFrame:
-    """Rows of ``doc_id`` and ``tags``, which together list every fingerprint that occurs again.
+    """``doc_id`` and ``tag`` of every occurrence of a fingerprint that occurs more than once.
 
     ``expected``, about the number of fingerprints, sizes the buckets. Within a bucket 32 bits are
     compared, so one unique fingerprint in some thousands is listed too, at any size of corpus. The
@@ -45,7 +45,7 @@ def repeated_fingerprints(docs: DataFrame, fingerprint: Fingerprinter, expected:
         .mapInArrow(send, "bucket long, entries long, packet binary")
         .repartition(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "doc_id long, tags array<int>")
+        .applyInArrow(_repeats_in_bucket, "doc_id long, tag int")
     )
 
 
@@ -92,7 +92,4 @@ def _repeats_in_bucket(packets: pa.Table) -> pa.Table:
     parts = map(_unpack, packets["packet"].to_pylist(), packets["entries"].to_pylist())
     entries = np.concatenate(list(parts))
     entries = entries[entries["repeated"] | _first_and_repeated(entries["check"].copy())[1]]
-    order = np.argsort(entries["doc_id"])
-    ids, tags = entries["doc_id"][order], entries["tag"][order]
-    starts = np.flatnonzero(run_starts(ids))
-    return pa.table({"doc_id": ids[starts], "tags": lists_from(tags, np.append(starts, len(ids)))})
+    return pa.table({name: entries[name].copy() for name in ("doc_id", "tag")})

@@ -157,11 +157,8 @@ def _segments_to_keep(texts: DataFrame, window: int, total_bytes: int) -> DataFr
         segments = find_segments(chunk, window)
         return segments.anchor, segments.row, segments.number
 
-    numbers = (
-        repeated_fingerprints(texts, anchors, 5 * total_bytes // window)
-        .select("doc_id", F.lit(0).alias("text_hash"), F.explode("tags").alias("start"))
-        .withColumn("stop", F.col("start") + 1)
-    )
+    repeated = repeated_fingerprints(texts, anchors, 5 * total_bytes // window)
+    numbers = repeated.selectExpr("doc_id", "0 AS text_hash", "tag AS start", "tag + 1 AS stop")
     return _bounds_by_document(numbers).drop("text_hash")
 
 
