@@ -168,3 +168,12 @@ def test_strict_decoding_stops_at_a_bad_record_and_says_where(spark):
     bad = record(with_close('2, "extra": 1'), 0, partition=3, offset=77)
     with pytest.raises(SparkRuntimeException, match="partition 3, offset 77: unknown_field"):
         decode_strictly(records_frame(spark, good, bad)).count()
+
+
+def test_a_string_that_holds_quote_marks_is_no_overflowing_number(spark):
+    closes = [r'"\"Infinity\""', r'"\u0022-Infinity\u0022"', r'1e999, "high": "1", "x": "\\\"\\"']
+    assert decode(spark, list(map(with_close, closes)), "close", "reason") == [
+        (None, "bad_number"),
+        (None, "bad_number"),
+        (math.inf, None),
+    ]

@@ -23,6 +23,7 @@ TOLERANCE_MINUTES = 10
 # A payload goes through up to three parsers. Each is more lenient than the one before and takes
 # only what that could not read: `_plain` wants amounts as numbers, `_quoted` reads them as text,
 # and `_loose` leaves the whole bar as text, which tells broken JSON from a bar that is no object.
+# `_amounts` is the bar of `_quoted`, read again without escaped quotes where those could mislead.
 _PLAIN_BAR = f"struct<{', '.join(f'{name}:double' for name in AMOUNTS)}>"
 _QUOTED_BAR = f"struct<{', '.join(f'{name}:string' for name in AMOUNTS)}>"
 _OPTIONS = {**STANDARD_JSON, "columnNameOfCorruptRecord": "_failed"}
@@ -57,7 +58,7 @@ def decode_payloads(records: DataFrame, payload: str = "record_value") -> DataFr
         "time_text": F.coalesce("_plain.timestamp", "_quoted.timestamp"),
     }
     for name in AMOUNTS:
-        quoted = read_amount(F.col(f"_quoted.{BAR_FIELD}.{name}"))
+        quoted = read_amount(F.col(f"_amounts.{name}"))
         fields[name] = F.coalesce(f"_plain.{BAR_FIELD}.{name}", quoted)
     decoded = (
         _parse(records.withColumn("_text", payload_text(F.col(payload))))
@@ -82,12 +83,17 @@ def _parse(texts: DataFrame) -> DataFrame:
 
     # Left as text, a string that starts with a brace would pass for an object.
     braces_set_back = F.regexp_replace("_text", r'"(?=\{|\\u007[bB])', '" ')
+    # A number too large for a double comes out as "Infinity" in quotes, as a string could too.
+    no_inner_quotes = F.regexp_replace("_text", r'\\(?:\\|"|u0022)', "?")
+    amounts = ", ".join(f"_quoted.{BAR_FIELD}.{name}" for name in AMOUNTS)
+    reread = parse_if(f"""contains(concat_ws('', {amounts}), '"')""", _QUOTED_BAR, no_inner_quotes)
     return (
         # Failing is slow, so a payload whose bar seems to end in a quote skips the first parser.
         texts.withColumn("_plain", parse_if("""NOT contains(_text, '"}')""", _PLAIN_BAR))
         .withColumn("_plain", F.expr("IF(_plain._failed IS NULL, _plain, NULL)"))
         .withColumn("_quoted", parse_if("_plain IS NULL", _QUOTED_BAR))
         .withColumn("_loose", parse_if("_quoted._failed IS NOT NULL", "string", braces_set_back))
+        .withColumn("_amounts", F.coalesce(reread, "_quoted")[BAR_FIELD])
     )
 
 
