@@ -60,6 +60,22 @@ def test_each_file_is_loaded_exactly_once(spark, inbox, output):
     assert rows_of(quarantine) == [("one.jsonl", "not_json_object"), ("two.jsonl", "no_time")]
 
 
+def test_files_that_spark_would_skip_are_named(spark, inbox, output):
+    for name in ("a.jsonl", "_b.jsonl", ".c.jsonl", "_SUCCESS"):
+        (inbox / name).write_text(payload("A", 1))
+    for job in (load_folder, backfill.backfill_folder):
+        with pytest.raises(ValueError, match=r": \.c\.jsonl, _b\.jsonl$"):
+            job(spark, str(inbox), str(output))
+
+
+def test_a_file_may_come_in_parts_under_any_name(spark, inbox, output):
+    (parts := inbox / "file_name=_a%3Ab+ c.jsonl").mkdir()
+    for minute in (1, 2):
+        (parts / f"part-{minute}").write_text(payload("A", minute))
+        report = load_folder(spark, str(inbox), str(output))
+    assert rows_of(report) == [("_a:b+ c.jsonl", 2, 0, 2, 0, at(1), at(2))]
+
+
 def test_a_backfill_run_again_replaces_its_results(spark, inbox, output):
     (inbox / "day-r1.jsonl").write_text(f"{payload('A', 1, 10.0)}\noops\n{payload('A', 1, 20.0)}")
     backfill.backfill_folder(spark, str(inbox), str(output))

@@ -1,10 +1,13 @@
 """The command line. The broker is stood in for by files with the columns of the Kafka source."""
 
+import os
+import time
 from datetime import UTC
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.build import at, payload, sent, tick, write_tables
+from tests.build import arrow_table, at, payload, sent, tick, write_tables
 from tests.compare import rows_of
 from tickwin import cli
 from tickwin.catalog import QUERIES
@@ -31,8 +34,9 @@ def broker(spark, tmp_path, monkeypatch):
     fetched = [(None, value, "ticks", 0, 7, at(1).replace(tzinfo=UTC))]
     spark.createDataFrame(fetched, KAFKA_COLUMNS).write.parquet(str(tmp_path / "broker"))
 
-    def read_broker(session, *subscription):
-        assert subscription == ("host:9092", "ticks", "desk", "latest")
+    def read_broker(session, *subscription, **settings):
+        assert subscription == ("host:9092", "ticks", "desk")
+        assert broker_options(*subscription, **settings)["minPartitions"] == "3"
         files = session.readStream.schema(KAFKA_COLUMNS)
         return as_records(files.parquet(str(tmp_path / "broker")))
 
@@ -65,8 +69,13 @@ def test_a_new_consumer_starts_at_the_latest_offsets():
         broker_options("", "ticks", None)
 
 
+def test_a_hot_partition_and_a_backlog_can_be_split():
+    options = broker_options("a:9092", "ticks", "desk", min_partitions=64, max_batch_records=900)
+    assert (options["minPartitions"], options["maxOffsetsPerTrigger"]) == ("64", "900")
+
+
 def test_report_from_a_broker(run, broker, capsys):
-    options = ["--once", "--clock", "broker", "--slide-minutes", 10, "--analyses", "top_profit"]
+    options = ["--once", "--clock", "broker", "--slides-from-start", "--analyses", "top_profit:10:10"]
     run("report", *broker, *options)
     lines = sorted(capsys.readouterr().out.splitlines())
     assert lines[0] == "Stock with highest profit in last interval is A with a profit of 2.0"
@@ -96,6 +105,17 @@ def test_watching_the_history(run, spark, tmp_path):
     assert results == [(at(-5), 1.0), (at(0), 1.0)]
 
 
+def test_a_file_dated_long_before_the_newest_is_still_watched(run, spark, tmp_path):
+    folder = tmp_path / "tick_history.parquet"
+    folder.mkdir()
+    for days_old in (0, 30):
+        file = folder / f"{days_old}.parquet"
+        pq.write_table(arrow_table("tick_history", [tick("A", 1)]), file)
+        os.utime(file, (0, time.time() - days_old * 86_400))
+        run("watch", "window-results", tmp_path, tmp_path / "out", "--once")
+    assert stored(spark, tmp_path / "out/window_results", "tick_count") == [(2,), (2,)]
+
+
 def test_upkeep_of_the_history(run, spark, tmp_path):
     data_dir = write_tables(tmp_path, tick_history=[tick("A", 1, 10.0), tick("A", 1, 20.0)])
     files, output = tmp_path / "files", tmp_path / "out"

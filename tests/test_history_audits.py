@@ -57,9 +57,29 @@ def test_a_straggler_does_not_end_an_outage(spark):
     ]
 
 
-def test_last_revisions_are_reconciled_in_the_hours_that_the_topic_covers(spark):
-    history = ticks_frame(
-        spark, tick("A", -1), tick("A", 1, 9.0), tick("A", 1, 2.0), tick("A", 2), tick("A", 3)
+def test_a_quiet_market_is_no_outage(spark):
+    busy = [tick("A", minute) for minute in (0, 101) for _ in range(500)]
+    history = ticks_frame(spark, *busy, *[tick("A", minute) for minute in range(1, 101)])
+    assert rows_of(find_outages(history, history.limit(0))) == []
+
+
+def test_an_outage_that_still_goes_on_has_no_end(spark):
+    stragglers = [tick("A", 1, received=minute) for minute in (20, 40, 61.5)]
+    history = ticks_frame(spark, tick("A", 0), tick("A", 1), *stragglers)
+    replayed = ticks_frame(spark, tick("A", 30))
+    assert rows_of(find_outages(history, replayed)) == [(at(2), None, 60, 1, 1)]
+
+
+def test_last_revisions_are_reconciled_in_every_hour_a_dead_one_too(spark):
+    first_hour = [tick("A", 1, 9.0), tick("A", 1, 2.0), tick("A", 2), tick("A", 3)]
+    history = ticks_frame(spark, tick("A", -1), *first_hour, tick("A", 70), tick("A", 120))
+    records = records_frame(
+        spark, sent("A", 1, 2.0), sent("A", 2, volume=5.0), sent("B", 3), sent("A", 190)
     )
-    records = records_frame(spark, sent("A", 1, 2.0), sent("A", 2, volume=5.0), sent("B", 3))
-    assert rows_of(reconcile(history, records)) == [(at(0), 1, 1, 1, 1)]
+    assert rows_of(reconcile(history, records)) == [
+        (at(-60), 0, 0, 1, 0, False, False),
+        (at(0), 1, 1, 1, 1, True, False),
+        (at(60), 0, 0, 1, 0, True, True),
+        (at(120), 0, 0, 1, 0, False, True),
+        (at(180), 0, 0, 0, 1, False, False),
+    ]

@@ -11,7 +11,7 @@ class Recorder:
     """A job that notes the arrival times in each batch, and can be made to fail at one of them."""
 
     def __init__(self, arrival: str, fail_at=None):
-        self.arrival, self.fail_at, self.batches = arrival, fail_at, []
+        self.arrival, self.fail_at, self.batches, self.runs = arrival, fail_at, [], set()
 
     def __call__(self, stream, folder) -> StreamJob:
         writer = checkpointed(stream, folder, "notes").foreachBatch(self.note)
@@ -19,6 +19,7 @@ class Recorder:
 
     def note(self, batch, _batch_id) -> None:
         times = [time for (time,) in rows_of(batch.dropna().select(self.arrival))]
+        self.runs.add(batch.sparkSession.sparkContext.getLocalProperty("spark.jobGroup.id"))
         if self.fail_at in times:
             raise RuntimeError("stopped on purpose")
         if times:
@@ -32,7 +33,7 @@ def test_one_minute_batches_come_in_order_and_resume_after_a_failure(spark, tmp_
     job = Recorder("arrived_at", fail_at=at(1))
 
     def run():
-        replay(spark, data_dir, topic_log(), job, str(tmp_path / "job"), batch_minutes=1)
+        replay(spark, data_dir, topic_log(), job, str(tmp_path / "job"))
 
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         run()
@@ -42,17 +43,18 @@ def test_one_minute_batches_come_in_order_and_resume_after_a_failure(spark, tmp_
     assert job.batches == [[at(0.1), at(0.9)], [at(1)], [at(7)]]
 
 
-def test_batches_are_cut_by_size_however_far_apart_the_arrivals_lie(spark, tmp_path):
+def test_spans_are_cut_by_arrival_and_the_job_starts_only_once(spark, tmp_path):
     minutes = [-1_000_000, *range(89)]
     data_dir = write_tables(tmp_path, tick_history=[tick("A", minute) for minute in minutes[::-1]])
     job = Recorder("received_at")
-    replay(spark, data_dir, history_log("symbol"), job, str(tmp_path / "job"), batches=3)
+    replay(spark, data_dir, history_log("symbol"), job, str(tmp_path / "job"), batch_minutes=30)
     assert sum(job.batches, []) == list(map(at, minutes))
-    assert list(map(len, job.batches)) == pytest.approx([30, 30, 30], abs=3)
+    assert list(map(len, job.batches)) == [1, 30, 30, 29]
+    assert len(job.runs) == 1 and None not in job.runs
     assert list(tmp_path.glob("job/**/*.parquet")) == []
 
 
-def test_a_topic_without_records_gives_no_batches(spark, small_tables):
+def test_a_topic_without_records_gives_no_batches(spark, small_tables, tmp_path):
     job = Recorder("arrived_at")
-    replay(spark, small_tables, topic_log("no.such.topic"), job, batches=3)
+    replay(spark, small_tables, topic_log("no.such.topic"), job, str(tmp_path))
     assert job.batches == []

@@ -3,16 +3,24 @@
 import time
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.build import Feed, at, crash_before_commit, record, sent, write_tables
+from tests.build import Feed, at, crash_before_commit, payload, record, sent, write_tables
 from tests.compare import rows_of
+from tickwin.operators.windows import TUMBLING, Windows
 from tickwin.sources.broker import with_heartbeat
-from tickwin.streaming import publish
 from tickwin.streaming.intake import decode_job
-from tickwin.streaming.reports import broker_wall_clock_report, preview_job, report_job
+from tickwin.streaming.reports import (
+    broker_wall_clock_report,
+    live_market_report,
+    live_tick_preview,
+    preview_job,
+    report_job,
+)
 
 # Made up for the tests: a value that is no payload.
 NOISE = b"\xff not a tick"
@@ -22,6 +30,10 @@ def figures(report) -> list[tuple]:
     return rows_of(report.drop("message"))
 
 
+def job_folder(report) -> Path:
+    return Path(urlparse(report.inputFiles()[0]).path).parents[2]
+
+
 def test_every_line_is_published_once_when_its_window_closes(spark, tmp_path):
     shown = []
     feed = Feed(spark, tmp_path, "topic_records", partial(report_job, show=shown.append))
@@ -48,7 +60,8 @@ def test_every_line_is_published_once_when_its_window_closes(spark, tmp_path):
 
 def test_a_running_job_closes_windows_although_the_topic_falls_silent(spark, tmp_path):
     def live_job(records, folder):
-        return report_job(with_heartbeat(records), folder, ["top_volume"], with_preview=False)
+        schedule = {"top_volume": TUMBLING}
+        return report_job(with_heartbeat(records), folder, schedule, with_preview=False)
 
     feed = Feed(spark, tmp_path, "topic_records", live_job)
     feed.put(sent("A", 1, volume=4.0))
@@ -63,7 +76,7 @@ def test_a_running_job_closes_windows_although_the_topic_falls_silent(spark, tmp
 def test_by_the_wall_clock_a_whole_backlog_counts_now(spark, tmp_path):
     backlog = [
         sent("A", 0, 10.0, open=12.0, volume=-2.0),
-        sent("A", 5000, 20.0, volume=3.0),
+        sent("A", 5000, 20.0, arrived=50, volume=3.0),
         sent(None, None, 40.0, arrived=70, open=39.0, volume=-9.0),
         record(NOISE, 80),
     ]
@@ -106,10 +119,73 @@ def test_a_strict_job_stops_at_a_bad_record_and_stores_none_of_its_batch(spark,
     assert rows_of(feed.job().result(spark).select("symbol")) == [("A",)]
 
 
-def test_a_console_gets_the_last_lines_of_a_long_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(publish, "CONSOLE_LINES", 2)
+def test_the_wall_clock_report_fetches_a_long_log_in_several_batches(spark, tmp_path):
+    log = [sent("A", minute, 10.0) for minute in (0, 500, 1000)]
+    report = broker_wall_clock_report(spark, write_tables(tmp_path, topic_records=log))
+    assert sum(row.metric for row in report.where("analysis = 'moving_average'").collect()) == 6.0
+    fetched = spark.read.parquet(str(job_folder(report) / "intake")).where("route = 'ticks'")
+    assert fetched.select("arrived_at").distinct().count() == 3
+
+
+def test_the_ready_made_report_stores_a_window_before_the_log_is_read(spark, tmp_path):
+    log = [sent("A", minute) for minute in (0, 30, 130, 250, 370, 490)]
+    folder = job_folder(live_market_report(spark, write_tables(tmp_path, topic_records=log)))
+    stored, taken_in = (
+        [file.stat().st_mtime_ns for file in folder.glob(f"{part}/*.parquet")]
+        for part in ("report/*", "intake/route=ticks")
+    )
+    assert min(stored) < max(taken_in)
+
+
+def test_every_line_of_a_long_batch_is_shown_even_after_a_crash(spark, tmp_path):
+    shown, crash_at = [], [3]
+
+    def show(line: str) -> None:
+        if len(shown) in crash_at:
+            raise RuntimeError(f"stopped at line {crash_at.pop()}")
+        shown.append(line)
+
+    job = partial(report_job, schedule={"moving_average": TUMBLING}, with_preview=False, show=show)
+    feed = Feed(spark, tmp_path, "topic_records", job)
+    with pytest.raises(StreamingQueryException, match="stopped at line 3"):
+        feed.send(*[sent(f"S{number:04}", 0) for number in range(6_000)], sent("LATER", 10))
+    feed.send()
+    assert shown[3:] == [f"Moving Average Closing price of S{n:04} is 0.1" for n in range(6_000)]
+
+
+def test_a_minute_that_two_batches_share_is_previewed_ten_times_in_all(spark, tmp_path):
     shown = []
     feed = Feed(spark, tmp_path, "topic_records", partial(preview_job, show=shown.append))
-    stored = rows_of(feed.send(*[sent(symbol, 0) for symbol in "ABC"]))
-    assert len(stored) == 3
-    assert "earlier lines" in shown[0] and shown[1:] == [row[-1] for row in stored[1:]]
+    feed.send(*[sent(symbol, 0.1) for symbol in "ABCDEFG"])
+    assert len(shown) == 7
+    feed.send(*[sent(symbol, 0.8) for symbol in "HIJKLMN"], sent("Z", 1))
+    crash_before_commit(feed.folder)
+    stored = rows_of(feed.send(sent("O", 0.9)))
+    assert [row[:2] for row in stored] == [*((at(0), place) for place in range(1, 11)), (at(1), 1)]
+    assert [line.split("'")[1] for line in shown] == list("ABCDEFGHIJZ")
+
+
+def test_the_ready_made_preview_prints_its_lines(spark, tmp_path, capsys):
+    log = [record(payload("B", 0), 0, partition=1), sent("A", 0.5), sent("C", 300)]
+    stored = rows_of(live_tick_preview(spark, write_tables(tmp_path, topic_records=log)))
+    assert [row[-1].split("'")[1] for row in stored] == list("ABC")
+    assert capsys.readouterr().out.splitlines() == [row[-1] for row in stored]
+
+
+def test_each_analysis_has_its_own_window_slide_and_origin(spark, tmp_path):
+    schedule = {
+        "moving_average": Windows(4, 2, origin_minute=1),
+        "top_profit": Windows(4, 4),
+        "top_volume": Windows(6, 6, origin_minute=2),
+    }
+    job = partial(report_job, schedule=schedule, with_preview=False)
+    ticks = sent("A", 1, 8.0, open=5.0, volume=2.0), sent("B", 3, 4.0, volume=7.0), sent("Z", 20)
+    assert figures(Feed(spark, tmp_path, "topic_records", job).send(*ticks)) == [
+        ("moving_average", at(-1), "A", 2.0),
+        ("moving_average", at(1), "A", 2.0),
+        ("moving_average", at(1), "B", 1.0),
+        ("moving_average", at(3), "B", 1.0),
+        ("top_profit", at(0), "A", 3.0),
+        ("top_volume", at(-4), "A", 2.0),
+        ("top_volume", at(2), "B", 7.0),
+    ]

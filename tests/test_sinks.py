@@ -75,3 +75,10 @@ def test_a_writer_clears_only_its_own_superseded_versions(spark, tmp_path, monke
 def test_a_table_can_be_replaced_by_no_rows(spark, tmp_path):
     versioned.replace_table(amounts(spark, (1, 10)), str(tmp_path))
     assert rows_of(versioned.replace_table(amounts(spark), str(tmp_path))) == []
+
+
+def test_after_many_restarts_all_but_a_few_versions_are_named_superseded(spark, tmp_path):
+    by_day(tmp_path).write(amounts(spark, (2, 0)))
+    for amount in range(1, 15):
+        by_day(tmp_path).write(amounts(spark, (1, amount)))
+    assert by_day(tmp_path).superseded(spark) == [f"{tmp_path}/v{number}" for number in (1, 2, 3)]

@@ -28,9 +28,17 @@ def test_salting_changes_no_result(spark, never_broadcast, how):
     assert_same(skew.join_lookup(rows, entries, ["key"], how), rows.join(entries, "key", how))
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, never_broadcast):
+@pytest.mark.parametrize(("hot_key", "how"), [("0", "left_semi"), ("NULL", "left")])
+def test_a_hot_key_is_spread_over_the_tasks(spark, never_broadcast, hot_key, how):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     session = derived_session(spark, settings)
-    joined = skew.join_lookup(skewed_rows(session), lookup(session), ["key"], "left_semi")
+    rows = skewed_rows(session).withColumn("key", F.expr(f"IF(key = 0, {hot_key}, key)"))
+    joined = skew.join_lookup(rows, lookup(session), ["key"], how)
     rows_per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(rows_per_task) < sum(rows_per_task) / 4
+
+
+def test_a_few_very_wide_rows_are_not_broadcast(spark):
+    assert skew.fits_broadcast(spark.range(100).selectExpr("id", "repeat('x', 1000) AS text"))
+    for wide in ("repeat('x', 400000)", "array_repeat(id, 50000)", "map(1, repeat('x', 400000))"):
+        assert not skew.fits_broadcast(spark.range(100).selectExpr("id", f"{wide} AS wide"))

@@ -2,9 +2,10 @@
 
 from functools import partial
 
-from tests.build import Feed, at, crash_before_commit, sent, tick, ticks_frame
+from tests.build import Feed, at, crash_before_commit, sent, tick, ticks_frame, write_tables
 from tests.compare import rows_of
 from tickwin.operators.windows import TUMBLING
+from tickwin.sources.tables import read_tick_history
 from tickwin.streaming.upserts import handover_job, latest_quotes_job, window_upsert_job
 
 
@@ -41,3 +42,17 @@ def test_history_is_added_once_and_its_ticks_are_skipped_live(spark, tmp_path):
         (at(0), "A", 1, 2, 5.0),
         (at(10), "A", 0, 1, 3.0),
     ]
+
+
+def test_a_batch_past_the_overlap_opens_no_file_of_the_history(spark, tmp_path):
+    history = read_tick_history(spark, write_tables(tmp_path, tick_history=[tick("A", 1, 10.0)]))
+    job = partial(handover_job, history=history, windows=TUMBLING)
+    feed = Feed(spark, tmp_path, "topic_records", job)
+    feed.send(sent("A", 1, 999.0))
+    # Made-up damage, which would fail any task that read these files.
+    for file in [tmp_path / "tick_history.parquet", *feed.folder.glob("recorded_bars/**/*.parquet")]:
+        file.write_bytes(b"unreadable")
+    assert rows_of(feed.send(sent("A", 60, 30.0))) == [
+        (at(0), "A", 1, 0, 1.0),
+        (at(60), "A", 0, 1, 3.0),
+    ]

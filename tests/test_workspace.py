@@ -4,7 +4,13 @@ from types import SimpleNamespace
 import pytest
 
 from tickwin.session import derived_session
-from tickwin.workspace import SHARED_FOLDER_SETTING, materialize, shared_root, temporary_folder
+from tickwin.workspace import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    releasing_copies,
+    shared_root,
+    temporary_folder,
+)
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
@@ -35,3 +41,16 @@ def test_a_derived_session_inherits_settings_and_keeps_its_own(spark):
     assert child.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
     assert child.conf.get("spark.sql.shuffle.partitions") == "2"
     assert parent.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_job_releases_its_copies_and_keeps_its_result(spark):
+    copies = []
+
+    @releasing_copies
+    def total(numbers):
+        stored = materialize(numbers, "numbers")
+        copies.extend(file.removeprefix("file://") for file in stored.inputFiles())
+        return stored.selectExpr("sum(id) AS total")
+
+    assert total(spark.range(5)).first().total == 10
+    assert copies and not any(Path(file).exists() for file in copies)

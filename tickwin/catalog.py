@@ -22,7 +22,7 @@ from tickwin.plans import (
     swings,
     topic,
 )
-from tickwin.streaming import alerts, heavy_symbols, intake, reports, tick_time, upserts
+from tickwin.streaming import alerts, heavy_symbols, intake, reports, takeover, tick_time, upserts
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -35,6 +35,7 @@ QUERIES: dict[str, Query] = {
         reports.live_top_volume,
         reports.live_tick_preview,
         reports.broker_wall_clock_report,
+        takeover.consumer_group_takeover,
         intake.decode_topic_ticks,
         intake.quarantine_bad_records,
         tick_time.stream_moving_average,

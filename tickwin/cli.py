@@ -9,24 +9,23 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwin.catalog import QUERIES
-from tickwin.operators.analyses import ANALYSES
-from tickwin.operators.windows import SLIDING, Windows
+from tickwin.operators.analyses import REPORT_SCHEDULE
+from tickwin.operators.windows import Windows
 from tickwin.plans import backfill
 from tickwin.session import build_session
-from tickwin.sources.broker import read_broker, with_heartbeat
-from tickwin.sources.lines import read_lines
+from tickwin.sinks.versioned import VersionedTable
+from tickwin.sources.broker import Consumer, read_broker, with_heartbeat
 from tickwin.sources.tables import LIVE_TOPIC, read_tick_history, stream_tick_history
-from tickwin.streaming import alerts, heavy_symbols, intake, reports, tick_time, upserts
+from tickwin.streaming import alerts, heavy_symbols, intake, reports, takeover, tick_time, upserts
 from tickwin.streaming.job import BATCH_INTERVAL, StreamJob
 from tickwin.streaming.loader import load_folder
+from tickwin.streaming.publish import print_line
 from tickwin.streaming.replay import history_log, replay, topic_log
 from tickwin.workspace import shared_root
 
-_print_line = partial(print, flush=True)
-
 TOPIC_JOBS = {
     "decode": intake.decode_job,
-    "preview": partial(reports.preview_job, show=_print_line),
+    "preview": reports.preview_job,
     "moving-average": tick_time.moving_average_job,
     "top-profit": tick_time.top_profit_job,
     "top-volume": tick_time.top_volume_job,
@@ -39,7 +38,7 @@ HISTORY_JOBS = {
     "price-deviation": alerts.deviation_job,
     "heavy-symbols": heavy_symbols.heavy_symbols_job,
 }
-REPLAY_JOBS = {"report": partial(reports.report_job, show=_print_line)} | TOPIC_JOBS | HISTORY_JOBS
+REPLAY_JOBS = {"report": partial(reports.report_job, show=print_line)} | TOPIC_JOBS | HISTORY_JOBS
 
 # How far the brokers' clocks may trail the job's own when windows go by broker time.
 _BROKER_CLOCK_GRACE_SECONDS = 30
@@ -50,13 +49,29 @@ _ARGUMENT_HELP = {
     "group": "consumer group",
     "data_dir": "folder of the stored tables",
     "input": "folder of JSON-lines files",
+    "table": "folder of a table that is replaced or upserted",
     "output": "folder for the job's tables and checkpoints",
 }
 _BROKER = ("servers", "topic", "group")
 
 
+def _consumer(args: argparse.Namespace) -> Consumer:
+    return Consumer(args.group, args.topic)
+
+
 def _subscribe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    records = read_broker(spark, args.servers, args.topic, args.group, args.starting_offsets)
+    offsets = args.starting_offsets
+    if args.from_commits:
+        offsets = takeover.committed_offsets(spark, args.from_commits, _consumer(args))
+    records = read_broker(
+        spark,
+        args.servers,
+        args.topic,
+        args.group,
+        starting_offsets=offsets,
+        min_partitions=args.min_partitions or spark.sparkContext.defaultParallelism,
+        max_batch_records=args.max_batch_records,
+    )
     return with_heartbeat(records)
 
 
@@ -77,13 +92,16 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         "fetch": reports.wall_clock_report_job,
         "broker": partial(reports.report_job, grace_seconds=_BROKER_CLOCK_GRACE_SECONDS),
     }[args.clock]
+    schedule = dict(args.analyses)
+    if args.slides_from_start:
+        schedule = takeover.counted_from(schedule, takeover.first_start_minute(spark, folder))
     job = build(
         _subscribe(spark, args),
         folder,
-        analyses=args.analyses,
-        windows=Windows(args.window_minutes, args.slide_minutes),
+        schedule=schedule,
+        consumer=_consumer(args),
         strict=args.strict,
-        show=None if args.quiet else _print_line,
+        show=None if args.quiet else print_line,
     )
     _run(job, args)
 
@@ -129,7 +147,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Correct the stored bars and their published windows from a folder of JSON-lines files."""
     history = read_tick_history(spark, args.data_dir)
-    backfill.apply_replay(history, read_lines(spark, args.input), args.output).show(truncate=False)
+    backfill.merge_folder(history, args.input, args.output).show(truncate=False)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,6 +155,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill.export_records(read_tick_history(spark, args.data_dir), args.output)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Name the folders of a versioned table that are no longer needed and may be deleted."""
+    for folder in VersionedTable(args.table).superseded(spark):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on the stored tables; show its first rows or write them all."""
     result = QUERIES[args.job](spark, args.data_dir)
@@ -152,12 +176,19 @@ def _filled(text: str) -> str:
     return text
 
 
-def _minutes(text: str) -> int:
+def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) == 0:
         raise argparse.ArgumentTypeError("must be a whole number above zero")
     return int(text)
 
 
+def _analysis(text: str) -> tuple[str, Windows]:
+    name, *minutes = text.split(":")
+    if name not in REPORT_SCHEDULE or len(minutes) not in (0, 2):
+        raise argparse.ArgumentTypeError(f"must be one of {', '.join(REPORT_SCHEDULE)}")
+    return name, Windows(*map(_positive, minutes)) if minutes else REPORT_SCHEDULE[name]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickwin", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -176,29 +207,42 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, *_BROKER)
     report.add_argument("--output", help="default: a folder under spark.checkpoint.dir")
     report.add_argument("--clock", choices=("fetch", "broker"), default="fetch")
-    report.add_argument("--analyses", nargs="+", choices=ANALYSES, default=ANALYSES)
-    report.add_argument("--window-minutes", type=_minutes, default=SLIDING.size_minutes)
-    report.add_argument("--slide-minutes", type=_minutes, default=SLIDING.slide_minutes)
+    report.add_argument(
+        "--analyses",
+        nargs="+",
+        type=_analysis,
+        default=REPORT_SCHEDULE.items(),
+        metavar="NAME[:WINDOW:SLIDE]",
+        help=f"any of {', '.join(REPORT_SCHEDULE)}, each with its own minutes",
+    )
+    report.add_argument(
+        "--slides-from-start", action="store_true", help="count slides from the job's first minute"
+    )
     report.add_argument("--strict", action="store_true", help="fail at the first bad record")
     report.add_argument("--quiet", action="store_true", help="store the lines without printing")
     stream = command("stream", _stream, *_BROKER, "output", jobs=TOPIC_JOBS)
     handover = command("handover", _handover, *_BROKER, "data_dir", "output")
     watch = command("watch", _watch, "data_dir", "output", jobs=HISTORY_JOBS)
     for sub in (report, stream, handover):
-        sub.add_argument("--starting-offsets", default="latest", help="latest, earliest or JSON")
+        start = sub.add_mutually_exclusive_group()
+        start.add_argument("--starting-offsets", default="latest", help="latest, earliest or JSON")
+        start.add_argument("--from-commits", metavar="DATA", help="go on where the group stopped")
+        sub.add_argument("--min-partitions", type=_positive, help="default: one for each core")
+        sub.add_argument("--max-batch-records", type=_positive, help="default: all that waits")
     for sub in (report, stream, handover, watch):
         sub.add_argument("--interval", default=BATCH_INTERVAL, help="time between batches")
         sub.add_argument("--once", action="store_true", help="catch up, then exit")
 
     stored = command("replay", _replay, "data_dir", "output", jobs=REPLAY_JOBS)
     stored.add_argument("--topic", default=LIVE_TOPIC, help="topic to take from the stored log")
-    stored.add_argument("--batch-minutes", type=_minutes, help="default: as much as fits")
+    stored.add_argument("--batch-minutes", type=_positive, default=1, help="arrivals per batch")
 
     command("load", _load, "input", "output")
     command("backfill", _backfill, "input", "output")
     command("compact", _compact, "data_dir", "output")
     command("merge", _merge, "data_dir", "input", "output")
     command("export", _export, "data_dir", "output")
+    command("superseded", _superseded, "table")
     query = command("query", _query, "data_dir", jobs=QUERIES)
     query.add_argument("--output", help="new Parquet folder")
     commands.add_parser("list", help="Name the ready-made queries.")

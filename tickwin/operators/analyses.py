@@ -1,58 +1,77 @@
 """The three market analyses, as steps on the totals of finished windows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwin.functions import messages
 from tickwin.functions.metrics import average_close, lone_signed_volume, profit, rounded
 from tickwin.functions.times import floor_time
-from tickwin.operators.windows import SLIDING, Windows, window_leaders
+from tickwin.operators.windows import SLIDING, TUMBLING, Windows, window_leaders, window_totals
 
 LINES = {
     "moving_average": messages.MOVING_AVERAGE_LINE,
     "top_profit": messages.TOP_PROFIT_LINE,
     "top_volume": messages.TOP_VOLUME_LINE,
 }
-ANALYSES = tuple(LINES)
+
+# The analyses of a report, each with its own windows.
+Schedule = Mapping[str, Windows]
+REPORT_SCHEDULE = {"moving_average": SLIDING, "top_profit": SLIDING, "top_volume": TUMBLING}
 
 PREVIEW_TICKS = 10
 
 
-def analyse(
-    totals: DataFrame, windows: Windows = SLIDING, lone_signed: bool = False
-) -> dict[str, DataFrame]:
+def analyse(totals: DataFrame, windows: Windows = SLIDING) -> dict[str, DataFrame]:
     """Each analysis by name, as rows of ``window_start``, ``symbol`` and ``metric``.
 
     - ``moving_average``: every symbol's summed close over the window's length in minutes.
     - ``top_profit``: the symbol with the greatest summed close minus summed open.
     - ``top_volume``: the symbol with the greatest summed absolute volume, in back-to-back windows.
-      With ``lone_signed``, a symbol's only tick in a window keeps its sign.
 
     The back-to-back windows are among the sliding ones, so one set of totals serves all three.
     """
-    average = rounded(average_close(windows.size_minutes)).alias("metric")
-    volume = rounded(lone_signed_volume() if lone_signed else "abs_volume")
-    return {
-        "moving_average": totals.select("window_start", "symbol", average),
-        "top_profit": window_leaders(totals, profit(), "metric"),
-        "top_volume": window_leaders(totals.where(windows.is_back_to_back()), volume, "metric"),
-    }
-
-
-def report_lines(
-    totals: DataFrame, windows: Windows = SLIDING, analyses: Sequence[str] = ANALYSES
-) -> DataFrame:
-    """The published report: the rows of the chosen analyses, each with its line as ``message``."""
-    results = analyse(totals, windows, lone_signed=True)
-    return as_one_report(
-        {
-            name: results[name].withColumn("message", messages.report_line(LINES[name], "metric"))
-            for name in analyses
-        }
-    )
+    inputs = dict.fromkeys(LINES, totals) | {"top_volume": totals.where(windows.is_back_to_back())}
+    return {name: _analysis(name, own, windows, F.col("abs_volume")) for name, own in inputs.items()}
+
+
+def report_totals(ticks: DataFrame, schedule: Schedule = REPORT_SCHEDULE) -> DataFrame:
+    """The totals by arrival that a report needs, with their windows' length as ``window_minutes``.
+
+    Analyses whose windows are equally long share one aggregation, at a slide that suits them all.
+    """
+    totals = []
+    for size in sorted({windows.size_minutes for windows in schedule.values()}):
+        alike = [windows for windows in schedule.values() if windows.size_minutes == size]
+        origin = alike[0].origin_minute
+        steps = [math.gcd(own.slide_minutes, own.origin_minute - origin) for own in alike]
+        shared = window_totals(ticks, Windows(size, math.gcd(*steps), origin), time="arrived_at")
+        totals.append(shared.withColumn("window_minutes", F.lit(size)))
+    return reduce(DataFrame.unionByName, totals)
+
+
+def report_lines(totals: DataFrame, schedule: Schedule = REPORT_SCHEDULE) -> DataFrame:
+    """The published report from its totals: each analysis's rows, with their lines as ``message``.
+
+    Here a symbol's only tick in a window keeps the sign of its volume.
+    """
+    results = {}
+    for name, windows in schedule.items():
+        is_due = windows.start_every(windows.slide_minutes)
+        own = totals.where((F.col("window_minutes") == windows.size_minutes) & is_due)
+        rows = _analysis(name, own, windows, lone_signed_volume())
+        results[name] = rows.withColumn("message", messages.report_line(LINES[name], "metric"))
+    return as_one_report(results)
+
+
+def _analysis(name: str, totals: DataFrame, windows: Windows, volume: Column) -> DataFrame:
+    if name == "moving_average":
+        average = rounded(average_close(windows.size_minutes))
+        return totals.select("window_start", "symbol", average.alias("metric"))
+    return window_leaders(totals, profit() if name == "top_profit" else rounded(volume), "metric")
 
 
 def as_one_report(results: dict[str, DataFrame]) -> DataFrame:

@@ -7,15 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import leader
-from tickwin.functions.times import floor_time
+from tickwin.functions.times import period_number
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows ``[start, start + size)``, one starting every slide from the epoch."""
+    """Windows ``[start, start + size)``, one starting every slide from the origin.
+
+    ``origin_minute`` counts from the epoch; a job's first minute makes its slides count from there.
+    """
 
     size_minutes: int
     slide_minutes: int
+    origin_minute: int = 0
 
     def __post_init__(self):
         if not 0 < self.slide_minutes <= self.size_minutes:
@@ -25,11 +29,16 @@ class Windows:
 
     def of(self, time: str) -> Column:
         """Grouping column that puts a row into every window that holds its time."""
-        return F.window(time, f"{self.size_minutes} minutes", f"{self.slide_minutes} minutes")
+        minutes = self.size_minutes, self.slide_minutes, self.origin_minute % self.slide_minutes
+        return F.window(time, *(f"{each} minutes" for each in minutes))
+
+    def start_every(self, minutes: int) -> Column:
+        """True for the windows that start a multiple of ``minutes`` after the origin."""
+        return (period_number("window_start") - self.origin_minute) % minutes == 0
 
     def is_back_to_back(self) -> Column:
         """True for those of the windows that tile time without overlap."""
-        return floor_time("window_start", self.size_minutes) == F.col("window_start")
+        return self.start_every(self.size_minutes)
 
 
 # Prices are reported every five minutes and volumes every ten, both over the last ten.

@@ -29,7 +29,13 @@ from tickwin.operators.windows import SLIDING, Windows, aggregate_windows, windo
 from tickwin.sinks.versioned import VersionedTable, replace_table
 from tickwin.sources.lines import read_lines
 from tickwin.sources.tables import read_replay_lines, read_tick_history
-from tickwin.workspace import SharedPath, materialize, new_folder, temporary_folder
+from tickwin.workspace import (
+    SharedPath,
+    materialize,
+    new_folder,
+    releasing_copies,
+    temporary_folder,
+)
 
 # A file that is issued again sorts after its first issue, so its lines win.
 REPLAY_ORDER = ("file_name", "line_no")
@@ -73,6 +79,7 @@ def backfill(lines: DataFrame, folder: str, windows: Windows = SLIDING) -> DataF
         )
 
 
+@releasing_copies
 def backfill_folder(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """``backfill`` from a folder of JSON-lines files."""
     return backfill(read_lines(spark, input_folder), output_folder)
@@ -129,8 +136,9 @@ def publish_windows(bars: DataFrame, folder: str, windows: Windows = SLIDING) ->
     return table
 
 
+@releasing_copies
 def restate_windows(
-    table: VersionedTable, bars: DataFrame, replayed: DataFrame, windows: Windows = SLIDING
+    bars: DataFrame, replayed: DataFrame, table: VersionedTable, windows: Windows = SLIDING
 ) -> DataFrame:
     """Correct the figures published from ``bars`` for a replay, and list the changes.
 
@@ -176,11 +184,17 @@ def apply_replay(history: DataFrame, lines: DataFrame, folder: str) -> DataFrame
     published = publish_windows(bars.read(spark), folder)
     with temporary_folder(spark, "replay") as scratch:
         replayed = materialize(replayed_bars(lines), "bars", scratch)
-        changes = restate_windows(published, bars.read(spark), replayed)
+        changes = restate_windows(bars.read(spark), replayed, published)
         merge_bars(bars, replayed)
     return changes
 
 
+@releasing_copies
+def merge_folder(history: DataFrame, input_folder: str, folder: str) -> DataFrame:
+    """``apply_replay`` for the JSON-lines files of a folder."""
+    return apply_replay(history, read_lines(history.sparkSession, input_folder), folder)
+
+
 def export_records(ticks: DataFrame, folder: str) -> DataFrame:
     """Encode each stored tick once as a keyed record, whatever it holds.
 
@@ -227,7 +241,7 @@ def restate_windows_after_replay(spark: SparkSession, data_dir: str) -> DataFram
         bars = current_bars(finite_ticks(read_tick_history(spark, data_dir)))
         bars = materialize(bars.select(*BAR_KEY, "open", "close"), "bars", scratch)
         table = publish_windows(bars, new_folder(spark, "restate"))
-        return restate_windows(table, bars, replayed_bars(read_replay_lines(spark, data_dir)))
+        return restate_windows(bars, replayed_bars(read_replay_lines(spark, data_dir)), table)
 
 
 def export_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,49 +3,54 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwin.functions.times import DAY, HOUR, floor_time, minute_start, period_number
+from tickwin.functions.times import DAY, HOUR, floor_time, minute_start, period_number, shift_time
 from tickwin.operators.decode import accepted, decode_payloads
 from tickwin.operators.series import neighbours, with_running_max
-from tickwin.operators.skew import join_lookup
 from tickwin.operators.ticks import ARRIVAL_ORDER, BAR_KEY, RECEIPT_ORDER, finite_ticks
+from tickwin.operators.windows import time_span
 from tickwin.plans.backfill import replayed_bars
 from tickwin.sources.tables import (
     LIVE_TOPIC,
     read_replay_lines,
     read_tick_history,
-    read_topic_payloads,
+    read_topic_records,
 )
-from tickwin.workspace import materialize
+from tickwin.workspace import materialize, releasing_copies
 
 
-def find_outages(
-    history: DataFrame, replayed: DataFrame, min_minutes: int = 5, min_share: float = 0.25
-) -> DataFrame:
-    """Runs of at least ``min_minutes`` in which the recorder received nothing or next to nothing.
+@releasing_copies
+def find_outages(history: DataFrame, replayed: DataFrame, min_minutes: int = 5) -> DataFrame:
+    """Runs of at least ``min_minutes`` in which the recorder received no tick on time.
 
-    Late ticks trickle in even then, so a minute is missed if it has less than ``min_share`` of the
-    usual number. ``replay_bars`` counts the ``replayed`` bars dated inside an outage, and
-    ``covered_minutes`` the minutes that have one; the others need more files from the feed.
-    """
-    received = history.groupBy(period_number("received_at").alias("minute")).count()
-    received = materialize(received, "received")
-    (usual,) = received.agg(F.avg("count")).first()
-    active = received.where(F.col("count") >= min_share * F.lit(usual)).select("minute")
+    A tick is on time if it comes less than a minute after its own time. Late ones trickle in even
+    during an outage, and a quiet market still has some on time. An outage that lasts through the
+    last minute in which anything came has no ``outage_end``, and is measured that far.
 
+    ``replay_bars`` counts the ``replayed`` bars dated inside an outage, and ``covered_minutes`` the
+    minutes that have one; the others need more files from the feed.
+    """
     minute, start = F.col("minute"), F.col("previous.minute") + 1
+    on_time = (F.col("received_at") >= F.col("ts")) & (F.col("received_at") < shift_time("ts", 1))
+    by_minute = history.groupBy(period_number("received_at").alias("minute"))
+    received = materialize(by_minute.agg(F.bool_or(on_time).alias("is_active")), "received")
+    horizon = received.agg((F.max(minute) + 1).alias("minute"), F.lit(False).alias("is_active"))
+    marks = received.where("is_active").unionByName(horizon)
+
     day = minute - F.pmod(minute, DAY)
-    gaps = neighbours(active, (), ("minute",), day, minute - start >= min_minutes).select(
-        F.struct(start.alias("start"), minute.alias("end")).alias("gap"), start.alias("minute")
+    gap = F.struct(start.alias("start"), minute.alias("end"), F.col("is_active").alias("is_over"))
+    gaps = neighbours(marks, (), ("minute",), day, minute - start >= min_minutes).select(
+        gap.alias("gap"), start.alias("minute")
     )
     supplied = replayed.groupBy(period_number("ts").alias("minute")).count()
     timeline = materialize(gaps.unionByName(supplied, allowMissingColumns=True), "timeline")
+    outage = F.col("outage")
     return (
         with_running_max(timeline, (), "minute", day, "gap", "outage")
-        .where(minute < F.col("outage.end"))
+        .where(minute < outage.end)
         .groupBy(
-            minute_start(F.col("outage.start")).alias("outage_start"),
-            minute_start(F.col("outage.end")).alias("outage_end"),
-            (F.col("outage.end") - F.col("outage.start")).alias("minutes"),
+            minute_start(outage.start).alias("outage_start"),
+            F.when(outage.is_over, minute_start(outage.end)).alias("outage_end"),
+            (outage.end - outage.start).alias("minutes"),
         )
         .agg(
             F.count("count").alias("covered_minutes"),
@@ -55,35 +60,39 @@ def find_outages(
 
 
 def reconcile(history: DataFrame, records: DataFrame) -> DataFrame:
-    """Per hour of tick time that a topic covers, how its bars compare with the recorded ones.
+    """For every hour of tick time with a bar on either side, how a topic and the history compare.
 
     Each side's last finite revision of a bar counts. Bars match if open, close and volume are
-    equal. History of other hours is dropped before the shuffle.
+    equal. ``in_history_span`` and ``in_topic_span`` say whether the whole hour lies between that
+    side's first and last arrival; only then is a bar that it lacks a loss.
     """
+    hour = F.col("hour_start")
 
     def revisions(ticks: DataFrame, order: tuple[str, ...], name: str) -> DataFrame:
         revision = F.struct(*order, F.struct("open", "close", "volume").alias("amounts"))
-        hour = floor_time("ts", HOUR).alias("hour_start")
-        return finite_ticks(ticks).select(hour, *BAR_KEY, revision.alias(name))
+        return finite_ticks(ticks).select(*BAR_KEY, revision.alias(name))
 
     def last_amounts(name: str) -> Column:
         return F.max(name)["amounts"].alias(name)
 
-    sent = materialize(revisions(accepted(decode_payloads(records)), ARRIVAL_ORDER, "sent"), "sent")
-    hours = materialize(sent.select("hour_start").distinct(), "hours")
-    stored = revisions(history, RECEIPT_ORDER, "stored")
+    def is_spanned(rows: DataFrame, arrival: str) -> Column:
+        first, last = time_span(rows, arrival)
+        return F.coalesce((first <= hour) & (shift_time(hour, HOUR) <= last), F.lit(False))
+
     return (
-        join_lookup(stored, hours, ("hour_start",), "left_semi")
-        .unionByName(sent, allowMissingColumns=True)
-        .groupBy("hour_start", *BAR_KEY)
+        revisions(history, RECEIPT_ORDER, "stored")
+        .unionByName(revisions(accepted(decode_payloads(records)), ARRIVAL_ORDER, "sent"), True)
+        .groupBy(*BAR_KEY)
         .agg(last_amounts("stored"), last_amounts("sent"))
-        .groupBy("hour_start")
+        .groupBy(floor_time("ts", HOUR).alias("hour_start"))
         .agg(
             F.count_if(F.col("stored") == F.col("sent")).alias("matching"),
             F.count_if(F.col("stored") != F.col("sent")).alias("differing"),
             F.count_if(F.col("sent").isNull()).alias("history_only"),
             F.count_if(F.col("stored").isNull()).alias("topic_only"),
         )
+        .withColumn("in_history_span", is_spanned(history, "received_at"))
+        .withColumn("in_topic_span", is_spanned(records, "arrived_at"))
     )
 
 
@@ -95,5 +104,5 @@ def recorder_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the bars on which the recorder and the live topic agree, differ or stand alone."""
-    records = read_topic_payloads(spark, data_dir, LIVE_TOPIC)
+    records = read_topic_records(spark, data_dir, LIVE_TOPIC)
     return reconcile(read_tick_history(spark, data_dir), records)

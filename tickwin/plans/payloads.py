@@ -16,7 +16,7 @@ from tickwin.functions.payloads import (
 from tickwin.operators.decode import decode_payloads, reject_unknown_fields
 from tickwin.operators.fence import fence
 from tickwin.operators.skew import join_lookup
-from tickwin.sources.tables import LIVE_TOPIC, read_topic_payloads, read_topic_records
+from tickwin.sources.tables import LIVE_TOPIC, read_topic_records
 from tickwin.workspace import materialize
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -125,7 +125,7 @@ def _last_position(members: str, name: Column) -> Column:
 
 def strict_decode_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a job that fails on any bad record would get in each partition."""
-    return strict_stops(read_topic_payloads(spark, data_dir, LIVE_TOPIC))
+    return strict_stops(read_topic_records(spark, data_dir, LIVE_TOPIC))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

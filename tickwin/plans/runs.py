@@ -5,12 +5,12 @@ runs from the log, to explain old reports and to choose offsets when moving over
 of runs is a short list, so joining records to it multiplies them by a small constant.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwin.functions.metrics import average_close
 from tickwin.functions.times import period_number, shift_time
-from tickwin.operators.analyses import report_lines
+from tickwin.operators.analyses import REPORT_SCHEDULE, Schedule, report_lines, report_totals
 from tickwin.operators.decode import accepted, decode_payloads
 from tickwin.operators.skew import join_lookup
 from tickwin.operators.ticks import latest
@@ -20,7 +20,6 @@ from tickwin.sources.tables import (
     LIVE_TOPIC,
     read_app_runs,
     read_offset_commits,
-    read_topic_payloads,
     read_topic_records,
 )
 from tickwin.workspace import materialize
@@ -58,10 +57,15 @@ def start_positions(runs: DataFrame, commits: DataFrame, records: DataFrame) ->
     return materialize(positions.join(runs, "run_id"), "start-positions")
 
 
+def is_read() -> Column:
+    """For a record joined to a run's start position: whether the run read it."""
+    running = F.col("stopped_at").isNull() | (F.col("arrived_at") < F.col("stopped_at"))
+    return (F.col("record_offset") >= F.col("start_offset")) & running
+
+
 def records_read(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Per run and partition, the records it read, and how many were waiting when it started."""
-    running = F.col("stopped_at").isNull() | (F.col("arrived_at") < F.col("stopped_at"))
-    read = (F.col("record_offset") >= F.col("start_offset")) & running
+    read = is_read()
     return (
         join_lookup(records, positions, PARTITION)
         .groupBy(*_RUN_PARTITION, "start_from", "start_offset")
@@ -101,16 +105,17 @@ def reported_averages(
     )
 
 
-def unbroken_report(records: DataFrame, windows: Windows = SLIDING) -> DataFrame:
+def unbroken_report(records: DataFrame, schedule: Schedule = REPORT_SCHEDULE) -> DataFrame:
     """The lines that a run without any stop would have published for the records of one topic.
 
     One batch job without state: the way to check published lines or to fill in for a pause.
     """
-    totals = window_totals(accepted(decode_payloads(records)), windows, time="arrived_at")
-    return report_lines(materialize(totals, "totals"), windows)
+    totals = report_totals(accepted(decode_payloads(records)), schedule)
+    return report_lines(materialize(totals, "totals"), schedule)
 
 
-def _stored_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``start_positions`` of the runs in a data folder."""
     return start_positions(
         read_app_runs(spark, data_dir),
         read_offset_commits(spark, data_dir),
@@ -120,15 +125,15 @@ def _stored_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run of the application picked up every partition, and how much it read."""
-    return records_read(_stored_positions(spark, data_dir), read_topic_records(spark, data_dir))
+    return records_read(stored_positions(spark, data_dir), read_topic_records(spark, data_dir))
 
 
 def restarted_runs_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving averages that each run published between its start and its stop."""
-    records = read_topic_payloads(spark, data_dir)
-    return reported_averages(_stored_positions(spark, data_dir), records)
+    records = read_topic_records(spark, data_dir)
+    return reported_averages(stored_positions(spark, data_dir), records)
 
 
 def recomputed_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's report lines, recomputed from the kept log in one batch job."""
-    return unbroken_report(read_topic_payloads(spark, data_dir, LIVE_TOPIC))
+    return unbroken_report(read_topic_records(spark, data_dir, LIVE_TOPIC))

@@ -1,17 +1,18 @@
 -- uses: merged_bars
 WITH active_minutes AS (
-    SELECT date_trunc('minute', received_at) AS active
+    SELECT DISTINCT date_trunc('minute', received_at) AS active
     FROM recorded_ticks
-    GROUP BY active
-    QUALIFY count(*) >= 0.25 * avg(count(*)) OVER ()
+    WHERE received_at >= ts AND received_at < ts + INTERVAL 1 MINUTE
 ),
 outages AS (
     SELECT active + INTERVAL 1 MINUTE AS outage_start,
-           lead(active) OVER (ORDER BY active) AS outage_end
+           lead(active) OVER (ORDER BY active) AS outage_end,
+           coalesce(outage_end, (SELECT date_trunc('minute', max(received_at)) + INTERVAL 1 MINUTE
+                                 FROM recorded_ticks)) AS measured_to
     FROM active_minutes
-    QUALIFY outage_end >= outage_start + INTERVAL 5 MINUTE
+    QUALIFY measured_to >= outage_start + INTERVAL 5 MINUTE
 )
-SELECT outage_start, outage_end, date_diff('minute', outage_start, outage_end) AS minutes,
+SELECT outage_start, outage_end, date_diff('minute', outage_start, measured_to) AS minutes,
        count(DISTINCT date_trunc('minute', ts)) AS covered_minutes, count(ts) AS replay_bars
-FROM outages LEFT JOIN replayed_bars ON ts >= outage_start AND ts < outage_end
+FROM outages LEFT JOIN replayed_bars ON ts >= outage_start AND ts < measured_to
 GROUP BY ALL

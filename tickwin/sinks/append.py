@@ -34,5 +34,9 @@ class AppendTable:
         paths = [path] if SharedPath(spark, path).exists() else []
         return read_folders(spark, paths, self.schema).drop("batch_id")
 
+    def marker(self, spark: SparkSession, batch_id: int, name: str) -> SharedPath:
+        """A place, skipped by readers, at which to note that something was done with a batch."""
+        return SharedPath(spark, f"{self._folder(batch_id)}/_{name}")
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

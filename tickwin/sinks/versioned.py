@@ -41,6 +41,22 @@ class VersionedTable:
         """The table as it is, or as it was ``before`` a recent version."""
         return self._load(spark, self._current(spark, before))
 
+    def read_parts(self, rows: DataFrame) -> DataFrame:
+        """Only the parts of a split table into which ``rows`` would fall; no other is opened."""
+        current = self._current(rows.sparkSession)
+        touched = {f"part={row[0]}" for row in rows.select(self._part).distinct().collect()}
+        return self._load(rows.sparkSession, {n: current[n] for n in touched & current.keys()})
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders that no reader has needed for the last ``GRACE_WRITES`` writes.
+
+        They are what earlier runs have left behind, and whoever owns the table may delete them.
+        """
+        versions = self._versions(spark)
+        recent = [self._current(spark, version + 1) for version in versions[-GRACE_WRITES - 1 :]]
+        needed = {*versions[-1:], *(version for parts in recent for version in parts.values())}
+        return [self._folder(version) for version in versions if version not in needed]
+
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the parts into which ``rows`` fall; all of a table that is not split."""
         spark = rows.sparkSession
@@ -72,9 +88,7 @@ class VersionedTable:
             self.write(combine(self._load(spark, current), changes), version)
             return
         with cached(changes):
-            touched = {f"part={row[0]}" for row in changes.select(self._part).distinct().collect()}
-            stored = self._load(spark, {name: current[name] for name in touched & current.keys()})
-            self.write(combine(stored, changes), version)
+            self.write(combine(self.read_parts(changes), changes), version)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version}"

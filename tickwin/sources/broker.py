@@ -5,6 +5,8 @@ Records have the columns of the stored log. A row without a ``record_offset`` is
 sees, so without pulses the last windows before a silence would stay unpublished until it ends.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,29 +14,58 @@ from pyspark.sql import functions as F
 RECORD_COLUMNS = ("partition_id", "record_offset", "arrived_at", "record_value")
 
 
+@dataclass(frozen=True)
+class Consumer:
+    """A consumer group on a topic."""
+
+    group: str
+    topic: str
+
+    def commits(self, records: DataFrame) -> DataFrame:
+        """The positions that reading these records reaches, as rows of ``offset_commits``."""
+        names = F.lit(self.group).alias("group_name"), F.lit(self.topic).alias("topic")
+        return (
+            records.where(~is_pulse())
+            .groupBy(*names, "partition_id")
+            .agg(
+                (F.max("record_offset") + 1).alias("next_offset"),
+                F.max("arrived_at").alias("committed_at"),
+            )
+        )
+
+
 def broker_options(
-    servers: str, topic: str, group: str, starting_offsets: str = "latest"
+    servers: str,
+    topic: str,
+    group: str,
+    starting_offsets: str = "latest",
+    min_partitions: int | None = None,
+    max_batch_records: int | None = None,
 ) -> dict[str, str]:
-    """Options of the Kafka source. ``starting_offsets`` applies until there is a checkpoint."""
+    """Options of the Kafka source. ``starting_offsets`` applies until there is a checkpoint.
+
+    A batch is read by at least ``min_partitions`` tasks, which splits a hot partition, and takes at
+    most ``max_batch_records``, which spreads a backlog over several batches.
+    """
     required = {"servers": servers, "topic": topic, "group": group}
     missing = [name for name, value in required.items() if not (value and value.strip())]
     if missing:
         raise ValueError(f"cannot consume without: {', '.join(missing)}")
     if "," in topic:
         raise ValueError("a job consumes one topic")
+    limits = {"minPartitions": min_partitions, "maxOffsetsPerTrigger": max_batch_records}
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "kafka.group.id": group,
         "startingOffsets": starting_offsets,
+        **{name: str(limit) for name, limit in limits.items() if limit},
     }
 
 
-def read_broker(
-    spark: SparkSession, servers: str, topic: str, group: str, starting_offsets: str = "latest"
-) -> DataFrame:
-    """Subscribe to a topic. ``arrived_at`` is the record's timestamp at the broker."""
-    options = broker_options(servers, topic, group, starting_offsets)
+def read_broker(spark: SparkSession, servers: str, topic: str, group: str, **settings) -> DataFrame:
+    """Subscribe to a topic by ``broker_options``. ``arrived_at`` is the broker's timestamp."""
+    options = broker_options(servers, topic, group, **settings)
     return as_records(spark.readStream.format("kafka").options(**options).load())
 
 

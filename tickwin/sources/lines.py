@@ -1,24 +1,40 @@
 """Folders of JSON-lines files, as the feed supplies them for backfills."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwin.operators.skew import join_lookup
-from tickwin.workspace import materialize
+from tickwin.sources.tables import file_stream
+from tickwin.workspace import SharedPath, materialize
+
+# What Spark and Hadoop themselves leave in a folder: markers, checksums and unfinished writes.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|\..*\.crc")
+
 
+def _unescaped(name: Column | str) -> Column:
+    """Spark reports names as parts of a URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-def _file_name() -> Column:
-    """Spark reports the name as part of a URI, in which a plus sign stands for itself."""
-    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
+
+def _refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Spark would pass over these without a word."""
+    names = (path.rpartition("/")[2] for path in SharedPath(spark, f"{folder}/[._]*").matches())
+    if hidden := sorted(name for name in names if not _BOOKKEEPING.fullmatch(name)):
+        raise ValueError(f"rename the files that start with '_' or '.': {', '.join(hidden)}")
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 256 << 30) -> DataFrame:
-    """``file_name`` and ``line_text`` of the files that appear in a folder, each file once."""
-    files = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    # By default Spark passes over files a week older than the newest, as a backfill may well be.
-    files = files.option("maxFileAge", "36500d")
-    return files.text(folder).select(_file_name(), F.col("value").alias("line_text"))
+    """``file_name`` and ``line_text`` of the files that appear in a folder, each file once.
+
+    A file may also come in parts, in a folder ``file_name=NAME``; there any name is allowed.
+    """
+    _refuse_hidden_files(spark, folder)
+    files = file_stream(spark).options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    whole = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
+    name = F.when(whole != "", _unescaped(whole)).otherwise(F.col("_metadata.file_name"))
+    return files.text(folder).select(_unescaped(name), "value").toDF("file_name", "line_text")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +43,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in parallel splits. A line's number is its place in its split plus the
     lengths of the file's earlier splits, so only those lengths are sorted, never the lines.
     """
+    _refuse_hidden_files(spark, folder)
     split = ["file_name", "split_start"]
     lines = spark.read.text(folder).select(
-        _file_name(),
+        _unescaped("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),

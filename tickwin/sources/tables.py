@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickwin.workspace import SharedPath
 
@@ -27,8 +28,6 @@ SCHEMAS = {
     ),
 }
 
-_SMALL_BYTES_PER_CORE = 2 << 20
-
 
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -39,29 +38,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of new files of any age. By default Spark skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table as a stream: what it holds now, then the files that are added to it."""
     path = _path(data_dir, name)
     if not SharedPath(spark, path).is_folder():
         # A file stream refuses the plain path of one file, but takes a pattern that matches it.
         path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
-
-
-def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The size of a stored table's files."""
-    return SharedPath(spark, _path(data_dir, name)).size()
-
-
-def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal the rows of a small table out to all cores ahead of costly work, such as parsing JSON.
-
-    A few megabytes hold too few row groups to keep the cores busy. A larger table is left as the
-    scan splits it, and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = table_bytes(rows.sparkSession, data_dir, name) < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(path)
 
 
 def with_amounts(history: DataFrame) -> DataFrame:
@@ -85,14 +73,9 @@ def read_topic_records(spark: SparkSession, data_dir: str, topic: str | None = N
     return records if topic is None else records.where(F.col("topic") == topic)
 
 
-def read_topic_payloads(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
-    """The same records, for a job that goes on to decode them."""
-    return spread_if_small(read_topic_records(spark, data_dir, topic), data_dir, "topic_records")
-
-
 def read_replay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered lines of the files that the feed supplied for backfills, ready to decode."""
-    return spread_if_small(read_table(spark, data_dir, "replay_lines"), data_dir, "replay_lines")
+    """The numbered lines of the files that the feed supplied for backfills."""
+    return read_table(spark, data_dir, "replay_lines")
 
 
 def read_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:

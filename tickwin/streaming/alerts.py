@@ -15,7 +15,7 @@ from tickwin.operators.windows import SLIDING, Windows, time_span
 from tickwin.sinks.append import AppendTable
 from tickwin.sinks.versioned import VersionedTable
 from tickwin.streaming.job import StreamJob, checkpointed
-from tickwin.streaming.replay import history_log, replay
+from tickwin.streaming.replay import history_log, replay_query
 from tickwin.workspace import cached
 
 
@@ -160,9 +160,9 @@ def _with_baseline(slides: DataFrame, windows: Windows) -> DataFrame:
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of over ten minutes in which a symbol sent nothing, ended or not."""
-    return replay(spark, data_dir, history_log("symbol"), silence_job)
+    return replay_query(spark, data_dir, history_log("symbol"), silence_job)
 
 
 def stream_price_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded ticks that came in over one percent away from their symbol's recent mean."""
-    return replay(spark, data_dir, history_log("tick_id", "symbol", "close"), deviation_job)
+    return replay_query(spark, data_dir, history_log("tick_id", "symbol", "close"), deviation_job)

@@ -14,7 +14,7 @@ from tickwin.functions.metrics import is_finite
 from tickwin.functions.times import utc_date
 from tickwin.sinks.versioned import VersionedTable
 from tickwin.streaming.job import StreamJob, checkpointed
-from tickwin.streaming.replay import history_log, replay
+from tickwin.streaming.replay import history_log, replay_query
 
 
 def heavy_symbols_job(
@@ -76,4 +76,4 @@ def heavy_symbols_job(
 
 def approx_heavy_volume_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols with at least two percent of each day's volume, found in bounded space."""
-    return replay(spark, data_dir, history_log("symbol", "volume"), heavy_symbols_job)
+    return replay_query(spark, data_dir, history_log("symbol", "volume"), heavy_symbols_job)

@@ -16,9 +16,10 @@ from tickwin.operators.decode import (
     reject_untimely,
 )
 from tickwin.sources.broker import RECORD_COLUMNS, is_pulse
+from tickwin.sources.tables import stream_table
 from tickwin.streaming.job import StreamJob, checkpointed
-from tickwin.streaming.replay import JobBuilder, replay, topic_log
-from tickwin.workspace import SharedPath
+from tickwin.streaming.replay import JobBuilder, topic_log
+from tickwin.workspace import SharedPath, new_folder
 
 POSITION = ("partition_id", "record_offset", "arrived_at")
 
@@ -115,8 +116,11 @@ def quarantine_job(records: DataFrame, folder: str) -> StreamJob:
 
 
 def _take_in(spark: SparkSession, data_dir: str, build: JobBuilder) -> DataFrame:
-    """The intake keeps no state, so a stored log of any size can go through it uncut."""
-    return replay(spark, data_dir, topic_log(), build, batches=1)
+    """The intake keeps no state, so a stored log of any size is streamed where it lies."""
+    records = topic_log().select(stream_table(spark, data_dir, "topic_records"))
+    job = build(records, new_folder(spark, "intake"))
+    job.catch_up()
+    return job.result(spark)
 
 
 def decode_topic_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,11 @@ class StreamJob:
                     query.awaitTermination()
 
     @contextmanager
-    def running(self, interval: str = BATCH_INTERVAL) -> Iterator[list[StreamingQuery]]:
+    def running(
+        self, interval: str = BATCH_INTERVAL, follow_interval: str = _FOLLOW_INTERVAL
+    ) -> Iterator[list[StreamingQuery]]:
         """Take in a batch at every interval for as long as the block lasts."""
-        followers = [writer.trigger(processingTime=_FOLLOW_INTERVAL) for writer in self.followers]
+        followers = [writer.trigger(processingTime=follow_interval) for writer in self.followers]
         with _started([self.first.trigger(processingTime=interval), *followers]) as queries:
             yield queries
 

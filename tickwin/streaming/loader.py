@@ -60,7 +60,14 @@ def load_job(lines: DataFrame, folder: str) -> StreamJob:
             for select, table in outputs:
                 table.append(select(batch), batch_id)
 
-    return StreamJob(checkpointed(judged, folder, "load").foreachBatch(load), report.read)
+    def by_file(spark: SparkSession) -> DataFrame:
+        # The parts of one file may have come in different batches.
+        counts = [name for name in report.schema.names if name.endswith("_count")]
+        span = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        sums = [F.sum(name).alias(name) for name in counts]
+        return report.read(spark).groupBy("file_name").agg(*sums, *span)
+
+    return StreamJob(checkpointed(judged, folder, "load").foreachBatch(load), by_file)
 
 
 def load_folder(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:

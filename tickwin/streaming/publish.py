@@ -2,53 +2,48 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickwin.operators.windows import Windows, window_totals
+from tickwin.functions.times import DAY
+from tickwin.operators.analyses import PREVIEW_TICKS, preview
 from tickwin.sinks.append import AppendTable
+from tickwin.sinks.versioned import VersionedTable
 from tickwin.streaming.job import checkpointed
 from tickwin.workspace import cached
 
 Finish = Callable[[DataFrame], DataFrame]
 Show = Callable[[str], None]
+Publisher = tuple[DataStreamWriter, AppendTable]
 
-# The most lines of one batch that are fetched for a console. The table always has them all.
-CONSOLE_LINES = 5_000
 
+def print_line(line: str) -> None:
+    """Show a line on the standard output at once."""
+    print(line, flush=True)
 
-def batch_publisher(
-    stream: DataFrame, finish: Finish, folder: str, name: str, show: Show | None = None
-) -> tuple[DataStreamWriter, AppendTable]:
-    """A query that appends ``finish(batch)`` to the table ``name``, and that table.
 
-    ``show`` is called with each new row's ``message`` once it is stored.
-    """
+def batch_publisher(stream: DataFrame, finish: Finish, folder: str, name: str) -> Publisher:
+    """A query that appends ``finish(batch)`` to the table ``name``, and that table."""
     table = AppendTable(f"{folder}/{name}", finish(stream).schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _store_and_show(table, finish(batch), batch_id, show)
+        table.append(finish(batch), batch_id)
 
     return checkpointed(stream, folder, name).foreachBatch(publish), table
 
 
 def window_publisher(
-    ticks: DataFrame,
-    windows: Windows,
-    time: str,
-    finish: Finish,
-    folder: str,
-    name: str,
-    show: Show | None = None,
-) -> tuple[DataStreamWriter, AppendTable]:
-    """Like ``batch_publisher``, for the per-symbol totals of ticks with a watermark on ``time``.
+    totals: DataFrame, finish: Finish, folder: str, name: str, show: Show | None = None
+) -> Publisher:
+    """Like ``batch_publisher``, for the ``window_totals`` of a stream with a watermark.
 
     All totals of a window come once and in one batch, when the window has closed and Spark drops
-    its state. So ``finish`` can rank the symbols with ordinary batch operations.
+    its state. So ``finish`` can rank the symbols with ordinary batch operations. ``show`` is called
+    with every new row's ``message`` once it is stored.
     """
     # Windows that held only pulses are left out.
-    totals = window_totals(ticks, windows, time=time).where(F.col("tick_count") > 0)
+    totals = totals.where(F.col("tick_count") > 0)
     table = AppendTable(f"{folder}/{name}", finish(totals).schema)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
@@ -60,12 +55,40 @@ def window_publisher(
     return checkpointed(totals, folder, name).foreachBatch(publish), table
 
 
+def preview_publisher(decoded: DataFrame, folder: str, show: Show | None = None) -> Publisher:
+    """A query that appends the first payloads of each minute to the table ``preview``.
+
+    A batch's lines go out at once. If a minute goes on in a later batch, that one fills only the
+    places still free; the table ``previewed_minutes`` remembers them for a day's worth of minutes.
+    """
+    table = AppendTable(f"{folder}/preview", preview(decoded).schema)
+    minutes = VersionedTable(f"{folder}/previewed_minutes", "batch_start timestamp, taken int")
+    taken = F.coalesce(F.max("taken").over(Window.partitionBy("batch_start")), F.lit(0))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        earlier = minutes.read(batch.sparkSession, before=batch_id)
+        lines = (
+            preview(batch)
+            .unionByName(earlier, allowMissingColumns=True)
+            .withColumn("place", F.col("place") + taken)
+            .where(F.col("place") <= PREVIEW_TICKS)
+        )
+        _store_and_show(table, lines.drop("taken"), batch_id, show)
+        added = table.read(batch.sparkSession, batch_id).selectExpr("batch_start", "place AS taken")
+        places = earlier.union(added).groupBy("batch_start").agg(F.max("taken").alias("taken"))
+        minutes.write(places.orderBy(F.desc("batch_start")).limit(DAY), batch_id)
+
+    return checkpointed(decoded, folder, "preview").foreachBatch(publish), table
+
+
 def _store_and_show(table: AppendTable, rows: DataFrame, batch_id: int, show: Show | None) -> None:
-    if not table.append(rows, batch_id) or show is None:
+    """A batch is marked as shown only after its last line, so a crash repeats lines but loses none."""
+    table.append(rows, batch_id)
+    if show is None or (shown := table.marker(rows.sparkSession, batch_id, "shown")).exists():
         return
     stored = table.read(rows.sparkSession, batch_id)
-    last_first = stored.orderBy(*map(F.desc, stored.columns)).take(CONSOLE_LINES + 1)
-    if len(last_first) > CONSOLE_LINES:
-        show(f"(the earlier lines of batch {batch_id} are in {table.path})")
-    for row in reversed(last_first[:CONSOLE_LINES]):
+    times_first = [name for name, _ in sorted(stored.dtypes, key=lambda c: c[1] != "timestamp")]
+    # One partition is fetched at a time, however many lines there are.
+    for row in stored.orderBy(*times_first).select("message").toLocalIterator():
         show(row.message)
+    shown.make_folder()

@@ -1,75 +1,61 @@
 """Runs a streaming job over a stored log, to rebuild its tables or to try it on a past day.
 
-The log is cut at whole minutes of arrival and handed to the job one batch after another, which
-bounds the job's state however long the log is. No job's result depends on the cuts, so by default
-batches are as large as the cluster can take; ``batch_minutes=1`` gives the pace of a live run.
-A log that fits one batch is streamed where it lies; any other is first copied in batches.
+The log is copied into a folder per span of arrival time. The job's queries are started once, on an
+empty source, and the spans are moved there one by one. That bounds the job's state however long the
+log is. By default a span is a minute, as in a live run; no job's result depends on it.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwin.functions.times import period_number
+from tickwin.functions.times import HOUR, period_number
 from tickwin.session import derived_session
-from tickwin.sources.broker import RECORD_COLUMNS, with_heartbeat
-from tickwin.sources.tables import (
-    LIVE_TOPIC,
-    read_table,
-    spread_if_small,
-    stream_table,
-    table_bytes,
-    with_amounts,
-)
+from tickwin.sources.broker import RECORD_COLUMNS
+from tickwin.sources.tables import LIVE_TOPIC, file_stream, read_table, with_amounts
 from tickwin.streaming.job import StreamJob
 from tickwin.workspace import SharedPath, new_folder, write_atomically
 
 JobBuilder = Callable[[DataFrame, str], StreamJob]
 
-# About two million ticks in Parquet, and enough for a batch to have a few files for every core.
-BATCH_BYTES_PER_CORE = 64 << 20
+# A micro-batch costs about a second however small it is, so ready-made queries take long spans.
+QUERY_BATCH_MINUTES = 2 * HOUR
 
-# Every partition of state costs a file per batch, so a small log gets fewer than one per core.
-_LEAST_PARTITION_BYTES = 1 << 20
+_END_OF_TIME = "9999-01-01T00:00:00Z"
+_AFTER_ALL_SPANS = 1 << 62
+_AT_ONCE = "0 seconds"
 
-# Pulses carry the first time until the log is used up; the second then closes all open windows.
-_NOT_ENDED, _ENDED = "1970-01-01T00:00:00Z", "9999-01-01T00:00:00Z"
-
-# On a local disk Hadoop's default way to rename starts a process per checkpoint file.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+_SETTINGS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # With a class loader of its own, every query would compile its code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The next span follows at once, and the windows that one has closed go out with it.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 @dataclass(frozen=True)
 class StoredLog:
     """A stored table seen as a log: what to send from it, and the column of its arrival times.
 
-    The records of a topic come with pulses (see ``sources.broker``) and have yet to be decoded.
+    A log with an ``end`` closes with pulses (see ``sources.broker``) that bring the clock there.
     """
 
     table: str
     select: Callable[[DataFrame], DataFrame]
     arrival: str
-    is_topic: bool = False
+    end: Column | None = None
 
 
 def topic_log(topic: str = LIVE_TOPIC) -> StoredLog:
-    """The kept records of one topic, as the broker would send them."""
+    """The kept records of one topic, as the broker would send them. Its end closes all windows."""
 
     def select(records: DataFrame) -> DataFrame:
         return records.where(F.col("topic") == topic).select(*RECORD_COLUMNS)
 
-    return StoredLog("topic_records", select, "arrived_at", is_topic=True)
+    return StoredLog("topic_records", select, "arrived_at", F.lit(_END_OF_TIME).cast("timestamp"))
 
 
 def history_log(*columns: str) -> StoredLog:
@@ -87,114 +73,49 @@ def replay(
     data_dir: str,
     log: StoredLog,
     build: JobBuilder,
-    folder: str | None = None,
-    batches: int | None = None,
-    batch_minutes: int | None = None,
+    folder: str,
+    batch_minutes: int = 1,
 ) -> DataFrame:
     """Stream a log in order of arrival through ``build(stream, folder)``; return the job's table.
 
-    The log is cut every ``batch_minutes``, or else into ``batches`` of about equal size. ``folder``
-    defaults to a new one in the shared folder. A replay that stopped goes on where it was when it
-    is called again with the same arguments. One that ended has closed all windows for good, so a
-    live job needs a folder of its own.
+    A replay that stopped goes on where it was when it is called again with the same arguments. One
+    that ended has closed its windows for good, so a live job needs a folder of its own.
     """
-    folder = folder or new_folder(spark, "stream")
-    size = table_bytes(spark, data_dir, log.table)
-    cores = spark.sparkContext.defaultParallelism
-    batches = batches or math.ceil(size / (cores * BATCH_BYTES_PER_CORE))
-    session = _replay_session(spark, folder, min(cores, 1 + size // _LEAST_PARTITION_BYTES))
-
-    def job_on(stream: DataFrame, pulse_time: str) -> StreamJob:
-        if log.is_topic:
-            stream = with_heartbeat(stream, F.lit(pulse_time).cast("timestamp"))
-        return build(stream, folder)
-
-    queue = _BatchQueue(session, f"{folder}/replay")
-    if batches > 1 or batch_minutes or queue.is_filled():
-        rows = log.select(read_table(spark, data_dir, log.table))
-        if not queue.is_filled():
-            queue.fill(_with_batch(rows, log.arrival, batches, batch_minutes))
-        stream = queue.stream(rows)
-        queue.feed(job_on(stream, _NOT_ENDED))
-    else:
-        stream = log.select(stream_table(session, data_dir, log.table))
-        if log.is_topic:
-            stream = spread_if_small(stream, data_dir, log.table)
-
-    # Windows that a batch closes go out with the next, so only the last needs an empty one after.
-    session.conf.set(_EMPTY_BATCHES_SETTING, log.is_topic)
-    job = job_on(stream, _ENDED)
-    job.catch_up()
-    queue.clear()
+    session = derived_session(spark, _SETTINGS)
+    rows = log.select(read_table(spark, data_dir, log.table))
+    waiting, sent = f"{folder}/replay/waiting", f"{folder}/replay/sent"
+    is_own_copy = not SharedPath(spark, waiting).exists()
+    if is_own_copy:
+        write_atomically(_in_spans(rows, log, batch_minutes), waiting, ("span",))
+    names = (name for name in SharedPath(spark, waiting).names() if name.startswith("span="))
+
+    SharedPath(spark, sent).make_folder()
+    source = file_stream(session).schema(rows.schema).option("recursiveFileLookup", True)
+    job = build(source.parquet(sent), folder)
+    with job.running(_AT_ONCE, _AT_ONCE) as queries:
+        for span in sorted(int(name.removeprefix("span=")) for name in names):
+            arrived = SharedPath(spark, f"{sent}/{span}")
+            SharedPath(spark, f"{waiting}/span={span}").move_to(arrived)
+            # The followers finish the span before while the first query takes in this one.
+            for query in reversed(queries):
+                query.processAllAvailable()
+            if is_own_copy:
+                arrived.remove()
+        for query in queries:
+            query.processAllAvailable()
     return job.result(spark)
 
 
-def _with_batch(
-    rows: DataFrame, arrival: str, batches: int, batch_minutes: int | None
-) -> DataFrame:
-    """Add ``batch``, which rises with the minute of arrival."""
-    if batch_minutes:
-        return rows.withColumn("batch", period_number(arrival, batch_minutes))
-    timed = rows.withColumn("minute", period_number(arrival))
-    shares = [number / batches for number in range(1, batches)]
-    cuts = timed.approxQuantile("minute", shares, relativeError=0.05 / batches) or [0]
-    splits = sorted({-math.inf, *cuts, math.inf})
-    batched = Bucketizer(splits=splits, inputCol="minute", outputCol="batch").transform(timed)
-    return batched.select(*rows.columns, F.col("batch").cast("long"))
-
-
-class _BatchQueue:
-    """A copy of a log with a folder per batch, moved one by one to where the job's source looks."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._waiting, self._sent = f"{folder}/waiting", f"{folder}/sent"
-        self._written_in_this_run: list[int] = []
-
-    def is_filled(self) -> bool:
-        return SharedPath(self._spark, self._waiting).exists()
-
-    def fill(self, rows: DataFrame) -> None:
-        write_atomically(rows.hint("rebalance", "batch"), self._waiting, ("batch",))
-        self._written_in_this_run = self._waiting_batches()
-
-    def stream(self, like: DataFrame) -> DataFrame:
-        SharedPath(self._spark, self._sent).make_folder()
-        files = self._spark.readStream.schema(like.schema).option("recursiveFileLookup", True)
-        # The batches were written side by side, so the age of a file says nothing about its turn.
-        return files.option("maxFileAge", "36500d").parquet(self._sent)
-
-    def feed(self, job: StreamJob) -> None:
-        """Send the waiting batches; the job restarts from its checkpoint for each."""
-        for number in self._waiting_batches():
-            waiting = SharedPath(self._spark, f"{self._waiting}/batch={number}")
-            waiting.move_to(self._sent_as(number))
-            job.catch_up()
-
-    def clear(self) -> None:
-        """Remove the batches that this run wrote. The empty queue stays to show all were sent."""
-        for number in self._written_in_this_run:
-            self._sent_as(number).remove()
-
-    def _waiting_batches(self) -> list[int]:
-        names = SharedPath(self._spark, self._waiting).names()
-        return sorted(int(name.split("=")[1]) for name in names if name.startswith("batch="))
-
-    def _sent_as(self, number: int) -> SharedPath:
-        return SharedPath(self._spark, f"{self._sent}/{number}")
-
-
-def _replay_session(spark: SparkSession, folder: str, partitions: int) -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        # Decoding is slow per byte, so a few splits for each core even out the load.
-        "spark.sql.files.minPartitionNum": str(4 * partitions),
-        "spark.sql.files.openCostInBytes": str(_LEAST_PARTITION_BYTES),
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # With a class loader of its own, every start of a query would compile its code afresh.
-        "spark.sql.artifact.isolation.enabled": "false",
-        _EMPTY_BATCHES_SETTING: "false",
-    }
-    if SharedPath(spark, folder).is_local():
-        settings |= _LOCAL_DISK_SETTINGS
-    return derived_session(spark, settings)
+def replay_query(spark: SparkSession, data_dir: str, log: StoredLog, build: JobBuilder) -> DataFrame:
+    """A replay in spans of ``QUERY_BATCH_MINUTES``, into a new folder in the shared one."""
+    return replay(spark, data_dir, log, build, new_folder(spark, "stream"), QUERY_BATCH_MINUTES)
+
+
+def _in_spans(rows: DataFrame, log: StoredLog, minutes: int) -> DataFrame:
+    spans = rows.withColumn("span", period_number(log.arrival, minutes))
+    if log.end is not None:
+        # One pulse closes the last windows, and with a second they go out.
+        last_spans = rows.sparkSession.range(_AFTER_ALL_SPANS, _AFTER_ALL_SPANS + 2, 1, 1)
+        pulses = last_spans.select(log.end.alias(log.arrival), F.col("id").alias("span"))
+        spans = spans.unionByName(pulses, allowMissingColumns=True)
+    return spans.hint("rebalance", "span")

@@ -1,45 +1,51 @@
 """The reporting application: the three market analyses as text lines, by time of arrival."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwin.operators.analyses import ANALYSES, preview, report_lines
+from tickwin.operators.analyses import REPORT_SCHEDULE, Schedule, report_lines, report_totals
 from tickwin.operators.decode import decode_payloads
-from tickwin.operators.windows import SLIDING, TUMBLING, Windows
-from tickwin.sources.broker import at_fetch_time
+from tickwin.sources.broker import Consumer, at_fetch_time
 from tickwin.streaming.intake import Intake
 from tickwin.streaming.job import StreamJob
-from tickwin.streaming.publish import Show, batch_publisher, window_publisher
-from tickwin.streaming.replay import replay, topic_log
+from tickwin.streaming.publish import (
+    Show,
+    batch_publisher,
+    preview_publisher,
+    print_line,
+    window_publisher,
+)
+from tickwin.streaming.replay import replay_query, topic_log
 
 
 def report_job(
     records: DataFrame,
     folder: str,
-    analyses: Sequence[str] = ANALYSES,
-    windows: Windows = SLIDING,
+    schedule: Schedule = REPORT_SCHEDULE,
     with_preview: bool = True,
     strict: bool = False,
     grace_seconds: int = 0,
+    consumer: Consumer | None = None,
     show: Show | None = None,
 ) -> StreamJob:
-    """Publish the lines of the chosen analyses to the table ``report`` as their windows close.
+    """Publish the lines of the scheduled analyses to the table ``report`` as their windows close.
 
-    The topic is read and decoded once (see ``intake``), and a single stateful aggregation feeds all
-    analyses. A tick counts when it arrives, whatever its own time. ``grace_seconds`` holds windows
-    open for sources whose arrival times are not quite in order. The first ticks of each minute go
-    to the table ``preview``.
+    The topic is read and decoded once (see ``intake``), and one stateful query feeds all analyses.
+    A tick counts when it arrives, whatever its own time. ``grace_seconds`` holds windows open for
+    sources whose arrival times are not quite in order. The first ticks of each minute go to the
+    table ``preview``. The positions that a ``consumer`` reaches go to the table ``offset_commits``.
     """
     intake = Intake(records, folder, strict=strict)
-    ticks = intake.ticks_by_arrival(grace_seconds)
-    lines = partial(report_lines, windows=windows, analyses=analyses)
-    writer, table = window_publisher(ticks, windows, "arrived_at", lines, folder, "report", show)
+    totals = report_totals(intake.ticks_by_arrival(grace_seconds), schedule)
+    lines = partial(report_lines, schedule=schedule)
+    writer, table = window_publisher(totals, lines, folder, "report", show)
     followers = [writer]
     if with_preview:
-        preview_writer, _ = batch_publisher(intake.follow(), preview, folder, "preview", show)
-        followers.append(preview_writer)
+        followers.append(preview_publisher(intake.follow(), folder, show)[0])
+    if consumer:
+        commits, _ = batch_publisher(intake.follow(), consumer.commits, folder, "offset_commits")
+        followers.append(commits)
     return StreamJob(intake.writer, table.read, followers)
 
 
@@ -48,48 +54,46 @@ def wall_clock_report_job(records: DataFrame, folder: str, **options) -> StreamJ
     return report_job(at_fetch_time(records), folder, **options)
 
 
-def preview_job(records: DataFrame, folder: str, show: Show | None = None) -> StreamJob:
-    """Only look at a topic: publish the first ticks of each minute to the table ``preview``.
-
-    Each batch is previewed on its own, so a minute that a live source splits is shown twice.
-    """
-    writer, table = batch_publisher(decode_payloads(records), preview, folder, "preview", show)
+def preview_job(records: DataFrame, folder: str, show: Show | None = print_line) -> StreamJob:
+    """Only look at a topic: show the first ticks of each minute, and keep them in ``preview``."""
+    writer, table = preview_publisher(decode_payloads(records), folder, show)
     return StreamJob(writer, table.read)
 
 
-def _one_analysis(
-    spark: SparkSession, data_dir: str, analysis: str, windows: Windows, metric_name: str
-) -> DataFrame:
-    job = partial(report_job, analyses=[analysis], windows=windows, with_preview=False)
-    report = replay(spark, data_dir, topic_log(), job)
+def _one_analysis(spark: SparkSession, data_dir: str, analysis: str, metric_name: str) -> DataFrame:
+    job = partial(report_job, schedule={analysis: REPORT_SCHEDULE[analysis]}, with_preview=False)
+    report = replay_query(spark, data_dir, topic_log(), job)
     return report.drop("analysis").withColumnRenamed("metric", metric_name)
 
 
 def live_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the reporting application publishes for the live topic."""
-    return replay(spark, data_dir, topic_log(), report_job)
+    return replay_query(spark, data_dir, topic_log(), report_job)
 
 
 def live_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five minutes, a line per symbol with the average close of the last ten."""
-    return _one_analysis(spark, data_dir, "moving_average", SLIDING, "avg_close")
+    return _one_analysis(spark, data_dir, "moving_average", "avg_close")
 
 
 def live_top_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five minutes, a line naming the most profitable symbol of the last ten."""
-    return _one_analysis(spark, data_dir, "top_profit", SLIDING, "profit")
+    return _one_analysis(spark, data_dir, "top_profit", "profit")
 
 
 def live_top_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ten minutes, a line naming the most traded symbol of that time."""
-    return _one_analysis(spark, data_dir, "top_volume", TUMBLING, "volume")
+    return _one_analysis(spark, data_dir, "top_volume", "volume")
 
 
 def live_tick_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten payloads of each one-minute batch of the live topic, as text."""
-    return replay(spark, data_dir, topic_log(), preview_job)
+    """The first ten payloads of each minute of the live topic, printed as they are taken in."""
+    return replay_query(spark, data_dir, topic_log(), preview_job)
 
 
 def broker_wall_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of a consumer that fetches the live topic now; its windows lie in the present."""
-    return replay(spark, data_dir, topic_log(), wall_clock_report_job)
+    """The report of a consumer to which the live topic's records come now, in several fetches.
+
+    It starts at the latest offsets of an empty source, and its windows lie in the present.
+    """
+    return replay_query(spark, data_dir, topic_log(), wall_clock_report_job)

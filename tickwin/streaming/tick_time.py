@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tickwin.functions.metrics import average_close, profit, rounded
 from tickwin.operators.decode import TOLERANCE_MINUTES
 from tickwin.operators.ticks import ARRIVAL_ORDER
-from tickwin.operators.windows import SLIDING, TUMBLING, Windows, window_leaders
+from tickwin.operators.windows import SLIDING, TUMBLING, Windows, window_leaders, window_totals
 from tickwin.sources.broker import is_pulse
 from tickwin.streaming.intake import POSITION, Intake
 from tickwin.streaming.job import StreamJob, checkpointed
 from tickwin.streaming.publish import Finish, window_publisher
-from tickwin.streaming.replay import replay, topic_log
+from tickwin.streaming.replay import replay_query, topic_log
 
 
 def _window_job(
@@ -27,8 +27,8 @@ def _window_job(
     tolerance_minutes: int,
 ) -> StreamJob:
     intake = Intake(records, folder, tolerance_minutes)
-    ticks = intake.ticks_by_own_time()
-    writer, table = window_publisher(ticks, windows, "ts", finish, folder, name)
+    totals = window_totals(intake.ticks_by_own_time(), windows)
+    writer, table = window_publisher(totals, finish, folder, name)
     return StreamJob(intake.writer, table.read, [writer])
 
 
@@ -104,19 +104,19 @@ def dedup_job(
 
 def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's moving averages by tick time, allowing ten minutes of lateness."""
-    return replay(spark, data_dir, topic_log(), moving_average_job)
+    return replay_query(spark, data_dir, topic_log(), moving_average_job)
 
 
 def stream_top_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's profit leaders by tick time, allowing ten minutes of lateness."""
-    return replay(spark, data_dir, topic_log(), top_profit_job)
+    return replay_query(spark, data_dir, topic_log(), top_profit_job)
 
 
 def stream_top_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's volume leaders by tick time, allowing ten minutes of lateness."""
-    return replay(spark, data_dir, topic_log(), top_volume_job)
+    return replay_query(spark, data_dir, topic_log(), top_volume_job)
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's ticks without those that producers sent again."""
-    return replay(spark, data_dir, topic_log(), dedup_job)
+    return replay_query(spark, data_dir, topic_log(), dedup_job)

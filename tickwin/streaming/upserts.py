@@ -21,11 +21,11 @@ from tickwin.operators.ticks import (
     latest,
     sound_ticks,
 )
-from tickwin.operators.windows import SLIDING, Windows, aggregate_windows, time_span, window_totals
+from tickwin.operators.windows import SLIDING, Windows, aggregate_windows, window_totals
 from tickwin.sinks.versioned import VersionedTable
 from tickwin.sources.tables import read_tick_history
 from tickwin.streaming.job import StreamJob, checkpointed
-from tickwin.streaming.replay import history_log, replay, topic_log
+from tickwin.streaming.replay import history_log, replay_query, topic_log
 from tickwin.workspace import cached
 
 _WINDOW_KEY = ("window_start", "symbol")
@@ -111,8 +111,8 @@ def handover_job(
     """Fill the table ``moving_average`` from ``history`` now, and continue it from the topic.
 
     History is version 0 of the table, so a restart does not add it again. A live tick is skipped if
-    history has a tick with its symbol and time. Each batch reads only the stretch of history that
-    it spans, which is none once the stream has moved past the overlap.
+    history has a tick with its symbol and time. Those keys are stored once, split by hour, in the
+    table ``recorded_bars``. A batch reads only the hours that it touches: none, past the overlap.
     """
     history = finite_ticks(history)
     measures = ("history_ticks", "live_ticks", "sum_close")
@@ -131,6 +131,9 @@ def handover_job(
     part = period_number("window_start", part_minutes)
     table = VersionedTable(f"{folder}/moving_average", recorded.schema, part)
     table.write(recorded, version=0)
+    keys = history.select(*BAR_KEY).distinct()
+    recorded_bars = VersionedTable(f"{folder}/recorded_bars", keys.schema, period_number("ts", HOUR))
+    recorded_bars.write(keys, version=0)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         bars = batch.groupBy(*BAR_KEY).agg(
@@ -139,8 +142,7 @@ def handover_job(
             F.sum("close").alias("sum_close"),
         )
         with cached(bars):
-            overlap = history.where(F.col("ts").between(*time_span(bars, "ts")))
-            unseen = bars.join(overlap.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_anti")
+            unseen = bars.join(recorded_bars.read_parts(bars), list(BAR_KEY), "left_anti")
             table.upsert(totals(unseen), add_up, batch_id + 1)
 
     timely = reject_untimely(decode_payloads(records), tolerance_minutes)
@@ -154,15 +156,15 @@ def handover_job(
 def stream_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol window results, corrected by every recorded tick however late it came."""
     log = history_log("symbol", "ts", "open", "close", "volume")
-    return replay(spark, data_dir, log, window_upsert_job)
+    return replay_query(spark, data_dir, log, window_upsert_job)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest bar of every symbol on the live topic."""
-    return replay(spark, data_dir, topic_log(), latest_quotes_job)
+    return replay_query(spark, data_dir, topic_log(), latest_quotes_job)
 
 
 def history_to_live_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages from stored history on into the live topic, the overlap counted once."""
     job = partial(handover_job, history=read_tick_history(spark, data_dir))
-    return replay(spark, data_dir, topic_log(), job)
+    return replay_query(spark, data_dir, topic_log(), job)

@@ -5,14 +5,19 @@ Intermediate results live under ``spark.checkpoint.dir``, so losing an executor
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Where ``materialize`` writes within a function that is ``releasing_copies``.
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 class SharedPath:
     """The few file operations that jobs need, on any file system that Spark can read."""
@@ -21,25 +26,22 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def is_local(self) -> bool:
-        return self._files.getUri().getScheme() == "file"
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files under this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """Names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def matches(self) -> list[str]:
+        """The paths that this one matches as a pattern."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path) or []]
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -60,8 +62,12 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickwin-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tickwin-")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -91,11 +97,32 @@ def materialize(frame: DataFrame, label: str, folder: str | None = None) -> Data
     if it is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
     spark = frame.sparkSession
+    folder = folder or _scratch_folder.get()
     path = f"{folder}/{label}-{uuid.uuid4().hex}" if folder else new_folder(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def releasing_copies(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store only its result, and remove all else that it has materialized.
+
+    Its first argument is a session or a frame. The copies also go if it fails.
+    """
+
+    @wraps(job)
+    def run(first: SparkSession | DataFrame, *arguments, **options) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        with temporary_folder(spark, "scratch") as folder:
+            outer = _scratch_folder.set(folder)
+            try:
+                result = job(first, *arguments, **options)
+            finally:
+                _scratch_folder.reset(outer)
+            return materialize(result, job.__name__.strip("_"))
+
+    return run
+
+
 def write_atomically(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new Parquet folder aside and rename it into place, so it is whole or absent."""
     spark = rows.sparkSession
