@@ -1,17 +1,17 @@
 """Finds every strongly correlated pair among many series with gaps, without listing all pairs.
 
 Each pair is compared over just the periods it shares, so a hash or an index of the values would
-miss matches. Lengths do rule pairs out: matching series differ by at most a factor of two. So Spark
-deals the series into tiles of bounded size and like length, and sends each pair of tiles that could
-hold a match to a task, where a few matrix products compare them. Only the matches become rows. The
-arithmetic still grows with the square of the number of series of like length.
+miss matches. Lengths and lifetimes do rule pairs out: matching series share half the periods of
+either. So Spark sorts the series into tiles of bounded size, like length and like lifetime, and
+sends only the pairs of tiles that could hold a match to a task, where a few matrix products compare
+them. Only the matches become rows. The arithmetic still grows with the square of the number of
+series that are alike in both.
 """
 
 import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickwin.operators.components import least_connected
+from tickwin.operators.skew import join_lookup
 from tickwin.workspace import materialize
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
@@ -52,13 +53,14 @@ def correlated_pairs(
     series and period. A series that is constant over the shared periods matches nothing.
     """
 
-    def compare(key: tuple, tiles: pa.Table) -> pa.Table:
-        left, right, shared, correlation = _matches(key, tiles, rule)
-        names = tiles["series"]
-        return pa.table(
-            [names.take(left), names.take(right), shared, correlation],
-            ["a", "b", "shared", "correlation"],
-        )
+    def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = pa.Table.from_batches(batches)
+        names = tiles["series"].combine_chunks()
+        for left, right, shared, correlation in _matches(key, tiles, rule):
+            yield pa.record_batch(
+                [names.take(left), names.take(right), shared, correlation],
+                ["a", "b", "shared", "correlation"],
+            )
 
     pairs = _tile_pairs(points, rule, tile_series).applyInArrow(
         compare, "a string, b string, shared bigint, correlation double"
@@ -76,8 +78,9 @@ def correlation_links(
     """
 
     def link(key: tuple, tiles: pa.Table) -> pa.Table:
-        left, right, _, _ = _matches(key, tiles, rule)
-        roots = least_connected(len(tiles), left, right)
+        roots = np.arange(len(tiles))
+        for left, right, _, _ in _matches(key, tiles, rule):
+            roots = least_connected(len(tiles), roots[left], roots[right])[roots]
         linked = np.flatnonzero(roots != np.arange(len(tiles)))
         names = tiles["series"]
         return pa.table({"a": names.take(linked), "b": names.take(roots[linked])})
@@ -100,40 +103,58 @@ def _packed_series(points: DataFrame, rule: PairRule) -> DataFrame:
     )
 
 
-def _tile_pairs(points: DataFrame, rule: PairRule, tile_series: int) -> GroupedData:
-    """One row per series and tile that it meets, grouped by pair of tiles."""
+def tile_copies(points: DataFrame, rule: PairRule, tile_series: int = TILE_SERIES) -> DataFrame:
+    """What is shuffled: one row per series, of some ``tile``, and ``other`` tile that it meets."""
     series = materialize(_packed_series(points, rule), "series")
-    band_sizes = dict(series.groupBy("band").count().collect())
+    count = series.count()
     (periods,) = series.select(F.explode("periods")).agg(F.approx_count_distinct("col")).first()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    fills_cores = math.ceil(sum(band_sizes.values()) / math.sqrt(2 * cores))
+    fills_cores = math.ceil(count / math.sqrt(2 * points.sparkSession.sparkContext.defaultParallelism))
     per_tile = max(1, min(tile_series, TILE_CELLS // max(periods, 1), fills_cores))
-
-    # Tiles are numbered band after band.
-    bands = range(max(band_sizes, default=0) + 2)
-    tile_counts = [math.ceil(band_sizes.get(number, 0) / per_tile) for number in bands]
-    first_tile, band = F.lit(list(accumulate(tile_counts, initial=0))), F.col("band")
-    own = first_tile[band] + F.pmod(F.xxhash64("series"), first_tile[band + 1] - first_tile[band])
+    midlife = F.array_min("periods") + F.array_max("periods")
+    tiled = series.repartitionByRange(max(1, math.ceil(count / per_tile)), "band", midlife, "series")
+    tiled = materialize(tiled.withColumn("tile", F.spark_partition_id()), "tiles")
+    return join_lookup(tiled, materialize(_meetings(tiled, rule), "meetings"), ("tile",))
+
+
+def _meetings(tiled: DataFrame, rule: PairRule) -> DataFrame:
+    """The pairs of tiles, both ways round, whose series could share enough periods."""
+    length = F.size("periods")
+    extents = tiled.groupBy("tile", "band").agg(
+        F.min(F.array_min("periods")).alias("first"),
+        F.max(F.array_max("periods")).alias("last"),
+        F.min(length).alias("shortest"),
+        F.max(length).alias("longest"),
+    )
+    near = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band")
+    overlap = F.least("last", "their.last") - F.greatest("first", "their.first") + 1
+    most_shared = F.least(overlap, "longest", "their.longest")
     return (
-        series.withColumn("tile", own)
-        .withColumn("other", F.explode(F.sequence(first_tile[band - 1], first_tile[band + 2] - 1)))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .groupBy("low", "high")
+        extents.join(extents.select(F.struct("*").alias("their"), near), "band")
+        .where(most_shared >= rule.min_shared)
+        .where(2 * most_shared >= F.greatest("shortest", "their.shortest"))
+        .select("tile", F.col("their.tile").alias("other"))
+        .distinct()
     )
 
 
-def _matches(key: tuple, tiles: pa.Table, rule: PairRule) -> list[np.ndarray]:
-    """Row numbers, shared periods and correlations of the matches between two tiles, or in one."""
+def _tile_pairs(points: DataFrame, rule: PairRule, tile_series: int) -> GroupedData:
+    ends = {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
+    return tile_copies(points, rule, tile_series).withColumns(ends).groupBy(*ends)
+
+
+def _matches(key: tuple, tiles: pa.Table, rule: PairRule) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row numbers, shared periods and correlations of the matches between two tiles, or in one.
+
+    They come for a few rows at a time, so a crowd of like series is never held as all its pairs.
+    """
     values, present = _matrix(tiles)
     tile = tiles["tile"].to_numpy()
     low, high = (part.as_py() for part in key)
     left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
-    found = [(left[:0], right[:0], np.empty(0, np.int64), np.empty(0))]
     for rows, shared, correlation in _correlations(values, present, left, right, rule):
         wanted = correlation >= rule.min_correlation
         i, j = np.nonzero(wanted & (rows[:, None] < right) if low == high else wanted)
-        found.append((rows[i], right[j], shared[i, j].astype(np.int64), correlation[i, j]))
-    return [np.concatenate(column) for column in zip(*found)]
+        yield rows[i], right[j], shared[i, j].astype(np.int64), correlation[i, j]
 
 
 def _matrix(tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -173,8 +194,21 @@ def _correlations(
         compared &= (squares_x > 0) & (squares_y > 0)
         doubtful = spread_x < _WELL_CONDITIONED * squares_x
         doubtful |= spread_y < _WELL_CONDITIONED * squares_y
-        for i, j in np.argwhere(compared & doubtful):
-            both = (has_x[i] * has_y[:, j]) > 0
-            a, b = x[i, both], y[both, j]
-            correlation[i, j] = np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else np.nan
+        pairs = np.argwhere(compared & doubtful)
+        for some in np.array_split(pairs, 1 + 8 * len(pairs) * len(y) // TILE_CELLS):
+            i, j = some.T
+            correlation[i, j] = _centred_correlations(x[i], y.T[j], has_x[i] * has_y.T[j])
         yield rows, shared, np.where(compared, np.clip(correlation, -1, 1), np.nan)
+
+
+def _centred_correlations(x: np.ndarray, y: np.ndarray, both: np.ndarray) -> np.ndarray:
+    """Row by row over the periods marked in ``both``; NaN where either is constant there."""
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        # Measured from one of its own values, a constant series is exactly zero.
+        values = (values - np.take_along_axis(values, both.argmax(axis=1)[:, None], axis=1)) * both
+        return (values - values.sum(axis=1, keepdims=True) / both.sum(axis=1, keepdims=True)) * both
+
+    a, b = centred(x), centred(y)
+    with np.errstate(all="ignore"):
+        return (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))

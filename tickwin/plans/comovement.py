@@ -14,7 +14,7 @@ from tickwin.operators.skew import join_lookup
 from tickwin.operators.ticks import sound_ticks
 from tickwin.operators.windows import TUMBLING, Windows, window_totals
 from tickwin.sources.tables import read_tick_history
-from tickwin.workspace import materialize
+from tickwin.workspace import materialize, releasing_copies
 
 
 def _gain_series(ticks: DataFrame, windows: Windows) -> DataFrame:
@@ -25,6 +25,7 @@ def _gain_series(ticks: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
+@releasing_copies
 def correlated_symbols(
     ticks: DataFrame, windows: Windows = TUMBLING, rule: PairRule = PairRule()
 ) -> DataFrame:
@@ -33,6 +34,7 @@ def correlated_symbols(
     return pairs.toDF("symbol_a", "symbol_b", "shared_windows", "correlation")
 
 
+@releasing_copies
 def symbol_groups(
     ticks: DataFrame, windows: Windows = TUMBLING, rule: PairRule = PairRule()
 ) -> DataFrame:
