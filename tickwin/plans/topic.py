@@ -117,7 +117,7 @@ def _log_growth(records: DataFrame, commits: DataFrame, window_minutes: int) ->
     A window has at most one commit per group, which bounds the list that a record is matched with.
     """
     stretch = (*PARTITION, "window_start")
-    times = commits.groupBy(*stretch).agg(F.collect_set("at").alias("times"))
+    times = materialize(commits.groupBy(*stretch).agg(F.collect_set("at").alias("times")), "times")
     window_start = floor_time("arrived_at", window_minutes).alias("window_start")
     arrivals = records.select(*PARTITION, window_start, "arrived_at", "record_offset")
     next_commit = F.array_min(F.filter("times", lambda time: time >= F.col("arrived_at")))
