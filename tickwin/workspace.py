@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Where ``materialize`` writes within a function that is ``releasing_copies``.
+# Where ``materialize`` writes within a block of ``short_lived_copies``.
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -103,6 +103,17 @@ def materialize(frame: DataFrame, label: str, folder: str | None = None) -> Data
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes in the block, unless it names a folder, at the end."""
+    with temporary_folder(spark, "scratch") as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
 def releasing_copies(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function store only its result, and remove all else that it has materialized.
 
@@ -112,13 +123,9 @@ def releasing_copies(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(job)
     def run(first: SparkSession | DataFrame, *arguments, **options) -> DataFrame:
         spark = first.sparkSession if isinstance(first, DataFrame) else first
-        with temporary_folder(spark, "scratch") as folder:
-            outer = _scratch_folder.set(folder)
-            try:
-                result = job(first, *arguments, **options)
-            finally:
-                _scratch_folder.reset(outer)
-            return materialize(result, job.__name__.strip("_"))
+        lasting = _scratch_folder.get() or new_folder(spark, "result")
+        with short_lived_copies(spark):
+            return materialize(job(first, *arguments, **options), job.__name__.strip("_"), lasting)
 
     return run
 
