@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwin.llm.corpus import id_and_text, read_corpus_table, text_or_empty, without_documents
 from tickwin.operators.skew import join_lookup
-from tickwin.workspace import materialize
+from tickwin.workspace import materialize, releasing_copies
 
 # Digits, small letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -21,6 +21,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _DOCUMENT = ("doc_id", "text_hash")
 
 
+@releasing_copies
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,

@@ -20,7 +20,7 @@ from tickwin.llm.classes import label_classes
 from tickwin.llm.corpus import read_corpus_table
 from tickwin.llm.hnsw import NEIGHBOURS, SmallWorld
 from tickwin.operators.components import least_connected
-from tickwin.workspace import materialize
+from tickwin.workspace import materialize, releasing_copies
 
 # The graphs work in single precision, so they pass on what is this close to the threshold.
 _ROUNDING = 1e-4
@@ -45,6 +45,7 @@ class SearchSettings:
     audit_queries: int = 256
 
 
+@releasing_copies
 def embedding_classes(vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row with an ``embedding``.
 

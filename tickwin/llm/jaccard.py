@@ -26,7 +26,7 @@ from tickwin.llm.voronoi import JoinSettings, join_regions
 from tickwin.llm.words import split_at_spaces
 from tickwin.operators.components import connected_components
 from tickwin.operators.skew import join_lookup
-from tickwin.workspace import materialize
+from tickwin.workspace import materialize, releasing_copies
 
 # Only sizes the buckets in which shingles are counted.
 _BYTES_PER_WORD = 6
@@ -34,6 +34,7 @@ _BYTES_PER_WORD = 6
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+@releasing_copies
 def jaccard_classes(
     docs: DataFrame, shingle_words: int = 5, settings: JoinSettings = JoinSettings()
 ) -> DataFrame:
@@ -142,6 +143,7 @@ def _profiles(docs: DataFrame, width: int, settings: JoinSettings) -> DataFrame:
     )
 
 
+@releasing_copies
 def _closed_regions(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """``node`` and ``region``, such that no link joins two regions.
 

@@ -6,20 +6,20 @@ of all languages that hold an n-gram. A text's bits are counted per language, th
 filter gives by chance are taken off, and the greatest share wins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwin.llm import arrays
 from tickwin.llm.corpus import fold, once_per_worker, read_corpus_table, text_or_empty
 from tickwin.llm.words import code_points, plain_words
 from tickwin.operators.skew import join_lookup, unused_name
-from tickwin.workspace import materialize
+from tickwin.workspace import materialize, releasing_copies
 
 UNDETERMINED = "und"
 
@@ -79,34 +79,19 @@ def fit_language_filters(
     filter's load, and is at least ``dominance`` times as frequent there as anywhere. So passages
     quoted from another language teach nothing. Languages are ordered by their amount of text.
     """
-    labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    counts = materialize(
-        labelled.where("lang IS NOT NULL")
-        .mapInArrow(_count_grams, "lang string, gram long, uses double")
-        .groupBy("lang", "gram")
-        .agg(F.sum("uses").alias("uses")),
-        "gram-counts",
-    )
-    totals = materialize(counts.groupBy("lang").agg(F.sum("uses").alias("total")), "gram-totals")
+    members = _grams_at_home(docs, least_share, dominance)
+    totals = members.select("lang", "total").distinct()
     by_size = totals.orderBy(F.desc("total"), "lang").take(MOST_LANGUAGES + 1)
     if len(by_size) > MOST_LANGUAGES:
         raise ValueError(f"cannot tell more than {MOST_LANGUAGES} languages apart")
     languages, size = [row.lang for row in by_size], 1 << slot_bits
 
-    def bloom_filter(members: pa.Table) -> pa.Table:
+    def bloom_filter(own: pa.Table) -> pa.Table:
         bits = np.zeros(size, bool)
-        bits[np.concatenate(_slots(members["gram"].to_numpy().view(np.uint64), size))] = True
-        return pa.table({"lang": members["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+        bits[np.concatenate(_slots(own["gram"].to_numpy().view(np.uint64), size))] = True
+        return pa.table({"lang": own["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
 
-    filters = (
-        join_lookup(counts, totals, ["lang"])
-        .withColumn("share", F.col("uses") / F.col("total"))
-        .where(F.col("share") >= least_share)
-        .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
-        .where(F.col("share") >= dominance * F.col("top_share"))
-        .groupBy("lang")
-        .applyInArrow(bloom_filter, "lang string, bits binary")
-    )
+    filters = members.groupBy("lang").applyInArrow(bloom_filter, "lang string, bits binary")
     masks, rates = np.zeros((size, -(-len(languages) // 8)), np.uint8), np.zeros(len(languages))
     for row in filters.collect():
         language, bits = languages.index(row.lang), np.unpackbits(np.frombuffer(row.bits, np.uint8))
@@ -142,11 +127,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
 
 
-def _is_held_out():
+def _is_held_out() -> Column:
     return fold(3).eqNullSafe(1)
 
 
-def _identifier(spark: SparkSession, filters: LanguageFilters):
+def _identifier(spark: SparkSession, filters: LanguageFilters) -> Callable[[Column], Column]:
     shared = once_per_worker(spark, LanguageFilters, *vars(filters).values())
 
     def identify(texts: pa.Array) -> pa.Array:
@@ -156,6 +141,28 @@ def _identifier(spark: SparkSession, filters: LanguageFilters):
     return F.arrow_udf(identify, "lang_pred string, score double")
 
 
+@releasing_copies
+def _grams_at_home(docs: DataFrame, least_share: float, dominance: float) -> DataFrame:
+    """Each ``lang``, its ``total`` number of n-grams, and every ``gram`` for its filter."""
+    labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    counts = materialize(
+        labelled.where("lang IS NOT NULL")
+        .mapInArrow(_count_grams, "lang string, gram long, uses double")
+        .groupBy("lang", "gram")
+        .agg(F.sum("uses").alias("uses")),
+        "gram-counts",
+    )
+    totals = materialize(counts.groupBy("lang").agg(F.sum("uses").alias("total")), "gram-totals")
+    return (
+        join_lookup(counts, totals, ["lang"])
+        .withColumn("share", F.col("uses") / F.col("total"))
+        .where(F.col("share") >= least_share)
+        .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
+        .where(F.col("share") >= dominance * F.col("top_share"))
+        .select("lang", "total", "gram")
+    )
+
+
 def _grams(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For slices of the words: the hashes of their n-grams, and the word of each in the slice.
 

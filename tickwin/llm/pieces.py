@@ -19,7 +19,7 @@ from tickwin.llm.lattice import encode_words
 from tickwin.llm.piece_model import SPACE, PieceModel
 from tickwin.llm.words import Words, places_in, split_between
 from tickwin.operators.skew import join_lookup
-from tickwin.workspace import materialize
+from tickwin.workspace import materialize, releasing_copies
 
 COMMON_BYTES = 64 << 20
 
@@ -50,7 +50,7 @@ def encode_documents(
     spark, model = docs.sparkSession, PieceModel.load(model_path)
     split = _splitter(spark, model)
     texts = id_and_text(docs).withColumn("text_crc32", F.crc32("text"))
-    vocabulary = materialize(_vocabulary(texts, split, model), "word-ids")
+    vocabulary = _vocabulary(texts, split, model)
     least = _least_common_class(vocabulary, common_bytes)
     common = spark.sparkContext.broadcast(
         vocabulary.where(_frequency_class() >= least).select("word", "ids").toArrow().combine_chunks()
@@ -141,6 +141,7 @@ def _splitter(spark: SparkSession, model: PieceModel) -> Splitter:
     return split
 
 
+@releasing_copies
 def _vocabulary(texts: DataFrame, split: Splitter, model: PieceModel) -> DataFrame:
     """Every distinct ``word``, its number of ``uses`` and its ``ids``."""
     verbatim = once_per_worker(texts.sparkSession, _processor, model.proto + _ALREADY_NORMAL)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwin.operators.skew import join_lookup
-from tickwin.workspace import materialize
+from tickwin.workspace import materialize, releasing_copies
 
 # Headers that a 304 may not update: they describe the stored bytes, or only one connection.
 _PROTECTED_HEADERS = (
@@ -59,7 +59,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     is_revisit = F.col("is_revisit")
     captures = materialize(_captures(records), "captures")
-    earlier = materialize(_latest_earlier(captures), "earlier-responses")
+    earlier = _latest_earlier(captures)
     responses = captures.where(~is_revisit).selectExpr(
         "capture AS response",
         "record_id AS response_id",
@@ -125,6 +125,7 @@ def _captures(records: DataFrame) -> DataFrame:
     )
 
 
+@releasing_copies
 def _latest_earlier(captures: DataFrame) -> DataFrame:
     """For each URL and instant with a revisit, the latest ``response`` before it.
 

@@ -25,7 +25,7 @@ from tickwin.llm.segments import MOST_WINDOWS, Segments, find_segments, segment_
 from tickwin.llm.spill import Spool, allocate
 from tickwin.llm.suffixes import MEMORY_BYTES, descending_suffixes
 from tickwin.operators.skew import by_group_size, join_lookup, unused_name
-from tickwin.workspace import materialize
+from tickwin.workspace import materialize, releasing_copies
 
 SHARD_SEGMENTS = 200_000
 
@@ -58,7 +58,7 @@ def remove_repeats(
     texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("text_hash", F.hash("text"))
     spans = _repeated_spans(texts, min_bytes, shard_segments, memory_bytes)
     text_hash, bounds = unused_name("text_hash", docs), unused_name("bounds", docs)
-    by_document = materialize(_bounds_by_document(spans), "spans").toDF("doc_id", text_hash, bounds)
+    by_document = spans.toDF("doc_id", text_hash, bounds)
 
     keyed = docs.withColumn(text_hash, F.hash(text_or_empty()))
     cut = F.arrow_udf(_cut, "spans array<struct<start: int, stop: int>>, kept binary")
@@ -97,10 +97,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing_copies
 def _repeated_spans(
     texts: DataFrame, window: int, shard_segments: int, memory_bytes: int
 ) -> DataFrame:
-    """Spans, which may overlap, that together cover just the bytes to remove."""
+    """The ``bounds`` of the spans to remove, for each document that has any."""
     whole = F.lit(0).alias("start"), F.octet_length("text").alias("stop")
     digests = texts.select(*_DOCUMENT, *whole, F.unhex(F.sha2("text", 256)).alias("content"))
     digests = materialize(digests.where(F.col("stop") >= window), "digests")
@@ -126,7 +127,7 @@ def _repeated_spans(
 
     by_string = partial(_by_single_string, window=window)
     matched = by_group_size(undecided, ["anchor"], shard_segments, by_suffix_array, by_string)
-    return copies.unionByName(settled.select(*_SPAN)).unionByName(matched)
+    return _bounds_by_document(copies.unionByName(settled.select(*_SPAN)).unionByName(matched))
 
 
 def _later_copies(spans: DataFrame) -> DataFrame:

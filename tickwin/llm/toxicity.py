@@ -21,7 +21,7 @@ from tickwin.llm.abuse import QUOTE, AbuseMeter, Lexicon, words_and_quotes
 from tickwin.llm.corpus import fold, id_and_text, once_per_worker, read_corpus_table, text_or_empty
 from tickwin.llm.levenshtein import LONGEST_TERM
 from tickwin.operators.skew import join_lookup
-from tickwin.workspace import materialize
+from tickwin.workspace import materialize, short_lived_copies
 
 # Bounds the model, which is broadcast; the terms with the most evidence are kept.
 MOST_TERMS = 50_000
@@ -54,10 +54,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     text the lexicon is empty.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    marks = materialize(marks.agg((F.max("toxic") == 1).alias("toxic")), "labels")
-    examples = join_lookup(id_and_text(docs), marks, ["doc_id"]).select("toxic", "text")
-    lexicon = _weigh_misspellings(examples, _learn_terms(examples))
-    return ToxicityModel(lexicon, _fit_curve(examples, lexicon))
+    with short_lived_copies(docs.sparkSession):
+        marks = materialize(marks.agg((F.max("toxic") == 1).alias("toxic")), "labels")
+        examples = join_lookup(id_and_text(docs), marks, ["doc_id"]).select("toxic", "text")
+        lexicon = _weigh_misspellings(examples, _learn_terms(examples))
+        return ToxicityModel(lexicon, _fit_curve(examples, lexicon))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
