@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tickwin.operators.components import connected_components
-from tickwin.operators.correlation import PairRule, correlated_pairs, correlation_links
+from tickwin.operators.correlation import PairRule, correlated_pairs, correlation_links, tile_copies
 
 
 def points_frame(spark, series: dict[str, dict[int, float]]):
@@ -53,6 +53,18 @@ def test_tiles_find_exactly_the_pairs_that_comparing_all_finds(spark):
     assert_same_rows(rows_of(pairs), expected)
 
 
+def test_series_of_different_lifetimes_do_not_meet(spark):
+    def copies(eras: int) -> int:
+        series = {
+            f"s{n}": {100 * (n % eras) + step: float(step * n % 7 + step) for step in range(12)}
+            for n in range(200)
+        }
+        return tile_copies(points_frame(spark, series), PairRule(), tile_series=10).count()
+
+    assert copies(eras=1) == 200 * 20
+    assert copies(eras=10) <= 200 * 4
+
+
 def test_a_crowd_of_like_series_is_linked_without_listing_its_pairs(spark):
     crowd = {f"s{n}": {period: float(period % 5 + n) for period in range(12)} for n in range(300)}
     links = correlation_links(points_frame(spark, crowd), PairRule())

@@ -5,6 +5,7 @@ import pytest
 from tests.build import at, payload, record, write_tables
 from tests.compare import rows_of
 from tickwin.operators.windows import Windows
+from tickwin.plans.runs import restart_delivery_audit
 from tickwin.sources.broker import Consumer
 from tickwin.streaming.takeover import committed_offsets, take_over_runs
 
@@ -54,3 +55,20 @@ def test_a_run_reports_from_its_own_start_and_saves_its_positions(spark, data_di
         ("desk", "ticks.live", 0, 13, at(8)),
         ("desk", "ticks.live", 1, 22, at(5)),
     ]
+
+
+def test_restarts_skip_some_records_and_repeat_others(spark, tmp_path):
+    spans = [(0.5, 2.5), (4.5, 7.5), (8.5, 9.5)]
+    data_dir = write_tables(
+        tmp_path,
+        app_runs=[
+            DESK | {"run_id": number, "started_at": at(start), "stopped_at": at(stop)}
+            for number, (start, stop) in enumerate(spans)
+        ],
+        offset_commits=[DESK | {"partition_id": 0, "next_offset": 550_000, "committed_at": at(6)}],
+        topic_records=[record(None, minute, offset=1 + minute * 100_000) for minute in range(11)],
+    )
+    assert rows_of(restart_delivery_audit(spark, data_dir)) == [
+        ("desk", "ticks.live", 0, 300_001, 400_001, 0, 2, at(3), at(4)),
+        ("desk", "ticks.live", 0, 600_001, 700_001, 2, 2, at(6), at(7)),
+    ]

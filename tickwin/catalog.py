@@ -21,6 +21,7 @@ from tickwin.plans import (
     sketches,
     swings,
     topic,
+    trading,
 )
 from tickwin.streaming import alerts, heavy_symbols, intake, reports, takeover, tick_time, upserts
 
@@ -68,6 +69,8 @@ QUERIES: dict[str, Query] = {
         indicators.exponential_moving_average,
         indicators.clipped_average_close,
         swings.daily_best_gain_and_drawdown,
+        trading.crossover_backtest,
+        trading.daily_risk_report,
         comovement.correlated_symbol_pairs,
         comovement.comoving_symbol_groups,
         quality.bar_quality_audit,
@@ -83,6 +86,7 @@ QUERIES: dict[str, Query] = {
         topic.offset_gap_audit,
         runs.resume_from_committed_offsets,
         runs.restarted_runs_moving_average,
+        runs.restart_delivery_audit,
         runs.recomputed_market_report,
         backfill.replay_backfill_report,
         backfill.compact_tick_history,

@@ -7,7 +7,7 @@ of the plain window, for any block size.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,19 +55,37 @@ def with_running_max(
     Null values are skipped, so rows without one act as probes: that makes this an as-of lookup.
     Keys must not be null.
     """
+    running = _running(rows, keys, order, block, value, F.max)
+    return running.select(*rows.columns, F.greatest("_within", "_carried").alias(name))
+
+
+def with_running_sum(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column, value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the key's sum of ``value`` up to the row's ``order``. Keys must not be null."""
+    running = _running(rows, keys, order, block, value, F.sum)
+    return running.select(*rows.columns, (F.col("_within") + F.zeroifnull("_carried")).alias(name))
+
+
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column,
+    value: str,
+    aggregate: Callable[[str], Column],
+) -> DataFrame:
+    """Add the aggregate so far ``_within`` the block, and that ``_carried`` from earlier blocks."""
     blocked = fence(rows).withColumn("_block", block)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*keys, "_block")
-        .agg(F.max(value).alias("_greatest"))
-        .select(*keys, "_block", F.max("_greatest").over(earlier).alias("_carried"))
+        .agg(aggregate(value).alias("_whole"))
+        .select(*keys, "_block", aggregate("_whole").over(earlier).alias("_carried"))
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(order)
-    return (
-        blocked.withColumn(name, F.max(value).over(so_far))
-        .join(carried, [*keys, "_block"])
-        .select(*rows.columns, F.greatest(name, "_carried").alias(name))
-    )
+    within = blocked.withColumn("_within", aggregate(value).over(so_far))
+    return within.join(carried, [*keys, "_block"])
 
 
 def overlapping_blocks(

@@ -12,6 +12,7 @@ from tickwin.functions.metrics import average_close
 from tickwin.functions.times import period_number, shift_time
 from tickwin.operators.analyses import REPORT_SCHEDULE, Schedule, report_lines, report_totals
 from tickwin.operators.decode import accepted, decode_payloads
+from tickwin.operators.series import neighbours, with_running_max
 from tickwin.operators.skew import join_lookup
 from tickwin.operators.ticks import latest
 from tickwin.operators.windows import SLIDING, Windows, window_totals
@@ -22,7 +23,7 @@ from tickwin.sources.tables import (
     read_offset_commits,
     read_topic_records,
 )
-from tickwin.workspace import materialize
+from tickwin.workspace import materialize, releasing_copies
 
 _RUN_PARTITION = ["run_id", "partition_id"]
 
@@ -76,6 +77,44 @@ def records_read(positions: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+@releasing_copies
+def delivery_faults(
+    positions: DataFrame, records: DataFrame, block_offsets: int = 1 << 17
+) -> DataFrame:
+    """The ranges of neighbouring records that a group's runs skipped, or read equally often.
+
+    Only the records between the first and the last that the group read are judged, and those read
+    once are left out. A partition is searched in blocks of ``block_offsets``.
+    """
+    log, offset, times = ("group_name", *PARTITION), F.col("record_offset"), F.col("times_read")
+    counted = materialize(
+        join_lookup(records.select(*PARTITION, offset, "arrived_at"), positions, PARTITION)
+        .groupBy(*log, offset, "arrived_at")
+        .agg(F.count_if(is_read()).alias("times_read")),
+        "times-read",
+    )
+    ends = F.min(offset).alias("lowest"), F.max(offset).alias("highest")
+    spans = materialize(counted.where(times > 0).groupBy(*log).agg(*ends), "read-spans")
+    judged = join_lookup(counted, spans, log).where("record_offset BETWEEN lowest AND highest")
+
+    block = offset - F.pmod(offset, block_offsets)
+    opens_range = (times != 1) & ~times.eqNullSafe(F.col("previous.times_read"))
+    starts = neighbours(judged, log, ("record_offset",), block, opens_range)
+    starts = starts.select(*log, offset, offset.alias("start"))
+    faults = materialize(judged.where(times != 1).unionByName(starts, True), "faults")
+    return (
+        with_running_max(faults, log, "record_offset", block, "start", "first_offset")
+        .groupBy(*log, "first_offset")
+        .agg(
+            F.max(offset).alias("last_offset"),
+            F.max(times).alias("times_read"),
+            F.count(times).alias("record_count"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+    )
+
+
 def reported_averages(
     positions: DataFrame, records: DataFrame, windows: Windows = SLIDING
 ) -> DataFrame:
@@ -128,6 +167,11 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFra
     return records_read(stored_positions(spark, data_dir), read_topic_records(spark, data_dir))
 
 
+def restart_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset ranges that each consumer group skipped or read twice across its restarts."""
+    return delivery_faults(stored_positions(spark, data_dir), read_topic_records(spark, data_dir))
+
+
 def restarted_runs_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving averages that each run published between its start and its stop."""
     records = read_topic_records(spark, data_dir)
