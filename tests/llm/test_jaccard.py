@@ -2,12 +2,14 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, least_reachable, prose
 from tickwin.llm.corpus import read_corpus_table
 from tickwin.llm.jaccard import jaccard_classes, near_duplicate_classes
-from tickwin.llm.voronoi import JoinSettings
+from tickwin.llm.region_join import JoinSettings, undivided_blocks
 
 COLUMNS = ("n_shingles", "component_id", "n_links")
 
@@ -56,6 +58,20 @@ def test_skipping_connected_pairs_gives_the_same_classes(spark, crowded_rows):
     assert by_id(classes, *COLUMNS[:2]) == expected
 
 
+def test_windows_rule_out_most_pairs_of_a_chain_but_no_link():
+    everyone = np.arange(900)
+    sets = pa.array([np.arange(start, start + 45) for start in everyone])
+    met = Counter(
+        (min(a, b), max(a, b))
+        for left, right in undivided_blocks(sets, (everyone, everyone), JoinSettings(pivots=16))
+        for a in left
+        for b in right
+        if left is not right or a < b
+    )
+    assert max(met.values()) == 1 and len(met) < 900 * 899 / 2 / 3
+    assert all((a, a + step) in met for a in range(895) for step in range(1, 6))
+
+
 def test_repeated_rows_missing_ids_and_very_long_texts(spark):
     long = " ".join(map(str, range(200_000)))
     rows = [(1, "a"), (1, "a"), (None, "a"), (1, "b"), (5, long), (4, long + " more")]

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tickwin.llm import arrays
 from tickwin.llm.classes import label_classes
 from tickwin.llm.corpus import id_and_text, read_corpus_table, without_documents
+from tickwin.llm.region_join import JoinSettings
 from tickwin.llm.repeats import repeated_fingerprints
-from tickwin.llm.voronoi import JoinSettings, join_regions
+from tickwin.llm.voronoi import join_regions
 from tickwin.llm.words import split_at_spaces
 from tickwin.operators.components import connected_components
 from tickwin.operators.skew import join_lookup

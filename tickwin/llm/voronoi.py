@@ -5,57 +5,22 @@ MapReduce-based similarity joins" (SIGMOD 2012). A region that is too large for
 pivots, and each member goes to the Voronoi cell of a nearest pivot. Every cell becomes a region. So
 does every boundary between two cells, with copies of the members that the triangle inequality
 cannot keep apart; there only pairs from opposite sides count. Any pair thus meets at most once.
+Once a region fits a task, the recursion goes on there (see ``region_join``).
 
 Near copies are all about equally far from any pivot, and would crowd one cell. So a member chooses
 by hash among the pivots within some slack of the nearest, and the windows widen by that slack.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwin.llm.arrays import owners_of, values_and_lengths
-from tickwin.operators.components import least_connected
+from tickwin.llm.region_join import INNER, JoinSettings, join_region
 from tickwin.operators.skew import join_lookup
 from tickwin.workspace import materialize
 
-# The side of all members of a region in which every pair counts. A boundary has sides 1 and 2.
-_INNER = 0
-
-# Keeps rounding from narrowing a window.
-_TOLERANCE = 1e-9
-
-_MATRIX_CELLS = 4_000_000
-
-
-@dataclass(frozen=True)
-class JoinSettings:
-    """The least similarity of a link, and how regions are split.
-
-    With ``count_links`` off, sets that a pivot already connects are not compared, so a crowd of
-    near copies costs far less than its pairs. The classes are the same either way.
-    """
-
-    percent: int = 80
-    count_links: bool = True
-    pivots: int = 4
-    leaf_sets: int = 2_000
-    leaf_elements: int = 1_500_000
-
-    def __post_init__(self):
-        if not 0 < self.percent <= 100 or self.pivots < 2 or self.leaf_sets < 2:
-            raise ValueError("need a percent in 1..100, two pivots and two sets in a leaf")
-
-    def is_link(self, shared, size, other_size):
-        """The test in whole numbers, for Spark columns and NumPy arrays alike."""
-        return 100 * shared >= self.percent * (size + other_size - shared)
-
 
 def join_regions(sets: DataFrame, regions: DataFrame, settings: JoinSettings) -> DataFrame:
     """Link the sets within each of some disjoint regions, given as ``node`` and ``region``.
@@ -64,7 +29,7 @@ def join_regions(sets: DataFrame, regions: DataFrame, settings: JoinSettings) ->
     set stands for. Returns rows of ``node``, ``root`` (a node it is connected to) and ``links``.
     They connect just what the links do, and a node's ``links`` add up to its partners' weight.
     """
-    members = regions.select("node", F.col("region").cast("string"), F.lit(_INNER).alias("side"))
+    members = regions.select("node", F.col("region").cast("string"), F.lit(INNER).alias("side"))
     leaves, pivot_links = [], []
     for depth in count():
         members = materialize(members.join(sets.select("node", "size"), "node"), "members")
@@ -82,7 +47,7 @@ def join_regions(sets: DataFrame, regions: DataFrame, settings: JoinSettings) ->
         reduce(DataFrame.unionByName, leaves)
         .join(sets.drop("size"), "node")
         .groupBy("region")
-        .applyInArrow(lambda leaf: _join_leaf(leaf, settings), "node long, root long, links long")
+        .applyInArrow(lambda leaf: join_region(leaf, settings), "node long, root long, links long")
     )
     return reduce(DataFrame.unionByName, pivot_links, joined)
 
@@ -91,7 +56,7 @@ def _open_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """The regions that hold a pair to compare, and whether one task can take each."""
     sets = F.count("*")
     fits = (sets <= settings.leaf_sets) & (F.sum("size") <= settings.leaf_elements)
-    has_pair = ((F.max("side") == _INNER) & (sets > 1)) | (F.min("side") < F.max("side"))
+    has_pair = ((F.max("side") == INNER) & (sets > 1)) | (F.min("side") < F.max("side"))
     return (
         members.groupBy("region")
         .agg((fits | (sets == 2)).alias("is_leaf"), has_pair.alias("has_pair"))
@@ -142,8 +107,7 @@ def _subregions(placed: DataFrame, settings: JoinSettings, depth: int) -> DataFr
     d(x, q) <= d(y, q) + r <= d(y, p) + slack + r <= d(x, p) + slack + 2r for the radius r. The
     slack grows with the depth, so that even a region that no pivot can divide is split in the end.
     """
-    radius = 1 - settings.percent / 100
-    slack = radius + depth / 10
+    slack = settings.radius + depth / 10
     pivots, home, other, side = F.col("pivots"), F.col("home"), F.col("other"), F.col("side")
     nearest = F.array_min(pivots.distance)
     choices = F.filter(pivots, lambda pivot: pivot.distance <= nearest + slack)
@@ -155,10 +119,10 @@ def _subregions(placed: DataFrame, settings: JoinSettings, depth: int) -> DataFr
         choice = F.coalesce(F.get(F.filter(balls, lambda ball: ball.linked), 0), choice)
         cells, is_open = F.concat(pivots, balls), (home.cell >= 0) | (home.cell != other.cell)
 
-    in_window = other.distance <= home.distance + slack + 2 * radius + _TOLERANCE
+    in_window = other.distance <= home.distance + slack + 2 * settings.radius
     new_side = (
-        F.when(side != _INNER, side)
-        .when(home.cell == other.cell, _INNER)
+        F.when(side != INNER, side)
+        .when(home.cell == other.cell, INNER)
         .when(home.cell < other.cell, 1)
         .otherwise(2)
     )
@@ -172,41 +136,3 @@ def _subregions(placed: DataFrame, settings: JoinSettings, depth: int) -> DataFr
         .where(in_window & is_open)
         .select("node", region.alias("region"), new_side.alias("side"))
     )
-
-
-def _join_leaf(leaf: pa.Table, settings: JoinSettings) -> pa.Table:
-    """Compare a bounded region exactly; gives a spanning forest and counts, never the pairs."""
-    nodes, sizes, sides, weights = (
-        leaf[name].to_numpy() for name in ("node", "size", "side", "weight")
-    )
-    left, right = np.flatnonzero(sides != 2), np.flatnonzero(sides != 1)
-    shared = np.zeros((len(left), len(right)), np.int32)
-    for incidence in _incidence_blocks(*values_and_lengths(leaf["elements"])):
-        shared += (incidence[left] @ incidence[right].T).astype(np.int32)
-
-    roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for rows in np.array_split(np.arange(len(left)), 1 + 16 * shared.size // _MATRIX_CELLS):
-        own = left[rows, None]
-        counts = (sides[own] != _INNER) | (own < right)
-        linked = settings.is_link(shared[rows].astype(np.int64), sizes[own], sizes[right])
-        row, column = np.nonzero(counts & linked)
-        a, b = own[row, 0], right[column]
-        np.add.at(links, a, weights[b])
-        np.add.at(links, b, weights[a])
-        roots = least_connected(len(nodes), roots[a], roots[b])[roots]
-    return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
-
-
-def _incidence_blocks(elements: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """Slices of the 0/1 matrix of sets by elements, without the elements that only one set has."""
-    order = np.argsort(elements)
-    rows, elements = owners_of(lengths)[order], elements[order]
-    same = np.concatenate([[False], elements[1:] == elements[:-1], [False]])
-    is_shared = (same[:-1] | same[1:])[: len(rows)]
-    rows, columns = rows[is_shared], np.cumsum(~same[: len(is_shared)][is_shared]) - 1
-    total, width = columns.max(initial=-1) + 1, max(1, _MATRIX_CELLS // len(lengths))
-    for first in range(0, total, width):
-        part = slice(*np.searchsorted(columns, [first, first + width]))
-        block = np.zeros((len(lengths), min(width, total - first)), np.float32)
-        block[rows[part], columns[part] - first] = 1
-        yield block
