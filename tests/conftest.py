@@ -19,6 +19,12 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.artifact.isolation.enabled": "false",
+        # On a local disk the default way to write a checkpoint file starts several processes.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -75,8 +75,8 @@ def test_a_hot_partition_and_a_backlog_can_be_split():
 
 
 def test_report_from_a_broker(run, broker, capsys):
-    options = ["--once", "--clock", "broker", "--slides-from-start", "--analyses", "top_profit:10:10"]
-    run("report", *broker, *options)
+    options = ["--once", "--clock", "broker", "--slides-from-start"]
+    run("report", *broker, *options, "--analyses", "top_profit:10:10")
     lines = sorted(capsys.readouterr().out.splitlines())
     assert lines[0] == "Stock with highest profit in last interval is A with a profit of 2.0"
     assert len(lines) == 2 and lines[1].startswith("StockInfo{symbol='A'")

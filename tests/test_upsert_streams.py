@@ -50,7 +50,8 @@ def test_a_batch_past_the_overlap_opens_no_file_of_the_history(spark, tmp_path):
     feed = Feed(spark, tmp_path, "topic_records", job)
     feed.send(sent("A", 1, 999.0))
     # Made-up damage, which would fail any task that read these files.
-    for file in [tmp_path / "tick_history.parquet", *feed.folder.glob("recorded_bars/**/*.parquet")]:
+    recorded_keys = feed.folder.glob("recorded_bars/**/*.parquet")
+    for file in [tmp_path / "tick_history.parquet", *recorded_keys]:
         file.write_bytes(b"unreadable")
     assert rows_of(feed.send(sent("A", 60, 30.0))) == [
         (at(0), "A", 1, 0, 1.0),

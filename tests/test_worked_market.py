@@ -84,7 +84,8 @@ EXPECTED = {
 
 @pytest.fixture(scope="module")
 def market(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("market"), tick_history=HISTORY, topic_records=TOPIC)
+    folder = tmp_path_factory.mktemp("market")
+    return write_tables(folder, tick_history=HISTORY, topic_records=TOPIC)
 
 
 @pytest.mark.parametrize("name", EXPECTED)

@@ -35,7 +35,7 @@ def analyse(totals: DataFrame, windows: Windows = SLIDING) -> dict[str, DataFram
     The back-to-back windows are among the sliding ones, so one set of totals serves all three.
     """
     inputs = dict.fromkeys(LINES, totals) | {"top_volume": totals.where(windows.is_back_to_back())}
-    return {name: _analysis(name, own, windows, F.col("abs_volume")) for name, own in inputs.items()}
+    return {name: _analysis(name, inputs[name], windows, F.col("abs_volume")) for name in LINES}
 
 
 def report_totals(ticks: DataFrame, schedule: Schedule = REPORT_SCHEDULE) -> DataFrame:

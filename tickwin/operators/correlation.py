@@ -108,10 +108,12 @@ def tile_copies(points: DataFrame, rule: PairRule, tile_series: int = TILE_SERIE
     series = materialize(_packed_series(points, rule), "series")
     count = series.count()
     (periods,) = series.select(F.explode("periods")).agg(F.approx_count_distinct("col")).first()
-    fills_cores = math.ceil(count / math.sqrt(2 * points.sparkSession.sparkContext.defaultParallelism))
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    fills_cores = math.ceil(count / math.sqrt(2 * cores))
     per_tile = max(1, min(tile_series, TILE_CELLS // max(periods, 1), fills_cores))
     midlife = F.array_min("periods") + F.array_max("periods")
-    tiled = series.repartitionByRange(max(1, math.ceil(count / per_tile)), "band", midlife, "series")
+    tiles = max(1, math.ceil(count / per_tile))
+    tiled = series.repartitionByRange(tiles, "band", midlife, "series")
     tiled = materialize(tiled.withColumn("tile", F.spark_partition_id()), "tiles")
     return join_lookup(tiled, materialize(_meetings(tiled, rule), "meetings"), ("tile",))
 

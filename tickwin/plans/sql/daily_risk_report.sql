@@ -8,7 +8,8 @@ changes AS (
     SELECT own.symbol, own.window_start, ln(own.price / earlier.price) AS change,
            median(change) OVER (PARTITION BY own.window_start) AS market
     FROM prices own JOIN prices earlier
-      ON earlier.symbol = own.symbol AND earlier.window_start = own.window_start - INTERVAL 10 MINUTE
+      ON earlier.symbol = own.symbol
+     AND earlier.window_start = own.window_start - INTERVAL 10 MINUTE
 )
 SELECT window_start::DATE AS trade_date, symbol, count(*) AS return_count,
        sqrt(sum(change * change)) AS volatility,

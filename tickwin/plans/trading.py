@@ -96,7 +96,7 @@ def daily_risk(
     """Per symbol and UTC date, figures on its log returns between adjacent windows of ``minutes``.
 
     ``volatility`` is the root of their summed squares, and ``value_at_risk`` the loss that the
-    worst ``tail_percent`` reach. ``beta`` is their slope on the market's, the median of all symbols.
+    worst ``tail_percent`` reach. ``beta`` is their slope on the median of all symbols'.
     """
     returns = materialize(_returns(ticks, minutes), "returns")
     market = returns.groupBy("window_start").agg(F.median("change").alias("market"))

@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of new files of any age. By default Spark skips those a week older than the newest."""
+    """A reader of new files of any age; by default Spark skips those a week behind the newest."""
     return spark.readStream.option("maxFileAge", "36500d")
 
 

@@ -82,7 +82,7 @@ def preview_publisher(decoded: DataFrame, folder: str, show: Show | None = None)
 
 
 def _store_and_show(table: AppendTable, rows: DataFrame, batch_id: int, show: Show | None) -> None:
-    """A batch is marked as shown only after its last line, so a crash repeats lines but loses none."""
+    """A batch counts as shown only after its last line, so a crash loses none of them."""
     table.append(rows, batch_id)
     if show is None or (shown := table.marker(rows.sparkSession, batch_id, "shown")).exists():
         return

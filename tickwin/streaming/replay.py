@@ -106,7 +106,9 @@ def replay(
     return job.result(spark)
 
 
-def replay_query(spark: SparkSession, data_dir: str, log: StoredLog, build: JobBuilder) -> DataFrame:
+def replay_query(
+    spark: SparkSession, data_dir: str, log: StoredLog, build: JobBuilder
+) -> DataFrame:
     """A replay in spans of ``QUERY_BATCH_MINUTES``, into a new folder in the shared one."""
     return replay(spark, data_dir, log, build, new_folder(spark, "stream"), QUERY_BATCH_MINUTES)
 

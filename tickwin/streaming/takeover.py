@@ -80,7 +80,8 @@ def take_over_runs(
     The stored tables are only read. Returns the lines of all runs and when each fell due.
     """
     positions = stored_positions(spark, data_dir)
-    lengths = F.create_map(*(F.lit(x) for name, w in schedule.items() for x in (name, w.size_minutes)))
+    sizes = [windows.size_minutes for windows in schedule.values()]
+    lengths = F.map_from_arrays(F.lit(list(schedule)), F.lit(sizes))
 
     def report_of(run: Row) -> DataFrame:
         def fetched(records: DataFrame) -> DataFrame:

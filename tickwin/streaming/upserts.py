@@ -131,8 +131,8 @@ def handover_job(
     part = period_number("window_start", part_minutes)
     table = VersionedTable(f"{folder}/moving_average", recorded.schema, part)
     table.write(recorded, version=0)
-    keys = history.select(*BAR_KEY).distinct()
-    recorded_bars = VersionedTable(f"{folder}/recorded_bars", keys.schema, period_number("ts", HOUR))
+    keys, hour = history.select(*BAR_KEY).distinct(), period_number("ts", HOUR)
+    recorded_bars = VersionedTable(f"{folder}/recorded_bars", keys.schema, hour)
     recorded_bars.write(keys, version=0)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
