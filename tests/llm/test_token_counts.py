@@ -17,7 +17,8 @@ from tickwin.llm.token_counts import (
 )
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-COUNTS = "source string, lang string, tokenizer_version string, n_docs int, n_tokens int, n_bytes int"
+KEYS = "source string, lang string, tokenizer_version string"
+COUNTS = f"{KEYS}, n_docs int, n_tokens int, n_bytes int"
 
 
 def counted(spark, rows, name=WORDS):

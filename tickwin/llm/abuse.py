@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickwin.llm import arrays
 from tickwin.llm.levenshtein import LexiconTrie
 from tickwin.llm.words import WordCache, Words, plain_words
 

@@ -73,8 +73,14 @@ class SmallWorld:
         return nodes, cosines
 
     def _search_layer(
-        self, links: np.ndarray, queries: np.ndarray, nodes: np.ndarray, known: np.ndarray, beam: int
+        self,
+        links: np.ndarray,
+        queries: np.ndarray,
+        nodes: np.ndarray,
+        known: np.ndarray,
+        beam: int,
     ) -> tuple[np.ndarray, np.ndarray]:
+        """From entry nodes with ``known`` cosines, open the beam's best until all are open."""
         spare = ((0, 0), (0, max(beam, _STRIDE) - nodes.shape[1]))
         nodes, cosines = np.pad(nodes, spare, "edge"), np.pad(known, spare, constant_values=-np.inf)
         unopened, beam = cosines.copy(), nodes.shape[1]

@@ -6,7 +6,7 @@ has been read is within ``k`` edits of the word's first ``i`` letters. The autom
 walk the lexicon's trie together, and each leaves a branch as soon as no term below can match.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +64,8 @@ class LexiconTrie:
         columns = (best % count - 1).astype(np.int32), (best // count).astype(np.int8)
         return pa.StructArray.from_arrays(columns, ["term", "edits"])
 
-    def _matches(self, words: pa.Array):
+    def _matches(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of word, term and edits, for every term that a word is close enough to."""
         letter_masks, final = self._automata(words)
         word = np.flatnonzero(final & self._lengths[0])
         start = np.array([(2 << edits) - 1 for edits in range(MOST_EDITS + 1)], np.uint64)
@@ -98,7 +99,7 @@ class LexiconTrie:
 
 
 def _read(states: np.ndarray, letter_mask: np.ndarray) -> np.ndarray:
-    """The masks after one more letter: it matches, or is inserted, replaced or followed by a gap."""
+    """The masks after one more letter: a match, an insertion, a replacement or a deletion."""
     after = (states << 1) & letter_mask
     for edits in range(1, len(states)):
         after[edits] |= states[edits - 1] | ((states[edits - 1] | after[edits - 1]) << 1)

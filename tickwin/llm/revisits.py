@@ -114,7 +114,8 @@ def _captures(records: DataFrame) -> DataFrame:
     is_full = (kind == "response") & (F.col("status") == 200) & ~F.col("truncated").eqNullSafe(True)
     headers = F.coalesce("headers", F.array())
     entity_tag, modified = (F.get(_values(headers, name), 0) for name in ("etag", "last-modified"))
-    validators = F.array(F.lower("payload_digest"), F.regexp_replace(entity_tag, "^W/", ""), modified)
+    weak_tag = F.regexp_replace(entity_tag, "^W/", "")
+    validators = F.array(F.lower("payload_digest"), weak_tag, modified)
     return records.where(F.col("error").isNull() & (is_revisit | is_full)).select(
         *("archive", "record_id", "url", "captured_at", "payload"),
         canonical_url(F.col("url")).alias("canonical_url"),

@@ -74,7 +74,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
-    """Per document ``doc_id``, its ``start`` in the stream, ``n_tokens``, ``ids_crc32`` and ``ids``.
+    """Per document ``doc_id``, ``start`` in the stream, ``n_tokens``, ``ids_crc32`` and ``ids``.
 
     Every block is decoded and checked, also if the ids are not wanted. Damage fails the job.
     """
@@ -134,9 +134,9 @@ def unpack_block(block: bytes) -> pa.RecordBatch:
     if not body.startswith(_MAGIC) or zlib.crc32(body) != int.from_bytes(trailer, "little"):
         raise ValueError("a token block is damaged")
     _, documents, count, alphabet, directory_bytes, checksum = struct.unpack_from(_HEADER, body)
-    coded_from = struct.calcsize(_HEADER) + directory_bytes
-    entries = np.frombuffer(zlib.decompress(body[struct.calcsize(_HEADER) : coded_from]), _ENTRY, documents)
-    ids = decompress_ids(body[coded_from:], count, alphabet)
+    rest = body[struct.calcsize(_HEADER) :]
+    entries = np.frombuffer(zlib.decompress(rest[:directory_bytes]), _ENTRY, documents)
+    ids = decompress_ids(rest[directory_bytes:], count, alphabet)
     if zlib.crc32(ids.astype("<u4")) != checksum:
         raise ValueError("a token block does not decode to the ids that were written")
     return pa.record_batch(

@@ -188,8 +188,9 @@ def _fit_curve(examples: DataFrame, lexicon: Lexicon) -> tuple[float, ...]:
             cell = arrays.lists_from(steps.ravel(), offsets)
             yield pa.record_batch({"cell": cell, "toxic": chunk["toxic"]})
 
-    histogram = examples.mapInArrow(cells, "cell array<int>, toxic boolean").groupBy("cell", "toxic")
-    rows = [[row["count"], row.toxic, *row.cell] for row in sorted(histogram.count().collect())]
+    placed = examples.mapInArrow(cells, "cell array<int>, toxic boolean")
+    histogram = sorted(placed.groupBy("cell", "toxic").count().collect())
+    rows = [[row["count"], row.toxic, *row.cell] for row in histogram]
     prior = np.array(_PRIOR_CURVE)
     counts, toxic, *steps = np.array(rows, float).reshape(-1, len(prior) + 1).T
     features = np.column_stack([np.ones(len(rows)), *(_FEATURE_STEP * np.array(steps))])
