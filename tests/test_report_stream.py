@@ -14,6 +14,7 @@ from tests.compare import rows_of
 from tickwin.operators.windows import TUMBLING, Windows
 from tickwin.sources.broker import with_heartbeat
 from tickwin.streaming.intake import decode_job
+from tickwin.streaming.replay import QUERY_BATCH_MINUTES
 from tickwin.streaming.reports import (
     broker_wall_clock_report,
     live_market_report,
@@ -128,7 +129,7 @@ def test_the_wall_clock_report_fetches_a_long_log_in_several_batches(spark, tmp_
 
 
 def test_the_ready_made_report_stores_a_window_before_the_log_is_read(spark, tmp_path):
-    log = [sent("A", minute) for minute in (0, 30, 130, 250, 370, 490)]
+    log = [sent("A", 0), *(sent("A", 30 + span * QUERY_BATCH_MINUTES) for span in range(4))]
     folder = job_folder(live_market_report(spark, write_tables(tmp_path, topic_records=log)))
     stored, taken_in = (
         [file.stat().st_mtime_ns for file in folder.glob(f"{part}/*.parquet")]

@@ -21,7 +21,7 @@ from tickwin.workspace import SharedPath, new_folder, write_atomically
 JobBuilder = Callable[[DataFrame, str], StreamJob]
 
 # A micro-batch costs about a second however small it is, so ready-made queries take long spans.
-QUERY_BATCH_MINUTES = 2 * HOUR
+QUERY_BATCH_MINUTES = 4 * HOUR
 
 _END_OF_TIME = "9999-01-01T00:00:00Z"
 _AFTER_ALL_SPANS = 1 << 62
