@@ -48,35 +48,35 @@ def test_changes_add_up_to_a_recount(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
     assert totals(ledger) == set()
 
-    ledger.commit("load", inserts(counted(spark, stay + leave + before)))
+    ledger.commit(inserts(counted(spark, stay + leave + before)), "load")
     assert totals(ledger) == recount(stay + leave + before)
-    ledger.commit("takedown", deletes(counted(spark, leave)))
-    ledger.commit("edit", revisions(counted(spark, before), counted(spark, after, BYTES)))
-    ledger.commit("nothing", inserts(counted(spark, [])))
+    ledger.commit(deletes(counted(spark, leave)), "takedown")
+    ledger.commit(revisions(counted(spark, before), counted(spark, after, BYTES)), "edit")
+    ledger.commit(inserts(counted(spark, [])), "nothing")
     assert totals(ledger) == recount(stay) | recount(after, BYTES)
 
 
 def test_a_batch_counts_once_in_any_order_and_after_a_crash(spark, tmp_path):
     counts = spark.createDataFrame([("web", "en", "v", 1, 10, None)], COUNTS)
     ledger = TokenLedger(spark, str(tmp_path))
-    assert ledger.commit(2, deletes(counts))
+    assert ledger.commit(deletes(counts), 2)
     assert totals(ledger) == {("web", "en", "v", -1, -10, 0)}
     with pytest.raises(Exception, match="lost"):
-        ledger.commit(1, inserts(counts).withColumn("n_docs", F.raise_error("lost").cast("long")))
-    assert ledger.commit(1, inserts(counts.union(counts)))
+        ledger.commit(inserts(counts).withColumn("n_docs", F.raise_error("lost").cast("long")), 1)
+    assert ledger.commit(inserts(counts.union(counts)), 1)
 
     restarted = TokenLedger(spark, str(tmp_path))
-    assert not restarted.commit(1, inserts(counts))
-    assert not restarted.commit(2, deletes(counts))
+    assert not restarted.commit(inserts(counts), 1)
+    assert not restarted.commit(deletes(counts), 2)
     assert totals(restarted) == {("web", "en", "v", 1, 10, 0)}
     with pytest.raises(ValueError, match="batch id"):
-        restarted.commit("../elsewhere", inserts(counts))
+        restarted.commit(inserts(counts), "../elsewhere")
 
 
 def test_the_rollup_tells_sums_from_nulls_and_keeps_versions_apart(spark, tmp_path):
     rows = [("a", "en", "v", 1, 1, 0), (None, "en", "v", 1, 2, 0), ("a", "en", "w", 1, 4, 0)]
     ledger = TokenLedger(spark, str(tmp_path))
-    ledger.commit(0, inserts(spark.createDataFrame(rows, COUNTS)))
+    ledger.commit(inserts(spark.createDataFrame(rows, COUNTS)), 0)
     by_source = ledger.rollup().where("tokenizer_version = 'v' AND all_langs")
     assert set(map(tuple, by_source.select("source", "all_sources", "n_tokens").collect())) == {
         ("a", False, 1),

@@ -84,7 +84,7 @@ class TokenLedger:
     spark: SparkSession
     path: str
 
-    def commit(self, batch_id: int | str, changes: DataFrame) -> bool:
+    def commit(self, changes: DataFrame, batch_id: int | str) -> bool:
         """Apply a batch of changes. False, with nothing computed, if that was done before.
 
         Batches may come in any order; a total is negative while a delete is ahead of its insert. A
