@@ -7,6 +7,7 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -20,12 +21,15 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORD_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 _WORDS_PER_CALL = 2_000
 
@@ -50,9 +54,19 @@ class TextEncoder:
             encoded = (self._tokenizer.encode(t.as_py(), add_special_tokens=False) for t in texts)
             return pa.array((each.ids for each in encoded), pa.list_(pa.int32()))
         words = split_between(texts, self._is_cut)
-        return words.spell_out(self._by_word(words.distinct))
+        bare = pc.ascii_ltrim(words.distinct, " \n")
+        forms = pc.if_else(pc.ascii_is_alpha(bare), pc.ascii_lower(bare), bare).dictionary_encode()
+        return words.spell_out(self._by_word(forms.dictionary).take(forms.indices))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Small ASCII letters pass all steps before the model unchanged, so those are skipped."""
+        is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        tokens = map(self._tokenizer.model.tokenize, words.filter(is_plain).to_pylist())
+        plain = pa.array([[token.id for token in own] for own in tokens], pa.list_(pa.int32()))
+        both = pa.concat_arrays([self._through_all_steps(words.filter(~is_plain)), plain])
+        return both.take(is_plain.argsort(kind="stable").argsort())
+
+    def _through_all_steps(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
@@ -70,10 +84,10 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Tex
 def _is_by_word(definition: str) -> bool:
     """Whether no token can span a space, or a letter and the full stop or comma after it."""
     parts = json.loads(definition)
-    added = "".join(token["content"] for token in parts["added_tokens"])
+    added = [token["content"] for token in parts["added_tokens"]]
     return (
         (parts["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-        and (parts["pre_tokenizer"] or {}).get("pretokenizers", [])[:1] == [_WORD_SPLIT]
+        and (parts["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
         and not parts["model"].get("dropout")
-        and not set(added) & set(" \n.,")
+        and not any(token.isalpha() or set(token) & set(" \n.,") for token in added)
     )
