@@ -58,6 +58,15 @@ def test_skipping_connected_pairs_gives_the_same_classes(spark, crowded_rows):
     assert by_id(classes, *COLUMNS[:2]) == expected
 
 
+def test_a_tight_crowd_with_a_near_miss_is_split_in_the_end(spark):
+    rng = random.Random(21)
+    base = prose(rng, 104)
+    rows = list(enumerate([*(f"{base} {n}" for n in range(60)), f"{base} {prose(rng, 26)}"]))
+    settings = JoinSettings(count_links=False, leaf_sets=12)
+    classes = jaccard_classes(documents(spark, rows), settings=settings)
+    assert Counter(by_id(classes, "component_id").values()) == {(0,): 60, (60,): 1}
+
+
 def test_windows_rule_out_most_pairs_of_a_chain_but_no_link():
     everyone = np.arange(900)
     sets = pa.array([np.arange(start, start + 45) for start in everyone])

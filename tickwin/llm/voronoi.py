@@ -4,14 +4,15 @@ After Jacox and Samet, "Metric space similarity joins" (TODS 2008), and Silva an
 MapReduce-based similarity joins" (SIGMOD 2012). A region that is too large for one task draws
 pivots, and each member goes to the Voronoi cell of a nearest pivot. Every cell becomes a region. So
 does every boundary between two cells, with copies of the members that the triangle inequality
-cannot keep apart; there only pairs from opposite sides count. Any pair thus meets at most once.
-Once a region fits a task, the recursion goes on there (see ``region_join``).
+cannot keep apart; there only pairs from opposite sides count. Of a boundary that is still too large
+the heavier side is dealt to cells, and the lighter is copied into their windows. So any pair
+meets at most once. Once a region fits a task, the recursion goes on there (see ``region_join``).
 
 Near copies are all about equally far from any pivot, and would crowd one cell. So a member chooses
 by hash among the pivots within some slack of the nearest, and the windows widen by that slack.
 """
 
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -34,11 +35,11 @@ def join_regions(sets: DataFrame, regions: DataFrame, settings: JoinSettings) ->
     for depth in count():
         members = materialize(members.join(sets.select("node", "size"), "node"), "members")
         extents = materialize(_open_regions(members, settings), "regions")
-        small, large = (extents.where(test).select("region") for test in ("is_leaf", "NOT is_leaf"))
+        small, large = extents.where("is_leaf"), extents.where("NOT is_leaf")
         leaves.append(join_lookup(members, small, ["region"], "left_semi"))
         if large.isEmpty():
             break
-        crowded = join_lookup(members, large, ["region"], "left_semi")
+        crowded = join_lookup(members, large, ["region"])
         placed = materialize(_measure(crowded, sets, settings), "pivot-distances")
         pivot_links.append(_links_to_pivots(placed))
         members = _subregions(placed, settings, depth)
@@ -53,13 +54,23 @@ def join_regions(sets: DataFrame, regions: DataFrame, settings: JoinSettings) ->
 
 
 def _open_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The regions that hold a pair to compare, and whether one task can take each."""
-    sets = F.count("*")
+    """The regions that hold a pair to compare, whether a task can take each, or what to divide."""
+
+    def load(side: int) -> Column:
+        sets = F.count_if(F.col("side") == side)
+        elements = F.sum(F.when(F.col("side") == side, F.col("size")))
+        share = sets / settings.leaf_sets + elements / settings.leaf_elements
+        return F.when(sets > 1, share).otherwise(0)
+
+    sets, is_inner = F.count("*"), F.max("side") == INNER
     fits = (sets <= settings.leaf_sets) & (F.sum("size") <= settings.leaf_elements)
-    has_pair = ((F.max("side") == INNER) & (sets > 1)) | (F.min("side") < F.max("side"))
     return (
         members.groupBy("region")
-        .agg((fits | (sets == 2)).alias("is_leaf"), has_pair.alias("has_pair"))
+        .agg(
+            (fits | (sets == 2)).alias("is_leaf"),
+            F.when(load(1) > load(2), 1).otherwise(2).alias("heavier_side"),
+            ((is_inner & (sets > 1)) | (F.min("side") < F.max("side"))).alias("has_pair"),
+        )
         .where("has_pair")
     )
 
@@ -91,7 +102,7 @@ def _measure(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> Dat
     filled = members.join(sets.select("node", "elements"), "node")
     measured = F.sort_array(F.transform(F.transform("pivots", overlap), distance))
     return join_lookup(filled, materialize(pivots, "pivots"), ["region"]).select(
-        "region", "node", "side", measured.alias("pivots")
+        "region", "node", "side", "heavier_side", measured.alias("pivots")
     )
 
 
@@ -110,29 +121,26 @@ def _subregions(placed: DataFrame, settings: JoinSettings, depth: int) -> DataFr
     slack = settings.radius + depth / 10
     pivots, home, other, side = F.col("pivots"), F.col("home"), F.col("other"), F.col("side")
     nearest = F.array_min(pivots.distance)
-    choices = F.filter(pivots, lambda pivot: pivot.distance <= nearest + slack)
-    choice = F.get(choices, F.pmod(F.xxhash64("node", "region"), F.size(choices)).cast("int"))
-    cells, is_open = pivots, F.lit(True)
+    cells, choices = pivots, F.filter(pivots, lambda pivot: pivot.distance <= nearest + slack)
     if not settings.count_links:
-        # The members linked to a pivot form a cell of their own, within which nothing is compared.
+        # The members linked to a pivot form a cell of their own, its ball. Whoever else is linked
+        # to that pivot is connected to them all, and stays out of the ball's windows.
         balls = F.transform(pivots, lambda pivot: pivot.withField("cell", -1 - pivot.cell))
-        choice = F.coalesce(F.get(F.filter(balls, lambda ball: ball.linked), 0), choice)
-        cells, is_open = F.concat(pivots, balls), (home.cell >= 0) | (home.cell != other.cell)
+        own_balls = F.filter(balls, lambda ball: ball.linked)
+        cells = F.concat(pivots, balls)
+        choices = F.when(F.size(own_balls) > 0, own_balls).otherwise(choices)
 
+    draw = F.pmod(F.xxhash64("node", "region"), F.size(choices)).cast("int")
     in_window = other.distance <= home.distance + slack + 2 * settings.radius
-    new_side = (
-        F.when(side != INNER, side)
-        .when(home.cell == other.cell, INNER)
-        .when(home.cell < other.cell, 1)
-        .otherwise(2)
-    )
-    named = partial(F.concat_ws, "/", "region")
-    region = F.when(new_side == 2, named(other.cell, home.cell)).otherwise(
-        named(home.cell, other.cell)
-    )
+    is_needed = in_window & ~((other.cell < 0) & other.linked)
+    is_home = home.cell == other.cell
+    side_in_pair = F.when(is_home, INNER).when(home.cell < other.cell, 1).otherwise(2)
+    new_side = F.when(side == INNER, side_in_pair).otherwise(side)
+    both_cells = F.concat_ws("/", F.least(home.cell, other.cell), F.greatest(home.cell, other.cell))
+    name = F.when(side == INNER, both_cells).otherwise(other.cell.cast("string"))
     return (
-        placed.withColumn("home", choice)
+        placed.withColumn("home", F.get(choices, draw))
         .withColumn("other", F.explode(cells))
-        .where(in_window & is_open)
-        .select("node", region.alias("region"), new_side.alias("side"))
+        .where(F.when(side == F.col("heavier_side"), is_home).otherwise(is_needed))
+        .select("node", F.concat_ws("/", "region", name).alias("region"), new_side.alias("side"))
     )
