@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
 from tickwin.llm.corpus import read_corpus_table, tokenizer_file
-from tickwin.llm.pieces import decode_ids, document_pieces, encode_and_verify, encode_documents
+from tickwin.llm.pieces import decode_ids, document_pieces, encode_documents
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +47,11 @@ def test_unigram_paths_score_as_well_as_those_of_the_library(spark, model_path,
     for number, word in enumerate(words):
         (ids,) = encoded[number]
         assert library.decode(ids) == word
-        own, theirs = (sum(library.get_score(path)) for path in (ids, library.encode(word)))
+        # The library's quick search is thrown off by this model's score of -1e9 for a bare space.
+        best, *_ = library.nbest_encode(word, nbest_size=2)
+        own, theirs = (sum(library.get_score(path)) for path in (ids, best))
         # After an unknown character's huge penalty, the library's sums are too coarse to compare.
-        assert own >= theirs if any(map(library.is_byte, ids)) else own == theirs
+        assert own >= theirs if any(map(library.is_byte, ids)) else own == theirs, word
 
 
 def test_decoding_agrees_with_the_library(spark, model_path, library, texts):
@@ -63,13 +65,13 @@ def test_decoding_agrees_with_the_library(spark, model_path, library, texts):
 
 def test_repeated_rows_missing_ids_and_very_long_texts(spark, model_path, library):
     rows = [(1, "a b"), (1, "a b"), (None, "c"), (2, "word " * 200_000), (3, "ab" * 100_000)]
-    result = encode_and_verify(documents(spark, [*rows, (4, "a▁b")]), model_path).drop("ids")
+    result = encode_documents(documents(spark, [*rows, (4, "a▁b")]), model_path).drop("ids")
     expected = [(doc_id, len(library.encode(text)), True) for doc_id, text in rows]
     assert Counter(map(tuple, result.collect())) == Counter([*expected, (4, 2, False)])
 
 
 def test_empty_table(spark, model_path):
-    assert encode_and_verify(documents(spark, []), model_path).count() == 0
+    assert encode_documents(documents(spark, []), model_path).count() == 0
 
 
 def test_query_on_the_sample_tables(spark, library, medium_tables):

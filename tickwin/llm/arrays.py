@@ -25,6 +25,8 @@ def text_chunks(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for rows in slices_of(sizes + 1, limit):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would keep its freed memory from the executor.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,10 @@
 A word's substrings, up to the length of the longest piece, are joined to the piece table. The
 matches are the edges of its lattice, and a Viterbi fold over them finds the best path.
 
-For a unigram model that is the path with the greatest score. The scores of a BPE model are merge
-ranks, whose sum means nothing. Its encoding is instead the one path on which every two neighbours
-would also be encoded that way on their own (Berglund and van der Merwe, "Formalizing BPE
-tokenization", 2023), so the fold allows only such steps.
+The fold keeps, for each position, the last edge of the best path to there. For a unigram model that
+is the path with the greatest score. The scores of a BPE model are merge ranks, whose sum means
+nothing; the best last edge is instead the longest whose merge takes place, which the edge kept at
+its split decides.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,51 +31,38 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("stop", F.explode(stops))
         .withColumn("piece", F.substring("word", start + 1, stop - start))
     )
-    score = F.coalesce("score", F.lit(model.unknown_score).cast("float")).alias("score")
-    joint = (start + F.col("split")).alias("joint")
-    edge = F.struct("stop", "start", "id", score, "rank", joint, "heads", "tails")
+    if model.is_bpe:
+        step, facts = _bpe_step, [(start + F.col("split")).alias("joint"), "place", "low", "high"]
+    else:
+        score = F.coalesce("score", F.lit(model.unknown_score))
+        step, facts = _unigram_step, [score.alias("score")]
+    edge = F.struct("stop", "start", "id", *facts)
+    # Only one edge ends after the first character, and it is sorted first.
+    last_edges = F.aggregate("edges", F.array(F.get("edges", 0)), step)
     return (
         join_lookup(substrings, pieces, ["piece"], "left")
         # A character that is no piece is an edge without an id.
         .where(F.col("id").isNotNull() | (stop == start + 1))
         .groupBy(*words.columns)
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .select(*words.columns, _trace_back(_viterbi(F.col("edges"), model), model).alias("ids"))
+        .select(*words.columns, _trace_back(last_edges, model).alias("ids"))
     )
 
 
-def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """For each position after the first, the last edge of the best path to there."""
+def _unigram_step(best: Column, edge: Column) -> Column:
+    """``best[n - 1]`` ends after n characters, and has the score of its whole path."""
+    total = F.coalesce(F.get(best, edge.start - 1).score, F.lit(0.0)) + edge.score
+    is_better = (F.size(best) < edge.stop) | (total > F.get(best, edge.stop - 1).score)
+    improved = F.concat(F.slice(best, 1, edge.stop - 1), F.array(edge.withField("score", total)))
+    return F.when(is_better, improved).otherwise(best)
 
-    def reached(number: Column, score: Column) -> Column:
-        return F.array(F.struct(number.alias("edge"), score.cast("float").alias("score")))
 
-    def step(best: Column, number: Column) -> Column:
-        edge = edges[number]
-        before = best[edge.start]
-        total = before.score + edge.score
-        is_better = (F.size(best) <= edge.stop) | (total > F.get(best, edge.stop).score)
-        if model.is_bpe:
-            is_better &= (edge.start == 0) | _stay_apart(F.get(edges, before.edge), edge, edges)
-        improved = F.concat(F.slice(best, 1, edge.stop), reached(number, total))
-        return F.when(is_better, improved).otherwise(best)
-
-    best = F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), reached(F.lit(-1), F.lit(0)), step)
-    return F.transform(F.slice(best, 2, F.length("word")), lambda each: edges[each.edge])
-
-
-def _stay_apart(left: Column, right: Column, edges: Column) -> Column:
-    """Whether no merge across two edges comes before those within them take its halves away."""
-
-    def comes_first(merge: Column) -> Column:
-        # Of merges with equal ranks the leftmost goes first.
-        return (
-            (merge.joint == right.start)
-            & (merge.rank < F.get(left.tails, merge.joint - merge.start - 1))
-            & (merge.rank <= F.get(right.heads, merge.stop - merge.joint - 1))
-        )
-
-    return ~F.coalesce(F.exists(edges, comes_first), F.lit(False))
+def _bpe_step(best: Column, edge: Column) -> Column:
+    """The edges to a position come longest first; the last, one character, needs no merge."""
+    at_joint = F.get(best, edge.joint - 1).place
+    is_made = (edge.stop == edge.start + 1) | ((at_joint >= edge.low) & (at_joint < edge.high))
+    is_best = (F.size(best) < edge.stop) & is_made
+    return F.when(is_best, F.concat(best, F.array(edge))).otherwise(best)
 
 
 def _trace_back(last_edges: Column, model: PieceModel) -> Column:

@@ -1,37 +1,31 @@
 """What the lattice needs to know of a SentencePiece model file."""
 
+import math
 import struct
+from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Kinds of pieces and of models, as the file format numbers them.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 
-_NEVER = 2**31 - 1
-
-_PIECE_SCHEMA = pa.schema(
-    {
-        "piece": pa.string(),
-        "id": pa.int32(),
-        "score": pa.float32(),
-        "rank": pa.int32(),
-        "split": pa.int32(),
-        "heads": pa.list_(pa.int32()),
-        "tails": pa.list_(pa.int32()),
-    }
-)
+# Appended to a model, these fields make its normalizer leave spaces as they are, or do nothing.
+KEEPS_SPACES = b"\x1a\x02\x28\x00"
+ALREADY_NORMAL = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or BPE model, without user-defined or unused pieces."""
+    """A unigram or BPE model, without user-defined or unused pieces. Pieces have plain spaces."""
 
     proto: bytes
     pieces: list[str]
@@ -52,7 +46,7 @@ class PieceModel:
             raise ValueError("need a unigram or BPE model without user-defined or unused pieces")
         return cls(
             proto,
-            pieces=[entry[1][-1].decode() for entry in entries],
+            pieces=[entry[1][-1].decode().replace(_SPACE, " ") for entry in entries],
             scores=[struct.unpack("<f", entry.get(2, [bytes(4)])[-1])[0] for entry in entries],
             kinds=kinds,
             is_bpe=algorithm == _BPE,
@@ -70,29 +64,20 @@ class PieceModel:
 
     @property
     def unknown_score(self) -> float:
-        """What a character outside the vocabulary adds to a path."""
-        return 0.0 if self.is_bpe else min(self.scores) - 10
+        """What a character outside the vocabulary adds to a unigram path."""
+        return min(self.scores) - 10
 
     def piece_table(self) -> pa.Table:
-        """The pieces that a text can be cut into; for BPE with the story of each one's merges.
+        """Each ``piece`` that a text can be cut into, with its ``id`` and its unigram ``score``.
 
-        A piece is made by the merge of that ``rank``, from its first ``split`` characters and the
-        rest. ``heads[n - 1]`` is the rank of the merge that swallows the piece's first n characters
-        as a symbol, or -1 if they never are one. ``tails`` says the same of the last n.
+        For BPE it has instead what ``_merge_tree`` says of it.
         """
         ids = self._ordinary_ids()
-        if not self.is_bpe:
-            rows = [{"piece": piece, "id": n, "score": self.scores[n]} for piece, n in ids.items()]
-            return pa.Table.from_pylist(rows, _PIECE_SCHEMA)
-        places = {score: at for at, score in enumerate(sorted(set(self.scores), reverse=True))}
-        ranks = {piece: places[self.scores[number]] for piece, number in ids.items()}
-        stories = {piece: _merge_story(piece, ranks) for piece in ids}
-        stories = {piece: story for piece, story in stories.items() if story is not None}
-        urgency = {piece: _urgency(story, ranks) for piece, story in stories.items()}
-        order = {each: at for at, each in enumerate(sorted(set(urgency.values())))}
-        turns = {piece: order[each] for piece, each in urgency.items()}
-        rows = [{"id": ids[piece], **_bpe_row(piece, stories[piece], turns)} for piece in stories]
-        return pa.Table.from_pylist(rows, _PIECE_SCHEMA)
+        if self.is_bpe:
+            columns = _merge_tree({piece: -self.scores[number] for piece, number in ids.items()})
+        else:
+            columns = {"piece": list(ids), "score": [self.scores[n] for n in ids.values()]}
+        return pa.table(columns | {"id": np.array([ids[p] for p in columns["piece"]], np.int32)})
 
     def cuts(self) -> np.ndarray:
         """For two bytes, whether a text can be cut between them since no piece holds the pair."""
@@ -107,51 +92,73 @@ class PieceModel:
         """The bytes that each id decodes to."""
         fixed = {_CONTROL: b"", _UNKNOWN: " \N{DOUBLE QUESTION MARK} ".encode()}
         return [
-            bytes.fromhex(piece[3:-1])
-            if kind == _BYTE
-            else fixed.get(kind, piece.replace(SPACE, " ").encode())
+            bytes.fromhex(piece[3:-1]) if kind == _BYTE else fixed.get(kind, piece.encode())
             for piece, kind in zip(self.pieces, self.kinds)
         ]
 
-    def silent_ids(self) -> list[int]:
-        """The ids, such as those of a text's start and end, that decode to nothing."""
-        return [number for number, kind in enumerate(self.kinds) if kind == _CONTROL]
-
     def _ordinary_ids(self) -> dict[str, int]:
         return {piece: n for n, piece in enumerate(self.pieces) if self.kinds[n] == _NORMAL}
 
 
-def _merge_story(piece: str, ranks: dict[str, int]) -> list[tuple[int, str, str]] | None:
-    """Where each merge within a piece starts and what it joins; None if they never complete it."""
+def with_plain_spaces(texts: pa.Array) -> pa.Array:
+    """The library takes its own sign for a space, should a text hold it, as a space."""
+    return pc.replace_substring(texts, _SPACE, " ")
+
+
+def _merge_tree(ranks: dict[str, float]) -> dict[str, Sequence]:
+    """Where each piece's last merge joins it (``split``), and when that merge takes place.
+
+    It does if the text up to the split, encoded alone, ends in the left half, or in a piece that
+    swallows the left half only later. In a tree where a piece's parent is its right half, with late
+    children first, those pieces are consecutive: their ``place`` lies in ``[low, high)``.
+    """
+    stories = {piece: _merge_story(piece, ranks) for piece in ranks}
+    urgency = {p: _urgency(story, ranks) for p, story in stories.items() if story is not None}
+    halves = {piece: (stories[piece] or [("", "")])[-1] for piece in urgency}
+    children = defaultdict(list)
+    for piece in sorted(urgency, key=urgency.get):
+        children[halves[piece][1]].append(piece)
+
+    place, end = {}, {}
+
+    def visit(piece: str) -> None:
+        place[piece] = len(place)
+        for child in reversed(children[piece]):
+            visit(child)
+        end[piece] = len(place)
+
+    def row(piece: str) -> tuple[int, ...]:
+        left = halves[piece][0]
+        # Of merges that are equally urgent the leftmost goes first.
+        sooner = bisect_right(children[left], urgency[piece], key=urgency.get)
+        high = place[children[left][sooner - 1]] if sooner else end[left]
+        return len(left), place[piece], place[left], high
+
+    visit("")
+    columns = np.array(list(map(row, urgency)), np.int32).T
+    return {"piece": list(urgency), **dict(zip(("split", "place", "low", "high"), columns))}
+
+
+def _merge_story(piece: str, ranks: dict[str, float]) -> list[tuple[str, str]] | None:
+    """What each merge within a piece joins; None if the merges never complete it."""
     symbols, story = list(piece), []
     while len(symbols) > 1:
         pairs = enumerate(zip(symbols, symbols[1:]))
-        rank, at = min((ranks.get(left + right, _NEVER), at) for at, (left, right) in pairs)
-        if rank == _NEVER:
+        rank, at = min((ranks.get(left + right, math.inf), at) for at, (left, right) in pairs)
+        if rank == math.inf:
             return None
-        story.append((sum(map(len, symbols[:at])), symbols[at], symbols[at + 1]))
+        story.append((symbols[at], symbols[at + 1]))
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
     return story
 
 
-def _urgency(story: list[tuple[int, str, str]], ranks: dict[str, int]) -> tuple[int, ...]:
+def _urgency(story: list[tuple[str, str]], ranks: dict[str, float]) -> list[float]:
     """Orders pieces by when they form: a merge must wait for any slower one that it builds on."""
     waits = []
-    for _, left, right in story:
+    for left, right in story:
         rank = ranks[left + right]
         waits = [*(earlier for earlier in waits if earlier > rank), rank]
-    return tuple(waits)
-
-
-def _bpe_row(piece: str, story: list[tuple[int, str, str]], turns: dict[str, int]) -> dict:
-    heads, tails = ([-1] * (len(piece) - 1) + [_NEVER] for _ in range(2))
-    for start, left, right in story:
-        if start == 0:
-            heads[len(left) - 1] = turns[left + right]
-        if start + len(left + right) == len(piece):
-            tails[len(right) - 1] = turns[left + right]
-    split = len(story[-1][1]) if story else 0
-    return dict(piece=piece, score=0.0, rank=turns[piece], split=split, heads=heads, tails=tails)
+    return waits
 
 
 def _fields(message: bytes) -> dict[int, list]:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -16,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tickwin.llm import arrays
 from tickwin.llm.corpus import id_and_text, once_per_worker, read_corpus_table, tokenizer_file
 from tickwin.llm.lattice import encode_words
-from tickwin.llm.piece_model import SPACE, PieceModel
+from tickwin.llm.piece_model import ALREADY_NORMAL, KEEPS_SPACES, PieceModel, with_plain_spaces
 from tickwin.llm.words import Words, places_in, split_between
 from tickwin.operators.skew import join_lookup
 from tickwin.workspace import materialize, releasing_copies
@@ -29,11 +30,10 @@ _LATTICE_CHARACTERS = 128
 # Keeps the edges of a task's words within its memory.
 _WORDS_PER_TASK = 25_000
 
-# Larger chunks repeat fewer words in the shuffle, and consult the common words less often.
-_CHUNK_BYTES = 3 * arrays.CHUNK_BYTES
+# Larger chunks repeat fewer words in the shuffle.
+_CHUNK_BYTES = 2 * arrays.CHUNK_BYTES
 
-# Appended to a model, these fields turn its normalizer's rules, added space and trimming off.
-_ALREADY_NORMAL = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+_IDS_AT_A_TIME = 1 << 18
 
 Splitter = Callable[[pa.Array], Words]
 
@@ -41,20 +41,21 @@ Splitter = Callable[[pa.Array], Words]
 def encode_documents(
     docs: DataFrame, model_path: str, common_bytes: int = COMMON_BYTES
 ) -> DataFrame:
-    """``doc_id``, ``ids`` and ``text_crc32`` of every row; the ids are those the library gives.
+    """``doc_id``, ``ids``, ``n_tokens``, and as ``lossless`` whether the ids decode to the text.
 
-    Only a model without byte fallback differs: each unknown character is one unknown id, where the
-    library gives one for a run of them. A null text is empty and has no ids. Repeated rows and rows
-    without an id are encoded like any other, and other columns are ignored.
+    The ids are those the library gives, with two exceptions. Without byte fallback each unknown
+    character is one unknown id, not each run of them; and unigram scores are added in double
+    precision, not single. A null text is empty and has no ids. Repeated rows and rows without an id
+    are encoded like any other, and other columns are ignored.
     """
     spark, model = docs.sparkSession, PieceModel.load(model_path)
-    split = _splitter(spark, model)
-    texts = id_and_text(docs).withColumn("text_crc32", F.crc32("text"))
+    texts, split, decode = id_and_text(docs), _splitter(spark, model), _decoder(model)
     vocabulary = _vocabulary(texts, split, model)
-    least = _least_common_class(vocabulary, common_bytes)
-    common = spark.sparkContext.broadcast(
-        vocabulary.where(_frequency_class() >= least).select("word", "ids").toArrow().combine_chunks()
-    )
+    id_type, id_bytes = ("smallint", 2) if len(model.pieces) <= 1 << 15 else ("int", 4)
+    least = _least_common_class(vocabulary, id_bytes, common_bytes)
+    entries = vocabulary.where(_frequency_class() >= least)
+    entries = entries.select("word", F.col("ids").cast(f"array<{id_type}>")).toArrow()
+    common = spark.sparkContext.broadcast(entries.combine_chunks())
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
@@ -66,13 +67,20 @@ def encode_documents(
             yield from used.group_by(used.column_names).aggregate([]).to_batches()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
+        for chunk in arrays.text_chunks(batches):
             words, own = split(chunk["text"]), pa.Table.from_struct_array(chunk["rare"].flatten())
             ids = words.spell_out(_look_up(words.distinct, common.value, own))
-            yield chunk.select(["doc_id", "text_crc32"]).add_column(1, "ids", ids)
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "ids": ids.cast(pa.list_(pa.int32())),
+                    "n_tokens": ids.value_lengths().cast(pa.int64()),
+                    "lossless": pc.equal(decode(ids), chunk["text"]),
+                }
+            )
 
     # Rows that share a key only receive each other's rare words as well.
-    texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text_crc32"))
+    texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
     if least == 0:
         no_words = F.array().cast("array<struct<word: string, ids: array<int>>>")
         supplied = texts.withColumn("rare", no_words)
@@ -84,7 +92,8 @@ def encode_documents(
             .agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
         )
         supplied = join_lookup(texts, materialize(by_row, "rare-words"), ["row_key"], "left")
-    return supplied.mapInArrow(encode, "doc_id long, ids array<int>, text_crc32 long")
+    schema = "doc_id long, ids array<int>, n_tokens long, lossless boolean"
+    return supplied.mapInArrow(encode, schema)
 
 
 def decode_ids(ids: Column | str, model_path: str) -> Column:
@@ -93,38 +102,34 @@ def decode_ids(ids: Column | str, model_path: str) -> Column:
     A null array is empty. Control ids give nothing, null and out-of-range ids count as unknown, and
     bytes that form no character give U+FFFD.
     """
-    model = PieceModel.load(model_path)
-    surfaces = pa.array(model.surfaces(), pa.binary())
-    unknown, silent = model.unknown_id, model.silent_ids()
-    is_spaced = np.array([model.adds_space and piece.startswith(SPACE) for piece in model.pieces])
-
-    def decode_one(row: pa.ListScalar) -> str:
-        own = row.values.fill_null(unknown).to_numpy() if row.is_valid else np.zeros(0, np.int32)
-        own = np.where((own >= 0) & (own < len(surfaces)), own, unknown)
-        first = next((number for number in own if number not in silent), unknown)
-        data, _ = arrays.bytes_and_offsets(surfaces.take(own))
-        return data[int(is_spaced[first]) :].tobytes().decode(errors="replace")
+    return F.arrow_udf(_decoder(PieceModel.load(model_path)), "string")(ids)
 
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array(map(decode_one, lists), pa.string())
 
-    return F.arrow_udf(decode, "string")(ids)
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, decoded again as a check."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+
 
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    surfaces, unknown = pa.array(model.surfaces(), pa.large_binary()), model.unknown_id
+    is_spaced = np.array([model.adds_space and piece.startswith(" ") for piece in model.pieces])
 
-def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id``, ``ids``, ``n_tokens``, and whether the ids decode to the text as ``lossless``."""
-    return encode_documents(docs, model_path).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.crc32(decode_ids("ids", model_path)) == F.col("text_crc32")).alias("lossless"),
-    )
+    def decode_some(lists: pa.Array) -> list[str]:
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown)
+        data, offsets = arrays.bytes_and_offsets(surfaces.take(ids))
+        bounds = offsets[arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        # The first id that gives any bytes carries the space that the model put before the text.
+        firsts = np.append(ids, unknown)[np.searchsorted(offsets, bounds[:-1], "right") - 1]
+        spans = zip(bounds[:-1] + is_spaced[firsts], bounds[1:])
+        return [data[start:stop].tobytes().decode(errors="replace") for start, stop in spans]
 
+    def decode(lists: pa.Array) -> pa.Array:
+        parts = arrays.slices_of(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_A_TIME)
+        return pa.array((text for part in parts for text in decode_some(lists[part])), pa.string())
 
-def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SentencePiece ids of every document, decoded again as a check."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return encode_and_verify(docs, tokenizer_file("piece_bpe_32k.model"))
+    return decode
 
 
 def _processor(proto: bytes) -> SentencePieceProcessor:
@@ -132,10 +137,10 @@ def _processor(proto: bytes) -> SentencePieceProcessor:
 
 
 def _splitter(spark: SparkSession, model: PieceModel) -> Splitter:
-    processor, is_cut = once_per_worker(spark, _processor, model.proto), model.cuts()
+    processor, is_cut = once_per_worker(spark, _processor, model.proto + KEEPS_SPACES), model.cuts()
 
     def split(texts: pa.Array) -> Words:
-        raw = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        raw = with_plain_spaces(texts).cast(pa.binary()).to_numpy(zero_copy_only=False)
         return split_between(pa.array(map(processor().normalize, raw), pa.binary()), is_cut)
 
     return split
@@ -144,7 +149,7 @@ def _splitter(spark: SparkSession, model: PieceModel) -> Splitter:
 @releasing_copies
 def _vocabulary(texts: DataFrame, split: Splitter, model: PieceModel) -> DataFrame:
     """Every distinct ``word``, its number of ``uses`` and its ``ids``."""
-    verbatim = once_per_worker(texts.sparkSession, _processor, model.proto + _ALREADY_NORMAL)
+    verbatim = once_per_worker(texts.sparkSession, _processor, model.proto + ALREADY_NORMAL)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
@@ -168,9 +173,9 @@ def _frequency_class() -> Column:
     return F.floor(F.log2("uses"))
 
 
-def _least_common_class(vocabulary: DataFrame, common_bytes: int) -> int:
+def _least_common_class(vocabulary: DataFrame, id_bytes: int, common_bytes: int) -> int:
     """The lowest of the at most 64 frequency classes from which on all words fit the bound."""
-    entry_bytes = F.octet_length("word") + 4 * F.size("ids") + 8
+    entry_bytes = F.octet_length("word") + id_bytes * F.size("ids") + 8
     sizes = vocabulary.groupBy(_frequency_class()).agg(F.sum(entry_bytes)).collect()
     for frequency_class, size in sorted(sizes, reverse=True):
         common_bytes -= size
