@@ -9,7 +9,7 @@ from tickwin.llm.corpus import read_corpus_table, tokenizer_file
 from tickwin.llm.decontamination import drop_contaminated
 from tickwin.llm.jaccard import drop_near_duplicates
 from tickwin.llm.language import drop_unidentified
-from tickwin.llm.pieces import encode_and_verify
+from tickwin.llm.pieces import encode_documents
 from tickwin.llm.substrings import strip_repeats
 from tickwin.workspace import materialize
 
@@ -36,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's SentencePiece ids, and whether they decode to its text."""
-    return encode_and_verify(docs, tokenizer_file("piece_bpe_32k.model"))
+    return encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
 STAGES = [
@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each one's output in the shared folder."""
+    """Apply all stages to the folder's documents; each one's output goes to the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
