@@ -20,6 +20,8 @@ ROWS_PER_TASK = 2_000_000
 # The most keys to split. Any further key is smaller than all of these, so holds a tiny share.
 _HOT_KEYS = 100_000
 
+_ELEMENT_BYTES = {"byte": 1, "short": 2, "integer": 4, "float": 4, "long": 8, "double": 8}
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -95,6 +97,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
         content = F.octet_length(value)
     elif isinstance(kind, StructType):
         content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    elif isinstance(kind, ArrayType) and kind.elementType.typeName() in _ELEMENT_BYTES:
+        content = slot + _ELEMENT_BYTES[kind.elementType.typeName()] * F.array_size(value)
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, slot, lambda size, x: size + _bytes_of(x, kind.elementType))
     elif isinstance(kind, MapType):
