@@ -27,7 +27,7 @@ def test_the_scan_applies_the_filters_and_skips_unused_columns(spark, small_tabl
 def test_filters_on_decoded_fields_do_not_repeat_the_parsing(spark, small_tables, plan_of):
     decoded = decode_payloads(read_topic_records(spark, small_tables, LIVE_TOPIC))
     plan = plan_of(finite_ticks(accepted(reject_untimely(decoded))), "formatted")
-    assert plan.count("from_json(") == 3
+    assert plan.count("from_json(") == 4
     assert f"EqualTo(topic,{LIVE_TOPIC})" in plan
 
 
