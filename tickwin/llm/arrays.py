@@ -29,6 +29,18 @@ def text_chunks(
         pa.default_memory_pool().release_unused()
 
 
+def gathered(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``least_bytes``, but for the last."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(each.nbytes for each in held) >= least_bytes:
+            whole, held = pa.concat_batches(held), []
+            yield whole
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by an integer ``key``, in batches that never divide a key."""
     held = []

@@ -31,6 +31,9 @@ SHARD_SEGMENTS = 200_000
 
 _SEGMENTS_AT_A_TIME = 20_000
 
+# A task looks for copies among this many bytes of its own segments at a time.
+_COMBINED_BYTES = 32 << 20
+
 # The hash tells apart the texts of rows that share an id.
 _DOCUMENT = ("doc_id", "text_hash")
 _SPAN = (*_DOCUMENT, "start", "stop")
@@ -165,6 +168,15 @@ def _segments_to_keep(texts: DataFrame, window: int, total_bytes: int) -> DataFr
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The wanted segments; but for later copies, which become spans without anchor or content."""
+    for segments in arrays.gathered(_wanted_segments(batches, window), _COMBINED_BYTES):
+        first, later = _split_copies(segments)
+        yield first
+        for name in ("anchor", "content"):
+            later = later.append_column(name, pa.nulls(len(later), first[name].type))
+        yield later
+
+
+def _wanted_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.text_chunks(batches):
         segments = find_segments(chunk["text"], window)
         rows, bounds = _unpack_bounds(chunk["bounds"])
@@ -172,15 +184,11 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         wanted = np.searchsorted(edges, (segments.row << 32) + segments.number, "right") % 2 == 1
         segments = Segments(*(column[wanted] for column in segments))
         owners = (chunk[name].to_numpy()[segments.row] for name in _DOCUMENT)
-        first, later = _split_copies(
+        yield (
             _span_batch(*owners, segments.start, segments.start + segments.length)
             .append_column("anchor", pa.array(segments.anchor.view(np.int64)))
             .append_column("content", segment_bytes(chunk["text"], segments))
         )
-        yield first
-        for name in ("anchor", "content"):
-            later = later.append_column(name, pa.nulls(len(later), first[name].type))
-        yield later
 
 
 def _split_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:

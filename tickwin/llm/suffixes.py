@@ -28,22 +28,21 @@ _UNKNOWN = -1
 
 # A priority is a key above a serial number, which makes equal keys leave in the order they came.
 _SERIAL_BITS = 31
-_NEVER = 1 << 62
 
 _LARGEST_BATCH = 1 << 14
 
 
 def descending_suffixes(
-    text: Spool, depth: int, memory_bytes: int = MEMORY_BYTES, alphabet: int = 256
+    text: Spool, depth: int, memory_bytes: int = MEMORY_BYTES
 ) -> Iterator[Block]:
-    """All suffixes of a text from the greatest down, with common prefixes counted up to ``depth``.
+    """All suffixes of some bytes from the greatest down, with common prefixes up to ``depth``.
 
     The spool is taken over: padding is appended to it.
     """
     if len(text) >= 1 << _SERIAL_BITS:
         raise ValueError("a shard must be under 2 GiB")
     if len(text):
-        yield from _Level(text, alphabet, depth, memory_bytes).sort()
+        yield from _Level(text, 256, depth, memory_bytes).sort()
 
 
 class _Level:
@@ -53,27 +52,40 @@ class _Level:
         self.length, self.alphabet, self.depth = len(text), alphabet, depth
         self.memory_bytes = memory_bytes
         self.block = max(16, memory_bytes // 256)
-        text.append(np.zeros(depth, text.values.dtype))
+        text.append(np.zeros(depth + 1, text.values.dtype))
         self.text = text.values
-        self._heads = sliding_window_view(self.text, depth)
+        self._heads = sliding_window_view(self.text, depth + 1)
         self.rising = self._classify()
         self._valleys, self._valley_number = self._find_valleys()
 
     def sort(self) -> Iterator[Block]:
         return self._induce(self._reversed(self._descending_valleys()), exact=True)
 
+    def sort_in_memory(self) -> Block:
+        """Where the recursion ends: a text that fits one block is sorted by prefix doubling."""
+        ranks, reach = self.text[: self.length].astype(np.int64) + 1, 1
+        while ranks.max() < self.length:
+            pairs = (ranks << 32) + np.pad(ranks[reach:], (0, reach))
+            ranks, reach = np.unique(pairs, return_inverse=True)[1] + 1, 2 * reach
+        positions = np.argsort(-ranks)
+        return positions, np.append(0, self.common_prefix(positions[1:], positions[:-1]))
+
     def common_prefix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Compare suffixes directly, where induction says nothing."""
-        differs = self._heads[left] != self._heads[right]
-        equal = np.where(differs.any(axis=1), differs.argmax(axis=1), self.depth)
+        equal = np.zeros(len(left), np.int64)
+        alike = (self.text[left] == self.text[right]).nonzero()[0]
+        differs = self._heads[left[alike]] != self._heads[right[alike]]
+        differs[:, -1] = True
+        equal[alike] = differs.argmax(axis=1)
         return np.minimum(equal, self.length - np.maximum(left, right))
 
-    def _blocks(self, length: int) -> list[slice]:
+    def blocks(self, length: int) -> list[slice]:
+        """Slices that fit the memory budget and cover ``length`` items."""
         return [slice(at, min(at + self.block, length)) for at in range(0, length, self.block)]
 
     def _classify(self) -> np.ndarray:
         rising = allocate((self.length,), bool, self.memory_bytes)
-        for part in reversed(self._blocks(self.length - 1)):
+        for part in reversed(self.blocks(self.length - 1)):
             own, following = self.text[part], self.text[part.start + 1 : part.stop + 1]
             # Within a run of one symbol, the end of the run decides.
             ends = np.where(own != following, np.arange(len(own)), len(own))
@@ -88,7 +100,7 @@ class _Level:
         """The valleys followed by the end of the text, and the number of each by half its place."""
         valleys = Spool(np.int32, self.memory_bytes)
         numbers = allocate((self.length // 2 + 1,), np.int32, self.memory_bytes)
-        for part in self._blocks(self.length):
+        for part in self.blocks(self.length):
             found = part.start + np.flatnonzero(self._is_valley(np.arange(part.start, part.stop)))
             numbers[found // 2] = len(valleys) + np.arange(len(found))
             valleys.append(found)
@@ -98,34 +110,36 @@ class _Level:
     def _descending_valleys(self) -> Iterator[Block]:
         order, names, distinct = self._name_stretches()
         if distinct == len(names):
-            parts = (order[part] for part in self._blocks(len(order)))
+            parts = (order[part] for part in self.blocks(len(order)))
             by_name = ((numbers, np.zeros_like(numbers)) for numbers in parts)
         else:
             # A stretch has two symbols or more, so half as many names reach the full depth.
-            by_name = descending_suffixes(names, (self.depth + 1) // 2, self.memory_bytes, distinct)
+            shorter = _Level(names, distinct, (self.depth + 1) // 2, self.memory_bytes)
+            by_name = shorter.sort() if shorter.length > self.block else [shorter.sort_in_memory()]
         for numbers, equal_names in by_name:
             positions = self._valleys[numbers]
             shared = self._valleys[numbers + equal_names] - positions
-            shared[1:] += self.common_prefix(positions[1:] + shared[1:], positions[:-1] + shared[1:])
+            known = shared[1:]
+            known += self.common_prefix(positions[1:] + known, positions[:-1] + known)
             shared[0] = _UNKNOWN
             yield positions, np.minimum(shared, self.depth)
 
     def _name_stretches(self) -> tuple[np.ndarray, Spool, int]:
-        """Valley numbers by falling stretch, the stretches' ranks in text order, and their count."""
+        """Valley numbers by falling stretch, the stretches' ranks in text order, and how many."""
         count = len(self._valleys) - 1
-        seeds = ((self._valleys[part], None) for part in self._blocks(count))
+        seeds = ((self._valleys[part], None) for part in self.blocks(count))
         order = Spool(np.int32, self.memory_bytes)
         for positions, _ in self._induce(seeds, exact=False):
             order.append(self._valley_number[positions[self._is_valley(positions)] // 2])
 
         from_top, distinct = allocate((count,), np.int32, self.memory_bytes), min(count, 1)
-        for part in self._blocks(count - 1):
+        for part in self.blocks(count - 1):
             numbers = order.values[part.start + 1 : part.stop + 1]
             is_new = self._stretches_differ(order.values[part], numbers)
             from_top[numbers] = distinct - 1 + np.cumsum(is_new)
             distinct += int(is_new.sum())
         names = Spool(np.int32, self.memory_bytes)
-        for part in self._blocks(count):
+        for part in self.blocks(count):
             names.append(distinct - 1 - from_top[part])
         return order.values, names, distinct
 
@@ -154,7 +168,7 @@ class _Level:
         stored = Spool(np.int32, self.memory_bytes, (2,))
         for block in blocks:
             stored.append(np.column_stack(block))
-        for part in reversed(self._blocks(len(stored))):
+        for part in reversed(self.blocks(len(stored))):
             positions, shared = stored.values[part][::-1].T
             yield positions, np.append(_UNKNOWN, shared[:-1])
 
@@ -166,6 +180,14 @@ class _Scan:
         self._level, self._descending, self._with_prefixes = level, descending, with_prefixes
         self._queue = SpillingQueue(level.length, 3, level.memory_bytes)
         self._serial = 0
+        # Narrow keys sort by radix, and the table of them is more often in the processor's cache.
+        self._key_type = np.uint16 if 2 * level.alphabet < 1 << 16 else np.uint32
+        self._no_key = np.iinfo(self._key_type).max
+        self._induced_key = allocate((level.length,), self._key_type, level.memory_bytes)
+        self._induced_key[0] = self._no_key
+        for part in level.blocks(level.length - 1):
+            keys = np.where(level.rising[part] == descending, self._keys(part), self._no_key)
+            self._induced_key[part.start + 1 : part.stop + 1] = keys
 
     def run(self, seeds: Iterable[Block]) -> Iterator[Block]:
         level = self._level
@@ -192,29 +214,28 @@ class _Scan:
     def _step(self, ahead: int, previous: int) -> np.ndarray:
         """Take the next batch of tuples, and queue the suffixes that they induce."""
         tuples = self._queue.peek(ahead)
-        before = tuples[:, 1] - 1
-        induces = (self._level.rising[before] == self._descending) & (before >= 0)
-        keys = np.where(induces, self._keys(before), _NEVER)
+        keys = self._induced_key.take(tuples[:, 1])
         overtaken = (tuples[1:, 0] >> _SERIAL_BITS) > np.minimum.accumulate(keys[:-1])
         tuples = tuples[: len(tuples) - np.count_nonzero(overtaken)].copy()
         self._queue.drop_through(tuples[-1, 0])
         if self._with_prefixes:
             self._settle_prefixes(tuples[:, 1], tuples[:, 2], previous)
 
-        sources = induces[: len(tuples)].nonzero()[0]
+        sources = (keys[: len(tuples)] != self._no_key).nonzero()[0]
         if len(sources):
             sources = sources[keys[sources].argsort(kind="stable")]
             shared = self._induced_prefixes(tuples[:, 2], sources) if self._with_prefixes else 0
-            self._push(keys[sources], before[sources], shared)
+            self._push(keys[sources], tuples[sources, 1] - 1, shared)
         return tuples
 
-    def _keys(self, positions: np.ndarray) -> np.ndarray:
-        symbols = self._level.text[positions].astype(np.int64)
+    def _keys(self, positions: np.ndarray | slice) -> np.ndarray:
+        symbols = self._level.text[positions].astype(self._key_type)
         return 2 * (self._level.alphabet - 1 - symbols if self._descending else symbols)
 
     def _push(self, keys: np.ndarray, positions: np.ndarray, shared: np.ndarray | int) -> None:
         tuples = np.empty((len(keys), 3), np.int64)
-        tuples[:, 0] = (keys << _SERIAL_BITS) + np.arange(self._serial, self._serial + len(keys))
+        serials = np.arange(self._serial, self._serial + len(keys))
+        tuples[:, 0] = (keys.astype(np.int64) << _SERIAL_BITS) + serials
         tuples[:, 1] = positions
         # What precedes the first tuple of a key is known only when it is taken.
         tuples[:, 2] = np.where(run_starts(keys), _UNKNOWN, shared)
