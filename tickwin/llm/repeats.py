@@ -1,13 +1,15 @@
-"""Finds which of very many fingerprints occur more than once, in one compact shuffle.
+"""Finds which of very many fingerprints occur more than once, in compact shuffles.
 
 Most fingerprints of a corpus are unique, and a Spark row for each would cost several times the
-text. So a task packs the fingerprints bound for one bucket into one row, at about five bytes each.
+text. So a task packs the fingerprints that go the same way into one row, at about five bytes each.
+To keep those packets full a shuffle has a limited fan-out; more buckets take one or two more.
 
-A fingerprint that repeats within a chunk is known to be repeated. Only one occurrence goes to its
-bucket, as a witness for other chunks; the others are spread by document. So however common a
-fingerprint is, its bucket gets one entry per chunk.
+A fingerprint that a task sees twice is known to be repeated. Only one occurrence goes on to its
+bucket, as a witness; the others are spread by document. So no fingerprint can crowd a bucket.
 """
 
+import math
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,8 +22,13 @@ from tickwin.llm.arrays import mix, run_starts, text_chunks
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 ENTRIES_PER_BUCKET = 1_000_000
+MOST_FAN_OUT = 1_024
 
-_ENTRY = np.dtype([("check", "<u4"), ("doc_id", "<i8"), ("tag", "<i4"), ("repeated", "?")])
+# ``bucket`` counts from the first of those that an entry's packet is on its way to.
+_ENTRY = np.dtype(
+    [("bucket", "<u4"), ("check", "<u4"), ("doc_id", "<i8"), ("tag", "<i4"), ("repeated", "?")]
+)
+_PACKETS = "bucket long, entries long, packet binary"
 
 
 def repeated_fingerprints(docs: DataFrame, fingerprint: Fingerprinter, expected: int) -> DataFrame:
@@ -31,22 +38,26 @@ def repeated_fingerprints(docs: DataFrame, fingerprint: Fingerprinter, expected:
     compared, so one unique fingerprint in some thousands is listed too, at any size of corpus. The
     result is a filter that misses nothing; callers verify what passes it.
     """
-    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, expected // ENTRIES_PER_BUCKET)
+    wanted = 2 + expected // ENTRIES_PER_BUCKET
+    shuffles = math.ceil(math.log(wanted, MOST_FAN_OUT))
+    fan_out = math.ceil(wanted ** (1 / shuffles))
+    buckets = fan_out**shuffles
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             keys, rows, tags = fingerprint(chunk["text"])
-            if len(keys):
-                yield _packets(keys, chunk["doc_id"].to_numpy()[rows], tags, buckets)
-
-    return (
-        docs.where("doc_id IS NOT NULL")
-        .select("doc_id", "text")
-        .mapInArrow(send, "bucket long, entries long, packet binary")
-        .repartition(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "doc_id long, tag int")
-    )
+            entries = np.zeros(len(keys), _ENTRY)
+            entries["bucket"], entries["check"] = (keys >> 32) % buckets, keys
+            entries["doc_id"], entries["tag"] = chunk["doc_id"].to_numpy()[rows], tags
+            if len(entries):
+                yield from _deal(entries, 0, buckets, fan_out).to_batches()
+
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    packets = texts.mapInArrow(send, _PACKETS)
+    for remaining in reversed(range(1, shuffles)):
+        relay = _relay(fan_out**remaining, fan_out)
+        packets = packets.groupBy("bucket").applyInArrow(relay, _PACKETS)
+    return packets.groupBy("bucket").applyInArrow(_repeats_in_bucket, "doc_id long, tag int")
 
 
 def _first_and_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,37 +70,53 @@ def _first_and_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, repeated
 
 
-def _packets(keys: np.ndarray, ids: np.ndarray, tags: np.ndarray, buckets: int) -> pa.RecordBatch:
-    first, repeated = _first_and_repeated(keys)
-    bucket = (np.where(first, keys, mix(ids.view(np.uint64))) >> 32) % buckets
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    entries = np.empty(len(keys), _ENTRY)
-    for name, column in zip(_ENTRY.names, (keys, ids, tags, repeated)):
-        entries[name] = column[order]
-    starts = np.flatnonzero(run_starts(bucket[order]))
-    parts = np.split(entries, starts[1:])
-    return pa.record_batch(
+def _deal(entries: np.ndarray, first_bucket: int, buckets: int, fan_out: int) -> pa.Table:
+    """Pack entries that are bound for a range of buckets by which part of that range."""
+    keys = (entries["bucket"].astype(np.uint64) << 32) | entries["check"]
+    is_witness, repeated = _first_and_repeated(keys)
+    target = entries["bucket"].copy()
+    target[~is_witness] = mix(entries["doc_id"][~is_witness].view(np.uint64)) % buckets
+    part_size = buckets // fan_out
+    part, entries["bucket"] = np.divmod(target, part_size)
+    entries["repeated"] |= repeated
+
+    order = np.argsort(part.astype(np.uint16), kind="stable")
+    starts = np.flatnonzero(run_starts(part[order]))
+    packets = list(map(_pack, np.split(entries.take(order), starts[1:])))
+    # Any bucket of its part can pass a packet on.
+    relays = np.array(list(map(zlib.crc32, packets))) % part_size
+    return pa.table(
         {
-            "bucket": bucket[order[starts]].astype(np.int64),
-            "entries": [len(part) for part in parts],
-            "packet": [_pack(part) for part in parts],
+            "bucket": first_bucket + relays + part[order[starts]] * part_size,
+            "entries": np.diff(starts, append=len(entries)),
+            "packet": packets,
         }
     )
 
 
+def _relay(buckets: int, fan_out: int) -> Callable[[pa.Table], pa.Table]:
+    def pass_on(packets: pa.Table) -> pa.Table:
+        first_bucket = packets["bucket"][0].as_py() // buckets * buckets
+        return _deal(_unpack(packets), first_bucket, buckets, fan_out)
+
+    return pass_on
+
+
 def _pack(entries: np.ndarray) -> bytes:
     """Like bytes of all entries side by side, so that the constant ones compress to nothing."""
     planes = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T
     return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packet: bytes, count: int) -> np.ndarray:
-    planes = pa.decompress(packet, count * _ENTRY.itemsize, "zstd", asbytes=True)
-    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(-1, count).T.tobytes(), _ENTRY)
+def _unpack(packets: pa.Table) -> np.ndarray:
+    rows = bytearray()
+    for packet, count in zip(packets["packet"].to_pylist(), packets["entries"].to_pylist()):
+        planes = pa.decompress(packet, count * _ENTRY.itemsize, "zstd", asbytes=True)
+        rows += np.frombuffer(planes, np.uint8).reshape(-1, count).T.tobytes()
+    return np.frombuffer(rows, _ENTRY)
 
 
 def _repeats_in_bucket(packets: pa.Table) -> pa.Table:
-    parts = map(_unpack, packets["packet"].to_pylist(), packets["entries"].to_pylist())
-    entries = np.concatenate(list(parts))
-    entries = entries[entries["repeated"] | _first_and_repeated(entries["check"].copy())[1]]
-    return pa.table({name: entries[name].copy() for name in ("doc_id", "tag")})
+    entries = _unpack(packets)
+    repeated = entries["repeated"] | _first_and_repeated(entries["check"].copy())[1]
+    return pa.table({name: entries[name][repeated] for name in ("doc_id", "tag")})
