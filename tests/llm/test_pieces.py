@@ -54,6 +54,15 @@ def test_unigram_paths_score_as_well_as_those_of_the_library(spark, model_path,
         assert own >= theirs if any(map(library.is_byte, ids)) else own == theirs, word
 
 
+def test_a_normalizer_that_rewrites_the_text_is_followed(spark, model_path, texts, tmp_path):
+    # The same model, told to trim and merge white space.
+    path = tmp_path / "trimming.model"
+    path.write_bytes(Path(model_path).read_bytes() + b"\x1a\x02\x20\x01")
+    library, some = SentencePieceProcessor(model_file=str(path)), list(enumerate(texts[-400:]))
+    encoded = encode_documents(documents(spark, some), str(path))
+    assert by_id(encoded, "ids") == {i: (library.encode(text),) for i, text in some}
+
+
 def test_decoding_agrees_with_the_library(spark, model_path, library, texts):
     lists = [library.encode(text or "", add_bos=True, add_eos=True) for text in texts]
     expected = [*map(library.decode, lists), "", " ⁇  ⁇  ⁇ ", "�"]

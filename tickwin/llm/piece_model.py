@@ -33,6 +33,7 @@ class PieceModel:
     kinds: list[int]
     is_bpe: bool
     adds_space: bool
+    rewrites_text: bool
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -44,6 +45,8 @@ class PieceModel:
         algorithm = trainer.get(3, [_UNIGRAM])[-1]
         if algorithm not in (_UNIGRAM, _BPE) or set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
             raise ValueError("need a unigram or BPE model without user-defined or unused pieces")
+        if trainer.get(24, [False])[-1]:
+            raise ValueError("need a model whose pieces begin with their space")
         return cls(
             proto,
             pieces=[entry[1][-1].decode().replace(_SPACE, " ") for entry in entries],
@@ -51,6 +54,7 @@ class PieceModel:
             kinds=kinds,
             is_bpe=algorithm == _BPE,
             adds_space=bool(normalizer.get(3, [True])[-1]),
+            rewrites_text=bool(normalizer.get(2, [b""])[-1] or normalizer.get(4, [True])[-1]),
         )
 
     @property

@@ -2,7 +2,8 @@
 
 Texts are cut into words wherever no piece can span the cut, so a text's ids are those of its words.
 Each distinct word of the corpus goes through the ``lattice`` once. The commonest words, up to a
-bound in bytes, are then broadcast; all others are joined to just the documents that use them.
+bound in bytes, are then broadcast. The ids of all others, and of any word that is used only once,
+are joined to just the documents that need them.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,6 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -35,6 +37,10 @@ _CHUNK_BYTES = 2 * arrays.CHUNK_BYTES
 
 _IDS_AT_A_TIME = 1 << 18
 
+# Tells the rows apart, also those that share an id or have none.
+_ROW_TYPE = "struct<long_hash: long, short_hash: int>"
+_END_OF_WORD = -1
+
 Splitter = Callable[[pa.Array], Words]
 
 
@@ -51,25 +57,14 @@ def encode_documents(
     spark, model = docs.sparkSession, PieceModel.load(model_path)
     texts, split, decode = id_and_text(docs), _splitter(spark, model), _decoder(model)
     vocabulary = _vocabulary(texts, split, model)
-    id_type, id_bytes = ("smallint", 2) if len(model.pieces) <= 1 << 15 else ("int", 4)
-    least = _least_common_class(vocabulary, id_bytes, common_bytes)
-    entries = vocabulary.where(_frequency_class() >= least)
-    entries = entries.select("word", F.col("ids").cast(f"array<{id_type}>")).toArrow()
-    common = spark.sparkContext.broadcast(entries.combine_chunks())
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
-            words = split(chunk["text"])
-            is_rare = places_in(common.value["word"], words.distinct) < 0
-            uses = np.flatnonzero(is_rare[words.codes])
-            users = chunk["row_key"].take(np.searchsorted(words.offsets, uses, "right") - 1)
-            used = pa.table({"row_key": users, "word": words.distinct.take(words.codes[uses])})
-            yield from used.group_by(used.column_names).aggregate([]).to_batches()
+    least = _least_common_class(vocabulary, _id_bytes(model), common_bytes)
+    is_common = _frequency_class() >= least
+    entries = vocabulary.where(is_common).select("word", "ids").toArrow().combine_chunks()
+    common = spark.sparkContext.broadcast(entries)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches):
-            words, own = split(chunk["text"]), pa.Table.from_struct_array(chunk["rare"].flatten())
-            ids = words.spell_out(_look_up(words.distinct, common.value, own))
+            ids = _spell(split(chunk["text"]), common.value, chunk["rare_ids"])
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
@@ -79,21 +74,13 @@ def encode_documents(
                 }
             )
 
-    # Rows that share a key only receive each other's rare words as well.
-    texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    if least == 0:
-        no_words = F.array().cast("array<struct<word: string, ids: array<int>>>")
-        supplied = texts.withColumn("rare", no_words)
-    else:
-        uses = texts.mapInArrow(rare_words, "row_key long, word string")
-        by_row = (
-            join_lookup(materialize(uses, "rare-uses"), vocabulary, ["word"])
-            .groupBy("row_key")
-            .agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
-        )
-        supplied = join_lookup(texts, materialize(by_row, "rare-words"), ["row_key"], "left")
+    hashes = F.struct(F.xxhash64("doc_id", "text"), F.hash("text"))
+    keyed = texts.withColumn("row", hashes.cast(_ROW_TYPE))
+    supplied = join_lookup(
+        keyed, _rare_ids(keyed, vocabulary.where(~is_common), split, common), ["row"], "left"
+    )
     schema = "doc_id long, ids array<int>, n_tokens long, lossless boolean"
-    return supplied.mapInArrow(encode, schema)
+    return supplied.drop("row").mapInArrow(encode, schema)
 
 
 def decode_ids(ids: Column | str, model_path: str) -> Column:
@@ -140,8 +127,12 @@ def _splitter(spark: SparkSession, model: PieceModel) -> Splitter:
     processor, is_cut = once_per_worker(spark, _processor, model.proto + KEEPS_SPACES), model.cuts()
 
     def split(texts: pa.Array) -> Words:
-        raw = with_plain_spaces(texts).cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return split_between(pa.array(map(processor().normalize, raw), pa.binary()), is_cut)
+        texts = with_plain_spaces(texts)
+        if model.rewrites_text:
+            texts = pa.array(map(processor().normalize, texts.to_pylist()), pa.string())
+        elif model.adds_space:
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_replace_slice(texts, 0, 0, " "))
+        return split_between(texts, is_cut)
 
     return split
 
@@ -166,7 +157,12 @@ def _vocabulary(texts: DataFrame, split: Splitter, model: PieceModel) -> DataFra
     is_long = F.length("word") > _LATTICE_CHARACTERS
     dealt = words.where(~is_long).repartition(1 + words.count() // _WORDS_PER_TASK, "word")
     long = words.where(is_long).mapInArrow(encode_long, "word string, uses long, ids array<int>")
-    return encode_words(dealt, model).unionByName(long)
+    ids = F.col("ids").cast("array<smallint>" if _id_bytes(model) == 2 else "array<int>")
+    return encode_words(dealt, model).unionByName(long).withColumn("ids", ids)
+
+
+def _id_bytes(model: PieceModel) -> int:
+    return 2 if len(model.pieces) <= 1 << 15 else 4
 
 
 def _frequency_class() -> Column:
@@ -174,18 +170,54 @@ def _frequency_class() -> Column:
 
 
 def _least_common_class(vocabulary: DataFrame, id_bytes: int, common_bytes: int) -> int:
-    """The lowest of the at most 64 frequency classes from which on all words fit the bound."""
+    """The lowest of the at most 64 frequency classes from which on all words fit the bound.
+
+    It is never 0: a word that is used once is not worth sending to every executor.
+    """
     entry_bytes = F.octet_length("word") + id_bytes * F.size("ids") + 8
     sizes = vocabulary.groupBy(_frequency_class()).agg(F.sum(entry_bytes)).collect()
     for frequency_class, size in sorted(sizes, reverse=True):
         common_bytes -= size
         if common_bytes < 0:
             return frequency_class + 1
-    return 0
+    return 1
+
 
+@releasing_copies
+def _rare_ids(texts: DataFrame, rare: DataFrame, split: Splitter, common: Broadcast) -> DataFrame:
+    """Per ``row`` of texts, the ids of its uncommon words in order, each ended by a mark."""
+
+    def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
+            words = split(chunk["text"])
+            is_rare = places_in(common.value["word"], words.distinct) < 0
+            uses = np.flatnonzero(is_rare[words.codes])
+            rows = np.searchsorted(words.offsets, uses, "right") - 1
+            yield pa.record_batch(
+                {
+                    "row": chunk["row"].take(rows),
+                    "place": (uses - words.offsets[rows]).astype(np.int32),
+                    "word": words.distinct.take(words.codes[uses]),
+                }
+            )
 
-def _look_up(distinct: pa.Array, common: pa.Table, rare: pa.Table) -> pa.ListArray:
-    """The ids of some words, each of which is in one of the two tables."""
-    places = places_in(common["word"], distinct)
-    needed = pa.concat_tables([common.take(places[places >= 0]), rare.cast(common.schema)])
-    return needed["ids"].take(places_in(needed["word"], distinct)).combine_chunks()
+    ended = F.array_append("ids", _END_OF_WORD).cast(rare.schema["ids"].dataType).alias("ids")
+    # No word here is hot, since the commonest are left out.
+    return (
+        texts.mapInArrow(list_uses, f"row {_ROW_TYPE}, place int, word string")
+        .join(rare, "word")
+        .groupBy("row")
+        .agg(F.flatten(F.sort_array(F.collect_set(F.struct("place", ended))).ids).alias("rare_ids"))
+    )
+
+
+def _spell(words: Words, common: pa.Table, rare_ids: pa.ListArray) -> pa.ListArray:
+    """Each text's ids: those of its common words, with those of the others filled in in turn."""
+    places = places_in(common["word"], words.distinct)
+    known = common["ids"].take(places[places >= 0]).combine_chunks()
+    marked, _ = arrays.values_and_lengths(rare_ids)
+    ends = np.flatnonzero(marked == _END_OF_WORD)
+    rare = arrays.lists_from(np.delete(marked, ends), np.append(0, ends - np.arange(len(ends))))
+    codes = np.where(places >= 0, np.cumsum(places >= 0) - 1, -1)[words.codes]
+    codes[codes < 0] = len(known) + np.arange(len(rare))
+    return words._replace(codes=codes).spell_out(pa.concat_arrays([known, rare.cast(known.type)]))
