@@ -13,5 +13,5 @@ def fence(frame: DataFrame, *columns: str) -> DataFrame:
     crosses a generator, and this one yields exactly one row per row.
     """
     fenced = columns or frame.columns
-    others = [name for name in frame.columns if name not in fenced]
+    others = [f"`{name}`" for name in frame.columns if name not in fenced]
     return frame.select(*others, F.inline(F.array(F.struct(*fenced))))
