@@ -19,8 +19,8 @@ Publisher = tuple[DataStreamWriter, AppendTable]
 
 
 def print_line(line: str) -> None:
-    """Show a line on the standard output at once."""
-    print(line, flush=True)
+    """Show a line on the standard output at once, and whole even if other queries print too."""
+    print(f"{line}\n", end="", flush=True)
 
 
 def batch_publisher(stream: DataFrame, finish: Finish, folder: str, name: str) -> Publisher:

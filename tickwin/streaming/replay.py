@@ -33,6 +33,8 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The next span follows at once, and the windows that one has closed go out with it.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # The source looks for the next span many times a second, which must not start a job each time.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000",
 }
 
 
@@ -87,22 +89,25 @@ def replay(
     is_own_copy = not SharedPath(spark, waiting).exists()
     if is_own_copy:
         write_atomically(_in_spans(rows, log, batch_minutes), waiting, ("span",))
-    names = (name for name in SharedPath(spark, waiting).names() if name.startswith("span="))
+    names = SharedPath(spark, waiting).names()
+    spans = sorted(int(name.removeprefix("span=")) for name in names if name.startswith("span="))
+    arrived = {span: SharedPath(spark, f"{sent}/{span}") for span in spans}
 
     SharedPath(spark, sent).make_folder()
     source = file_stream(session).schema(rows.schema).option("recursiveFileLookup", True)
     job = build(source.parquet(sent), folder)
     with job.running(_AT_ONCE, _AT_ONCE) as queries:
-        for span in sorted(int(name.removeprefix("span=")) for name in names):
-            arrived = SharedPath(spark, f"{sent}/{span}")
-            SharedPath(spark, f"{waiting}/span={span}").move_to(arrived)
+        for span, target in arrived.items():
+            SharedPath(spark, f"{waiting}/span={span}").move_to(target)
             # The followers finish the span before while the first query takes in this one.
             for query in reversed(queries):
                 query.processAllAvailable()
-            if is_own_copy:
-                arrived.remove()
         for query in queries:
             query.processAllAvailable()
+    # Not earlier, since a folder that vanishes while the source lists it can fail the query.
+    if is_own_copy:
+        for target in arrived.values():
+            target.remove()
     return job.result(spark)
 
 
