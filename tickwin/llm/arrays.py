@@ -25,20 +25,13 @@ def text_chunks(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for rows in slices_of(sizes + 1, limit):
             yield batch[rows]
-        # Workers outlive their tasks, and Arrow would keep its freed memory from the executor.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
-def gathered(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at least ``least_bytes``, but for the last."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(each.nbytes for each in held) >= least_bytes:
-            whole, held = pa.concat_batches(held), []
-            yield whole
-    if held:
-        yield pa.concat_batches(held)
+def release_memory() -> None:
+    """Give freed memory back, which Arrow and the C library would keep for the worker's life."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

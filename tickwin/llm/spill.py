@@ -9,6 +9,8 @@ import tempfile
 
 import numpy as np
 
+_LAST = np.iinfo(np.int64).max
+
 
 def allocate(shape: tuple[int, ...], dtype: type, memory_bytes: int) -> np.ndarray:
     """Zeros: in memory if they fit the budget, else mapped from a file."""
@@ -52,7 +54,7 @@ class SpillingQueue:
     """
 
     def __init__(self, capacity: int, columns: int, memory_bytes: int):
-        self._run_bytes = memory_bytes // 4
+        self._run_bytes = memory_bytes // 16
         self._free = allocate((capacity, columns), np.int64, memory_bytes)
         self._spilled: list[np.ndarray] = []
         self._recent: list[np.ndarray] = []
@@ -72,13 +74,18 @@ class SpillingQueue:
         self._spilled.append(stored)
 
     def peek(self, count: int) -> np.ndarray:
-        """The least ``count`` rows, in order."""
+        """The least ``count`` rows, in order. Holds a few times as many, however many runs."""
         runs = self._spilled + self._recent
-        limits = [run[count - 1, 0] for run in runs if len(run) >= count]
-        if limits:
-            limit = min(limits)
-            runs = [run[: _through(run, limit)] for run in runs if run[0, 0] <= limit]
-        return _merged(runs)[:count]
+        limit = min((run[count - 1, 0] for run in runs if len(run) >= count), default=_LAST)
+        heads, held = [], 0
+        for run in runs:
+            if run[0, 0] <= limit:
+                heads.append(run[: _through(run, limit)])
+                held += len(heads[-1])
+            if held > 4 * count:
+                least = _merged(heads)[:count]
+                heads, held, limit = [least], count, least[-1, 0]
+        return _merged(heads)[:count]
 
     def drop_through(self, priority: int) -> None:
         """Remove the rows up to this priority."""

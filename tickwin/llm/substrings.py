@@ -24,6 +24,7 @@ from tickwin.llm.repeats import repeated_fingerprints
 from tickwin.llm.segments import MOST_WINDOWS, Segments, find_segments, segment_bytes
 from tickwin.llm.spill import Spool, allocate
 from tickwin.llm.suffixes import MEMORY_BYTES, descending_suffixes
+from tickwin.operators.fence import fence
 from tickwin.operators.skew import by_group_size, join_lookup, unused_name
 from tickwin.workspace import materialize, releasing_copies
 
@@ -31,9 +32,6 @@ SHARD_SEGMENTS = 200_000
 
 _SEGMENTS_AT_A_TIME = 20_000
 
-# A task looks for copies among this many bytes of its own segments at a time.
-_COMBINED_BYTES = 32 << 20
-
 # The hash tells apart the texts of rows that share an id.
 _DOCUMENT = ("doc_id", "text_hash")
 _SPAN = (*_DOCUMENT, "start", "stop")
@@ -43,14 +41,16 @@ _SPAN_SCHEMA = "doc_id long, text_hash int, start int, stop int"
 def remove_repeats(
     docs: DataFrame,
     min_bytes: int = 50,
+    whole_characters: bool = False,
     shard_segments: int = SHARD_SEGMENTS,
     memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
     """``docs`` with ``removed_spans`` (``start``, ``stop``) and the ``kept_bytes`` of each text.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that a document with
-    a smaller ``doc_id`` has too. Spans are maximal, count from 0 and exclude ``stop``. Each array
-    of a shard's suffix sort moves to disk beyond ``memory_bytes``.
+    a smaller ``doc_id`` has too. Spans are maximal, count from 0 and exclude ``stop``. With
+    ``whole_characters`` the remains of a character that is cut are not kept either. Each array of a
+    shard's suffix sort moves to disk beyond ``memory_bytes``.
 
     Every row stays. A null text is empty. Rows with equal ids remove nothing from each other, and a
     row without an id neither loses bytes nor removes any. Columns named like the two new ones are
@@ -63,14 +63,17 @@ def remove_repeats(
     text_hash, bounds = unused_name("text_hash", docs), unused_name("bounds", docs)
     by_document = spans.toDF("doc_id", text_hash, bounds)
 
+    @F.arrow_udf("spans array<struct<start: int, stop: int>>, kept binary")
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        yield from (_cut(*batch, whole_characters) for batch in batches)
+        arrays.release_memory()
+
     keyed = docs.withColumn(text_hash, F.hash(text_or_empty()))
-    cut = F.arrow_udf(_cut, "spans array<struct<start: int, stop: int>>, kept binary")
     outcome = cut(text_or_empty(), bounds)
-    return (
-        join_lookup(keyed, by_document, ("doc_id", text_hash), "left")
-        .withColumns({"removed_spans": outcome["spans"], "kept_bytes": outcome["kept"]})
-        .drop(text_hash, bounds)
-    )
+    added = {"removed_spans": outcome["spans"], "kept_bytes": outcome["kept"]}
+    joined = join_lookup(keyed, by_document, ("doc_id", text_hash), "left")
+    # A filter on the new columns would otherwise cut every text a second time.
+    return fence(joined.withColumns(added).drop(text_hash, bounds), *added)
 
 
 def strip_repeats(docs: DataFrame) -> DataFrame:
@@ -78,10 +81,10 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
 
     A character of which some bytes are removed goes whole. ``n_chars`` is brought up to date.
     """
-    decode = F.arrow_udf(_whole_characters, "string")
+    left = F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string"))
     stripped = (
-        remove_repeats(docs)
-        .withColumn("text", F.when(F.col("text").isNotNull(), decode("kept_bytes")))
+        remove_repeats(docs, whole_characters=True)
+        .withColumn("text", left)
         .where((F.size("removed_spans") == 0) | (F.col("text") != ""))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
@@ -168,7 +171,7 @@ def _segments_to_keep(texts: DataFrame, window: int, total_bytes: int) -> DataFr
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The wanted segments; but for later copies, which become spans without anchor or content."""
-    for segments in arrays.gathered(_wanted_segments(batches, window), _COMBINED_BYTES):
+    for segments in _wanted_segments(batches, window):
         first, later = _split_copies(segments)
         yield first
         for name in ("anchor", "content"):
@@ -209,7 +212,10 @@ def _search_shard(
         first, later = _split_copies(batch)
         yield later
         shard.add(first.filter(_has_rival(first["anchor"].to_numpy(), first["doc_id"].to_numpy())))
+    arrays.release_memory()
     yield from shard.repeated_spans()
+    del shard
+    arrays.release_memory()
 
 
 class _Shard:
@@ -325,7 +331,7 @@ def _unpack_bounds(bounds: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.owners_of(np.diff(offsets) // 8), data.view(np.int32).reshape(-1, 2)
 
 
-def _cut(texts: pa.Array, bounds: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, bounds: pa.Array, whole_characters: bool) -> pa.Array:
     data, offsets = arrays.bytes_and_offsets(texts)
     rows, spans = _unpack_bounds(bounds)
     edges = np.concatenate([[0], (offsets[rows, None] + spans).ravel(), [len(data)]])
@@ -333,12 +339,8 @@ def _cut(texts: pa.Array, bounds: pa.Array) -> pa.Array:
     span_offsets = np.searchsorted(rows, np.arange(len(offsets)))
     removed_before = arrays.offsets_of(spans[:, 1] - spans[:, 0])[span_offsets]
     pairs = pa.StructArray.from_arrays(list(spans.T), ["start", "stop"])
-    columns = [
-        arrays.lists_from(pairs, span_offsets),
-        arrays.strings_from(kept, offsets - removed_before, pa.binary()),
-    ]
-    return pa.StructArray.from_arrays(columns, ["spans", "kept"])
-
-
-def _whole_characters(data: pa.Array) -> pa.Array:
-    return pa.array((text.as_py().decode(errors="ignore") for text in data), pa.string())
+    left = arrays.strings_from(kept, offsets - removed_before, pa.binary())
+    if whole_characters:
+        left = pa.array((own.as_py().decode(errors="ignore") for own in left), pa.binary())
+    removed = arrays.lists_from(pairs, span_offsets)
+    return pa.StructArray.from_arrays([removed, left], ["spans", "kept"])

@@ -74,9 +74,11 @@ class _Level:
         """Compare suffixes directly, where induction says nothing."""
         equal = np.zeros(len(left), np.int64)
         alike = (self.text[left] == self.text[right]).nonzero()[0]
-        differs = self._heads[left[alike]] != self._heads[right[alike]]
-        differs[:, -1] = True
-        equal[alike] = differs.argmax(axis=1)
+        for first in range(0, len(alike), _LARGEST_BATCH):
+            some = alike[first : first + _LARGEST_BATCH]
+            differs = self._heads[left[some]] != self._heads[right[some]]
+            differs[:, -1] = True
+            equal[some] = differs.argmax(axis=1)
         return np.minimum(equal, self.length - np.maximum(left, right))
 
     def blocks(self, length: int) -> list[slice]:
