@@ -1,6 +1,6 @@
 """NumPy and Arrow steps that the operators' tasks share."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,13 @@ def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes in the column ``text``."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for rows in slices_of(sizes + 1, limit):
-            yield batch[rows]
-        release_memory()
+    # The chunks are copies, so that the last one does not keep a whole batch from being freed.
+    yield from (
+        pa.concat_batches([batch[rows]])
+        for batch in batches
+        for rows in slices_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1, limit)
+    )
+    release_memory()
 
 
 def release_memory() -> None:
@@ -34,6 +36,18 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def releasing_memory(work: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """A function of a group of rows that gives its memory back after a large group."""
+
+    def run(group: pa.Table) -> pa.Table:
+        result = work(group)
+        if group.nbytes > CHUNK_BYTES // 4:
+            release_memory()
+        return result
+
+    return run
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by an integer ``key``, in batches that never divide a key."""
     held = []

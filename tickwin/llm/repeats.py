@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickwin.llm.arrays import mix, run_starts, text_chunks
+from tickwin.llm.arrays import mix, releasing_memory, run_starts, text_chunks
 
 # Gives, for a chunk of texts: unsigned 64-bit fingerprints, the row of each and a tag for each.
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -57,7 +57,8 @@ def repeated_fingerprints(docs: DataFrame, fingerprint: Fingerprinter, expected:
     for remaining in reversed(range(1, shuffles)):
         relay = _relay(fan_out**remaining, fan_out)
         packets = packets.groupBy("bucket").applyInArrow(relay, _PACKETS)
-    return packets.groupBy("bucket").applyInArrow(_repeats_in_bucket, "doc_id long, tag int")
+    search = releasing_memory(_repeats_in_bucket)
+    return packets.groupBy("bucket").applyInArrow(search, "doc_id long, tag int")
 
 
 def _first_and_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -18,6 +18,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwin.llm.arrays import releasing_memory
 from tickwin.llm.region_join import INNER, JoinSettings, join_region
 from tickwin.operators.skew import join_lookup
 from tickwin.workspace import materialize
@@ -44,11 +45,12 @@ def join_regions(sets: DataFrame, regions: DataFrame, settings: JoinSettings) ->
         pivot_links.append(_links_to_pivots(placed))
         members = _subregions(placed, settings, depth)
 
+    join_leaf = releasing_memory(lambda leaf: join_region(leaf, settings))
     joined = (
         reduce(DataFrame.unionByName, leaves)
         .join(sets.drop("size"), "node")
         .groupBy("region")
-        .applyInArrow(lambda leaf: join_region(leaf, settings), "node long, root long, links long")
+        .applyInArrow(join_leaf, "node long, root long, links long")
     )
     return reduce(DataFrame.unionByName, pivot_links, joined)
 
