@@ -72,3 +72,17 @@ def test_restarts_skip_some_records_and_repeat_others(spark, tmp_path):
         ("desk", "ticks.live", 0, 300_001, 400_001, 0, 2, at(3), at(4)),
         ("desk", "ticks.live", 0, 600_001, 700_001, 2, 2, at(6), at(7)),
     ]
+
+
+def test_runs_share_the_state_parts_and_print_every_line(spark, tmp_path, capsys):
+    data_dir = write_tables(
+        tmp_path,
+        app_runs=[DESK | {"run_id": number, "started_at": at(0)} for number in (1, 2)],
+        topic_records=[record(payload(symbol, 1, 10.0), 1) for symbol in ("A", "É", None)],
+    )
+    report = take_over_runs(spark, data_dir, f"{tmp_path}/out", {"moving_average": Windows(5, 5)})
+    lines = [f"Moving Average Closing price of {symbol} is 2.0" for symbol in ("A", "É", "null")]
+    assert sorted(row.message for row in report.collect()) == sorted(lines * 2)
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(lines * 2)
+    state_parts = list(tmp_path.glob("out/run-*/checkpoints/report/state/0/[0-9]*"))
+    assert len(state_parts) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,10 @@
 """The last stage of the reporting jobs: append finished rows to a table, and echo their lines."""
 
-from collections.abc import Callable
+import json
+import zlib
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +14,7 @@ from tickwin.operators.analyses import PREVIEW_TICKS, preview
 from tickwin.sinks.append import AppendTable
 from tickwin.sinks.versioned import VersionedTable
 from tickwin.streaming.job import checkpointed
-from tickwin.workspace import cached
+from tickwin.workspace import stored_copy
 
 Finish = Callable[[DataFrame], DataFrame]
 Show = Callable[[str], None]
@@ -47,10 +50,11 @@ def window_publisher(
     table = AppendTable(f"{folder}/{name}", finish(totals).schema)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
-        # The count advances the state even if the batch closes nothing or is stored already.
-        with cached(closed):
-            if closed.count():
-                _store_and_show(table, finish(closed), batch_id, show)
+        # Storing advances the state even if the batch closes nothing or is published already.
+        # The batch's own session has adaptive execution off, so the stream's session takes over.
+        with stored_copy(closed, folder, totals.sparkSession) as stored:
+            if not stored.isEmpty():
+                _store_and_show(table, finish(stored), batch_id, show)
 
     return checkpointed(totals, folder, name).foreachBatch(publish), table
 
@@ -88,7 +92,21 @@ def _store_and_show(table: AppendTable, rows: DataFrame, batch_id: int, show: Sh
         return
     stored = table.read(rows.sparkSession, batch_id)
     times_first = [name for name, _ in sorted(stored.dtypes, key=lambda c: c[1] != "timestamp")]
-    # One partition is fetched at a time, however many lines there are.
-    for row in stored.orderBy(*times_first).select("message").toLocalIterator():
-        show(row.message)
+    for lines in _blocks_of_lines(stored.orderBy(*times_first).select("message")):
+        # The standard output takes a whole block in one write.
+        for text in ["\n".join(lines)] if show is print_line else lines:
+            show(text)
     shown.make_folder()
+
+
+def _blocks_of_lines(messages: DataFrame) -> Iterator[list[str]]:
+    """Fetch the messages in order, compressed and one partition at a time, however many."""
+
+    def pack(batches):
+        for batch in batches:
+            if batch.num_rows:
+                text = json.dumps(batch["message"].to_pylist())
+                yield pa.record_batch({"block": [zlib.compress(text.encode())]})
+
+    for row in messages.mapInArrow(pack, "block binary").toLocalIterator():
+        yield json.loads(zlib.decompress(row.block))

@@ -5,6 +5,7 @@ backlog at once, and saves the positions that it reaches.
 """
 
 import json
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial, reduce
@@ -17,6 +18,7 @@ from tickwin.operators.analyses import REPORT_SCHEDULE, Schedule
 from tickwin.operators.skew import join_lookup
 from tickwin.plans.runs import is_read, start_positions, stored_positions
 from tickwin.plans.topic import PARTITION
+from tickwin.session import derived_session
 from tickwin.sinks.versioned import VersionedTable
 from tickwin.sources.broker import RECORD_COLUMNS, Consumer
 from tickwin.sources.tables import read_offset_commits, read_topic_records
@@ -66,6 +68,17 @@ def counted_from(schedule: Schedule, minute: int) -> Schedule:
     return {name: replace(windows, origin_minute=minute) for name, windows in schedule.items()}
 
 
+def _session_of_a_run(spark: SparkSession, runs_at_once: int) -> SparkSession:
+    """Runs that share the cluster also share its state parts, each of which commits every batch."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        "spark.sql.shuffle.partitions": str(math.ceil(parts / runs_at_once)),
+        # Most of their queries are waiting at any time, and must leave the driver to the others.
+        "spark.sql.streaming.pollingDelay": "50ms",
+    }
+    return derived_session(spark, settings)
+
+
 def take_over_runs(
     spark: SparkSession,
     data_dir: str,
@@ -82,6 +95,10 @@ def take_over_runs(
     positions = stored_positions(spark, data_dir)
     sizes = [windows.size_minutes for windows in schedule.values()]
     lengths = F.map_from_arrays(F.lit(list(schedule)), F.lit(sizes))
+    times = [F.unix_micros(f"{name}_at").alias(name) for name in ("started", "stopped")]
+    runs = positions.select("run_id", "group_name", "topic", *times).distinct().collect()
+    # The longest go first, so that none of them is left to run alone at the end.
+    runs.sort(key=lambda run: -math.inf if run.stopped is None else run.started - run.stopped)
 
     def report_of(run: Row) -> DataFrame:
         def fetched(records: DataFrame) -> DataFrame:
@@ -99,12 +116,11 @@ def take_over_runs(
             consumer=Consumer(run.group_name, run.topic),
             show=show,
         )
-        report = replay(spark, data_dir, log, job, f"{folder}/run-{run.run_id}", batch_minutes)
+        session = _session_of_a_run(spark, min(len(runs), _RUNS_AT_ONCE))
+        report = replay(session, data_dir, log, job, f"{folder}/run-{run.run_id}", batch_minutes)
         due = shift_time("window_start", lengths[F.col("analysis")])
         return report.select(F.lit(run.run_id), "analysis", due, "symbol", "metric", "message")
 
-    times = [F.unix_micros(f"{name}_at").alias(name) for name in ("started", "stopped")]
-    runs = positions.select("run_id", "group_name", "topic", *times).distinct().collect()
     with ThreadPoolExecutor(_RUNS_AT_ONCE) as pool:
         reports = pool.map(report_of, runs)
         return reduce(DataFrame.union, reports, read_folders(spark, [], _REPORT_SCHEMA))
