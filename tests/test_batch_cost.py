@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.build import Feed, sent
+from tests.build import Feed, sent, tick
 from tickwin.session import derived_session
+from tickwin.streaming.alerts import deviation_job
+from tickwin.streaming.job import side_by_side
 from tickwin.streaming.reports import report_job
 
 PARTS = 16
@@ -15,9 +17,35 @@ def wide(spark):
     return derived_session(spark, {"spark.sql.shuffle.partitions": str(PARTS)})
 
 
+def widest_stage(feed: Feed, *rows: dict) -> int:
+    """Run the job over these rows, and give the most tasks that one of its stages took."""
+    feed.put(*rows)
+    with feed.job().running("0 seconds", "0 seconds") as queries:
+        for query in queries:
+            query.processAllAvailable()
+    tracker = feed.spark.sparkContext.statusTracker()
+    jobs = [job for query in queries for job in tracker.getJobIdsForGroup(query.runId)]
+    stages = [stage for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def test_a_small_report_is_stored_in_few_files(wide, tmp_path):
     feed = Feed(wide, tmp_path, "topic_records", report_job)
     report = feed.send(*[sent(symbol, 1) for symbol in SYMBOLS], sent("LATER", 10))
     assert report.count() == 2 * len(SYMBOLS) + 3
     assert len(report.inputFiles()) <= PARTS // 2
     assert list(feed.folder.glob("_copy-*")) == []
+
+
+def test_price_alerts_take_few_tasks_and_count_copies_once(wide, tmp_path):
+    feed = Feed(wide, tmp_path, "tick_history", deviation_job)
+    jumps = [tick(symbol, 6, 2.0) for symbol in SYMBOLS]
+    assert widest_stage(feed, *[tick(symbol, 1) for symbol in SYMBOLS], *jumps, *jumps) < PARTS
+    assert feed.job().result(wide).count() == len(SYMBOLS)
+
+
+def test_a_failed_write_fails_the_batch_once_the_others_have_ended(spark):
+    done = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
+    assert done == [3]

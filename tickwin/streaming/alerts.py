@@ -14,9 +14,9 @@ from tickwin.operators.skew import join_lookup
 from tickwin.operators.windows import SLIDING, Windows, time_span
 from tickwin.sinks.append import AppendTable
 from tickwin.sinks.versioned import VersionedTable
-from tickwin.streaming.job import StreamJob, checkpointed
+from tickwin.streaming.job import StreamJob, checkpointed, side_by_side
 from tickwin.streaming.replay import history_log, replay_query
-from tickwin.workspace import cached
+from tickwin.workspace import cached, stored_copy
 
 
 def silence_job(ticks: DataFrame, folder: str, quiet_minutes: int = 10) -> StreamJob:
@@ -106,27 +106,32 @@ def deviation_job(
     def is_far(close: str) -> Column:
         return F.round(F.abs(deviation(close)), RATIO_DECIMALS) > threshold
 
-    def check(batch: DataFrame, batch_id: int) -> None:
-        seen = newest_ids.read(batch.sparkSession, before=batch_id)
-        fresh = batch.distinct().join(seen, seen.columns, "left_anti")
-        slides = _slide_totals(recent.read(batch.sparkSession, before=batch_id), fresh)
-        suspects = _with_baseline(slides, windows).where(is_far("lowest") | is_far("highest"))
-        suspects = suspects.select("symbol", "slide", "baseline")
-        with cached(fresh), cached(slides), cached(suspects):
-            outliers = (
-                join_lookup(fresh, suspects, ("symbol", "slide"))
-                .where(is_far("close"))
-                .select("tick_id", "symbol", "received_at", "close", "baseline")
-                .withColumn("deviation", deviation("close"))
-            )
-            alerts.append(outliers, batch_id)
+    is_suspect, is_outlier = is_far("lowest") | is_far("highest"), is_far("close")
+    figures = ("close", "baseline", deviation("close").alias("deviation"))
 
-            ids = seen.unionByName(fresh.select(*seen.columns))
+    def check(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen, earlier = (table.read(spark, before=batch_id) for table in (newest_ids, recent))
+        unseen = batch.join(seen, seen.columns, "left_anti")
+
+        def raise_alerts() -> None:
+            slides = _with_baseline(_slide_totals(earlier, unseen.distinct()), windows)
+            suspects = slides.where(is_suspect).select("symbol", "slide", "baseline")
+            with stored_copy(suspects, folder) as stored:
+                outliers = join_lookup(unseen, stored, ("symbol", "slide")).where(is_outlier)
+                rows = outliers.select("tick_id", "symbol", "received_at", *figures)
+                alerts.append(rows.distinct(), batch_id)
+
+        def carry_over() -> None:
+            ids = seen.unionByName(batch.select(*seen.columns))
             _, now = time_span(ids, "received_at")
             needed_from = shift_time(floor_time(now, windows.slide_minutes), -windows.size_minutes)
-            still_needed = slides.where(F.col("slide") >= needed_from).drop("lowest", "highest")
-            newest_ids.write(ids.where(F.col("received_at") == now), batch_id)
-            recent.write(still_needed, batch_id)
+            slides = _slide_totals(earlier, unseen.distinct()).drop("lowest", "highest")
+            newest_ids.write(ids.where(F.col("received_at") == now).distinct(), batch_id)
+            # The filter runs before the aggregates, so only the last slides are added up again.
+            recent.write(slides.where(F.col("slide") >= needed_from), batch_id)
+
+        side_by_side(spark, raise_alerts, carry_over)
 
     return StreamJob(checkpointed(closes, folder, "price_alerts").foreachBatch(check), alerts.read)
 

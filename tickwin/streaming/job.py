@@ -1,9 +1,11 @@
 """Starting a streaming job: for good, or only until it has caught up."""
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,6 +20,17 @@ def checkpointed(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{name}")
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Do a batch's independent writes at once, in its job group, and wait for all of them.
+
+    If one fails the others may still succeed, so each must be safe to repeat.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in started:
+        write.result()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """One query that reads the source, the queries that follow its output, and the job's table."""
