@@ -49,3 +49,9 @@ def test_a_failed_write_fails_the_batch_once_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
     assert done == [3]
+
+
+def test_a_report_does_not_start_a_task_for_every_state_part(wide, tmp_path):
+    feed = Feed(wide, tmp_path, "topic_records", report_job)
+    assert widest_stage(feed, *[sent(symbol, 1) for symbol in SYMBOLS], sent("LATER", 10)) < PARTS
+    assert feed.send().count() == 2 * len(SYMBOLS) + 3

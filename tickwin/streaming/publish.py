@@ -48,11 +48,14 @@ def window_publisher(
     # Windows that held only pulses are left out.
     totals = totals.where(F.col("tick_count") > 0)
     table = AppendTable(f"{folder}/{name}", finish(totals).schema)
+    spark = totals.sparkSession
 
     def publish(closed: DataFrame, batch_id: int) -> None:
+        # Every task reports all the state's metrics to the driver, so the parts share tasks.
+        closed = closed.coalesce(spark.sparkContext.defaultParallelism)
         # Storing advances the state even if the batch closes nothing or is published already.
         # The batch's own session has adaptive execution off, so the stream's session takes over.
-        with stored_copy(closed, folder, totals.sparkSession) as stored:
+        with stored_copy(closed, folder, spark) as stored:
             if not stored.isEmpty():
                 _store_and_show(table, finish(stored), batch_id, show)
 
