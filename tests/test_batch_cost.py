@@ -1,12 +1,16 @@
 """A small batch must cost little, however many shuffle partitions the session has."""
 
+from functools import partial
+
 import pytest
 
-from tests.build import Feed, sent, tick
+from tests.build import Feed, at, sent, tick, ticks_frame
+from tests.compare import rows_of
 from tickwin.session import derived_session
 from tickwin.streaming.alerts import deviation_job
 from tickwin.streaming.job import side_by_side
 from tickwin.streaming.reports import report_job
+from tickwin.streaming.upserts import handover_job
 
 PARTS = 16
 SYMBOLS = [f"S{number}" for number in range(200)]
@@ -55,3 +59,14 @@ def test_a_report_does_not_start_a_task_for_every_state_part(wide, tmp_path):
     feed = Feed(wide, tmp_path, "topic_records", report_job)
     assert widest_stage(feed, *[sent(symbol, 1) for symbol in SYMBOLS], sent("LATER", 10)) < PARTS
     assert feed.send().count() == 2 * len(SYMBOLS) + 3
+
+
+def test_a_handover_takes_few_tasks_and_reaches_into_the_hour_before(wide, tmp_path):
+    job = partial(handover_job, history=ticks_frame(wide, tick("A", 59, 10.0)))
+    feed = Feed(wide, tmp_path, "topic_records", job)
+    assert widest_stage(feed, sent("A", 61, 20.0)) < PARTS
+    assert rows_of(feed.job().result(wide)) == [
+        (at(50), "A", 1, 0, 1.0),
+        (at(55), "A", 1, 1, 3.0),
+        (at(60), "A", 0, 1, 2.0),
+    ]

@@ -58,3 +58,17 @@ def test_a_topic_without_records_gives_no_batches(spark, small_tables, tmp_path)
     job = Recorder("arrived_at")
     replay(spark, small_tables, topic_log("no.such.topic"), job, str(tmp_path))
     assert job.batches == []
+
+
+def test_a_long_span_is_one_batch_read_by_several_tasks(spark, tmp_path):
+    data_dir = write_tables(tmp_path, tick_history=[tick("A", 0)] * 60_000)
+    batches = []
+
+    def note(batch, _batch_id) -> None:
+        batches.append((batch.count(), batch.rdd.getNumPartitions() > 1))
+
+    def job(stream, folder) -> StreamJob:
+        return StreamJob(checkpointed(stream, folder, "notes").foreachBatch(note), lambda _: None)
+
+    replay(spark, data_dir, history_log("symbol"), job, str(tmp_path / "job"))
+    assert batches == [(60_000, True)]

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickwin.workspace import SharedPath, cached, read_folders, write_atomically
+from tickwin.workspace import SharedPath, read_folders, stored_copy, write_atomically
 
 # A superseded folder outlives this many further writes, so that readers can finish with it.
 GRACE_WRITES = 10
@@ -77,8 +77,13 @@ class VersionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         version: int | None = None,
+        reach: DataFrame | None = None,
     ) -> None:
-        """Rewrite the parts that ``changes`` touch as ``combine(stored rows, changes)``."""
+        """Rewrite the parts that ``changes`` touch as ``combine(stored rows, changes)``.
+
+        The changes are stored to find those parts, unless the caller gives their ``reach``: rows
+        that are cheap to read, and of which some fall into every part that the changes touch.
+        """
         spark = changes.sparkSession
         version = self._unwritten(spark, version)
         if version is None:
@@ -86,9 +91,11 @@ class VersionedTable:
         current = self._current(spark)
         if self._part is None or not current:
             self.write(combine(self._load(spark, current), changes), version)
-            return
-        with cached(changes):
-            self.write(combine(self.read_parts(changes), changes), version)
+        elif reach is not None:
+            self.write(combine(self.read_parts(reach), changes), version)
+        else:
+            with stored_copy(changes, self.path) as stored:
+                self.write(combine(self.read_parts(stored), stored), version)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version}"

@@ -26,7 +26,7 @@ from tickwin.sinks.versioned import VersionedTable
 from tickwin.sources.tables import read_tick_history
 from tickwin.streaming.job import StreamJob, checkpointed
 from tickwin.streaming.replay import history_log, replay_query, topic_log
-from tickwin.workspace import cached
+from tickwin.workspace import stored_copy
 
 _WINDOW_KEY = ("window_start", "symbol")
 _QUOTE_ORDER = ("ts", *ARRIVAL_ORDER)
@@ -135,15 +135,17 @@ def handover_job(
     recorded_bars = VersionedTable(f"{folder}/recorded_bars", keys.schema, hour)
     recorded_bars.write(keys, version=0)
 
+    live_measures = (
+        F.lit(0).alias("history_ticks"),
+        F.count("*").alias("live_ticks"),
+        F.sum("close").alias("sum_close"),
+    )
+    window_start = windows.of("ts")["start"].alias("window_start")
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        bars = batch.groupBy(*BAR_KEY).agg(
-            F.lit(0).alias("history_ticks"),
-            F.count("*").alias("live_ticks"),
-            F.sum("close").alias("sum_close"),
-        )
-        with cached(bars):
+        with stored_copy(batch.groupBy(*BAR_KEY).agg(*live_measures), folder) as bars:
             unseen = bars.join(recorded_bars.read_parts(bars), list(BAR_KEY), "left_anti")
-            table.upsert(totals(unseen), add_up, batch_id + 1)
+            table.upsert(totals(unseen), add_up, batch_id + 1, reach=bars.select(window_start))
 
     timely = reject_untimely(decode_payloads(records), tolerance_minutes)
     live = finite_ticks(accepted(timely)).select(*BAR_KEY, "close")
