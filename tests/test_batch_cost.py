@@ -7,7 +7,7 @@ import pytest
 from tests.build import Feed, at, sent, tick, ticks_frame
 from tests.compare import rows_of
 from tickwin.session import derived_session
-from tickwin.streaming.alerts import deviation_job
+from tickwin.streaming.alerts import deviation_job, silence_job
 from tickwin.streaming.job import side_by_side
 from tickwin.streaming.reports import report_job
 from tickwin.streaming.upserts import handover_job
@@ -70,3 +70,9 @@ def test_a_handover_takes_few_tasks_and_reaches_into_the_hour_before(wide, tmp_p
         (at(55), "A", 1, 1, 3.0),
         (at(60), "A", 0, 1, 2.0),
     ]
+
+
+def test_silence_alerts_take_few_tasks(wide, tmp_path):
+    feed = Feed(wide, tmp_path, "tick_history", silence_job)
+    assert widest_stage(feed, tick("A", 0), tick("B", 0), tick("A", 11)) < PARTS
+    assert rows_of(feed.job().result(wide)) == [("A", at(0), at(11)), ("B", at(0), None)]

@@ -16,7 +16,7 @@ from tickwin.sinks.append import AppendTable
 from tickwin.sinks.versioned import VersionedTable
 from tickwin.streaming.job import StreamJob, checkpointed, side_by_side
 from tickwin.streaming.replay import history_log, replay_query
-from tickwin.workspace import cached, stored_copy
+from tickwin.workspace import stored_copy
 
 
 def silence_job(ticks: DataFrame, folder: str, quiet_minutes: int = 10) -> StreamJob:
@@ -33,22 +33,30 @@ def silence_job(ticks: DataFrame, folder: str, quiet_minutes: int = 10) -> Strea
         f"{folder}/silence_events", "symbol string, silent_from timestamp, resumed_at timestamp"
     )
 
+    is_named, quiet_until = F.col("symbol").isNotNull(), shift_time("last_at", quiet_minutes)
+    newest = F.max("last_at").alias("last_at"), F.bool_and("alerted").alias("alerted")
+
     def watch(batch: DataFrame, batch_id: int) -> None:
         before = last_seen.read(batch.sparkSession, before=batch_id)
-        with cached(_active_spans(before, batch, quiet_minutes)) as spans:
-            # A tick without a symbol still moves the clock.
-            _, now = time_span(spans, "last_at")
-            named = spans.where(F.col("symbol").isNotNull())
-            current = named.groupBy("symbol").agg(
-                F.max("last_at").alias("last_at"), F.bool_and("alerted").alias("alerted")
-            )
-            overdue = shift_time("last_at", quiet_minutes) < now
+        signs = before.unionByName(
+            batch.selectExpr("symbol", "received_at AS last_at", "false AS alerted")
+        )
+        # A tick without a symbol still moves the clock.
+        _, now = time_span(signs, "last_at")
+        current, overdue = signs.where(is_named).groupBy("symbol").agg(*newest), quiet_until < now
+
+        def raise_alerts() -> None:
+            spans = _active_spans(before, batch, quiet_minutes).where(is_named)
             raised = current.where(overdue & ~F.col("alerted")).selectExpr(
                 "symbol", "last_at AS silent_from", "NULL AS resumed_at"
             )
-            events.append(_ended_silences(named, quiet_minutes).unionByName(raised), batch_id)
+            events.append(_ended_silences(spans, quiet_minutes).unionByName(raised), batch_id)
+
+        def carry_over() -> None:
             last_seen.write(current.withColumn("alerted", F.col("alerted") | overdue), batch_id)
 
+        side_by_side(batch.sparkSession, raise_alerts, carry_over)
+
     def silences(spark: SparkSession) -> DataFrame:
         by_silence = events.read(spark).groupBy("symbol", "silent_from")
         return by_silence.agg(F.max("resumed_at").alias("resumed_at"))
